@@ -1,0 +1,166 @@
+"""Least-squares models across countries.
+
+Each reduces the data to a fixed number of moments in an aggregate, and solves for the model from those.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from yearbook.functions.aggregates import varies
+from yearbook.functions.numeric import add_up
+from yearbook.model import COUNTRY_YEAR, REPORTING_PERIOD, Period
+from yearbook.models.profiles import moments, standardised
+from yearbook.storage import materialize
+
+DEVELOPMENT_INPUTS = ("log_income", "life_expectancy", "internet_users_pct", "health_expenditure_pct_gdp")
+
+# Below this, a determinant of correlations or a weight in a unit vector is rounding noise.
+NEGLIGIBLE = 1e-12
+
+
+def country_year_effects(
+    panel: DataFrame, measure: str = "gdp_growth_pct", period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Fit each figure as its country's effect plus its year's, exactly, whichever years countries report.
+
+    Taking each country's mean out leaves one equation per year. Year effects sum to 0, and do so
+    within each set of years that shares no country with the others.
+    """
+    series = materialize(
+        panel.where(period.covers() & F.isnotnull(measure))
+        .groupBy("country_code")
+        .agg(F.collect_list(F.struct("year", F.col(measure).alias("value"))).alias("figures"), F.avg(measure).alias("mean"))
+        .withColumns({"years": F.col("figures.year"), "points": F.size("figures").cast("long")})
+    )
+    overlaps = ", ".join(f"sum(if(array_contains(years, {year}), 1 / points, 0d))" for year in period.years)
+    equations = sorted(
+        series.select("years", "points", "mean", F.inline("figures"))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("points"),
+            F.sum(F.col("value") - F.col("mean")).alias("excess"),
+            F.expr(f"array({overlaps}) AS overlaps"),
+        )
+        .collect()
+    )
+    effects = dict(zip((equation.year for equation in equations), _solve_year_effects(equations, period)))
+    effect_of = F.lit([effects.get(year, 0.0) for year in period.years])
+    year_total = F.aggregate("years", F.lit(0.0), lambda total, year: total + effect_of[year - period.start])
+    by_country = series.select(
+        F.lit("country").alias("effect_kind"),
+        F.col("country_code").alias("entity"),
+        "points",
+        (F.col("mean") - year_total / F.col("points")).alias("effect"),
+    )
+    by_year = series.select(F.explode("years").alias("year")).groupBy("year").count()
+    year = F.col("year")
+    return by_country.union(by_year.select(F.lit("year"), year.cast("string"), "count", effect_of[year - period.start]))
+
+
+def _solve_year_effects(equations: list, period: Period) -> list[float]:
+    if not equations:
+        return []
+    present = [equation.year - period.start for equation in equations]
+    overlap = np.array([equation.overlaps for equation in equations])[:, present]
+    linked = np.linalg.matrix_power(overlap > 0, len(present))
+    # The equations fix effects only up to a constant per linked set. Adding the set's sum pins that to 0.
+    system = np.diag(overlap.sum(axis=1)) - overlap + linked * overlap.mean()
+    return np.linalg.solve(system, [equation.excess for equation in equations]).tolist()
+
+
+def _development_rows(panel: DataFrame) -> DataFrame:
+    """The country-years that have all development inputs. The logarithm of a non-positive income is null."""
+    return panel.withColumn("log_income", F.log("gdp_per_capita")).select(*COUNTRY_YEAR, *DEVELOPMENT_INPUTS).dropna()
+
+
+def development_index(panel: DataFrame) -> DataFrame:
+    """Score each country-year on the first principal component of income, longevity, internet and health."""
+    rows = materialize(_development_rows(panel))
+    pairs = list(itertools.combinations(range(len(DEVELOPMENT_INPUTS)), 2))
+    scales, covariances = rows.agg(
+        F.array(*map(moments, DEVELOPMENT_INPUTS)),
+        F.array(*(F.covar_pop(DEVELOPMENT_INPUTS[i], DEVELOPMENT_INPUTS[j]) for i, j in pairs)),
+    ).first()
+    deviations = [deviation for _, deviation in scales]
+    correlations = np.diag([float(deviation > 0) for deviation in deviations])
+    for (i, j), covariance in zip(pairs, covariances):
+        if deviations[i] and deviations[j]:
+            correlations[i, j] = correlations[j, i] = covariance / (deviations[i] * deviations[j])
+
+    score = share = F.lit(None).cast("double")
+    if any(deviations):
+        variances, components = np.linalg.eigh(correlations)
+        weights = components[:, -1]
+        weights = (weights * np.sign(weights[np.abs(weights) > NEGLIGIBLE][0])).tolist()
+        terms = zip(weights, DEVELOPMENT_INPUTS, scales)
+        score = add_up(weight * standardised(name, *scale) for weight, name, scale in terms)
+        share = F.lit(float(variances[-1] / np.trace(correlations)))
+    return rows.select(*COUNTRY_YEAR, score.alias("score"), share.alias("explained_share"))
+
+
+def life_expectancy_fit(panel: DataFrame, min_countries: int = 10) -> DataFrame:
+    """For each year, regress life expectancy on log income, health spending and internet use."""
+    inputs = {
+        "income_coef": "log_income",
+        "health_coef": "health_expenditure_pct_gdp",
+        "internet_coef": "internet_users_pct",
+    }
+    variables = [*inputs.values(), "life_expectancy"]
+    target, axes = len(inputs), range(len(inputs))
+    pairs = list(itertools.combinations(range(len(variables)), 2))
+    yearly = (
+        _development_rows(panel)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("countries"),
+            *(moments(name).alias(f"moments_{i}") for i, name in enumerate(variables)),
+            *(F.covar_pop(variables[i], variables[j]).alias(f"r_{i}_{j}") for i, j in pairs),
+        )
+    )
+    mean, deviation = ([F.col(f"moments_{i}")[part] for i in range(len(variables))] for part in (0, 1))
+    correlated = yearly.withColumns(
+        {f"r_{i}_{j}": F.try_divide(f"r_{i}_{j}", deviation[i] * deviation[j]) for i, j in pairs}
+    )
+
+    def r(i: int, j: int) -> str:
+        return "1" if i == j else f"r_{min(i, j)}_{max(i, j)}"
+
+    def determinant(replaced: int | None = None) -> Column:
+        (a, b, c), (d, e, f), (g, h, k) = ([r(i, target if j == replaced else j) for j in axes] for i in axes)
+        return F.expr(f"{a} * ({e} * {k} - {f} * {h}) - {b} * ({d} * {k} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g})")
+
+    # Cramer's rule on correlations, whose determinant tells collinear inputs whatever their units.
+    solvable = (F.col("countries") >= min_countries) & (determinant() > NEGLIGIBLE)
+    solved = correlated.withColumns({f"beta_{i}": F.when(solvable, determinant(i) / determinant()) for i in axes})
+    slopes = [F.try_divide(F.col(f"beta_{i}") * deviation[target], deviation[i]) for i in axes]
+    return solved.select(
+        "year",
+        "countries",
+        (mean[target] - add_up(slope * centre for slope, centre in zip(slopes, mean))).alias("intercept"),
+        *(slope.alias(name) for name, slope in zip(inputs, slopes)),
+        add_up(F.col(f"beta_{i}") * F.col(r(i, target)) for i in axes).alias("r_squared"),
+    )
+
+
+def income_convergence(panel: DataFrame, min_years: int = 10, min_countries: int = 3) -> DataFrame:
+    """Regress income growth on log starting income; a negative slope means that poorer countries catch up."""
+    income = F.col("gdp_per_capita")
+    first, last, span = F.min_by(income, "year"), F.max_by(income, "year"), F.max("year") - F.min("year")
+    growth = materialize(
+        panel.where(income > 0)
+        .groupBy("country_code")
+        .agg(first.alias("start_income"), F.when(span >= min_years, 100 * F.log(last / first) / span).alias("growth_rate"))
+        .dropna()
+    )
+    rate, start = F.col("growth_rate"), F.log("start_income")
+    line = F.struct(F.regr_slope(rate, start).alias("slope"), F.avg(start).alias("start"), F.avg(rate).alias("rate"))
+    fit = growth.agg(F.when((F.count("*") >= min_countries) & varies("start_income"), line)).scalar()
+    expected = F.col("line.rate") + F.col("line.slope") * (start - F.col("line.start"))
+    return growth.withColumn("line", fit).select(
+        *growth.columns, "line.slope", expected.alias("expected_rate"), (rate - expected).alias("excess_rate")
+    )
