@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.responses import HTTP_OK
+from yearbook.operators.payloads import HTTP_OK
 
 OUTAGE_GAP_SECONDS = 60
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearbook.model import PAGE, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.groups import with_row_number
-from yearbook.operators.responses import is_settled, parse_responses
+from yearbook.operators.payloads import is_settled, parse_responses
 from yearbook.sources.calls import RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.storage import materialize

@@ -1,84 +1,17 @@
-"""Classify and decode the raw answers of the statistics service.
+"""Classify, decode and summarise landed responses.
 
-A good body is ``[paging, [record, ...]]``, and a good record has a four-digit ``date`` and a
-``value`` that is a JSON number or null. One bad record voids its whole response. Bodies are parsed
-once, in the JVM, as variants: unlike ``from_json``, these tell an absent key from a null and a
-number from text that looks like one. No body is carried into a join or an aggregate.
+Bodies are parsed right after the scan, so that none is carried into a join or an aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.model import REQUEST
+from yearbook.operators.payloads import is_settled, parse_responses
 from yearbook.sources.catalog import IndicatorCatalog
 
-HTTP_OK = 200
-
-# The parser stops after the first complete value. Enclosing the body exposes any text that trails it.
-_ENCLOSED_BODY = """try_parse_json(concat('{"body":', body, ',"bytes":', octet_length(body), '}'))"""
-
-_ENVELOPE = (
-    "try_variant_get(_json, '$.bytes', 'int') <=> octet_length(body) AND body RLIKE r'\\A\\s*\\[' AS _is_array",
-    "try_variant_get(_json, '$.body[0].pages') AS _pages",
-    "try_variant_get(_json, '$.body[1]') AS _list",
-)
-
-# A bad record becomes a null element; anything but a list becomes a null array.
-_RECORDS = """
-    transform(
-        try_cast(_list AS array<struct<date: string, value: variant>>),
-        record -> CASE WHEN record.date RLIKE r'\\A[0-9]{4}\\z' THEN
-            CASE
-                WHEN is_variant_null(record.value) THEN struct(int(record.date) AS year, double(null) AS value)
-                WHEN schema_of_variant(record.value) RLIKE r'\\A(DECIMAL|BIGINT|DOUBLE)'
-                    THEN struct(int(record.date) AS year, double(record.value) AS value)
-            END
-        END
-    )
-"""
-
-_REASON = f"""
-    CASE
-        WHEN http_status IS NULL THEN 'no_answer'
-        WHEN http_status != {HTTP_OK} THEN 'http_error'
-        WHEN _is_array IS NOT TRUE THEN 'bad_body'
-        WHEN _list IS NULL OR is_variant_null(_list) OR size(_records) = 0 THEN 'empty'
-        WHEN forall(_records, record -> record IS NOT NULL) THEN 'ok'
-        ELSE 'bad_records'
-    END
-"""
-
-# Filters cannot move below a generator, so none of them can take a copy of the parsing with it.
-_RESULT = """
-    inline(array(struct(
-        _reason AS reason,
-        if(schema_of_variant(_pages) = 'BIGINT', try_cast(_pages AS int), null) AS pages,
-        if(_reason = 'ok', _records, array()) AS records
-    )))
-"""
-
-
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``reason``, the announced number of ``pages``, and the (year, value) ``records``.
-
-    The reason is the first that applies of ``no_answer``, ``http_error``, ``bad_body``, ``empty``,
-    ``bad_records`` and ``ok``. Only ``ok`` responses have records. ``responses`` may be a stream.
-    """
-    return (
-        responses.selectExpr("*", f"if(http_status = {HTTP_OK}, {_ENCLOSED_BODY}, null) AS _json")
-        .selectExpr("*", *_ENVELOPE)
-        .selectExpr("*", f"{_RECORDS} AS _records")
-        .selectExpr("*", f"{_REASON} AS _reason")
-        .select(*responses.columns, F.expr(_RESULT))
-    )
-
-
-def is_settled() -> Column:
-    """Whether a parsed response answers its request, with data or with the word that there is none."""
-    return F.col("reason").isin("ok", "empty")
-
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Label each distinct response ``ok``, ``no_data`` or ``failed``, with the reason and its record count."""

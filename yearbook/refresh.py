@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.errors import YearbookError
 from yearbook.model import MEASURES, PANEL_KEYS, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.figures import pivot_first
 from yearbook.operators.panel import drop_missing, require_rows
@@ -32,7 +33,7 @@ class RefreshConfig:
 
     def __post_init__(self) -> None:
         if self.load_table and not (self.table_name and self.table_folder):
-            raise ValueError("Loading the table needs its name and its folder")
+            raise YearbookError("Loading the table needs its name and its folder")
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from yearbook.functions.csv_text import CRLF_RECORD
 from yearbook.model import MEASURES
 from yearbook.operators.groups import with_standing
-from yearbook.operators.reporting import export_lines
-from yearbook.sinks.folders import replacing
+from yearbook.operators.reporting import export_lines, parse_export
+from yearbook.sinks.folders import replacing, save
 from yearbook.sources.raw_files import read_files
 from yearbook.sources.tables import panel_schema
 
@@ -53,3 +53,11 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         .select("offset", F.posexplode("lines").alias("position", "line"))
         .select((F.col("offset") + F.col("position") + 1).alias("line_no"), "line")
     )
+
+
+def import_view(lines: DataFrame, folder: str) -> DataFrame:
+    """Write good export lines as the typed table ``rows`` and the others to ``quarantine``, and return both."""
+    parsed, is_ok = parse_export(lines), F.col("line_status") == "ok"
+    typed = save(parsed.where(is_ok).drop("line"), f"{folder}/rows")
+    damaged = save(parsed.where(~is_ok).select("file_name", "line_no", "line", "line_status"), f"{folder}/quarantine")
+    return typed.unionByName(damaged.drop("line"), allowMissingColumns=True)

@@ -40,6 +40,17 @@ class PanelTable:
             table.replace(rows)
         return table
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str, folder: str) -> PanelTable:
+        """The table that earlier runs loaded into ``folder``, with whichever measures it has by now."""
+        versions = Versions(spark, folder)
+        if not (released := versions.released()):
+            raise EmptyInputError(f"No panel has been loaded into {folder} yet")
+        columns = spark.read.parquet(versions.path(released[-1])).dtypes
+        table = cls(spark, name, folder, [column for column, data_type in columns if data_type == "double"])
+        table.ensure()
+        return table
+
     @property
     def rejects_folder(self) -> str:
         return f"{self.folder}/rejected"
@@ -60,7 +71,7 @@ class PanelTable:
         if released := self._versions.released():
             self._serve(released[-1], self.spark.read.parquet(self._versions.path(released[-1])))
         else:
-            storage.touch(self.spark, f"{self._versions.path('empty')}/_SUCCESS")
+            storage.make_folder(self.spark, self._versions.path("empty"))
 
     def read(self) -> DataFrame:
         """The current rows, with ``load_date`` after any columns that were added since."""

@@ -90,6 +90,7 @@ def download(requests: DataFrame, transport: Transport, folder: str) -> DataFram
     Pages that ``folder`` already holds are skipped, so the same call resumes a stopped download.
     """
     spark = requests.sparkSession
+    storage.make_folder(spark, folder)
     _land_missing(requests, transport, folder)
     _land_missing(later_pages(read_landed(spark, folder).where(F.col("page") == 1)), transport, folder)
     return read_landed(spark, folder)
@@ -97,9 +98,8 @@ def download(requests: DataFrame, transport: Transport, folder: str) -> DataFram
 
 def _land_missing(requests: DataFrame, transport: Transport, folder: str) -> None:
     spark = requests.sparkSession
-    if storage.exists(spark, folder):
-        requests = requests.join(read_landed(spark, folder), list(PAGE), "left_anti")
-    for portion in _portions(requests, transport.pages_per_commit):
+    missing = requests.join(read_landed(spark, folder), list(PAGE), "left_anti")
+    for portion in _portions(missing, transport.pages_per_commit):
         new_id = F.monotonically_increasing_id() + _last_response_id(spark, folder) + 1
         answers = fetch_responses(portion, transport).withColumn("response_id", F.coalesce("response_id", new_id))
         answers.write.mode("append").parquet(folder)
@@ -116,6 +116,4 @@ def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
 
 
 def _last_response_id(spark: SparkSession, folder: str) -> int:
-    if not storage.exists(spark, folder):
-        return 0
     return read_landed(spark, folder).agg(F.max("response_id")).first()[0] or 0

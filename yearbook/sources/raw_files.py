@@ -1,16 +1,38 @@
-"""Raw files as tables: responses landed as JSON lines, and CSV exports line by line."""
+"""Raw files as tables: catalogs kept as CSV, responses landed as JSON lines, and exports line by line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from yearbook.operators.panel import conform_columns
 from yearbook.sinks.folders import replacing
-from yearbook.sources.tables import SCHEMAS
+from yearbook.sources.tables import SCHEMAS, read_table
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
+def read_catalog(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The ``countries`` or ``indicators`` catalog, from Parquet or from a ``.csv`` file with a header.
+
+    A CSV file needs only the code and the name. Without an ``ordinal``, its lines give the order.
+    """
+    if not path.endswith(".csv"):
+        return read_table(spark, name, path)
+    entries = spark.read.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    conform_columns(entries, schema.names[:2])
+    if "ordinal" not in entries.columns:
+        entries = entries.withColumn("ordinal", F.monotonically_increasing_id())
+    return entries.select(
+        *(
+            (F.col(field.name) if field.name in entries.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in schema
+        )
+    )
+
+
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Write responses as a folder of JSON-lines files, the form in which other tools deliver them."""
     replacing(responses, folder).options(**_JSON_OPTIONS).json(folder)
@@ -30,3 +52,9 @@ def read_files(spark: SparkSession, folder: str, line_pattern: str) -> DataFrame
     return spark.read.text(folder, wholetext=True).select(
         "_metadata.file_name", F.regexp_extract_all("value", F.lit(line_pattern), 1).alias("lines")
     )
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported files as the ``export_lines`` table: every physical line with its file and its number."""
+    lines = read_files(spark, folder, r"(?!\z)([^\n]*+)\n?").select("file_name", F.posexplode("lines"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))

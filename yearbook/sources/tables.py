@@ -39,6 +39,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet data at ``path``, as the input table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, be that one file or a folder of files."""
@@ -50,7 +55,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_table(self.spark, name, self.path(name))
 
     @property
     def countries(self) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.model import CELL, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators import monitoring
 from yearbook.operators.panel import drop_missing
-from yearbook.operators.responses import label_observations, parse_responses, sequenced_records, undecodable
+from yearbook.operators.payloads import parse_responses
+from yearbook.operators.responses import label_observations, sequenced_records, undecodable
 from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.streaming.job import StreamJob
 from yearbook.streaming.keyed_table import KeyedTable
