@@ -109,7 +109,12 @@ def _countries(chance: random.Random) -> list[dict]:
 
 def _indicators(chance: random.Random) -> list[dict]:
     return [
-        {"indicator_code": code, "indicator_name": name, "ordinal": chance.randint(0, 5), "topic": chance.choice(["t", None])}
+        {
+            "indicator_code": code,
+            "indicator_name": name,
+            "ordinal": chance.randint(0, 5),
+            "topic": chance.choice(["t", None]),
+        }
         for name, code in SERIES_CODES.items()
         if name not in ("literacy_rate", "GDP_USD")
     ] + [{"indicator_code": "S.'again\"", "indicator_name": "gdp_usd", "ordinal": 3}]
@@ -161,12 +166,13 @@ def _responses(chance: random.Random) -> list[dict]:
 
 
 def _stored_panel(chance: random.Random) -> list[dict]:
+    constants = {"C3": 0.0, "TWIN1": 4.0, "TWIN2": 4.0}
     rows = [
         {
             "country_code": code,
             "country_name": name,
             "year": year,
-            **{measure: 0.0 if code == "C3" else 4.0 if code.startswith("TWIN") else _number(chance) for measure in MEASURES},
+            **{measure: constants[code] if code in constants else _number(chance) for measure in MEASURES},
             "co2_per_capita": 0.1,
             "load_date": at(year),
         }
@@ -178,8 +184,10 @@ def _stored_panel(chance: random.Random) -> list[dict]:
 
 
 def _export_lines(chance: random.Random, stored: list[dict]) -> list[dict]:
-    odd_fields = ["", "NULL", "null", '"3"', '""', "1.", ".5", "1e3", "+1", " 1", "-0", "٣", '"1,5"', 'a"b', '"open', '"a"b']
-    lines = ["", "\r", "﻿", "﻿\r", "\r\r", " ", "﻿﻿", "," * 15]
+    odd_fields = [
+        "", "NULL", "null", '"3"', '""', "1.", ".5", "1e3", "+1", " 1", "-0", "٣", '"1,5"', 'a"b', '"open', '"a"b'
+    ]
+    lines = ["", "\r", "\ufeff", "\ufeff\r", "\r\r", " ", "\ufeff\ufeff", "," * 15]
     for row in chance.sample(stored, 400):
         name = '"' + row["country_name"].replace('"', '""') + '"'
         income = row["gdp_per_capita"]
@@ -188,7 +196,7 @@ def _export_lines(chance: random.Random, stored: list[dict]) -> list[dict]:
         if chance.random() < 0.5:
             fields[chance.choice([0, 1, 2, 3, 9, 15])] = chance.choice(odd_fields)
         fields = chance.choice([fields] * 8 + [fields[:-1], [*fields, ""]])
-        lines.append(chance.choice(["", "﻿"]) + ",".join(fields) + chance.choice(["", "\r", "\r", "\r\r"]))
+        lines.append(chance.choice(["", "\ufeff"]) + ",".join(fields) + chance.choice(["", "\r", "\r", "\r\r"]))
     return [{"file_name": f"f{index % 3}.csv", "line_no": index + 1, "line": line} for index, line in enumerate(lines)]
 
 

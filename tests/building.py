@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime
+import io
 import json
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -32,7 +33,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def panel(spark: SparkSession, measures: str, rows: Iterable[tuple]) -> DataFrame:
@@ -60,7 +63,9 @@ def countries(spark: SparkSession, **names: str) -> DataFrame:
 
 
 def indicators(spark: SparkSession, **names: str) -> DataFrame:
-    rows = [{"indicator_code": code, "indicator_name": name, "ordinal": i} for i, (code, name) in enumerate(names.items())]
+    rows = [
+        {"indicator_code": code, "indicator_name": name, "ordinal": i} for i, (code, name) in enumerate(names.items())
+    ]
     return table(spark, "indicators", rows)
 
 
@@ -81,3 +86,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text, in its final adaptive form once the DataFrame has run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -8,6 +8,7 @@ from tests import building
 from tests.building import body, observation, response, rows_of
 from yearbook import storage
 from yearbook.cli import main
+from yearbook.model import MEASURES, PANEL_KEYS
 from yearbook.sinks.csv_files import read_csv
 from yearbook.sinks.database import DatabaseTable, embedded_database
 from yearbook.sources import calls, raw_files
@@ -42,25 +43,32 @@ def test_from_the_service_to_a_database_and_an_export(run, spark, tmp_path, monk
 
     assert run(f"download {CATALOGS} --service-url https://host.invalid --landing @/landing --pause 0") == 0
     assert run(f"refresh {CATALOGS} --responses @/landing --csv @/csv --years 1990:2020 {table}") == 0
+    assert run(f"create-view {table} --view for_dashboards") == 0
     assert run(f"upsert {table} --observations @/news") == 0
     assert run(f"backfill {table} --observations @/news --measure population") == 0
     assert run(f"load-database {table} --jdbc-url {url} --jdbc-table published") == 0
     assert run(f"export-view {table} --output @/export") == 0
     assert run("import-view --input @/export --output @/import") == 0
 
-    assert rows_of(DatabaseTable(spark, url, "published").read().drop("load_date")) == [
+    published = DatabaseTable(spark, url, "published").read()
+    assert published.columns == [*PANEL_KEYS, *MEASURES, "rainfall", "load_date"]
+    assert rows_of(published, *PANEL_KEYS, "rainfall", "gdp_usd", "population") == [
         ("AA", "Aland, Rep. of", 1990, 2e12, 2e12, 0),
         ("AA", "Aland, Rep. of", 2020, 3e12, 4e12, 5e9),
     ]
-    imported = spark.read.parquet(f"{tmp_path}/import/rows")
+    imported = spark.read.parquet(f"{tmp_path}/import/outcome=passed")
     assert rows_of(imported, "year", "gdp_trillion", "population_billion") == [(1990, 2, 0), (2020, 4, 5)]
+    assert rows_of(spark.table("for_dashboards"), "year", "gdp_trillion") == [(1990, 2), (2020, 4)]
 
 
 def test_a_refresh_without_the_table_load_touches_no_table(run, spark, tmp_path):
-    raw_files.land_responses(building.table(spark, "api_responses", [response(1, body((2020, 0.1)))]), f"{tmp_path}/raw")
+    raw_files.land_responses(
+        building.table(spark, "api_responses", [response(1, body((2020, 0.1)))]), f"{tmp_path}/raw"
+    )
     tables = spark.sql("SHOW TABLES").count()
     assert run(f"refresh {CATALOGS} --responses @/raw --format json --csv @/csv --no-load-table") == 0
-    assert rows_of(read_csv(spark, f"{tmp_path}/csv", ["rainfall", "gdp_usd"])) == [("AA", "Aland, Rep. of", 2020, 0, 0.1)]
+    written = read_csv(spark, f"{tmp_path}/csv", [*MEASURES, "rainfall"])
+    assert rows_of(written) == [("AA", "Aland, Rep. of", 2020, 0.1, *[0] * 18)]
     assert spark.sql("SHOW TABLES").count() == tables
 
 

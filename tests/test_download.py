@@ -49,7 +49,7 @@ def test_an_http_call_escapes_its_address_and_decodes_the_body(monkeypatch):
 
     def urlopen(url, timeout):
         asked.append((url, timeout))
-        return urllib.response.addinfourl(io.BytesIO('﻿["é"]'.encode()), {}, url, 200)
+        return urllib.response.addinfourl(io.BytesIO('\ufeff["é"]'.encode()), {}, url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert calls.call_service({"url": "https://host.invalid/a b?date=1:2&x=y"}, 1, 7) == Answer(200, '["é"]')
@@ -98,7 +98,9 @@ def test_a_stopped_download_resumes_without_asking_twice(spark, tmp_path):
         landed = download(pages(spark, *"ABC"), transport, landing)
 
     address = "https://host.invalid/v2/country/{}/indicator/GDP?format=json&date=2010:2011&per_page=100{}"
-    assert sorted(journal.read_text().split()) == [address.format(code, page) for code in "ABC" for page in ("", "&page=2")]
+    assert sorted(journal.read_text().split()) == [
+        address.format(code, page) for code in "ABC" for page in ("", "&page=2")
+    ]
     assert [page for _, page in rows_of(landed, "response_id", "page")] == [1, 1, 1, 2, 2, 2]
     assert landed.select("response_id").distinct().count() == 6
 

@@ -45,7 +45,9 @@ def test_ranks_from_both_ends(spark, members):
         else (code, 1 + sum(other < value for other in values[bloc]), 1 + sum(other > value for other in values[bloc]))
         for code, bloc, value in members
     ]
-    ranked = groups.with_ranks(frame(spark, SCHEMA, members), ["bloc"], {"low": F.col("value"), "high": -F.col("value")})
+    ranked = groups.with_ranks(
+        frame(spark, SCHEMA, members), ["bloc"], {"low": F.col("value"), "high": -F.col("value")}
+    )
     assert rows_of(ranked, "country_code", "low", "high") == sorted(expected)
 
 

@@ -26,7 +26,9 @@ def test_crowded_cells_are_stitched_back_exactly(spark, cluster_like, chance_of_
     chance, rows, expected = random.Random(7), [], []
     for year, size in ((2000, 3), (2001, 900), (2002, 12), (2003, 1), (2004, 400)):
         values = itertools.accumulate(chance.random() < chance_of_change for _ in range(size))
-        timeline = [observation(len(rows) + i, float(v % 3), year=year, fetched_at=at(i // 4)) for i, v in enumerate(values)]
+        timeline = [
+            observation(len(rows) + i, float(v % 3), year=year, fetched_at=at(i // 4)) for i, v in enumerate(values)
+        ]
         runs = [list(run) for _, run in itertools.groupby(timeline, key=lambda row: row["value"])]
         ends = [run[0]["fetched_at"] for run in runs[1:]] + [None]
         for number, (run, end) in enumerate(zip(runs, ends), start=1):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import building
 from tests.building import at, frame, observation, rows_of
 from yearbook.model import MEASURES
-from yearbook.models import clusters, imputation, neighbours, outlook, regressions
+from yearbook.models import clusters, development, effects, imputation, neighbours, outlook
 from yearbook.models.profiles import PROFILE_MEASURES
 from yearbook.operators import distributions
 from yearbook.operators.figures import figure_panel
@@ -35,7 +35,7 @@ def stored_figures(folder) -> pd.DataFrame:
 
 def development_rows(folder) -> pd.DataFrame:
     rows = stored_figures(folder).query("gdp_per_capita > 0")
-    return rows.assign(log_income=np.log(rows["gdp_per_capita"]))[list(regressions.DEVELOPMENT_INPUTS)].dropna()
+    return rows.assign(log_income=np.log(rows["gdp_per_capita"]))[list(development.DEVELOPMENT_INPUTS)].dropna()
 
 
 def standardised(rows: pd.DataFrame) -> pd.DataFrame:
@@ -104,7 +104,9 @@ def test_clusters_with_few_distinct_profiles(spark, distinct, copies):
 
 def test_clusters_do_not_depend_on_partitioning(spark):
     rows = as_profiles(spark, made_up_points(200))
-    assert rows_of(clusters.cluster_economies(rows.coalesce(1))) == rows_of(clusters.cluster_economies(rows.repartition(7)))
+    assert rows_of(clusters.cluster_economies(rows.coalesce(1))) == rows_of(
+        clusters.cluster_economies(rows.repartition(7))
+    )
 
 
 def test_effects_leave_no_error_in_any_country_or_year(spark, any_dir):
@@ -123,15 +125,21 @@ def test_effects_leave_no_error_in_any_country_or_year(spark, any_dir):
 
 
 def test_year_effects_sum_to_zero_in_each_unconnected_set(spark):
-    rows = [("A", 2000, 1), ("A", 2001, 3), ("B", 2001, 5), ("B", 2002, 9), ("C", 2010, 7), ("C", 2011, 8), ("D", 2024, 4)]
-    fitted = regressions.country_year_effects(building.panel(spark, "gdp_growth_pct", rows))
+    rows = [
+        ("A", 2000, 1), ("A", 2001, 3), ("B", 2001, 5), ("B", 2002, 9), ("C", 2010, 7), ("C", 2011, 8), ("D", 2024, 4)
+    ]
+    fitted = effects.country_year_effects(building.panel(spark, "gdp_growth_pct", rows))
     years = {"2000": -8 / 3, "2001": -2 / 3, "2002": 10 / 3, "2010": -0.5, "2011": 0.5, "2024": 0}
-    assert dict(rows_of(fitted, "entity", "effect")) == pytest.approx({**years, "A": 11 / 3, "B": 17 / 3, "C": 7.5, "D": 4})
+    assert dict(rows_of(fitted, "entity", "effect")) == pytest.approx(
+        {**years, "A": 11 / 3, "B": 17 / 3, "C": 7.5, "D": 4}
+    )
 
 
 def test_the_trend_solves_its_least_squares_problem(spark, any_dir):
     found = indexed(plans.gdp_trend_cycle(spark, any_dir))
-    gdp = first_figures(any_dir).query("gdp_usd > 0")["gdp_usd"].groupby("country_code").filter(lambda rows: len(rows) >= 5)
+    gdp = first_figures(any_dir).query("gdp_usd > 0")["gdp_usd"].groupby("country_code").filter(
+        lambda rows: len(rows) >= 5
+    )
     assert set(found.index.unique("country_code")) == set(gdp.index.unique("country_code"))
     for code in gdp.index.unique("country_code"):
         levels = gdp[code].reindex(range(gdp[code].index.min(), gdp[code].index.max() + 1))
@@ -170,7 +178,7 @@ DEVELOPMENT = "gdp_per_capita life_expectancy internet_users_pct health_expendit
 
 def test_constant_inputs_drop_out_of_the_development_index(spark):
     rows = [("A", 2000, 0.1, 60, 0.1, 0.1), ("B", 2000, 0.1, 80, 0.1, 0.1)]
-    scores = [regressions.development_index(building.panel(spark, DEVELOPMENT, part)) for part in (rows, rows[:1])]
+    scores = [development.development_index(building.panel(spark, DEVELOPMENT, part)) for part in (rows, rows[:1])]
     assert list(map(rows_of, scores)) == [[("A", 2000, -1, 1), ("B", 2000, 1, 1)], [("A", 2000, None, None)]]
 
 
@@ -189,7 +197,9 @@ def test_years_without_a_unique_fit_have_none(spark):
     collinear = [(str(i), 2000, 1 + i, 60 + i % 3, 0.3 * i * i + 0.7, 0.1 * i * i) for i in range(12)]
     constant_input = [(str(i), 2001, 1 + i, 60 + i % 3, i * i, 0.1) for i in range(12)]
     constant_target = [(str(i), 2002, 1 + i, 70.1, i * i, i % 5) for i in range(12)]
-    fits = regressions.life_expectancy_fit(building.panel(spark, DEVELOPMENT, collinear + constant_input + constant_target))
+    fits = development.life_expectancy_fit(
+        building.panel(spark, DEVELOPMENT, collinear + constant_input + constant_target)
+    )
     assert rows_of(fits) == [(year, 12, *[None] * 5) for year in (2000, 2001, 2002)]
 
 
@@ -225,7 +235,9 @@ def test_risk_separates_shrinking_years_and_reports_so(spark, data_root, scale,
 
 def test_every_year_after_a_figure_gets_a_prediction(spark, any_dir):
     _, _, actual = outlook_truth(any_dir)
-    forecasts, risks = indexed(plans.growth_forecast(spark, any_dir)), indexed(plans.recession_risk_model(spark, any_dir))
+    forecasts, risks = indexed(plans.growth_forecast(spark, any_dir)), indexed(
+        plans.recession_risk_model(spark, any_dir)
+    )
     assert forecasts.index.tolist() == risks.index.tolist() == actual.index.tolist()
     assert np.isfinite(forecasts["forecast_pct"]).all() and risks["risk"].between(0, 1).all()
     assert_allclose(forecasts["actual_pct"], actual)
@@ -237,7 +249,9 @@ def test_no_figure_of_the_predicted_year_or_later_leaks_in(spark, data_dir, mode
     panel = outlook_panel(spark, data_dir)
     before = indexed(model(panel, str(tmp_path / "before")).predictions).iloc[:, 0]
     for year in (2022, 2023):
-        changed = panel.withColumns({name: F.expr(f"if(year >= {year}, -{name}, {name})") for name in outlook.OUTLOOK_MEASURES})
+        changed = panel.withColumns(
+            {name: F.expr(f"if(year >= {year}, -{name}, {name})") for name in outlook.OUTLOOK_MEASURES}
+        )
         after = indexed(model(changed, str(tmp_path / str(year))).predictions).iloc[:, 0]
         assert after.loc[:, :year].equals(before.loc[:, :year])
         assert not after.equals(before)
@@ -257,7 +271,8 @@ def test_literacy_estimates_are_accurate_on_years_that_they_never_saw(spark, dat
     blind = panel.withColumn("literacy_rate", F.when(F.col("year") % 5 != 0, F.col("literacy_rate")))
     assert indexed(imputation.impute_literacy(blind))["estimate"].equals(found["estimate"])
     tested, usual = found[found["held_out"]], found.loc[~found["held_out"], "literacy_rate"].median()
-    assert (tested["literacy_rate"] - tested["estimate"]).abs().mean() < 0.5 * (tested["literacy_rate"] - usual).abs().mean()
+    error, naive_error = ((tested["literacy_rate"] - guess).abs().mean() for guess in (tested["estimate"], usual))
+    assert error < 0.5 * naive_error
 
 
 def test_benchmarks_are_real_figures_of_nearly_the_right_rank(spark, data_root, awkward_dir):
@@ -275,7 +290,9 @@ def test_benchmarks_are_real_figures_of_nearly_the_right_rank(spark, data_root,
 
 def test_country_counts_are_exact_while_the_sketches_have_room(spark, any_dir):
     rows = pd.read_parquet(f"{any_dir}/observations.parquet")
-    rows = rows[np.isfinite(rows["value"])].assign(month=rows["fetched_at"].map(lambda time: time.date().replace(day=1)))
+    rows = rows[np.isfinite(rows["value"])].assign(
+        month=rows["fetched_at"].map(lambda time: time.date().replace(day=1))
+    )
     expected, seen = [], {}
     for (code, month), codes in rows.groupby(["indicator_code", "month"])["country_code"]:
         seen[code] = seen.get(code, set()) | set(codes)
@@ -288,7 +305,9 @@ def test_large_country_counts_are_close_and_ignore_repeats(spark):
     number = F.explode(F.sequence(F.col("seq") * 30_000, F.col("seq") * 30_000 + 59_999))
     rows = months.withColumn("number", number).withColumn("country_code", F.col("number").cast("string"))
     once, twice = (
-        rows_of(distributions.reporting_countries(distributions.monthly_sketches(part)), "countries_to_date", "countries")
+        rows_of(
+            distributions.reporting_countries(distributions.monthly_sketches(part)), "countries_to_date", "countries"
+        )
         for part in (rows, rows.union(rows).repartition(5))
     )
     assert once == twice

@@ -45,7 +45,9 @@ def near(value):
 
 
 def test_growth_and_shares_of_published_figures(published):
-    assert rows_of(blocs.bloc_growth(published), "first_gdp_usd", "last_gdp_usd", "growth_pct") == [near((2.76, 27.41, 893.1))]
+    assert rows_of(blocs.bloc_growth(published), "first_gdp_usd", "last_gdp_usd", "growth_pct") == [
+        near((2.76, 27.41, 893.1))
+    ]
     growth = dict(rows_of(trends.period_growth(long_figures(published, ["gdp_usd"])), "country_code", "growth_pct"))
     assert growth == near({"BRA": 231.8, "CHN": 1436.1, "IND": 731.9, "RUS": 734.6, "ZAF": 166.7})
     leader = blocs.bloc_share(published).where("year = 2024 AND rank = 1")
@@ -89,7 +91,9 @@ def test_the_pivot_keeps_first_values_under_any_order_and_partitioning(spark, re
 
 
 def test_scope_filter_tells_no_choice_from_an_empty_one(spark):
-    rows = building.table(spark, "observations", [observation(1, 1.0), observation(2, 1.0, indicator_code="X", year=1990)])
+    rows = building.table(
+        spark, "observations", [observation(1, 1.0), observation(2, 1.0, indicator_code="X", year=1990)]
+    )
     assert shaping.scope_filter(rows).count() == 2
     assert shaping.scope_filter(rows, country_codes=[]).count() == 0
     assert rows_of(shaping.scope_filter(rows, ["AA"], ["X"], Period(1990, 1990)), "seq") == [(2,)]
@@ -112,7 +116,9 @@ def test_any_year_can_be_the_shock(spark):
 
 def test_rankings_can_look_back_to_an_earlier_year(spark):
     rows = panel(spark, "exports_usd imports_usd", [("A", 2000, 1, 2), ("A", 2001, 9, 3), ("B", 2000, 4, 2)])
-    assert rows_of(rankings.trade_balance_ranking(rows, year=2000), "country_code", "balance_rank") == [("A", 2), ("B", 1)]
+    assert rows_of(rankings.trade_balance_ranking(rows, year=2000), "country_code", "balance_rank") == [
+        ("A", 2), ("B", 1)
+    ]
     latest = rankings.latest_ranking(rows, building.countries(spark, A="A", B="B"), ["exports_usd"], as_of=2000)
     assert rows_of(latest, "country_code", "high_rank") == [("A", 2), ("B", 1)]
 
@@ -128,12 +134,16 @@ def test_weights_steer_the_investor_score(spark):
 
 def test_page_filters_apply_to_the_bloc_rows_too(spark):
     rows = [("A", 2020, 3, 1, 8), ("B", 2020, 5, None, 100), ("C", 2020, 7, 7, 7), ("A", 2021, 1, 1, 1)]
-    page = dashboard.trade_kpis(panel(spark, "exports_usd imports_usd gdp_usd", rows), None, ["A", "B"], Period(2020, 2020))
+    page = dashboard.trade_kpis(
+        panel(spark, "exports_usd imports_usd gdp_usd", rows), None, ["A", "B"], Period(2020, 2020)
+    )
     assert rows_of(page.where("row_level = 'bloc'")) == [("bloc", "none", 2020, "none", 2, 8, 1, 2, 50)]
 
 
 def test_gaps_in_a_period_of_more_than_64_years(spark):
-    rows = building.table(spark, "observations", [observation(year, 0.0, year=year) for year in (1900, 1963, 1964, 2030)])
+    rows = building.table(
+        spark, "observations", [observation(year, 0.0, year=year) for year in (1900, 1963, 1964, 2030)]
+    )
     catalog = IndicatorCatalog.load(building.indicators(spark, GDP="gdp_usd"))
     gaps = quality.coverage_gaps(rows, building.countries(spark, AA="Aland"), catalog, Period(1900, 2031))
     assert rows_of(gaps, "gap_start", "gap_end", "gap_kind") == [
@@ -168,4 +178,6 @@ def test_a_brief_names_real_differences_and_ignores_a_slipped_digit(spark):
 
 def test_every_stored_country_gets_one_brief(spark, any_dir):
     briefs = country_insight_briefs(spark, any_dir).where("length(brief) > 0")
-    assert rows_of(briefs, "country_code") == rows_of(Tables(spark, any_dir).stored_panel.select("country_code").distinct())
+    assert rows_of(briefs, "country_code") == rows_of(
+        Tables(spark, any_dir).stored_panel.select("country_code").distinct()
+    )

@@ -99,7 +99,9 @@ anything = st.recursive(
     max_leaves=4,
 )
 records = st.fixed_dictionaries(
-    {"date": st.sampled_from(["2020", 1999, "0001"]) | anything, "value": numbers | anything}, optional={"area": anything}
+    {"date": st.sampled_from(["2020", 1999, "0001"]) | anything, "value": numbers | anything}, optional={
+        "area": anything
+    }
 )
 payloads = st.tuples(anything, st.lists(records, max_size=2) | anything).map(json.dumps)
 cut_payloads = st.tuples(payloads, st.integers(1, 5)).map(lambda pair: pair[0][: -pair[1]])

@@ -85,13 +85,17 @@ def test_merging_again_changes_no_figure(spark, table):
     arrivals = [observation(1, 5.0), observation(2, 6.0, year=2021), observation(3, 7.0, country_code="B" * 11)]
     for actions in (("updated", "inserted"), ("unchanged", "unchanged")):
         upsert_table(table, building.table(spark, "observations", arrivals))
-        assert rows_of(table.read(), "year", "gdp_usd", "merge_action") == [(2020, 5, actions[0]), (2021, 6, actions[1])]
+        assert rows_of(table.read(), "year", "gdp_usd", "merge_action") == [
+            (2020, 5, actions[0]), (2021, 6, actions[1])
+        ]
         assert rows_of(spark.read.parquet(table.rejects_folder), "country_code") == [("B" * 11,)]
 
 
 def test_a_backfill_adds_its_column_once_and_outlives_the_session(spark, table):
     before = rows_of(table.read())
-    history = [observation(seq, float(seq), indicator_name="rainfall", year=year) for seq, year in ((2, 2020), (1, 2021))]
+    history = [
+        observation(seq, float(seq), indicator_name="rainfall", year=year) for seq, year in ((2, 2020), (1, 2021))
+    ]
     for _ in range(2):
         backfill_table(table, building.table(spark, "observations", history), "rainfall")
     reopened = PanelTable.existing(spark, storage.unique_name("panel"), table.folder).read()
@@ -125,7 +129,7 @@ def test_a_load_that_was_committed_twice_is_repeated(spark, database, tmp_path,
     assert write_jdbc(database, gdp_panel(spark, OLD_ROWS), str(tmp_path)).matches
 
 
-names = st.text(st.sampled_from(list(' ,"\\\r\n\t#aÉ\U0001f30d﻿')), max_size=6) | st.sampled_from(["NULL", "NaN"])
+names = st.text(st.sampled_from(list(' ,"\\\r\n\t#aÉ\U0001f30d\ufeff')), max_size=6) | st.sampled_from(["NULL", "NaN"])
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -161,7 +165,9 @@ def test_a_star_model_is_the_same_on_a_rerun_and_its_check_finds_loose_facts(spa
     tables = Tables(spark, awkward_dir)
 
     def publish():
-        return publish_star_model(stored_figures(tables.stored_panel), tables.countries, tables.indicators, str(tmp_path))
+        return publish_star_model(
+            stored_figures(tables.stored_panel), tables.countries, tables.indicators, str(tmp_path)
+        )
 
     first, model = rows_of(publish().flattened()), publish()
     assert rows_of(model.flattened()) == first

@@ -55,7 +55,9 @@ def deliver(job, *rows):
 
 def test_a_revision_replaces_a_figure_in_its_total_unless_it_is_older(spark, tmp_path):
     job = BlocTotals(spark, str(tmp_path), building.countries(spark))
-    assert rows_of(deliver(job, observation(5, 10.0), observation(6, 1.0, country_code="BB"))) == [("none", 2020, 11, 2)]
+    assert rows_of(deliver(job, observation(5, 10.0), observation(6, 1.0, country_code="BB"))) == [
+        ("none", 2020, 11, 2)
+    ]
     assert rows_of(deliver(job, observation(7, 20.0), observation(8, None))) == [("none", 2020, 21, 2)]
     assert rows_of(deliver(job, observation(9, 99.0, fetched_at=at(-1e8)))) == [("none", 2020, 21, 2)]
 
@@ -68,7 +70,9 @@ def test_a_late_call_joins_two_outages(spark, tmp_path):
 
 
 def test_a_lower_response_wins_late_and_bad_ones_are_quarantined_once(spark, tmp_path):
-    job = ResponseIngest(spark, str(tmp_path), building.countries(spark, AA="A"), building.indicators(spark, GDP="gdp_usd"))
+    job = ResponseIngest(
+        spark, str(tmp_path), building.countries(spark, AA="A"), building.indicators(spark, GDP="gdp_usd")
+    )
     assert job.result().count() == 0
     deliver(job, response(5, body((2020, 5), (2021, 5))), response(6, "<html>"))
     result = deliver(job, response(4, body((2020, 4))), response(7, body((2021, 7))), response(6, "<html>"))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from yearbook import plans
 from yearbook.errors import YearbookError
-from yearbook.model import REPORTING_PERIOD, Period
+from yearbook.model import MEASURES, REPORTING_PERIOD, Period
 from yearbook.operators.figures import distinct_rows
 from yearbook.operators.requests import Service, first_pages
 from yearbook.refresh import RefreshConfig, run_refresh
@@ -22,7 +22,7 @@ from yearbook.session import build_session
 from yearbook.sinks import csv_files
 from yearbook.sinks.database import DatabaseTable, write_jdbc
 from yearbook.sinks.folders import save
-from yearbook.sinks.panel_table import PanelTable, backfill_table, upsert_table
+from yearbook.sinks.panel_table import PanelTable, backfill_table, create_reporting_view, upsert_table
 from yearbook.sources import raw_files
 from yearbook.sources.calls import RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
@@ -78,10 +78,12 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn landed responses into the panel CSV and the panel table."""
+    """Turn landed responses into the panel CSV and table. A new catalog indicator adds a column."""
     countries, indicators = _catalogs(spark, options, ("countries", "indicators"))
-    measures = tuple(dict.fromkeys(IndicatorCatalog.load(indicators).names))
-    config = RefreshConfig(options.csv, options.table, options.table_folder, options.load_table, options.years, measures)
+    measures = tuple(dict.fromkeys([*MEASURES, *IndicatorCatalog.load(indicators).names]))
+    config = RefreshConfig(
+        options.csv, options.table, options.table_folder, options.load_table, options.years, measures
+    )
     read = raw_files.read_responses if options.format == "json" else read_landed
     refresh, load = run_refresh(read(spark, options.responses), countries, indicators, config)
     if load:
@@ -109,6 +111,11 @@ def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     write_jdbc(target, distinct_rows(table.read()), f"{table.folder}/rejected_by_database")
 
 
+def _create_view(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Define the reporting view over the panel table in the Spark catalog."""
+    create_reporting_view(_panel_table(spark, options), options.view)
+
+
 def _export_view(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the reporting view of the panel table as ordered, headerless CSV."""
     csv_files.export_view(_panel_table(spark, options).read(), options.output)
@@ -202,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--jdbc-table", required=True)
     add("--jdbc-properties", type=Path, help="JSON file of connection properties, such as user and password")
 
+    command("create-view", _create_view, table)("--view", default="reporting_view", help="name of the view")
     command("export-view", _export_view, table)("--output", required=True, help="folder for the CSV files")
 
     add = command("import-view", _import_view)

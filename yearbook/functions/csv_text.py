@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import ColumnLike, as_column
 
-ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 YEAR = r"[0-9]{4}"
 INTEGER = r"-?[0-9]++"
 PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?+"
@@ -19,21 +18,32 @@ PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?+"
 # One line of a file with CRLF endings. A quoted field may hold line breaks of its own.
 CRLF_RECORD = r'((?:"[^"]*+"|[^"\r]++)*+)\r\n'
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
-def field_of(content: str) -> str:
-    """Pattern of a field that holds ``content``, with or without quotes around it."""
-    return f'(?:"(?:{content})"|(?:{content}))'
 
+def matches(text: ColumnLike, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, this does not overlook a final line break."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
-def whole_line(*fields: str) -> str:
-    """Pattern of a line that consists of exactly these fields."""
-    return rf"\A{','.join(fields)}\z"
+
+def split_fields(line: ColumnLike) -> Column:
+    """The texts of a line's fields; null if a quoted field is left open or is followed by more text."""
+    text = as_column(line)
+    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(
+        matches(text, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(raw_fields, _unquote)
+    )
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def line_content(line: ColumnLike) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
     text = as_column(line)
-    lead, trail = text.startswith("﻿").cast("int"), text.endswith("\r").cast("int")
+    lead, trail = text.startswith("\ufeff").cast("int"), text.endswith("\r").cast("int")
     return text.substr(1 + lead, F.length(text) - lead - trail)
 
 
@@ -43,13 +53,6 @@ def quote_if_needed(value: ColumnLike) -> Column:
     return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
 
 
-def unquote(field: ColumnLike) -> Column:
-    """The text that a well-formed field stands for."""
-    text = as_column(field)
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"'), inner).otherwise(text)
-
-
 def plain_decimal(name: str, decimals: int) -> Column:
     """A finite column with at most ``decimals`` decimals, as text without exponent or trailing zeros."""
     scale = max(decimals, 1)

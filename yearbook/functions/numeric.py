@@ -43,12 +43,6 @@ def stable(value: ColumnLike) -> Column:
     return F.round(value, COMPARISON_DECIMALS)
 
 
-def round_half_away(value: Column, decimals: int) -> Column:
-    """Scale in double precision, round halves away from zero and scale back. Never gives -0.0."""
-    scale = 10.0**decimals
-    return F.round(value * scale) / scale
-
-
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return functools.reduce(operator.add, terms)
@@ -92,6 +86,11 @@ def percent_of_gdp(amount: ColumnLike) -> Column:
     return F.when(F.col("gdp_usd") > 0, percent_of(amount, "gdp_usd"))
 
 
+def standardised(name: str, mean: float, deviation: float) -> Column:
+    """The column in standard deviations from its mean; 0 if it has no spread."""
+    return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+
+
 def median_of_sorted(values: ColumnLike) -> Column:
     """Exact median of a sorted array: the mean of the middle two for an even size, null if empty."""
     size = F.size(values)

@@ -1,9 +1,10 @@
 """The vocabulary of the library: measures, keys, column widths and the reporting period.
 
-Data takes three shapes:
+Data takes four shapes:
 
 * *observations*: the long table as it was received, with repeats, revisions and missing values;
 * *figures*: one value per ``country_code``, ``indicator_name`` and ``year``;
+* *series*: the figures of one country and indicator as one row, with an array of ``values``;
 * a *panel*: one row per ``country_code`` and ``year``, one column per measure, null for missing.
 """
 

@@ -7,9 +7,13 @@ step is one aggregate that returns a row per cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from yearbook.functions.numeric import count_true
 from yearbook.models.profiles import PROFILE_MEASURES
 from yearbook.operators.groups import with_rank
 
@@ -19,6 +23,10 @@ Centre = tuple[float, ...]
 CENTRE_DECIMALS = 12
 SAME_PROFILE = 1e-10
 
+# These cuts give the grid four cells per standardised axis, whatever the number of countries.
+NORMAL_QUARTILES = (-0.6745, 0.0, 0.6745)
+GRID_STEPS = 50
+
 
 def cluster_economies(
     profiles: DataFrame,
@@ -32,33 +40,55 @@ def cluster_economies(
 
     The search ends when at most the share ``tolerance`` of the countries lies nearer to another mean.
     """
-    assignment, centres = None, _seed(profiles, clusters, dimensions, seed_dimension)
+    centres = _seed(profiles, clusters, dimensions, seed_dimension)
     if not centres:
         return profiles.select("country_code", F.lit(1).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    # After each step, the centres are the means of the clusters that the assignment makes.
+    assignment = F.lit(0)
     for _ in range(max_steps):
         candidates = _replenished(profiles, centres, clusters)
-        nearest = _nearest(candidates)
-        has_moved = F.lit(True) if assignment is None else F.col("cluster_no") != assignment
-        groups = sorted(
-            profiles.withColumn("cluster_no", nearest)
-            .groupBy("cluster_no")
-            .agg(_mean(dimensions), F.count("*").alias("members"), F.count_if(has_moved).alias("moved"))
-            .collect()
-        )
-        moved, members = (sum(group[name] for group in groups) for name in ("moved", "members"))
+        groups = _regroup(profiles, candidates, assignment)
+        moved, members = sum(group.moved for group in groups), sum(group.members for group in groups)
         if len(candidates) == len(centres) and moved <= tolerance * members:
             break
         assignment = _nearest([candidates[group.cluster_no - 1] for group in groups])
         centres = [tuple(group.centre) for group in groups]
-    distance = F.sqrt(F.element_at(_squared_distances(centres), F.col("cluster_no")))
-    return profiles.withColumn("cluster_no", assignment).select("country_code", "cluster_no", distance.alias("distance"))
+
+    distance = F.sqrt(F.element_at(_squared_distances(centres), F.col("cluster_no"))).alias("distance")
+    return profiles.withColumn("cluster_no", assignment).select("country_code", "cluster_no", distance)
+
+
+def _regroup(profiles: DataFrame, centres: list[Centre], assignment: Column) -> list[Row]:
+    """Send each country to its nearest centre. Per cluster: its mean, its members, and those who are new to it."""
+    groups = (
+        profiles.withColumn("cluster_no", _nearest(centres))
+        .groupBy("cluster_no")
+        .agg(
+            _mean(len(centres[0])),
+            F.count("*").alias("members"),
+            F.count_if(F.col("cluster_no") != assignment).alias("moved"),
+        )
+    )
+    return sorted(groups.collect())
 
 
 def _seed(profiles: DataFrame, clusters: int, dimensions: int, seed_dimension: int) -> list[Centre]:
+    """Start from the equal groups, and take the early steps on the means of a coarse grid instead of on all rows."""
     order = F.struct(F.col("profile")[seed_dimension], "country_code")
     ranked = with_rank(profiles, "place", [], order, {"total": F.lit(1)}, dtype="long")
-    groups = ranked.groupBy(F.expr(f"(place - 1) * {clusters} DIV total")).agg(_mean(dimensions))
-    return list(dict.fromkeys(tuple(group.centre) for group in sorted(groups.collect())))
+    quartiles = F.transform("profile", lambda value: count_true(value >= cut for cut in NORMAL_QUARTILES))
+    cells = sorted(
+        ranked.groupBy(F.expr(f"(place - 1) * {clusters} DIV total AS label"), quartiles)
+        .agg(_mean(dimensions), F.count("*").alias("members"))
+        .collect()
+    )
+    labels, means, weights = (np.array([cell[name] for cell in cells]) for name in ("label", "centre", "members"))
+    centres = []
+    for _ in range(GRID_STEPS if cells else 0):
+        centres = [np.average(means[labels == label], 0, weights[labels == label]) for label in np.unique(labels)]
+        labels = np.linalg.norm(means[:, None] - centres, axis=2).argmin(axis=1)
+    return list(dict.fromkeys(tuple(centre.round(CENTRE_DECIMALS).tolist()) for centre in centres))
 
 
 def _replenished(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
@@ -77,10 +107,9 @@ def _mean(dimensions: int) -> Column:
 
 
 def _squared_distances(centres: list[Centre]) -> Column:
-    def squared_distance(centre: Centre) -> str:
-        return " + ".join(f"pow(profile[{axis}] - ({value!r}d), 2)" for axis, value in enumerate(centre))
-
-    return F.expr(f"array({', '.join(map(squared_distance, centres))})")
+    """The centres are one array constant, so every step runs the same generated code and compiles none."""
+    terms = " + ".join(f"pow(profile[{axis}] - centre[{axis}], 2)" for axis in range(len(centres[0])))
+    return F.expr(f"transform(cast(parse_json('{json.dumps(centres)}') AS array<array<double>>), centre -> {terms})")
 
 
 def _nearest(centres: list[Centre]) -> Column:

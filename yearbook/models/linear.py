@@ -30,8 +30,8 @@ def fit(examples: DataFrame, width: int, family: str) -> Model:
     A faint prior, one neutral example for each of the labels 0 and 1, keeps the fit defined when there
     are no examples or all have the same label.
     """
-    neutral = F.array_repeat(F.lit(0.0), width)
-    prior = examples.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(PRIOR_WEIGHT))
+    labels = examples.sparkSession.range(2, numPartitions=1)
+    prior = labels.select(F.array_repeat(F.lit(0.0), width), F.col("id").cast("double"), F.lit(PRIOR_WEIGHT))
     rows = examples.select("inputs", F.col("label").cast("double"), F.lit(1.0).alias("weight")).union(prior)
     estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight")
     return estimator.fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))

@@ -15,39 +15,46 @@ BAND_FLOORS = (1_000, 4_000, 12_000)
 
 
 def mobility_outlook(panel: DataFrame, horizon: int = 25, floors: Sequence[float] = BAND_FLOORS) -> DataFrame:
-    """The share of countries in each income band, from the latest year to ``horizon`` years ahead.
+    """The share of countries in each income band, from the latest year to ``horizon`` years ahead."""
+    bands = range(len(floors) + 1)
+
+    def advance(path: Column, _: Column) -> Column:
+        shares = F.element_at(path, -1)
+        arrivals = (add_up(shares[origin] * F.col(f"chance_{origin}_{band}") for origin in bands) for band in bands)
+        return F.array_append(path, F.array(*arrivals))
+
+    start = F.array("shares").cast("array<array<double>>")
+    path = F.aggregate(F.array_repeat(F.lit(0), horizon), start, advance)
+    return (
+        _observed_chain(panel, floors)
+        .select(F.posexplode(path).alias("years_ahead", "shares"))
+        .select("years_ahead", F.posexplode("shares").alias("band", "country_share"))
+        .select("years_ahead", (F.col("band") + 1).alias("income_band"), "country_share")
+    )
+
+
+def _observed_chain(panel: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """One row with the bands' latest ``shares`` and the chance of each move; none if there are no figures.
 
     A band that no country has moved from, not even to stay, keeps its countries.
     """
     income, bands = F.col("gdp_per_capita"), range(len(floors) + 1)
-    moves = (
+    moves = [(origin, band) for origin in bands for band in bands]
+    yearly = (
         panel.where(income > 0)
         .withColumn("band", count_true(income >= floor for floor in floors))
         .withColumn("next_band", year_after("band", by_year("country_code")))
+        .groupBy("year")
+        .agg(
+            F.array(*(F.count_if(F.col("band") == band) / F.count("*") for band in bands)).alias("shares"),
+            *(F.expr(f"count_if(band = {a} AND next_band = {b}) AS moves_{a}_{b}") for a, b in moves),
+        )
     )
 
-    def per_band(template: str) -> str:
-        return f"array({', '.join(template.format(band) for band in bands)})"
+    def chance(origin: int, band: int) -> Column:
+        departures = " + ".join(f"moves_{origin}_{other}" for other in bands)
+        observed = F.expr(f"try_divide(sum(moves_{origin}_{band}), sum({departures}))")
+        return F.coalesce(observed, F.lit(float(origin == band))).alias(f"chance_{origin}_{band}")
 
-    yearly = moves.groupBy("year").agg(
-        F.expr(per_band("count_if(band = {}) / count(*)")).alias("shares"),
-        *(F.expr(per_band(f"count_if(band = {band} AND next_band = {{}})")).alias(f"from_{band}") for band in bands),
-    )
-
-    def chances_from(band: int) -> Column:
-        departures = " + ".join(f"from_{band}[{other}]" for other in bands)
-        chance = f"coalesce(try_divide(sum(from_{band}[{{0}}]), sum({departures})), double({band} = {{0}}))"
-        return F.expr(per_band(chance)).alias(f"from_{band}")
-
-    def advance(path: Column, _: Column) -> Column:
-        shares = F.element_at(path, -1)
-        arrivals = (add_up(shares[origin] * F.col(f"from_{origin}")[band] for origin in bands) for band in bands)
-        return F.array_append(path, F.array(*arrivals))
-
-    chain = yearly.agg(F.max_by("shares", "year").alias("shares"), *map(chances_from, bands)).dropna()
-    start = F.array("shares").cast("array<array<double>>")
-    return (
-        chain.select(F.posexplode(F.aggregate(F.array_repeat(F.lit(0), horizon), start, advance)))
-        .select(F.col("pos").alias("years_ahead"), F.posexplode("col").alias("band", "country_share"))
-        .select("years_ahead", (F.col("band") + 1).alias("income_band"), "country_share")
-    )
+    chain = yearly.agg(F.max_by("shares", "year").alias("shares"), *(chance(*move) for move in moves))
+    return chain.where(F.isnotnull("shares"))

@@ -79,8 +79,8 @@ def _cut_into_cells(candidates: DataFrame, cell_rows: int) -> Cuts:
     total = candidates.count()
     cells = min(max(total // cell_rows, candidates.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
     fraction = min(cells * SAMPLE_PER_CELL / max(total, 1), 0.25)
-    sample = np.array([row.profile for row in candidates.select("profile").sample(fraction, seed=0).collect()])
-    return _cut(sample, SAMPLE_PER_CELL, itertools.count())
+    sample = candidates.select("profile").sample(fraction, seed=0).toArrow()["profile"].to_numpy()
+    return _cut(np.array(list(sample)), SAMPLE_PER_CELL, itertools.count())
 
 
 def _cut(points: np.ndarray, max_rows: int, numbers: Iterator[int]) -> Cuts:

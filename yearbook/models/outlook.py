@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.functions.evaluation import constant
 from yearbook.functions.numeric import stable
 from yearbook.functions.years import by_year, year_after
 from yearbook.model import COUNTRY_YEAR
 from yearbook.models import linear
 from yearbook.models.linear import PREDICTION_DECIMALS, clipped
-from yearbook.operators.groups import with_group_stats, with_standing
+from yearbook.operators.groups import with_standing
 from yearbook.storage import materialize
 
 LAST_TRAINING_YEAR = 2021
@@ -60,13 +61,11 @@ def examples(panel: DataFrame) -> DataFrame:
         # The 1 draws a short history towards the world's mean.
         return F.sum("gap").over(frame) / (F.count("gap").over(frame) + 1)
 
-    bounded = panel.withColumn("bounded", clipped(growth, -GROWTH_LIMIT, GROWTH_LIMIT))
-    world = {"world_sum": (F.sum, "bounded"), "world_size": (F.sum, growth.isNotNull().cast("long"))}
-    gap = F.col("bounded") - stable(F.try_divide("world_sum", "world_size"))
+    figures, bounded = materialize(panel), clipped(growth, -GROWTH_LIMIT, GROWTH_LIMIT)
+    world_means = constant(dict(figures.groupBy("year").agg(stable(F.avg(bounded))).collect()), "map<string, double>")
     inputs = [*map(mean_gap, GAP_SPANS), F.stddev_pop("gap").over(so_far), *map(condition, CONDITIONS)]
     return (
-        with_group_stats(materialize(bounded), ["year"], world)
-        .withColumn("gap", gap)
+        figures.withColumn("gap", bounded - world_means[F.col("year").cast("string")])
         .withColumns({"inputs": F.array(*inputs), "actual_pct": year_after(growth, country)})
         .where(growth.isNotNull())
         .select("country_code", (F.col("year") + 1).alias("year"), growth.alias("previous_pct"), "inputs", "actual_pct")

@@ -8,21 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.aggregates import varies
-from yearbook.functions.numeric import median_of_sorted
+from yearbook.functions.numeric import median_of_sorted, standardised
 from yearbook.storage import materialize
 
 PROFILE_MEASURES = ("gdp_growth_pct", "life_expectancy", "unemployment_pct", "trade_pct_gdp", "internet_users_pct")
 
 
-def moments(name: str) -> Column:
-    """Aggregate: a column's mean and population standard deviation, which is exactly 0 if it is constant."""
-    return F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name)).otherwise(0.0))
-
-
-def standardised(name: str, mean: float, deviation: float) -> Column:
-    return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-
-
 def country_profiles(panel: DataFrame, measures: Sequence[str] = PROFILE_MEASURES) -> DataFrame:
     """Each country's median of every measure, standardised over all countries, as the array ``profile``.
 
@@ -30,6 +21,11 @@ def country_profiles(panel: DataFrame, measures: Sequence[str] = PROFILE_MEASURE
     """
     series = panel.groupBy("country_code").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in measures))
     medians = materialize(series.withColumns({name: median_of_sorted(name) for name in measures}).dropna())
-    scales = medians.agg(*map(moments, measures)).first()
+    scales = medians.agg(*map(_mean_and_deviation, measures)).first()
     profile = F.array(*(standardised(name, *scale) for name, scale in zip(measures, scales)))
     return medians.select("country_code", profile.alias("profile"))
+
+
+def _mean_and_deviation(name: str) -> Column:
+    """Aggregate: a column's mean and population standard deviation, which is exactly 0 if it is constant."""
+    return F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name)).otherwise(0.0))

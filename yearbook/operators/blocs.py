@@ -16,6 +16,7 @@ from yearbook.functions.years import by_year, year_before
 from yearbook.model import REPORTING_PERIOD, SERIES
 from yearbook.operators.figures import with_bloc
 from yearbook.operators.groups import with_group_stats, with_rank
+from yearbook.storage import materialize
 
 
 def bloc_totals(panel: DataFrame, countries: DataFrame | None, measures: Sequence[str]) -> DataFrame:
@@ -56,6 +57,36 @@ def bloc_growth(panel: DataFrame, countries: DataFrame | None = None) -> DataFra
     )
 
 
+def world_weight(panel: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each bloc's yearly share of the world's GDP and population, and how far one member dominates it.
+
+    ``effective_members`` is the number of equally large economies that would be as concentrated as the bloc.
+    Only countries with positive figures for both measures count.
+    """
+    gdp, people = F.col("gdp_usd"), F.col("population")
+    totals = (
+        with_bloc(panel.where((gdp > 0) & (people > 0)), countries)
+        .groupBy("bloc", "year")
+        .agg(
+            F.count("*").alias("members"),
+            F.try_divide(F.sum(gdp) * F.sum(gdp), F.sum(gdp * gdp)).alias("effective_members"),
+            percent_of(F.max(gdp), F.sum(gdp)).alias("largest_member_pct"),
+            F.sum(gdp).alias("gdp_usd"),
+            F.sum(people).alias("population"),
+        )
+    )
+    world = {"world_gdp": (F.sum, gdp), "world_population": (F.sum, people)}
+    return with_group_stats(materialize(totals), ["year"], world, spread_by="bloc").select(
+        "bloc",
+        "year",
+        "members",
+        "effective_members",
+        "largest_member_pct",
+        percent_of(gdp, "world_gdp").alias("world_gdp_pct"),
+        percent_of(people, "world_population").alias("world_population_pct"),
+    )
+
+
 def bloc_share(panel: DataFrame, countries: DataFrame | None = None, measure: str = "gdp_usd") -> DataFrame:
     """Each country's share of its bloc's yearly total, and its rank as a contributor."""
     members = with_bloc(panel.where(F.isnotnull(measure)), countries).select("country_code", "year", "bloc", measure)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.numeric import stable
+from yearbook.functions.numeric import median_of_sorted, stable
 from yearbook.functions.years import by_year
 from yearbook.operators.figures import with_bloc
 from yearbook.operators.groups import with_group_stats
@@ -36,8 +36,9 @@ TOPICS = (
     Topic("internet use", "internet_users_pct", "% of people", 20),
 )
 
-RECENT_YEARS = 5
-TURN_YEARS = 3
+# How many reported figures make up the recent level, and the levels on either side of a turn.
+RECENT_FIGURES = 5
+TURN_FIGURES = 3
 
 
 def insight_briefs(
@@ -101,24 +102,29 @@ def _summarise(panel: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     figures = panel.select("country_code", "year", F.posexplode(values).alias("topic", "value")).dropna()
     series = by_year("country_code", "topic")
 
-    def level_of(first: int, last: int) -> Column:
-        frame = series.rangeBetween(first, last)
-        middle = F.sum("value").over(frame) - F.min("value").over(frame) - F.max("value").over(frame)
-        return F.when(F.count("*").over(frame) == TURN_YEARS, middle)
+    def neighbours(first: int, last: int) -> Column:
+        return F.array(*(F.lead("value", offset).over(series) for offset in range(first, last + 1)))
 
-    last_year = F.max("year").over(series.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    levels = figures.withColumns(
+    def full_median(values: str) -> Column:
+        """Null near the ends of a series, where a missing neighbour sorts to the front."""
+        return F.when(F.isnotnull(F.col(values)[0]), median_of_sorted(values))
+
+    is_latest = F.lead("year").over(series).isNull()
+    surrounded = figures.withColumns(
         {
-            "before": level_of(-TURN_YEARS, -1),
-            "after": level_of(0, TURN_YEARS - 1),
-            "recent": F.when(F.col("year") > last_year - RECENT_YEARS, F.col("value")),
+            "before": F.sort_array(neighbours(-TURN_FIGURES, -1)),
+            "after": F.sort_array(neighbours(0, TURN_FIGURES - 1)),
+            "recent": F.when(is_latest, F.sort_array(F.array_compact(neighbours(1 - RECENT_FIGURES, 0)))),
             "step": F.abs(F.col("value") - F.lag("value").over(series)),
         }
     )
+    levels = surrounded.withColumns(
+        {"before": full_median("before"), "after": full_median("after"), "recent": median_of_sorted("recent")}
+    )
     # Medians show a clean break in several neighbouring years; the largest step is where it happened.
-    shift = stable(F.abs(F.col("after") - F.col("before")))
+    shift = F.abs(F.col("after") - F.col("before"))
     turn = F.when(shift.isNotNull(), F.struct(shift.alias("shift"), "step", "year", "before", "after"))
-    return levels.groupBy("country_code", "topic").agg(F.median("recent").alias("level"), F.max(turn).alias("turn"))
+    return levels.groupBy("country_code", "topic").agg(F.max("recent").alias("level"), F.max(turn).alias("turn"))
 
 
 def _with_benchmark(summaries: DataFrame) -> DataFrame:

@@ -31,6 +31,25 @@ def first_figures(
     return usable.groupBy(*SERIES, "year").agg(F.min_by("value", "seq").alias("value"))
 
 
+def first_series(
+    observations: DataFrame, indicators: Sequence[str] | None = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The same figures as :func:`first_figures`, as one row per country and indicator.
+
+    ``values`` runs over all years from ``start_year`` on, with null for the missing ones. Whole series
+    take one shuffle where long figures take two, which pays for the wider aggregate when most rows are read.
+    """
+    firsts = ", ".join(f"min_by(value, if(year = {year}, seq, null))" for year in period.years)
+    series = finite_observations(observations, indicators, period).groupBy(*SERIES)
+    return series.agg(F.lit(period.start).alias("start_year"), F.expr(f"array({firsts}) AS values"))
+
+
+def unfold(series: DataFrame, *carried: str) -> DataFrame:
+    """One row per figure of each series, with the series' ``carried`` columns."""
+    figures = series.select("*", F.posexplode("values").alias("offset", "value")).where(F.isnotnull("value"))
+    return figures.select(*SERIES, (F.col("start_year") + F.col("offset")).alias("year"), "value", *carried)
+
+
 def figure_panel(observations: DataFrame, measures: Sequence[str], period: Period = REPORTING_PERIOD) -> DataFrame:
     """The same figures as :func:`first_figures`, as a panel with the given measures."""
     return pivot_first(finite_observations(observations, measures, period), COUNTRY_YEAR, measures)

@@ -7,16 +7,21 @@ bring together only a row or two per piece.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.functions.numeric import ColumnLike
+from yearbook.functions.numeric import ColumnLike, as_column
 
 # An aggregate that can be applied again to its own partial results (min, max or sum), and its input.
 GroupStat = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
+_TIE = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+_THROUGH_TIE = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_standing(
     rows: DataFrame,
@@ -28,7 +33,7 @@ def with_standing(
 ) -> DataFrame:
     """Add sums over the rows of the same group that come before each row, and over all of them.
 
-    Each column of ``ahead`` sums a non-negative weight over the rows with a strictly smaller ``key``;
+    Each column of ``ahead`` sums a non-null weight over the rows with a strictly smaller ``key``;
     null keys come last. Each column of ``totals`` sums an amount over the whole group.
 
     Rows are range-partitioned into slices of even size, with ``spread_by`` parting even a huge tie.
@@ -36,62 +41,67 @@ def with_standing(
     a single lineage, so every step sees the same sampled slice bounds and nothing needs caching.
     """
     totals = totals or {}
-    order = F.col("_key").asc_nulls_last()
+    amounts = {f"_amount_{name}": as_column(amount) for name, amount in {**ahead, **totals}.items()}
     sliced = (
-        rows.withColumn("_key", key)
-        .repartitionByRange(*group, order, spread_by)
+        rows.withColumns({"_key": key, **amounts})
+        .repartitionByRange(*group, F.asc_nulls_last("_key"), spread_by)
         .withColumn("_slice", F.spark_partition_id())
     )
+    group_columns = "".join(f", `{name}`" for name in group)
+    in_slice, in_lane = f"PARTITION BY _slice{group_columns}", f"PARTITION BY _lane{group_columns}"
+    linked = _link_slices(_sum_within_slices(sliced, in_slice, ahead, totals), in_lane, ahead, totals)
 
-    in_slice = Window.partitionBy("_slice", *group).orderBy(order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    is_first = F.row_number().over(in_slice) == 1
-    is_last = F.lead("_slice").over(in_slice).isNull()
-    summed = sliced.select(
-        "*",
-        is_first.alias("_first"),
-        (F.rank().over(in_slice) == 1).alias("_tied_with_first"),
-        F.when(is_first | is_last, -1).otherwise(F.col("_slice")).alias("_lane"),
-        *(_sum_or_zero(weight, earlier_rows).alias(f"_local_{name}") for name, weight in ahead.items()),
-        *(
-            F.when(is_last, F.sum(amount).over(whole_slice)).alias(f"_sum_{name}")
-            for name, amount in {**ahead, **totals}.items()
-        ),
+    def of_first_row(column: str) -> str:
+        return f"max(if(_position = 1, {column}, null)) OVER ({in_slice})"
+
+    def weight_ahead(name: str) -> str:
+        return f"if(_opening_tie, {of_first_row(f'_tie_{name}')}, {of_first_row(f'_offset_{name}')} + _local_{name})"
+
+    return linked.selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        *(f"{weight_ahead(name)} AS `{name}`" for name in ahead),
+        *(f"{of_first_row(f'_total_{name}')} AS `{name}`" for name in totals),
     )
-    ties = in_slice.rangeBetween(Window.currentRow, Window.currentRow)
-    summed = summed.withColumns({f"_local_{name}": F.min(f"_local_{name}").over(ties) for name in ahead})
-
-    # Edge rows share lane -1. A tie that crosses slices began at the last row of one of them.
-    in_lane = Window.partitionBy("_lane", *group).orderBy("_slice")
-    earlier_slices = in_lane.rangeBetween(Window.unboundedPreceding, -1)
-    all_slices = in_lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tied_edges = Window.partitionBy("_lane", *group, "_key")
-    linked = summed.select(
+
+
+def _sum_within_slices(sliced: DataFrame, in_slice: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+    """Give each row the weight ahead of it in its slice, and the slice's last row the sums of the slice.
+
+    The first and the last row of every slice are sent to lane -1; the others keep a lane per slice.
+    """
+    ordered = f"{in_slice} ORDER BY _key NULLS LAST"
+    position, is_last = f"row_number() OVER ({ordered})", f"lead(_slice) OVER ({ordered}) IS NULL"
+
+    def total(name: str, frame: str) -> str:
+        return f"sum(_amount_{name}) OVER ({ordered} {frame})"
+
+    return sliced.selectExpr(
         "*",
-        *(_sum_or_zero(f"_sum_{name}", earlier_slices).alias(f"_offset_{name}") for name in ahead),
-        *(F.sum(f"_sum_{name}").over(all_slices).alias(f"_total_{name}") for name in totals),
-    ).withColumns(
-        {f"_tie_{name}": F.min(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).over(tied_edges) for name in ahead}
+        f"{position} AS _position",
+        f"rank() OVER ({ordered}) = 1 AS _opening_tie",
+        f"if({position} = 1 OR {is_last}, -1, _slice) AS _lane",
+        *(f"{total(name, _THROUGH_TIE)} - {total(name, _TIE)} AS _local_{name}" for name in ahead),
+        *(f"if({is_last}, {total(name, _ALL_ROWS)}, null) AS _sum_{name}" for name in (*ahead, *totals)),
     )
 
-    def of_first_row(column: str) -> Column:
-        return F.max(F.when(F.col("_first"), F.col(column))).over(Window.partitionBy("_slice", *group))
-
-    return linked.select(
-        *rows.columns,
-        *(
-            F.when(F.col("_tied_with_first"), of_first_row(f"_tie_{name}"))
-            .otherwise(of_first_row(f"_offset_{name}") + F.col(f"_local_{name}"))
-            .alias(name)
-            for name in ahead
-        ),
-        *(of_first_row(f"_total_{name}").alias(name) for name in totals),
-    )
 
+def _link_slices(summed: DataFrame, in_lane: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+    """Give each edge row the weight of all earlier slices, the weight ahead of its tie, and the group's totals.
 
-def _sum_or_zero(amount: ColumnLike, frame) -> Column:
-    return F.coalesce(F.sum(amount).over(frame), F.lit(0))
+    A tie that crosses slices includes the last row of the slice in which it begins, so the edges know its start.
+    """
+    ordered = f"{in_lane} ORDER BY _slice, _position"
+    offsets = summed.selectExpr(
+        "*",
+        f"row_number() OVER ({ordered}) > 1 AND _key <=> lag(_key) OVER ({ordered}) AS _continues",
+        *(f"coalesce(sum(_sum_{name}) OVER ({ordered} {_EARLIER_ROWS}), 0) AS _offset_{name}" for name in ahead),
+        *(f"sum(_sum_{name}) OVER ({ordered} {_ALL_ROWS}) AS _total_{name}" for name in totals),
+    )
+    ties = (
+        f"last(if(_continues, null, _offset_{name} + _local_{name})) IGNORE NULLS OVER ({ordered}) AS _tie_{name}"
+        for name in ahead
+    )
+    return offsets.selectExpr("*", *ties)
 
 
 def with_rank(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.operators.payloads import HTTP_OK
 
 OUTAGE_GAP_SECONDS = 60
+MICROSECONDS = 1_000_000
 
 
 def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
@@ -30,18 +31,18 @@ def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
 
 
 def failed_calls(responses: DataFrame) -> DataFrame:
-    """Each call without an answer or with an error status, once. ``responses`` may be a stream."""
+    """The calls without an answer or with an error status. ``responses`` may be a stream."""
     failed = responses.where(~F.col("http_status").eqNullSafe(HTTP_OK))
-    return failed.select("response_id", "country_code", "indicator_code", "requested_at").dropDuplicates(["response_id"])
+    return failed.select("response_id", "country_code", "indicator_code", "requested_at")
 
 
-def outages(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS, min_calls: int = 3) -> DataFrame:
-    """Group each indicator's failed calls into outages, in which none is over ``gap_seconds`` after the last.
+def failure_runs(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """Group each indicator's failed calls into runs, in which none is over ``gap_seconds`` after the last.
 
-    Calls within one time slot as long as the gap always share an outage. So the window runs over
+    Calls within one time slot as long as the gap always share a run. So the window runs over
     slots, whose number depends on the length of the download and not on how many calls failed.
     """
-    gap = gap_seconds * 1_000_000
+    gap = gap_seconds * MICROSECONDS
     slotted = failures.withColumn("slot", F.expr(f"unix_micros(requested_at) - pmod(unix_micros(requested_at), {gap})"))
     slots = slotted.groupBy("indicator_code", "slot").agg(
         F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
@@ -59,5 +60,21 @@ def outages(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS, min_call
             F.count("*").alias("failed_calls"),
             F.count_distinct("country_code").alias("countries"),
         )
-        .where(F.col("failed_calls") >= min_calls)
     )
+
+
+def update_runs(
+    runs: DataFrame, failures: DataFrame, new: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS
+) -> DataFrame:
+    """Bring ``runs`` up to date after ``new`` calls joined the ``failures``.
+
+    A run that ended more than the gap before every new call stands. Only the time from the start of the
+    earliest other run is read and grouped again.
+    """
+    earliest = new.agg(F.min(F.unix_micros("requested_at"))).first()[0]
+    if earliest is None:
+        return runs
+    is_open = F.unix_micros("ended_at") >= earliest - gap_seconds * MICROSECONDS
+    since = runs.where(is_open).agg(F.least(F.min(F.unix_micros("started_at")), F.lit(earliest))).first()[0]
+    regrouped = failure_runs(failures.where(F.col("requested_at") >= F.timestamp_micros(F.lit(since))), gap_seconds)
+    return runs.where(~is_open).unionByName(regrouped.where(is_open))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import is_finite, is_present, percent_of
-from yearbook.functions.years import YearSet
+from yearbook.functions.years import YearSet, by_year, year_after, year_before
 from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, SERIES, Period
 from yearbook.operators.figures import finite_observations
 from yearbook.operators.panel import drop_missing, fits_table
@@ -18,6 +18,9 @@ from yearbook.sources.catalog import IndicatorCatalog
 ALWAYS_POSITIVE = ("gdp_usd", "gdp_per_capita", "population", "life_expectancy")
 SHARES_OF_PEOPLE = ("unemployment_pct", "literacy_rate", "internet_users_pct")
 
+# Typing slips, and the factor by which each one distorts a figure.
+SLIPS = {"wrong_sign": -1.0, "ten_times_too_large": 10.0, "ten_times_too_small": 0.1}
+
 
 def null_audit(observations: DataFrame) -> DataFrame:
     """How many rows each indicator loses when missing values are dropped, and how many zeros stay."""
@@ -160,3 +163,39 @@ def identity_checks(panel: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
         .withColumn("deviation_pct", percent_of(F.col("implied") - F.col("reported"), F.abs("reported")))
         .where(F.abs("deviation_pct") > tolerance_pct)
     )
+
+
+def slip_repairs(figures: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Figures that look like a slipped sign or decimal point, with the value that was probably meant.
+
+    The years before and after must agree with each other, and the repaired figure with their mean, each
+    within the fraction ``tolerance``. A crisis rarely passes that test: it does not last exactly one year
+    and change a level by exactly a sign or a factor of ten. It suits levels, not rates that swing around 0.
+    """
+    series = by_year(*SERIES)
+    before, after, expected = F.col("before"), F.col("after"), F.col("expected_value")
+    repairs = (
+        F.struct(F.lit(slip).alias("slip"), (F.col("value") / factor).alias("repaired_value"))
+        for slip, factor in SLIPS.items()
+    )
+    return (
+        figures.withColumns({"before": year_before("value", series), "after": year_after("value", series)})
+        .withColumn("expected_value", (before + after) / 2)
+        .where(F.abs(before - after) < tolerance * F.abs(expected))
+        .select(*SERIES, "year", "value", "expected_value", F.inline(F.array(*repairs)))
+        .where(F.abs(F.col("repaired_value") - expected) < tolerance * F.abs(expected))
+    )
+
+
+def name_conflicts(observations: DataFrame, countries: DataFrame) -> DataFrame:
+    """Names under which a listed country was received that differ from its name in the catalog.
+
+    The name is part of the panel's key, so each of them can split a country's year into two rows.
+    """
+    received = observations.groupBy("country_code", F.col("country_name").alias("received_name")).agg(
+        F.count("*").alias("records"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    listed = countries.select("country_code", F.col("country_name").alias("catalog_name"))
+    return listed.join(received, "country_code").where(F.col("received_name") != F.col("catalog_name"))

@@ -8,19 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions import csv_text
-from yearbook.functions.csv_text import ANY_FIELD, field_of, whole_line
-from yearbook.functions.numeric import finite_or_zero, round_half_away
+from yearbook.functions.evaluation import computed_once
+from yearbook.functions.numeric import finite_or_zero
 from yearbook.operators.groups import salted_join
+from yearbook.operators.panel import add_missing_columns
+from yearbook.storage import materialize
 
 
 class ViewField(NamedTuple):
+    """A column of the view: ``measure`` in multiples of ``unit``, rounded to ``decimals``."""
+
     name: str
     measure: str
     unit: float
     decimals: int
 
-    def shown(self) -> Column:
-        return round_half_away(finite_or_zero(self.measure) / self.unit, self.decimals).alias(self.name)
+    def sql(self) -> str:
+        """The field's definition: scaled in double precision, halves rounded away from zero, and never -0.0.
+
+        Spark's ``round`` gives the same, but goes through a decimal for every value.
+        """
+        scale = 10**self.decimals
+        scaled = f"(if(abs({self.measure}) < double('inf'), {self.measure}, 0d) / {self.unit}d * {scale})"
+        whole = f"if(abs({scaled} - rint({scaled})) = 0.5d, {scaled} + signum({scaled}) / 2, rint({scaled}))"
+        return f"{whole} / {scale} + 0d AS {self.name}"
 
 
 # The measures of the view, which follow country_name and year, with their units and precision.
@@ -41,15 +52,13 @@ VIEW_FIELDS = (
     ViewField("health_expenditure_pct_gdp", "health_expenditure_pct_gdp", 1, 2),
 )
 VIEW_SCHEMA = {"country_name": "string", "year": "int", **{field.name: "double" for field in VIEW_FIELDS}}
+VIEW_COLUMNS = ("country_name", "year", *(field.sql() for field in VIEW_FIELDS))
 EXPORT_ORDER = ("country_name", "country_code", "year")
 
-_YEAR_FIELD = field_of(csv_text.YEAR)
-_MEASURE_FIELD = field_of(f"{csv_text.PLAIN_DECIMAL}|NULL|")
-
 
 def reporting_view(stored: DataFrame) -> DataFrame:
     """Rescale and round the measures for display. Missing ones show as 0."""
-    return stored.select("country_name", "year", *(field.shown() for field in VIEW_FIELDS))
+    return add_missing_columns(stored).selectExpr(*VIEW_COLUMNS)
 
 
 def export_lines(stored: DataFrame) -> DataFrame:
@@ -67,28 +76,38 @@ def parse_export(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``blank``, ``bad_shape``, ``bad_year``, ``bad_value`` and
     ``ok``. An empty or ``NULL`` measure is null; a 0 stays 0.
     """
-    text, measures = F.col("_text"), len(VIEW_FIELDS)
+    fields, measures = F.col("_fields"), len(VIEW_FIELDS)
+    value = f"(?:{csv_text.PLAIN_DECIMAL}|NULL|)"
+    values = F.array_join(F.slice(fields, 3, measures), ",")
     status = (
-        F.when(text.rlike(whole_line(ANY_FIELD, _YEAR_FIELD, *[_MEASURE_FIELD] * measures)), "ok")
-        .when(text.rlike(whole_line(ANY_FIELD, _YEAR_FIELD, *[ANY_FIELD] * measures)), "bad_value")
-        .when(text.rlike(whole_line(*[ANY_FIELD] * len(VIEW_SCHEMA))), "bad_year")
-        .when(text == "", "blank")
-        .otherwise("bad_shape")
-    )
-    name_field = F.when(F.col("line_status") == "ok", F.regexp_extract(text, rf"\A{ANY_FIELD}", 0))
-    # Only the name can hold commas. What follows it starts with a comma, so fields keep their positions.
-    other_fields = F.split(F.replace(F.substr(text, F.length("_name") + 1), F.lit('"')), ",")
-    typed = [
-        F.expr(f"cast(if(_fields[{index}] IN ('', 'NULL'), null, _fields[{index}]) AS {data_type}) AS {name}")
-        for index, (name, data_type) in enumerate(VIEW_SCHEMA.items())
-    ]
-    return (
-        lines.withColumn("_text", csv_text.line_content("line"))
-        .withColumn("line_status", status)
-        .withColumn("_name", name_field)
-        .withColumn("_fields", other_fields)
-        .select(*lines.columns, "line_status", csv_text.unquote("_name").alias("country_name"), *typed[1:])
+        F.when(F.col("_text") == "", "blank")
+        .when(~_has_all_fields(), "bad_shape")
+        .when(~csv_text.matches(_field("year"), csv_text.YEAR), "bad_year")
+        .when(~csv_text.matches(values, ",".join([value] * measures)), "bad_value")
+        .otherwise("ok")
     )
+    judged = _with_fields(lines).withColumn("line_status", computed_once(status))
+    typed = (_typed_field(position, name) for position, name in enumerate(VIEW_SCHEMA))
+    return judged.selectExpr(*lines.columns, "line_status", *typed)
+
+
+def _typed_field(position: int, name: str) -> str:
+    text, data_type = f"get(_fields, {position})", VIEW_SCHEMA[name]
+    is_given = "true" if data_type == "string" else f"{text} NOT IN ('', 'NULL')"
+    return f"cast(if(line_status = 'ok' AND {is_given}, {text}, null) AS {data_type}) AS {name}"
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    texts = lines.withColumn("_text", csv_text.line_content("line"))
+    return texts.withColumn("_fields", computed_once(csv_text.split_fields("_text")))
+
+
+def _has_all_fields() -> Column:
+    return F.size("_fields").eqNullSafe(len(VIEW_SCHEMA))
+
+
+def _field(name: str) -> Column:
+    return F.get("_fields", list(VIEW_SCHEMA).index(name))
 
 
 def export_drift(lines: DataFrame, stored: DataFrame, tolerance: float = 0.5) -> DataFrame:
@@ -96,21 +115,17 @@ def export_drift(lines: DataFrame, stored: DataFrame, tolerance: float = 0.5) ->
 
     Exports carry no country code, so lines are matched by name and year, and a shared name is ambiguous.
     """
-    rest = [ANY_FIELD] * (len(VIEW_SCHEMA) - 4)
-    usable = whole_line(f"({ANY_FIELD}", _YEAR_FIELD, ANY_FIELD, f"{field_of(csv_text.INTEGER)})", *rest)
-    head = F.col("head")
-
-    def part(pattern: str) -> Column:
-        return F.when(head != "", F.regexp_extract(head, pattern, 1))
-
-    claims = (
-        lines.withColumn("head", F.regexp_extract(csv_text.line_content("line"), usable, 1))
-        .groupBy(
-            "file_name",
-            csv_text.unquote(part(rf"\A({ANY_FIELD})")).alias("country_name"),
-            part(rf'\A{ANY_FIELD},"?({csv_text.YEAR})').cast("int").alias("year"),
-            part(rf',"?({csv_text.INTEGER})"?\z').cast("double").alias("exported"),
-        )
+    year, income = _field("year"), _field("gdp_per_capita")
+    is_usable = _has_all_fields() & csv_text.matches(year, csv_text.YEAR) & csv_text.matches(income, csv_text.INTEGER)
+    claim = F.struct(
+        _field("country_name").alias("country_name"),
+        year.cast("int").alias("year"),
+        income.cast("double").alias("exported"),
+    )
+    claims = materialize(
+        _with_fields(lines)
+        .select("file_name", computed_once(F.when(is_usable, claim)).alias("claim"))
+        .groupBy("file_name", "claim.country_name", "claim.year", "claim.exported")
         .agg(F.count("*").alias("lines"))
     )
     candidates = stored.groupBy("country_name", "year").agg(

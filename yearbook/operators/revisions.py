@@ -18,7 +18,6 @@ from yearbook.operators.figures import (
     newest_per,
     pivot_first,
     pivot_last,
-    recency,
     stored_figures,
 )
 from yearbook.operators.groups import aggregate_with_median
@@ -96,10 +95,12 @@ def merge_newest(target: DataFrame, observations: DataFrame, measures: Sequence[
     A matched row keeps its name, its other columns and every cell without a new figure. A new row has 0
     for missing measures. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``.
     """
-    newest_name = F.max_by("country_name", recency()).alias("country_name")
     figures = newest_figures(observations, measures, "country_name")
-    arrivals = pivot_last(figures, COUNTRY_YEAR, measures, F.col("seq"), newest_name).select(
-        *COUNTRY_YEAR, F.struct("country_name", *measures).alias("new")
+    # Names are picked apart from the pivot: text in its state would turn that wide aggregate into a sort.
+    arrivals = (
+        pivot_first(figures, COUNTRY_YEAR, measures)
+        .join(newest_per(figures, COUNTRY_YEAR, "country_name"), list(COUNTRY_YEAR))
+        .select(*COUNTRY_YEAR, F.struct("country_name", *measures).alias("new"))
     )
     joined = target.withColumn("is_stored", F.lit(True)).join(arrivals, list(COUNTRY_YEAR), "full")
     merged = {name: f"coalesce(new.`{name}`, if(is_stored, `{name}`, 0d))" for name in measures}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.aggregates import value_in
+from yearbook.functions.evaluation import computed_once
 from yearbook.functions.numeric import (
     annual_growth,
     median_of_sorted,
@@ -20,6 +21,7 @@ from yearbook.functions.numeric import (
 )
 from yearbook.functions.years import by_year, run_label, year_after, year_before
 from yearbook.model import REPORTING_PERIOD, SERIES, SHOCK_YEAR
+from yearbook.operators.figures import unfold
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_Z = 0.6745
@@ -45,17 +47,20 @@ def period_growth(figures: DataFrame) -> DataFrame:
     )
 
 
-def trend_slope(figures: DataFrame) -> DataFrame:
-    """Least-squares slope per year of each series, labelled rising, falling or flat.
+def trend_slope(series: DataFrame) -> DataFrame:
+    """Least-squares slope per year of each series of values, labelled rising, falling or flat.
 
-    Years and figures are measured from the first of the series. That keeps the sums small, and exact
-    for whole amounts, so a series of trillions without a trend has a slope of exactly 0.
+    Figures are measured from the first of their series. That keeps the sums small, and exact for whole
+    amounts, so a series of trillions without a trend has a slope of exactly 0.
     """
-    series = by_year(*SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shifted = figures.select(
+    origin = F.get(F.array_compact("values"), 0)
+    anchored = series.withColumn("origin", computed_once(origin)).withColumn(
+        "origin_year", F.col("start_year") + F.array_position("values", F.col("origin")) - 1
+    )
+    shifted = unfold(anchored, "origin", "origin_year").select(
         *SERIES,
-        (F.col("year") - F.first("year").over(series)).cast("double").alias("x"),
-        (F.col("value") - F.first("value").over(series)).alias("y"),
+        (F.col("year") - F.col("origin_year")).cast("double").alias("x"),
+        (F.col("value") - F.col("origin")).alias("y"),
     )
     points, x, y = F.count("*"), F.col("x"), F.col("y")
     slope = F.try_divide(points * F.sum(x * y) - F.sum(x) * F.sum(y), points * F.sum(x * x) - F.sum(x) * F.sum(x))
@@ -213,20 +218,19 @@ def interpolate_gaps(figures: DataFrame, through: int = REPORTING_PERIOD.end) ->
     )
 
 
-def outlier_years(figures: DataFrame, threshold: float = 3.5, min_points: int = 8) -> DataFrame:
-    """Figures whose modified z-score (Iglewicz and Hoaglin, 1993) exceeds ``threshold`` in size."""
-    series = (
-        figures.groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("year", "value")).alias("points"))
-        .where(F.size("points") >= min_points)
-        .withColumn("levels", F.sort_array("points.value"))
+def outlier_years(series: DataFrame, threshold: float = 3.5, min_points: int = 8) -> DataFrame:
+    """Figures whose modified z-score (Iglewicz and Hoaglin, 1993) exceeds ``threshold`` in size.
+
+    ``series`` has one array of values per row, so both medians are sorts of a few elements.
+    """
+    deviations = F.transform("levels", lambda level: F.abs(level - F.col("median_value")))
+    described = (
+        series.withColumn("levels", computed_once(F.sort_array(F.array_compact("values"))))
+        .where(F.size("levels") >= min_points)
         .withColumn("median_value", median_of_sorted("levels"))
-        .withColumn("deviations", F.sort_array(F.transform("levels", lambda x: F.abs(x - F.col("median_value")))))
+        .withColumn("deviations", computed_once(F.sort_array(deviations)))
         .withColumn("mad", median_of_sorted("deviations"))
     )
     robust_z = F.try_divide(MAD_TO_Z * (F.col("value") - F.col("median_value")), F.col("mad"))
-    return (
-        series.select(*SERIES, F.inline("points"), "median_value", "mad")
-        .withColumn("robust_z", robust_z)
-        .where(F.abs("robust_z") > threshold)
-    )
+    scored = unfold(described, "median_value", "mad").withColumn("robust_z", robust_z)
+    return scored.where(F.abs("robust_z") > threshold)

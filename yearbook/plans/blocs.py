@@ -22,6 +22,12 @@ def bloc_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocs.bloc_growth(stored_figures(tables.stored_panel), tables.countries)
 
 
+def bloc_world_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bloc's yearly weight in the world's output and population, and how far one member dominates it."""
+    tables = Tables(spark, data_dir)
+    return blocs.world_weight(stored_figures(tables.stored_panel), tables.countries)
+
+
 def bloc_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's yearly share of its bloc's GDP, and its rank as a contributor."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.models import clusters, imputation, mobility, neighbours, outlook, regressions, trend_cycle
+from yearbook.models import clusters, development, effects, imputation, mobility, neighbours, outlook, trend_cycle
 from yearbook.models.profiles import country_profiles
 from yearbook.operators.figures import figure_panel, stored_figures
 from yearbook.sinks.folders import save
@@ -28,7 +28,7 @@ def economy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's own growth performance, separated from good and bad world years."""
-    return regressions.country_year_effects(figure_panel(Tables(spark, data_dir).observations, ["gdp_growth_pct"]))
+    return effects.country_year_effects(figure_panel(Tables(spark, data_dir).observations, ["gdp_growth_pct"]))
 
 
 def gdp_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +43,17 @@ def income_mobility_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def development_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One development score per country and year, learned from income, longevity, internet use and health."""
-    return regressions.development_index(stored_figures(Tables(spark, data_dir).stored_panel))
+    return development.development_index(stored_figures(Tables(spark, data_dir).stored_panel))
 
 
 def life_expectancy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How life expectancy relates to income, health spending and internet use across countries, year by year."""
-    return regressions.life_expectancy_fit(stored_figures(Tables(spark, data_dir).stored_panel))
+    return development.life_expectancy_fit(stored_figures(Tables(spark, data_dir).stored_panel))
 
 
 def income_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether poorer countries catch up, and who grew faster than their starting income predicts."""
-    return regressions.income_convergence(figure_panel(Tables(spark, data_dir).observations, ["gdp_per_capita"]))
+    return development.income_convergence(figure_panel(Tables(spark, data_dir).observations, ["gdp_per_capita"]))
 
 
 def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

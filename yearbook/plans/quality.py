@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from yearbook.errors import IntegrityError
 from yearbook.model import CELL
 from yearbook.operators import quality, reporting
-from yearbook.operators.figures import stored_figures
-from yearbook.operators.panel import drop_missing, require_rows
-from yearbook.sinks.folders import save
-from yearbook.sources.tables import Tables
+from yearbook.operators.figures import first_figures, stored_figures
+from yearbook.operators.panel import NEVER_ZERO, drop_missing, require_rows
+from yearbook.sinks.folders import save, save_with_quarantine
+from yearbook.sources.tables import Tables, use_all_cores
 from yearbook.storage import run_folder
 
 
@@ -47,13 +47,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the long table into passing and quarantined rows, and list every rule that a row breaks."""
-    tables, folder = Tables(spark, data_dir), run_folder(spark, "validation")
-    checked = quality.with_broken_rules(tables.observations, tables.countries, tables.catalog)
-    passes = F.size("broken_rules") == 0
-    passed = save(checked.where(passes).drop("broken_rules"), f"{folder}/passed")
-    quarantined = save(checked.where(~passes), f"{folder}/quarantine")
-    if passed.count() + quarantined.count() != tables.observations.count():
+    tables = Tables(spark, data_dir)
+    checked = quality.with_broken_rules(use_all_cores(tables.observations), tables.countries, tables.catalog)
+    written = save_with_quarantine(checked, F.size("broken_rules") == 0, run_folder(spark, "validation"))
+    if written.count() != tables.observations.count():
         raise IntegrityError("The passing and the quarantined rows do not add up to the input")
+    quarantined = written.where(F.col("outcome") == "quarantined")
     return quarantined.select("seq", F.explode("broken_rules").alias("broken_rule"), *CELL)
 
 
@@ -66,3 +65,14 @@ def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each exported CSV file still agrees with the stored table."""
     tables = Tables(spark, data_dir)
     return reporting.export_drift(tables.export_lines, tables.stored_panel)
+
+
+def figure_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of steady indicators that look like a slipped sign or decimal point, with a proposed repair."""
+    return quality.slip_repairs(first_figures(Tables(spark, data_dir).observations, NEVER_ZERO))
+
+
+def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names under which countries were received that differ from the catalog's, and so split panel rows."""
+    tables = Tables(spark, data_dir)
+    return quality.name_conflicts(tables.observations, tables.countries)

@@ -1,6 +1,7 @@
 -- uses: stored_figures
 WITH totals AS (
-    SELECT bloc, year, sum(gdp_usd) AS total, count(*) AS reporting FROM stored_figures WHERE gdp_usd IS NOT NULL GROUP BY ALL
+    SELECT bloc, year, sum(gdp_usd) AS total, count(*) AS reporting FROM stored_figures WHERE gdp_usd IS NOT NULL
+    GROUP BY ALL
 ), ends AS (
     SELECT bloc, min(year) AS first_year, max(year) AS last_year,
         arg_min(total, year) AS first_gdp_usd, arg_max(total, year) AS last_gdp_usd,

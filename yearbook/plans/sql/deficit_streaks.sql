@@ -5,7 +5,8 @@ WITH observed AS (
     WHERE sold.indicator_name = 'exports_usd' AND bought.indicator_name = 'imports_usd'
 ), longest AS (
     SELECT country_code, count(*) AS run_years, min(year) AS run_start
-    FROM (SELECT *, year - row_number() OVER (PARTITION BY country_code ORDER BY year) AS run FROM observed WHERE deficit)
+    FROM (SELECT *, year - row_number() OVER (PARTITION BY country_code ORDER BY year) AS run FROM observed
+        WHERE deficit)
     GROUP BY country_code, run
     QUALIFY row_number() OVER (PARTITION BY country_code ORDER BY count(*) DESC, min(year)) = 1
 )

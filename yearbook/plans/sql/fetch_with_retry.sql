@@ -1,6 +1,7 @@
 -- uses: calls, requests
 WITH turns AS (
-    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, page ORDER BY response_id) AS turn FROM calls
+    SELECT *, row_number() OVER (PARTITION BY country_code, indicator_code, page ORDER BY response_id) AS turn
+    FROM calls
 ), successes AS (
     SELECT * FROM turns
     WHERE settled AND turn <= 3

@@ -5,7 +5,8 @@ WITH growth AS (
     FROM figures WHERE indicator_name = 'gdp_per_capita' AND value > 0
     GROUP BY country_code HAVING max(year) - min(year) >= 10
 ), line AS (
-    SELECT regr_slope(growth_rate, ln(start_income)) AS slope, regr_intercept(growth_rate, ln(start_income)) AS intercept
+    SELECT regr_slope(growth_rate, ln(start_income)) AS slope,
+        regr_intercept(growth_rate, ln(start_income)) AS intercept
     FROM growth HAVING count(*) >= 3 AND count(DISTINCT start_income) > 1
 )
 SELECT *, growth_rate - expected_rate AS excess_rate

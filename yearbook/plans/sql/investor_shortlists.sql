@@ -15,7 +15,8 @@ WITH means AS (
     WHERE value IS NOT NULL
     GROUP BY ALL
 ), scaled AS (
-    SELECT *, coalesce((mean - min(mean) OVER peers) / nullif(max(mean) OVER peers - min(mean) OVER peers, 0), 0.5) AS place
+    SELECT *, coalesce((mean - min(mean) OVER peers) / nullif(max(mean) OVER peers - min(mean) OVER peers, 0), 0.5)
+        AS place
     FROM means WINDOW peers AS (PARTITION BY scope_id, component)
 ), scores AS (
     SELECT scope_id, country_code,

@@ -8,7 +8,8 @@ FROM (
         CASE WHEN NOT isnan(value) AND (
             isinf(value)
             OR (indicator_name IN ('gdp_usd', 'gdp_per_capita', 'population', 'life_expectancy') AND value <= 0)
-            OR (indicator_name IN ('unemployment_pct', 'literacy_rate', 'internet_users_pct') AND value NOT BETWEEN 0 AND 100)
+            OR (indicator_name IN ('unemployment_pct', 'literacy_rate', 'internet_users_pct') AND value NOT BETWEEN 0
+                AND 100)
         ) THEN 'impossible_value' END
     ]) AS broken_rule
     FROM observations

@@ -24,6 +24,7 @@ FROM (
     FROM (SELECT *, unnest([DATE '2025-10-01', DATE '2025-12-01', DATE '2026-02-01']) AS as_of FROM observations)
     SEMI JOIN measures USING (indicator_name)
     WHERE epoch_us(fetched_at) < epoch_us(as_of) AND isfinite(value) AND year BETWEEN 2000 AND 2024
-    QUALIFY row_number() OVER (PARTITION BY as_of, country_code, indicator_name, year ORDER BY fetched_at DESC, seq DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY as_of, country_code, indicator_name, year ORDER BY fetched_at DESC,
+        seq DESC) = 1
 )
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: records
 SELECT
     (SELECT count(*) FROM countries) * (SELECT count(*) FROM indicators) AS requests,
-    (SELECT count(*) FROM countries) * (SELECT count(*) FROM indicators) - count(DISTINCT (country_code, indicator_code))
+    (SELECT count(*) FROM countries) * (SELECT count(*)
+        FROM indicators) - count(DISTINCT (country_code, indicator_code))
         AS empty_requests,
     count(*) AS rows_fetched,
     count(*) - count(value) AS null_rows_removed,

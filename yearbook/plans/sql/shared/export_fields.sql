@@ -1,6 +1,7 @@
 -- Each exported line split into unquoted fields. A line with broken quoting has none.
 WITH texts AS (
-    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r\z', '') AS text FROM export_lines
+    SELECT file_name, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r\z', '') AS text
+    FROM export_lines
 ), pieces AS (
     SELECT *, regexp_extract_all(text || ',', '("([^"]|"")*"|[^",][^,]*|),') AS pieces FROM texts
 )

@@ -1,6 +1,7 @@
 -- uses: stored_cells
 WITH country_keys AS (
-    SELECT country_code, row_number() OVER (ORDER BY country_code) AS country_key FROM stored_panel GROUP BY country_code
+    SELECT country_code, row_number() OVER (ORDER BY country_code) AS country_key FROM stored_panel
+    GROUP BY country_code
 ), indicator_keys AS (
     SELECT *, row_number() OVER (ORDER BY ordinal, indicator_code) AS indicator_key FROM indicators
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import trends
-from yearbook.operators.figures import figure_panel, first_figures
+from yearbook.operators.figures import figure_panel, first_figures, first_series
 from yearbook.sources.tables import Tables
 
 
@@ -17,7 +17,7 @@ def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run direction of every indicator in every country."""
-    return trends.trend_slope(first_figures(Tables(spark, data_dir).observations))
+    return trends.trend_slope(first_series(Tables(spark, data_dir).observations))
 
 
 def macro_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures far from their country's usual level, be they crises or reporting slips."""
-    return trends.outlier_years(first_figures(Tables(spark, data_dir).observations))
+    return trends.outlier_years(first_series(Tables(spark, data_dir).observations))

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Feeds compress about twentyfold, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a call site for every column expression dominates the time to plan wide panels.

@@ -11,7 +11,7 @@ from yearbook.functions.csv_text import CRLF_RECORD
 from yearbook.model import MEASURES
 from yearbook.operators.groups import with_standing
 from yearbook.operators.reporting import export_lines, parse_export
-from yearbook.sinks.folders import replacing, save
+from yearbook.sinks.folders import replacing, save_with_quarantine
 from yearbook.sources.raw_files import read_files
 from yearbook.sources.tables import panel_schema
 
@@ -56,8 +56,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_view(lines: DataFrame, folder: str) -> DataFrame:
-    """Write good export lines as the typed table ``rows`` and the others to ``quarantine``, and return both."""
-    parsed, is_ok = parse_export(lines), F.col("line_status") == "ok"
-    typed = save(parsed.where(is_ok).drop("line"), f"{folder}/rows")
-    damaged = save(parsed.where(~is_ok).select("file_name", "line_no", "line", "line_status"), f"{folder}/quarantine")
-    return typed.unionByName(damaged.drop("line"), allowMissingColumns=True)
+    """Write good export lines as a typed table, quarantine the others with their text, and return both."""
+    is_ok = F.col("line_status") == "ok"
+    parsed = parse_export(lines).withColumn("line", F.when(~is_ok, F.col("line")))
+    return save_with_quarantine(parsed, is_ok, folder).drop("line", "outcome")

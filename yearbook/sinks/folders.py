@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook import storage
 from yearbook.errors import UnsafeLocationError
 
-_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "outcome=")
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
@@ -26,6 +27,16 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def save_with_quarantine(rows: DataFrame, passes: Column, folder: str) -> DataFrame:
+    """Split ``rows`` in one pass into the Parquet tables ``outcome=passed`` and ``outcome=quarantined``.
+
+    Returns both as read back. A filter on ``outcome`` opens only the table that it names.
+    """
+    labelled = rows.withColumn("outcome", F.when(passes, "passed").otherwise("quarantined"))
+    replacing(labelled, folder).partitionBy("outcome").parquet(folder)
+    return rows.sparkSession.read.schema(labelled.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Versions:
     """Write-once Parquet folders, which count only once they are released. Meant for one writer at a time.

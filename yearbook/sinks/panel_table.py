@@ -17,6 +17,7 @@ from yearbook.errors import EmptyInputError, IntegrityError
 from yearbook.model import MEASURES
 from yearbook.operators import revisions
 from yearbook.operators.panel import fits_table
+from yearbook.operators.reporting import VIEW_COLUMNS
 from yearbook.sinks import loading
 from yearbook.sinks.folders import Versions, save
 from yearbook.sinks.loading import LoadReport
@@ -130,3 +131,8 @@ def backfill_table(table: PanelTable, observations: DataFrame, measure: str) ->
     """Fill ``measure`` for all rows, adding its column if the table lacks it. The row count must not move."""
     current = table.read()
     table.replace(revisions.backfill_measure(current, observations, measure), expected_rows=current.count())
+
+
+def create_reporting_view(table: PanelTable, name: str) -> None:
+    """Define the reporting view in the catalog, where BI tools find it. It follows every later load."""
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(VIEW_COLUMNS)} FROM {table.name}")

@@ -6,13 +6,13 @@ countries there are. It is read once, behind a check of its size, and replaces j
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import YearbookError
+from yearbook.functions.evaluation import constant
 
 MAX_INDICATORS = 50_000
 
@@ -36,7 +36,7 @@ class IndicatorCatalog:
         return len(self.codes)
 
     def code_array(self) -> Column:
-        return _constant(self.codes, "array<string>")
+        return constant(self.codes, "array<string>")
 
     def lists(self, code: str = "indicator_code") -> Column:
         """Whether the catalog has the code in the given column."""
@@ -44,9 +44,4 @@ class IndicatorCatalog:
 
     def name_of(self, code: str = "indicator_code") -> Column:
         """The column name for the code in the given column; null if it is not listed."""
-        return F.try_element_at(_constant(dict(zip(self.codes, self.names)), "map<string, string>"), F.col(code))
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A typed collection literal, built in one call however many entries it has."""
-    return F.parse_json(F.lit(json.dumps(value))).cast(data_type)
+        return F.try_element_at(constant(dict(zip(self.codes, self.names)), "map<string, string>"), F.col(code))

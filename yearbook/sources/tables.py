@@ -89,7 +89,7 @@ class Tables:
     @property
     def export_lines(self) -> DataFrame:
         """Raw lines of CSV exports of the reporting view."""
-        return self.read("export_lines")
+        return use_all_cores(self.read("export_lines"))
 
     @property
     def scopes(self) -> DataFrame:

@@ -82,25 +82,29 @@ class FetchHealth(StreamJob):
 
 
 class OutageSessions(StreamJob):
-    """The outages of each indicator.
+    """The outages of each indicator: runs of at least ``min_calls`` failed calls.
 
-    A late call can join two outages into one, so the failed calls are kept and regrouped after each batch.
+    A late call can lengthen a short run or join two outages into one, so all runs and their calls are kept.
     """
 
     source = "api_responses"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, min_calls: int = 3) -> None:
         super().__init__(spark, folder)
+        self.min_calls = min_calls
         failure_schema = "response_id bigint, country_code string, indicator_code string, requested_at timestamp"
-        self.failures = KeyedTable(spark, f"{folder}/failures", failure_schema, ["response_id"])
-        outage_schema = (
+        self.failures = KeyedTable(spark, f"{folder}/failures", failure_schema, ["requested_at", "response_id"])
+        run_schema = (
             "indicator_code string, started_at timestamp, ended_at timestamp, failed_calls bigint, countries bigint"
         )
-        self.table = KeyedTable(spark, f"{folder}/outages", outage_schema, ["indicator_code", "started_at"])
+        self.table = KeyedTable(spark, f"{folder}/runs", run_schema, ["indicator_code", "started_at"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return monitoring.failed_calls(stream)
 
     def store(self, batch: DataFrame) -> None:
-        self.failures.upsert(batch)
-        self.table.replace(monitoring.outages(self.failures.read()))
+        new = self.failures.upsert(batch.distinct())
+        self.table.replace(monitoring.update_runs(self.table.read(), self.failures.read(), new))
+
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.col("failed_calls") >= self.min_calls)
