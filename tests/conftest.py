@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
-from tests.building import session_settings
-from yearbook.session import build_session
+from yearbook.session import build_session, temporary_settings
 
 # Plans as a large cluster would run them: many partitions and no broadcasts, far from UTC.
 CLUSTER_LIKE = {
@@ -34,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_like(spark):
-    with session_settings(spark, CLUSTER_LIKE):
+    with temporary_settings(spark, CLUSTER_LIKE):
         yield
 
 

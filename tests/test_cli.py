@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests import building
@@ -33,7 +35,7 @@ def test_list_and_run(run, spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 10
 
 
-def test_from_the_service_to_a_database_and_an_export(run, spark, tmp_path, monkeypatch):
+def test_from_the_service_to_a_database_and_an_export(run, spark, tmp_path, monkeypatch, capsys):
     answer = Answer(200, body((1990, 2e12), (2020, 3e12), (2021, 9e12)))
     monkeypatch.setattr(calls, "call_service", lambda request, attempt, timeout: answer)
     table = f"--table {storage.unique_name('panel')} --table-folder @/table"
@@ -42,7 +44,8 @@ def test_from_the_service_to_a_database_and_an_export(run, spark, tmp_path, monk
     building.table(spark, "observations", news).write.parquet(f"{tmp_path}/news")
 
     assert run(f"download {CATALOGS} --service-url https://host.invalid --landing @/landing --pause 0") == 0
-    assert run(f"refresh {CATALOGS} --responses @/landing --csv @/csv --years 1990:2020 {table}") == 0
+    assert run(f"refresh {CATALOGS} --responses @/landing --csv @/csv --years 1990:2020 {table} --audit") == 0
+    assert re.search(r"rows_fetched +\| 4 .*counts_match +\| true", capsys.readouterr().out, re.DOTALL)
     assert run(f"create-view {table} --view for_dashboards") == 0
     assert run(f"upsert {table} --observations @/news") == 0
     assert run(f"backfill {table} --observations @/news --measure population") == 0

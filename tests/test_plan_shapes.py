@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import executed_plan, session_settings
+from tests.building import executed_plan
 from yearbook.operators.quality import with_broken_rules
-from yearbook.operators.responses import listed_answers
+from yearbook.operators.responses import listed_once, parsed_answers
 from yearbook.plans import all_plans
+from yearbook.session import temporary_settings
 from yearbook.sources.tables import Tables, use_all_cores
 
 PLANS = all_plans()
@@ -52,8 +53,8 @@ def test_adaptive_execution_can_split_a_hot_country_in_the_catalog_joins(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with session_settings(spark, scaled_down):
-        for operator, rows in ((with_broken_rules, observations), (listed_answers, responses)):
+    with temporary_settings(spark, scaled_down):
+        for operator, rows in ((with_broken_rules, observations), (listed_once, parsed_answers(responses))):
             joined = operator(rows, tables.countries, tables.catalog)
             joined.toArrow()
             assert "skew=true" in executed_plan(joined)

@@ -130,7 +130,7 @@ def answers(spark):
     ]
     catalog = IndicatorCatalog.load(building.indicators(spark, GDP="gdp_usd"))
     landed = building.table(spark, "api_responses", rows)
-    return responses.listed_answers(landed, building.countries(spark, AA=" Aland "), catalog)
+    return responses.listed_once(responses.parsed_answers(landed), building.countries(spark, AA=" Aland "), catalog)
 
 
 def test_decoding_keeps_nulls_and_repeated_dates_but_not_copies(answers):

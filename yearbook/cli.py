@@ -80,14 +80,20 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn landed responses into the panel CSV and table. A new catalog indicator adds a column."""
     countries, indicators = _catalogs(spark, options, ("countries", "indicators"))
-    measures = tuple(dict.fromkeys([*MEASURES, *IndicatorCatalog.load(indicators).names]))
+    catalog = IndicatorCatalog.load(indicators)
     config = RefreshConfig(
-        options.csv, options.table, options.table_folder, options.load_table, options.years, measures
+        csv_folder=options.csv,
+        table_name=options.table,
+        table_folder=options.table_folder,
+        load_table=options.load_table,
+        audit=options.audit,
+        period=options.years,
+        measures=tuple(dict.fromkeys([*MEASURES, *catalog.names])),
     )
     read = raw_files.read_responses if options.format == "json" else read_landed
-    refresh, load = run_refresh(read(spark, options.responses), countries, indicators, config)
-    if load:
-        refresh.audit(load).show(vertical=True)
+    result = run_refresh(read(spark, options.responses), countries, catalog, config)
+    if options.audit:
+        result.audit.show(vertical=True)
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -200,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--load-table", action=argparse.BooleanOptionalAction, default=True, help="whether to load the table")
     add("--table", default="indicator_panel", help="name of the panel table in the Spark catalog")
     add("--table-folder", help="folder of the panel table")
+    add("--audit", action="store_true", help="print the counts of the run, from requests to stored rows")
 
     command("upsert", _upsert, table, observations)
     command("backfill", _backfill, table, observations)("--measure", required=True, help="the indicator's name")

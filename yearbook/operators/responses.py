@@ -23,14 +23,17 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def label_observations(rows: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
     """Add the catalog names of each row's country and indicator, dropping rows with an unlisted code."""
-    named = rows.where(catalog.lists()).withColumn("indicator_name", catalog.name_of())
-    return named.join(countries.select("country_code", "country_name"), "country_code")
+    return catalog.label(rows).join(countries.select("country_code", "country_name"), "country_code")
 
 
-def listed_answers(responses: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
-    """Each response to a listed request once: parsed, labelled and without its body."""
-    parsed = parse_responses(responses).select("response_id", *REQUEST, "reason", "records")
-    return label_observations(parsed.where(catalog.lists()).dropDuplicates(["response_id"]), countries, catalog)
+def parsed_answers(responses: DataFrame) -> DataFrame:
+    """Responses reduced to what was asked, the ``reason`` and the ``records``. They may be a stream."""
+    return parse_responses(responses).select("response_id", *REQUEST, "reason", "records")
+
+
+def listed_once(answers: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
+    """Each parsed answer to a listed request once, with its labels. Adaptive execution splits a hot country."""
+    return label_observations(answers.where(catalog.lists()).dropDuplicates(["response_id"]), countries, catalog)
 
 
 def undecodable(answers: DataFrame) -> DataFrame:

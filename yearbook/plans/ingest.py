@@ -29,8 +29,8 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every country and indicator over HTTP, throttled and with retries, and land the raw answers.
 
-    The service's address is the setting ``spark.yearbook.serviceUrl``. Where none is set, the job
-    rehearses the download against the recorded answers, and ``answered_by`` says so on every row.
+    Returns one row per landed page. The service's address is the setting ``spark.yearbook.serviceUrl``. Where
+    none is set, the job rehearses the download against the recorded answers, and ``answered_by`` says so.
     """
     tables = Tables(spark, data_dir)
     if url := spark.conf.get(SERVICE_URL_SETTING, None):
@@ -39,7 +39,8 @@ def live_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("%s is not set, so the recorded answers stand in for the service", SERVICE_URL_SETTING)
         transport, answered_by = recorded_transport(tables.read("api_responses")), "recording"
     landed = download(requests.first_pages(tables.countries, tables.catalog), transport, run_folder(spark, "download"))
-    return landed.withColumn("answered_by", F.lit(answered_by))
+    outcome = ("attempt", "http_status", "error", "succeeded", "records", F.octet_length("body").alias("body_bytes"))
+    return landed.select(*PAGE, *outcome, F.lit(answered_by).alias("answered_by"))
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records of the landed responses as a long table, and list the undecodable responses beside it."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "decoded")
-    answers = materialize(responses.listed_answers(tables.responses, tables.countries, tables.catalog))
+    parsed = responses.parsed_answers(tables.responses)
+    answers = materialize(responses.listed_once(parsed, tables.countries, tables.catalog))
     if failures := save(responses.undecodable(answers), f"{folder}/undecodable").count():
         log.warning("%d responses could not be decoded; they are listed in %s/undecodable", failures, folder)
     return save(responses.decode_observations(answers), f"{folder}/observations")

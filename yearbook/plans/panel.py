@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import panel, scopes
 from yearbook.operators.figures import distinct_rows
-from yearbook.operators.responses import listed_answers, sequenced_records
+from yearbook.operators.responses import listed_once, parsed_answers, sequenced_records
 from yearbook.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived long table combined with the newest download, and which of the two supplies each figure."""
     tables = Tables(spark, data_dir)
-    newest = sequenced_records(listed_answers(tables.responses, tables.countries, tables.catalog))
+    newest = sequenced_records(listed_once(parsed_answers(tables.responses), tables.countries, tables.catalog))
     return panel.union_batches(tables.observations, newest)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.errors import YearbookError
-from yearbook.model import MEASURES, PANEL_KEYS, REPORTING_PERIOD, REQUEST, Period
+from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.figures import pivot_first
 from yearbook.operators.panel import drop_missing, require_rows
-from yearbook.operators.responses import listed_answers, sequenced_records
+from yearbook.operators.responses import listed_once, parsed_answers, sequenced_records
 from yearbook.sinks.csv_files import write_csv
 from yearbook.sinks.loading import LoadReport, load_rows
 from yearbook.sinks.panel_table import PanelTable, load_prepared
@@ -22,83 +22,99 @@ from yearbook.storage import materialize
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """What a refresh covers and where it publishes. With ``load_table`` off, it touches no table."""
+    """What a refresh covers and where it publishes.
+
+    With ``load_table`` off it touches no table. ``audit`` adds the audit record of the load, at the
+    price of keeping all decoded records in a checkpoint.
+    """
 
     csv_folder: str
     table_name: str | None = None
     table_folder: str | None = None
     load_table: bool = True
+    audit: bool = False
     period: Period = REPORTING_PERIOD
     measures: Sequence[str] = MEASURES
 
     def __post_init__(self) -> None:
         if self.load_table and not (self.table_name and self.table_folder):
             raise YearbookError("Loading the table needs its name and its folder")
+        if self.audit and not self.load_table:
+            raise YearbookError("The audit counts the stored rows, so it needs the table load")
 
 
 @dataclass(frozen=True)
-class Refresh:
-    """A decoded download and the panel made from it. Both are checkpoints, so bodies are parsed only once."""
-
-    answers: DataFrame
-    panel: DataFrame
-    countries: DataFrame
-    catalog: IndicatorCatalog
-    period: Period
-
-    @classmethod
-    def prepare(
-        cls,
-        responses: DataFrame,
-        countries: DataFrame,
-        indicators: DataFrame,
-        period: Period = REPORTING_PERIOD,
-        measures: Sequence[str] = MEASURES,
-    ) -> Refresh:
-        """Decode, drop missing values, pivot and fill. Nothing is published yet."""
-        catalog = IndicatorCatalog.load(indicators)
-        answers = materialize(listed_answers(responses, countries, catalog))
-        values = drop_missing(sequenced_records(answers)).where(period.covers())
-        panel = materialize(load_rows(pivot_first(values, PANEL_KEYS, measures), measures))
-        return cls(answers, panel, countries, catalog, period)
-
-    def audit(self, load: LoadReport) -> DataFrame:
-        """One row with the counts of the run, from requests to stored rows."""
-        records = sequenced_records(self.answers).where(self.period.covers())
-        per_indicator = (
-            records.groupBy(*REQUEST)
-            .agg(F.count("*").alias("records"), F.count("value").alias("values"))
-            .groupBy("indicator_code")
-            .agg(F.count("*").alias("answered"), F.sum("records").alias("records"), F.sum("values").alias("values"))
-        )
-        totals = per_indicator.agg(
-            *(F.sum(name).alias(name) for name in ("answered", "records", "values")),
-            F.count_if(F.col("values") > 0).alias("filled_columns"),
-        ).fillna(0)
-        requests = self.countries.agg(F.count("*")).scalar() * len(self.catalog)
-        return totals.select(
-            requests.alias("requests"),
-            (requests - F.col("answered")).alias("empty_requests"),
-            F.col("records").alias("rows_fetched"),
-            (F.col("records") - F.col("values")).alias("null_rows_removed"),
-            (len(self.catalog) - F.col("filled_columns")).alias("missing_columns"),
-            F.lit(load.prepared).cast("long").alias("panel_rows"),
-            F.lit(load.rejected).cast("long").alias("rejected_rows"),
-            F.lit(load.stored).cast("long").alias("stored_rows"),
-            F.lit(load.matches).alias("counts_match"),
-        )
+class RefreshResult:
+    """The counts of the table load and the one-row audit record, as far as they were asked for."""
+
+    load: LoadReport | None = None
+    audit: DataFrame | None = None
 
 
 def run_refresh(
-    responses: DataFrame, countries: DataFrame, indicators: DataFrame, config: RefreshConfig
-) -> tuple[Refresh, LoadReport | None]:
+    responses: DataFrame, countries: DataFrame, catalog: IndicatorCatalog, config: RefreshConfig
+) -> RefreshResult:
     """Publish the panel as CSV and, if switched on, as a table. Without any value it stops before writing.
 
     Running it again is always safe: both outputs are replaced, never added to.
     """
-    refresh = Refresh.prepare(responses, countries, indicators, config.period, config.measures)
-    write_csv(require_rows(refresh.panel, "No value could be decoded from the responses"), config.csv_folder)
+    answers = materialize(parsed_answers(responses)) if config.audit else parsed_answers(responses)
+    panel = materialize(build_panel(answers, countries, catalog, config.period, config.measures))
+    write_csv(require_rows(panel, "No value could be decoded from the responses"), config.csv_folder)
     if not config.load_table:
-        return refresh, None
+        return RefreshResult()
     table = PanelTable(responses.sparkSession, config.table_name, config.table_folder, config.measures)
-    return refresh, load_prepared(table, refresh.panel)
+    load = load_prepared(table, panel)
+    return RefreshResult(load, audit_record(answers, countries, catalog, load, config.period) if config.audit else None)
+
+
+def build_panel(
+    answers: DataFrame,
+    countries: DataFrame,
+    catalog: IndicatorCatalog,
+    period: Period = REPORTING_PERIOD,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """The zero-filled panel of the listed countries and indicators, from parsed answers.
+
+    The first value wins, so copies of a response need no shuffle of their own. Countries are looked up
+    after the pivot, when none has more than a row per year.
+    """
+    values = drop_missing(sequenced_records(catalog.label(answers))).where(period.covers())
+    names = countries.select("country_code", "country_name")
+    return load_rows(pivot_first(values, COUNTRY_YEAR, measures).join(names, "country_code"), measures)
+
+
+def audit_record(
+    answers: DataFrame,
+    countries: DataFrame,
+    catalog: IndicatorCatalog,
+    load: LoadReport,
+    period: Period = REPORTING_PERIOD,
+) -> DataFrame:
+    """One row with the counts of a run, from requests to stored rows."""
+    per_indicator = (
+        listed_once(answers, countries, catalog)
+        .select(*REQUEST, F.inline("records"))
+        .where(period.covers())
+        .groupBy(*REQUEST)
+        .agg(F.count("*").alias("records"), F.count("value").alias("values"))
+        .groupBy("indicator_code")
+        .agg(F.count("*").alias("answered"), F.sum("records").alias("records"), F.sum("values").alias("values"))
+    )
+    totals = per_indicator.agg(
+        *(F.sum(name).alias(name) for name in ("answered", "records", "values")),
+        F.count_if(F.col("values") > 0).alias("filled_columns"),
+    ).fillna(0)
+    requests = countries.agg(F.count("*")).scalar() * len(catalog)
+    return totals.select(
+        requests.alias("requests"),
+        (requests - F.col("answered")).alias("empty_requests"),
+        F.col("records").alias("rows_fetched"),
+        (F.col("records") - F.col("values")).alias("null_rows_removed"),
+        (len(catalog) - F.col("filled_columns")).alias("missing_columns"),
+        F.lit(load.prepared).cast("long").alias("panel_rows"),
+        F.lit(load.rejected).cast("long").alias("rejected_rows"),
+        F.lit(load.stored).cast("long").alias("stored_rows"),
+        F.lit(load.matches).alias("counts_match"),
+    )

@@ -38,10 +38,11 @@ class IndicatorCatalog:
     def code_array(self) -> Column:
         return constant(self.codes, "array<string>")
 
-    def lists(self, code: str = "indicator_code") -> Column:
-        """Whether the catalog has the code in the given column."""
-        return F.col(code).isin(list(self.codes))
-
-    def name_of(self, code: str = "indicator_code") -> Column:
-        """The column name for the code in the given column; null if it is not listed."""
-        return F.try_element_at(constant(dict(zip(self.codes, self.names)), "map<string, string>"), F.col(code))
+    def lists(self) -> Column:
+        """Whether the catalog has the row's ``indicator_code``."""
+        return F.col("indicator_code").isin(list(self.codes))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows with a listed ``indicator_code``, and with its ``indicator_name`` added."""
+        names = constant(dict(zip(self.codes, self.names)), "map<string, string>")
+        return rows.where(self.lists()).withColumn("indicator_name", names[F.col("indicator_code")])

@@ -65,7 +65,12 @@ def recorded_transport(responses: DataFrame, policy: RetryPolicy = calls.NO_WAIT
         .groupBy(*PAGE)
         .agg(F.sort_array(F.collect_list(F.struct("response_id", "http_status", "error", "body"))).alias("recorded"))
     )
-    return Transport(lambda requests: requests.join(recordings, list(PAGE), "left"), calls.call_recording, policy)
+
+    def prepare(requests: DataFrame) -> DataFrame:
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        return requests.join(recordings.hint("merge"), list(PAGE), "left")
+
+    return Transport(prepare, calls.call_recording, policy)
 
 
 def fetch_responses(requests: DataFrame, transport: Transport) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import abc
-import contextlib
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from yearbook.session import temporary_settings
 from yearbook.streaming.keyed_table import KeyedTable
 
 # A revision counts however late it comes, so no watermark may expire state. RocksDB keeps it off the heap.
@@ -19,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_STATE_PARTITION = 100_000
 
 
 class StreamJob(abc.ABC):
@@ -44,8 +45,12 @@ class StreamJob(abc.ABC):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process a batch every ``interval``; without one, stop once all that has arrived is processed."""
+    def start(self, stream: DataFrame, interval: str | None = None, expected_rows: int | None = None) -> StreamingQuery:
+        """Process a batch every ``interval``; without one, stop once all that has arrived is processed.
+
+        The first start fixes the number of state partitions, and each writes files in every batch. It is that
+        of the session's shuffles, or lower if the ``expected_rows`` of the whole stream would not fill them.
+        """
         writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
@@ -53,23 +58,15 @@ class StreamJob(abc.ABC):
             .foreachBatch(lambda batch, _: self.store(batch))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_on_disk(self.spark):
+        conf = self.spark.conf
+        settings = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+        if expected_rows is not None:
+            settings[PARTITIONS] = str(min(int(conf.get(PARTITIONS)), 1 + expected_rows // ROWS_PER_STATE_PARTITION))
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Process all that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, expected_rows=expected_rows).awaitTermination()
         return self.result()
-
-
-@contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open. A query copies them when it starts."""
-    supplied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in supplied:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in supplied:
-            spark.conf.unset(key)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.model import CELL, REPORTING_PERIOD, REQUEST, Period
+from yearbook.model import CELL, REPORTING_PERIOD, Period
 from yearbook.operators import monitoring
 from yearbook.operators.panel import drop_missing
-from yearbook.operators.payloads import parse_responses
-from yearbook.operators.responses import label_observations, sequenced_records, undecodable
+from yearbook.operators.responses import label_observations, parsed_answers, sequenced_records, undecodable
 from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.streaming.job import StreamJob
 from yearbook.streaming.keyed_table import KeyedTable
@@ -44,7 +43,7 @@ class ResponseIngest(StreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", failure_schema, ["response_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return parse_responses(stream).select("response_id", *REQUEST, "reason", "records")
+        return parsed_answers(stream)
 
     def store(self, batch: DataFrame) -> None:
         batch.persist()
