@@ -129,6 +129,15 @@ def test_recorded_copies_take_one_turn_and_a_fourth_answer_is_never_reached(spar
     ]
 
 
+def test_failed_pages_are_asked_again_only_on_request(spark, tmp_path):
+    def run(text, **options):
+        transport = recorded_transport(building.table(spark, "api_responses", [response(1, text)]))
+        return rows_of(download(pages(spark, "AA"), transport, str(tmp_path), **options), "succeeded")
+
+    assert run("<html>") == run(GOOD.body) == [(False,)]
+    assert run(GOOD.body, retry_failed=True) == run(GOOD.body, retry_failed=True) == [(False,), (True,)]
+
+
 def test_without_an_address_the_live_download_is_a_labelled_rehearsal(spark, data_dir):
     landed = live_api_download(spark, data_dir)
     assert rows_of(landed.select("answered_by").distinct()) == [("recording",)]

@@ -41,12 +41,19 @@ def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
     assert "Exchange" not in executed_plan(use_all_cores(spark.range(100, numPartitions=cores)))
 
 
-def test_adaptive_execution_can_split_a_hot_country_in_the_catalog_joins(spark, cluster_like, data_dir):
+def with_hot_country(rows, key):
+    return rows.withColumn("country_code", F.expr(f"if({key} % 3 = 0, 'HOT', country_code)")).repartition(8)
+
+
+def test_validation_spreads_a_hot_country(spark, cluster_like, data_dir):
+    tables = Tables(spark, data_dir)
+    checked = with_broken_rules(with_hot_country(tables.observations, "seq"), tables.countries, tables.catalog)
+    tasks = checked.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert tasks.value_counts(normalize=True).max() < 0.25
+
+
+def test_adaptive_execution_can_split_a_hot_country_among_the_responses(spark, cluster_like, data_dir):
     tables = Tables(spark, data_dir)
-    observations, responses = (
-        rows.withColumn("country_code", F.expr(f"if({key} % 3 = 0, 'HOT', country_code)")).repartition(8)
-        for rows, key in ((tables.observations, "seq"), (tables.responses, "response_id"))
-    )
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -54,10 +61,10 @@ def test_adaptive_execution_can_split_a_hot_country_in_the_catalog_joins(spark,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with temporary_settings(spark, scaled_down):
-        for operator, rows in ((with_broken_rules, observations), (listed_once, parsed_answers(responses))):
-            joined = operator(rows, tables.countries, tables.catalog)
-            joined.toArrow()
-            assert "skew=true" in executed_plan(joined)
+        answers = parsed_answers(with_hot_country(tables.responses, "response_id"))
+        joined = listed_once(answers, tables.countries, tables.catalog)
+        joined.toArrow()
+        assert "skew=true" in executed_plan(joined)
 
 
 @pytest.mark.parametrize(

@@ -25,6 +25,7 @@ REASONS = {
     f'[null,[{RECORD}],"third"]': "ok",
     '[{},[{"value":null,"date":2020}]]': "ok",
     '[{},[{"d\\u0061te":"2020","value":1E+3,"pages":{"x":1}}]]': "ok",
+    '[{},[{"date":"2020","value":1e400}]]': "ok",
     "[]": "empty",
     "[{},null]": "empty",
     "[{},[]]": "empty",

@@ -74,7 +74,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
         requests = first_pages(countries, IndicatorCatalog.load(indicators))
     policy = RetryPolicy(options.attempts, options.timeout, options.pause, options.error_wait, options.timeout_wait)
     transport = http_transport(Service(options.service_url, options.years), policy, options.lanes)
-    download(requests, transport, options.landing).groupBy("succeeded").count().show()
+    download(requests, transport, options.landing, options.retry_failed).groupBy("succeeded").count().show()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -192,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--service-url", required=True, help="address of the statistics service, up to '/country'")
     add("--landing", required=True, help="folder for the answers")
     add("--backlog", help="Parquet list of pages to ask for, in place of the catalogs")
+    add("--retry-failed", action="store_true", help="ask again for landed pages that ran out of attempts")
     add("--lanes", type=int, default=8, help="calls in flight at a time")
     add("--attempts", type=int, default=RetryPolicy.attempts, help="most calls per page")
     add("--timeout", type=float, default=RetryPolicy.timeout, help="seconds to wait for an answer")

@@ -7,6 +7,8 @@ bring together only a row or two per piece.
 
 from __future__ import annotations
 
+import collections
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,9 @@ from yearbook.functions.numeric import ColumnLike, as_column
 # An aggregate that can be applied again to its own partial results (min, max or sum), and its input.
 GroupStat = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
+# Pieces of a crowded key land on partitions at random, so several small ones spread more evenly than one.
+PIECES_PER_PARTITION = 4
+
 _TIE = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 _THROUGH_TIE = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -164,7 +169,9 @@ def with_group_stats(
 
     Each salted piece of a group gets its own copy of the result, so the join back has no hot key.
     """
-    salted = _salted(rows, spread_by)
+    # The salt is declared non-null. Otherwise Spark would push a null check into just one side of the
+    # join, and the two sides could no longer share the shuffles below them.
+    salted = rows.withColumn("_salt", F.expr(f"coalesce(pmod(xxhash64(`{spread_by}`), {_partitions(rows)}), 0)"))
     partial = salted.groupBy(*group, "_salt").agg(*_partial_stats(stats))
     pieces = Window.partitionBy(*group)
     complete = partial.withColumns({name: how(name).over(pieces) for name, (how, _) in stats.items()})
@@ -174,20 +181,36 @@ def with_group_stats(
 def salted_join(
     askers: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join on a key that very many ``askers`` may share, and that has few ``facts``.
+    """Inner or left join on keys of equal types, which very many ``askers`` may share but few ``facts``.
 
-    The facts of a key are copied only to the salts that ask for them, so rare keys cost nothing extra.
+    A first pass over the askers finds the crowded keys. Only those are salted, each in proportion to its
+    share, and only their facts are copied.
     """
-    salted = _salted(askers, spread_by)
-    asked = salted.select(*keys, "_salt").distinct()
-    return salted.join(facts.join(asked, list(keys)), [*keys, "_salt"], how).drop("_salt")
+    pieces = _pieces_per_key(askers, keys)
+    salted = askers.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add a repeatable salt that can spread one key over every shuffle partition.
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a row's key must be cut: a power of two, and 1 for nearly all keys.
 
-    The salt is declared non-null. Otherwise Spark would push a null check into just one side of the
-    join, and the two sides could no longer share the shuffles below them.
+    Only keys with more than one piece's share of the rows are fetched, so the number of partitions bounds them.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.expr(f"coalesce(pmod(xxhash64(`{spread_by}`), {salts}), 0)"))
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
+    all_pieces = _partitions(rows) * PIECES_PER_PARTITION
+    crowded = (
+        sizes.withColumn("pieces", F.try_divide("count", sizes.agg(F.sum("count")).scalar()) * all_pieces)
+        .where(F.col("pieces") > 1)
+        .select("fingerprint", "pieces")
+    )
+    members = collections.defaultdict(list)
+    for key, pieces in crowded.collect():
+        members[2 ** math.ceil(math.log2(pieces))].append(f"{key}L")
+    cases = (F.expr(f"if({fingerprint} IN ({', '.join(found)}), {pieces}, null)") for pieces, found in members.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

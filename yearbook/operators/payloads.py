@@ -32,6 +32,10 @@ def _parsed(text: str, data_type: str) -> str:
     return f"get(filter(array({outcome}), outcome -> {is_whole}), 0).content[0]"
 
 
+# The first test is quick and nearly always enough. A number too large for a double prints as text.
+_PRINT_AS_NUMBERS = r"_values RLIKE r'\A\[(?:[-+.,0-9E]++|null)*+\]\z'"
+_TYPED_AS_NUMBERS = "forall(_items, item -> schema_of_variant(item.value) RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)')"
+
 # Each step adds columns that the later ones read.
 _STEPS = (
     {
@@ -61,7 +65,7 @@ _STEPS = (
                 WHEN _regular IS NULL AND _elements IS NULL THEN 'bad_body'
                 WHEN _has_list IS NOT TRUE OR size(_items) = 0 THEN 'empty'
                 WHEN forall(_items, item -> item.date RLIKE r'\A[0-9]{{4}}\z' AND item.value IS NOT NULL)
-                    AND _values RLIKE r'\A\[(?:[-+.,0-9E]++|null)*+\]\z' THEN 'ok'
+                    AND ({_PRINT_AS_NUMBERS} OR {_TYPED_AS_NUMBERS}) THEN 'ok'
                 ELSE 'bad_records'
             END""",
     },

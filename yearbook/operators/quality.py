@@ -11,6 +11,7 @@ from yearbook.functions.numeric import is_finite, is_present, percent_of
 from yearbook.functions.years import YearSet, by_year, year_after, year_before
 from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, SERIES, Period
 from yearbook.operators.figures import finite_observations
+from yearbook.operators.groups import salted_join
 from yearbook.operators.panel import drop_missing, fits_table
 from yearbook.operators.requests import request_grid
 from yearbook.sources.catalog import IndicatorCatalog
@@ -128,10 +129,7 @@ def load_reconciliation(
 def with_broken_rules(
     observations: DataFrame, countries: DataFrame, catalog: IndicatorCatalog, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a row breaks. A missing value breaks none.
-
-    The catalog join is the only shuffle, in the plain shape in which adaptive execution splits a hot country.
-    """
+    """Add ``broken_rules``, the names of the rules that a row breaks. A missing value breaks none."""
     value, indicator = F.col("value"), F.col("indicator_name")
     out_of_bounds = (indicator.isin(*ALWAYS_POSITIVE) & (value <= 0)) | (
         indicator.isin(*SHARES_OF_PEOPLE) & ~value.between(0, 100)
@@ -145,7 +143,8 @@ def with_broken_rules(
     }
     broken = F.concat(*(F.when(breach, F.array(F.lit(rule))).otherwise(F.array()) for rule, breach in rules.items()))
     listed = countries.select("country_code", F.lit(True).alias("is_listed"))
-    return observations.join(listed, "country_code", "left").select(*observations.columns, broken.alias("broken_rules"))
+    looked_up = salted_join(observations, listed, ["country_code"], "seq", "left")
+    return looked_up.select(*observations.columns, broken.alias("broken_rules"))
 
 
 def identity_checks(panel: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:

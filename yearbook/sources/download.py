@@ -89,22 +89,28 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(folder)
 
 
-def download(requests: DataFrame, transport: Transport, folder: str) -> DataFrame:
+def download(requests: DataFrame, transport: Transport, folder: str, retry_failed: bool = False) -> DataFrame:
     """Land the requested pages and the later pages that they announce, and return all that is landed.
 
-    Pages that ``folder`` already holds are skipped, so the same call resumes a stopped download.
+    Pages that ``folder`` already holds are skipped, so the same call resumes a stopped download. With
+    ``retry_failed``, pages that ran out of attempts in an earlier run are asked for and landed anew.
     """
     spark = requests.sparkSession
     storage.make_folder(spark, folder)
-    _land_missing(requests, transport, folder)
-    _land_missing(later_pages(read_landed(spark, folder).where(F.col("page") == 1)), transport, folder)
+
+    def missing(pages: DataFrame) -> DataFrame:
+        landed = read_landed(spark, folder)
+        return pages.join(landed.where("succeeded") if retry_failed else landed, list(PAGE), "left_anti")
+
+    _land(missing(requests), transport, folder)
+    announced = later_pages(read_landed(spark, folder).where(F.col("page") == 1))
+    _land(missing(announced.join(requests, list(PAGE), "left_anti")), transport, folder)
     return read_landed(spark, folder)
 
 
-def _land_missing(requests: DataFrame, transport: Transport, folder: str) -> None:
+def _land(requests: DataFrame, transport: Transport, folder: str) -> None:
     spark = requests.sparkSession
-    missing = requests.join(read_landed(spark, folder), list(PAGE), "left_anti")
-    for portion in _portions(missing, transport.pages_per_commit):
+    for portion in _portions(requests, transport.pages_per_commit):
         new_id = F.monotonically_increasing_id() + _last_response_id(spark, folder) + 1
         answers = fetch_responses(portion, transport).withColumn("response_id", F.coalesce("response_id", new_id))
         answers.write.mode("append").parquet(folder)
