@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime
-import io
 import json
 from collections.abc import Iterable, Mapping
 
@@ -17,6 +15,13 @@ from yearbook.sources.tables import SCHEMAS
 
 START = datetime.datetime(2026, 2, 9, tzinfo=datetime.UTC)
 
+# Plans as a large cluster would run them: many partitions and no broadcasts, far from UTC.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def at(seconds: float) -> datetime.datetime:
     return START + datetime.timedelta(seconds=seconds)
@@ -78,6 +83,4 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as text, in its final adaptive form once the DataFrame has run."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

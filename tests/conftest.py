@@ -6,15 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
+from tests.building import CLUSTER_LIKE
 from yearbook.session import build_session, temporary_settings
 
-# Plans as a large cluster would run them: many partitions and no broadcasts, far from UTC.
-CLUSTER_LIKE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -15,6 +15,7 @@ from yearbook.sinks.csv_files import read_csv
 from yearbook.sinks.database import DatabaseTable, embedded_database
 from yearbook.sources import calls, raw_files
 from yearbook.sources.calls import Answer
+from yearbook.sources.catalog import STANDARD_SERIES
 
 
 @pytest.fixture
@@ -75,6 +76,13 @@ def test_a_refresh_without_the_table_load_touches_no_table(run, spark, tmp_path)
     assert spark.sql("SHOW TABLES").count() == tables
 
 
+def test_the_standard_series_fill_the_standard_measures(run, spark, tmp_path):
+    answers = [response(n, body((2020, n)), indicator_code=code) for n, code in enumerate(STANDARD_SERIES, start=1)]
+    building.table(spark, "api_responses", answers).write.parquet(f"{tmp_path}/raw")
+    assert run("refresh --countries @/countries.csv --responses @/raw --csv @/csv --no-load-table") == 0
+    assert rows_of(read_csv(spark, f"{tmp_path}/csv"), *MEASURES) == [tuple(range(1, 19))]
+
+
 def test_a_refresh_without_any_value_stops_before_it_writes(run, spark, tmp_path, capsys):
     building.table(spark, "api_responses", [response(1, body((2020, None)))]).write.parquet(f"{tmp_path}/raw")
     assert run(f"refresh {CATALOGS} --responses @/raw --csv @/csv --table-folder @/table") == 1

@@ -9,6 +9,7 @@ from tests import building
 from tests.building import at, body, frame, observation, response, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from yearbook.plans import sql
+from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.sources.tables import Tables
 from yearbook.streaming.feeds import file_stream, replay
 from yearbook.streaming.job import STATE_SETTINGS
@@ -17,7 +18,7 @@ from yearbook.streaming.observations import BlocTotals, PanelUpsert, RevisionAle
 from yearbook.streaming.responses import FetchHealth, OutageSessions, ResponseIngest
 
 JOBS = {
-    "stream_response_ingest": (ResponseIngest, "countries", "indicators"),
+    "stream_response_ingest": (ResponseIngest, "countries", "catalog"),
     "stream_panel_upsert": (PanelUpsert,),
     "stream_bloc_totals": (BlocTotals, "countries"),
     "stream_revision_alerts": (RevisionAlerts,),
@@ -29,7 +30,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_a_crash_between_storing_a_batch_and_saving_progress_doubles_nothing(spark, awkward_dir, tmp_path, name):
     tables, (job_class, *catalogs) = Tables(spark, awkward_dir), JOBS[name]
-    arguments = (spark, str(tmp_path / "job"), *map(tables.read, catalogs))
+    arguments = (spark, str(tmp_path / "job"), *(getattr(tables, catalog) for catalog in catalogs))
     stream, batches = replay(tables, job_class.source, str(tmp_path / "feed")), []
 
     class Crashing(job_class):
@@ -70,9 +71,8 @@ def test_a_late_call_joins_two_outages(spark, tmp_path):
 
 
 def test_a_lower_response_wins_late_and_bad_ones_are_quarantined_once(spark, tmp_path):
-    job = ResponseIngest(
-        spark, str(tmp_path), building.countries(spark, AA="A"), building.indicators(spark, GDP="gdp_usd")
-    )
+    catalog = IndicatorCatalog(codes=("GDP",), names=("gdp_usd",))
+    job = ResponseIngest(spark, str(tmp_path), building.countries(spark, AA="Aland"), catalog)
     assert job.result().count() == 0
     deliver(job, response(5, body((2020, 5), (2021, 5))), response(6, "<html>"))
     result = deliver(job, response(4, body((2020, 4))), response(7, body((2021, 7))), response(6, "<html>"))

@@ -10,7 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yearbook import plans
 from yearbook.errors import YearbookError
@@ -70,8 +70,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.backlog:
         requests = spark.read.parquet(options.backlog)
     else:
-        countries, indicators = _catalogs(spark, options, ("countries", "indicators"))
-        requests = first_pages(countries, IndicatorCatalog.load(indicators))
+        requests = first_pages(_countries(spark, options), _indicators(spark, options))
     policy = RetryPolicy(options.attempts, options.timeout, options.pause, options.error_wait, options.timeout_wait)
     transport = http_transport(Service(options.service_url, options.years), policy, options.lanes)
     download(requests, transport, options.landing, options.retry_failed).groupBy("succeeded").count().show()
@@ -79,8 +78,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn landed responses into the panel CSV and table. A new catalog indicator adds a column."""
-    countries, indicators = _catalogs(spark, options, ("countries", "indicators"))
-    catalog = IndicatorCatalog.load(indicators)
+    countries, catalog = _countries(spark, options), _indicators(spark, options)
     config = RefreshConfig(
         csv_folder=options.csv,
         table_name=options.table,
@@ -136,16 +134,23 @@ def _import_view(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a result current from Parquet files that land in a folder."""
     job_class, catalogs = STREAM_JOBS[options.job]
-    job = job_class(spark, options.state, *_catalogs(spark, options, catalogs))
+    readers = {"countries": _countries, "indicators": _indicators}
+    job = job_class(spark, options.state, *(readers[name](spark, options) for name in catalogs))
     stream = file_stream(spark, job.source, options.input, options.files_per_batch)
     job.start(stream, options.interval).awaitTermination()
     job.result().show(truncate=False)
 
 
-def _catalogs(spark: SparkSession, options: argparse.Namespace, names: Sequence[str]) -> list:
-    if missing := [f"--{name}" for name in names if not getattr(options, name)]:
-        raise YearbookError(f"This job needs {' and '.join(missing)}")
-    return [raw_files.read_catalog(spark, name, getattr(options, name)) for name in names]
+def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.countries:
+        raise YearbookError("This job needs --countries")
+    return raw_files.read_catalog(spark, "countries", options.countries)
+
+
+def _indicators(spark: SparkSession, options: argparse.Namespace) -> IndicatorCatalog:
+    if not options.indicators:
+        return IndicatorCatalog.standard()
+    return IndicatorCatalog.load(raw_files.read_catalog(spark, "indicators", options.indicators))
 
 
 def _panel_table(spark: SparkSession, options: argparse.Namespace) -> PanelTable:
@@ -176,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     catalogs, years, table, observations = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     catalogs.add_argument("--countries", help="country catalog: Parquet, or a .csv file with a header")
-    catalogs.add_argument("--indicators", help="indicator catalog: Parquet, or a .csv file with a header")
+    catalogs.add_argument("--indicators", help="indicator catalog, likewise; by default the 18 standard series")
     years.add_argument("--years", type=_period, default=REPORTING_PERIOD, metavar="START:END", help="inclusive")
     table.add_argument("--table", default="indicator_panel", help="name of the panel table in the Spark catalog")
     table.add_argument("--table-folder", required=True, help="folder of the panel table")

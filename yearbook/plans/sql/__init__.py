@@ -1,8 +1,7 @@
 """What the jobs return, stated a second time in DuckDB SQL so that tests can compare the two.
 
 ``<job>.sql`` reads the input tables under their own names. A first line such as ``-- uses: figures``
-brings in the definitions of those names from the ``shared`` folder. A statement leaves out
-``load_date`` where that is the time of the run.
+brings in the definitions of those names from the ``shared`` folder.
 """
 
 from __future__ import annotations
@@ -10,6 +9,9 @@ from __future__ import annotations
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+# These jobs also return the time of their load, which their statements leave out.
+STAMPED_AT_RUN_TIME = frozenset({"full_refresh_run", "panel_table_refresh", "database_table_load"})
+
 _USES = "-- uses:"
 
 

@@ -15,7 +15,7 @@ from yearbook.streaming.responses import FetchHealth, OutageSessions, ResponseIn
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode responses as they land, and keep a long table of first values up to date."""
     tables = Tables(spark, data_dir)
-    job = ResponseIngest(spark, run_folder(spark, "response_ingest"), tables.countries, tables.indicators)
+    job = ResponseIngest(spark, run_folder(spark, "response_ingest"), tables.countries, tables.catalog)
     return _replayed(job, tables)
 
 

@@ -35,7 +35,7 @@ def write_csv(panel: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Read a panel CSV back. The null marker is one that no file holds, so that an empty name stays a name."""
     reader = spark.read.schema(panel_schema(measures))
-    return reader.options(multiLine=True, mode="FAILFAST", nullValue="\0", **_DIALECT).csv(folder)
+    return reader.options(multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0", **_DIALECT).csv(folder)
 
 
 def export_view(stored: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

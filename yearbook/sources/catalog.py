@@ -16,6 +16,28 @@ from yearbook.functions.evaluation import constant
 
 MAX_INDICATORS = 50_000
 
+# The public series codes of the standard measures, for downloads that bring no catalog of their own.
+STANDARD_SERIES = {
+    "NY.GDP.MKTP.CD": "gdp_usd",
+    "NY.GDP.PCAP.CD": "gdp_per_capita",
+    "NY.GDP.MKTP.KD.ZG": "gdp_growth_pct",
+    "SP.POP.TOTL": "population",
+    "SP.POP.GROW": "population_growth_pct",
+    "SP.DYN.LE00.IN": "life_expectancy",
+    "FP.CPI.TOTL.ZG": "inflation_pct",
+    "SL.UEM.TOTL.ZS": "unemployment_pct",
+    "NE.EXP.GNFS.CD": "exports_usd",
+    "NE.IMP.GNFS.CD": "imports_usd",
+    "NE.TRD.GNFS.ZS": "trade_pct_gdp",
+    "GC.DOD.TOTL.GD.ZS": "debt_pct_gdp",
+    "GC.XPN.TOTL.GD.ZS": "govt_expenditure_pct_gdp",
+    "BX.KLT.DINV.CD.WD": "fdi_inflows_usd",
+    "EN.ATM.CO2E.PC": "co2_per_capita",
+    "SE.ADT.LITR.ZS": "literacy_rate",
+    "IT.NET.USER.ZS": "internet_users_pct",
+    "SH.XPD.CHEX.GD.ZS": "health_expenditure_pct_gdp",
+}
+
 
 @dataclass(frozen=True)
 class IndicatorCatalog:
@@ -32,6 +54,10 @@ class IndicatorCatalog:
             raise YearbookError(f"A panel cannot have more than {MAX_INDICATORS} indicator columns")
         return cls(tuple(code for code, _ in entries), tuple(name for _, name in entries))
 
+    @classmethod
+    def standard(cls) -> IndicatorCatalog:
+        return cls(tuple(STANDARD_SERIES), tuple(STANDARD_SERIES.values()))
+
     def __len__(self) -> int:
         return len(self.codes)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import abc
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
 PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_STATE_PARTITION = 100_000
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(abc.ABC):
     """Keeps a result under ``folder`` current. Started again on the same folder, it resumes where it stopped."""
@@ -58,15 +61,18 @@ class StreamJob(abc.ABC):
             .foreachBatch(lambda batch, _: self.store(batch))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        conf = self.spark.conf
-        settings = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-        if expected_rows is not None:
-            settings[PARTITIONS] = str(min(int(conf.get(PARTITIONS)), 1 + expected_rows // ROWS_PER_STATE_PARTITION))
         # A query copies the session's settings when it starts.
-        with temporary_settings(self.spark, settings):
+        with _STARTING, temporary_settings(self.spark, self._state_settings(expected_rows)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Process all that has arrived, and return the result."""
         self.start(stream, expected_rows=expected_rows).awaitTermination()
         return self.result()
+
+    def _state_settings(self, expected_rows: int | None) -> dict[str, str]:
+        conf = self.spark.conf
+        settings = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+        if expected_rows is not None:
+            settings[PARTITIONS] = str(min(int(conf.get(PARTITIONS)), 1 + expected_rows // ROWS_PER_STATE_PARTITION))
+        return settings

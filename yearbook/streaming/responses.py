@@ -27,12 +27,12 @@ class ResponseIngest(StreamJob):
         spark: SparkSession,
         folder: str,
         countries: DataFrame,
-        indicators: DataFrame,
+        catalog: IndicatorCatalog,
         period: Period = REPORTING_PERIOD,
     ) -> None:
         super().__init__(spark, folder)
         self.countries = countries
-        self.catalog = IndicatorCatalog.load(indicators)
+        self.catalog = catalog
         self.period = period
         value_schema = (
             "country_code string, indicator_code string, year int, indicator_name string, value double, "
