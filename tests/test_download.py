@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import io
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 import urllib.response
 
 import pytest
+from pyspark import cloudpickle
 
 from tests import building
 from tests.building import body, frame, response, rows_of
@@ -142,3 +146,10 @@ def test_without_an_address_the_live_download_is_a_labelled_rehearsal(spark, dat
     landed = live_api_download(spark, data_dir)
     assert rows_of(landed.select("answered_by").distinct()) == [("recording",)]
     assert rows_of(landed, *PAGE, "records") == rows_of(fetch_with_retry(spark, data_dir), *PAGE, "records")
+
+
+def test_the_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    task = functools.partial(calls.fetch_page, {"recorded": []}, calls.call_recording, calls.NO_WAITS)
+    program = "import pickle, sys; sys.modules['yearbook'] = None; print(pickle.load(sys.stdin.buffer)()['error'])"
+    printed = subprocess.check_output([sys.executable, "-c", program], input=cloudpickle.dumps(task), cwd=tmp_path)
+    assert printed.strip() == b"timeout"

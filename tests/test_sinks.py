@@ -17,7 +17,7 @@ from yearbook.operators.figures import stored_figures
 from yearbook.operators.reporting import VIEW_SCHEMA, reporting_view
 from yearbook.sinks import csv_files
 from yearbook.sinks.database import DatabaseTable, embedded_database, write_jdbc
-from yearbook.sinks.folders import save
+from yearbook.sinks.folders import RELEASES_PER_FOLDER, Versions, save
 from yearbook.sinks.loading import LoadReport
 from yearbook.sinks.panel_table import PanelTable, backfill_table, refresh_table, upsert_table
 from yearbook.sinks.star_model import StarModel, publish_star_model
@@ -49,6 +49,15 @@ def test_an_output_folder_is_replaced_but_a_foreign_one_is_not(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_only_recent_releases_are_listed(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    names = [f"{number:09d}_load" for number in range(1, 2 * RELEASES_PER_FOLDER + 2)]
+    for name in names:
+        versions.release(name)
+    assert versions.recent() == names[-RELEASES_PER_FOLDER - 2 :]
+    assert versions.next_number() == len(names) + 1
+
+
 def test_a_new_table_is_empty_and_stamps_inserted_rows(spark, tmp_path):
     created = PanelTable(spark, storage.unique_name("panel"), str(tmp_path))
     created.ensure()

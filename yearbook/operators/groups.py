@@ -41,9 +41,10 @@ def with_standing(
     Each column of ``ahead`` sums a non-null weight over the rows with a strictly smaller ``key``;
     null keys come last. Each column of ``totals`` sums an amount over the whole group.
 
-    Rows are range-partitioned into slices of even size, with ``spread_by`` parting even a huge tie.
-    Only the two edge rows of each slice meet those of the other slices. The input is read through
-    a single lineage, so every step sees the same sampled slice bounds and nothing needs caching.
+    Rows are range-partitioned into slices of even size. ``spread_by``, which must tell the rows of
+    a group apart, parts even a huge tie. Only the two edge rows of each slice meet those of the other
+    slices, and the first row takes the result back to its own. The input is read through a single
+    lineage, so every step sees the same sampled slice bounds and nothing needs caching.
     """
     totals = totals or {}
     amounts = {f"_amount_{name}": as_column(amount) for name, amount in {**ahead, **totals}.items()}
@@ -54,7 +55,8 @@ def with_standing(
     )
     group_columns = "".join(f", `{name}`" for name in group)
     in_slice, in_lane = f"PARTITION BY _slice{group_columns}", f"PARTITION BY _lane{group_columns}"
-    linked = _link_slices(_sum_within_slices(sliced, in_slice, ahead, totals), in_lane, ahead, totals)
+    summed = _sum_within_slices(_find_edges(sliced, in_slice, spread_by), in_slice, ahead, totals)
+    linked = _link_slices(summed, in_lane, ahead, totals)
 
     def of_first_row(column: str) -> str:
         return f"max(if(_position = 1, {column}, null)) OVER ({in_slice})"
@@ -69,24 +71,31 @@ def with_standing(
     )
 
 
-def _sum_within_slices(sliced: DataFrame, in_slice: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
-    """Give each row the weight ahead of it in its slice, and the slice's last row the sums of the slice.
+def _find_edges(sliced: DataFrame, in_slice: str, spread_by: str) -> DataFrame:
+    """Send the first and the last row of every slice to lane -1; the others keep a lane per slice.
 
-    The first and the last row of every slice are sent to lane -1; the others keep a lane per slice.
+    Ties are broken by ``spread_by``. Were they left to the order of arrival, a task that is run again
+    after the loss of an executor could pick other edges, and its rows would be lost or doubled.
     """
+    ordered = f"{in_slice} ORDER BY _key NULLS LAST, `{spread_by}`"
+    placed = sliced.selectExpr(
+        "*", f"row_number() OVER ({ordered}) AS _position", f"lead(_slice) OVER ({ordered}) IS NULL AS _is_last"
+    )
+    return placed.selectExpr("*", "if(_position = 1 OR _is_last, -1, _slice) AS _lane")
+
+
+def _sum_within_slices(placed: DataFrame, in_slice: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+    """Give each row the weight ahead of it in its slice, and the slice's last row the sums of the slice."""
     ordered = f"{in_slice} ORDER BY _key NULLS LAST"
-    position, is_last = f"row_number() OVER ({ordered})", f"lead(_slice) OVER ({ordered}) IS NULL"
 
     def total(name: str, frame: str) -> str:
         return f"sum(_amount_{name}) OVER ({ordered} {frame})"
 
-    return sliced.selectExpr(
+    return placed.selectExpr(
         "*",
-        f"{position} AS _position",
         f"rank() OVER ({ordered}) = 1 AS _opening_tie",
-        f"if({position} = 1 OR {is_last}, -1, _slice) AS _lane",
         *(f"{total(name, _THROUGH_TIE)} - {total(name, _TIE)} AS _local_{name}" for name in ahead),
-        *(f"if({is_last}, {total(name, _ALL_ROWS)}, null) AS _sum_{name}" for name in (*ahead, *totals)),
+        *(f"if(_is_last, {total(name, _ALL_ROWS)}, null) AS _sum_{name}" for name in (*ahead, *totals)),
     )
 
 
@@ -127,12 +136,15 @@ def with_rank(
 
 
 def with_ranks(rows: DataFrame, group: Sequence[str], keys: Mapping[str, Column]) -> DataFrame:
-    """Add several ranks to distinct rows, with the shuffles of one: the keys are ranked as one stack."""
+    """Add several ranks of each country in its group, with the shuffles of one: the keys are ranked as one stack."""
     stacked = rows.select("*", F.posexplode(F.array(*keys.values())).alias("_ranking", "_value"))
     ranked = with_rank(stacked, "_rank", [*group, "_ranking"], F.col("_value"))
-    return ranked.groupBy(*rows.columns).agg(
-        *(F.max(F.when(F.col("_ranking") == index, F.col("_rank"))).alias(name) for index, name in enumerate(keys))
+    identity = [*group, "country_code"]
+    unstacked = ranked.groupBy(*identity).agg(
+        *(F.first(name).alias(name) for name in rows.columns if name not in identity),
+        *(F.max(F.when(F.col("_ranking") == index, F.col("_rank"))).alias(name) for index, name in enumerate(keys)),
     )
+    return unstacked.select(*rows.columns, *keys)
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

@@ -12,6 +12,9 @@ from yearbook.errors import UnsafeLocationError
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "outcome=")
 
+# Release marks are filed in groups, so that a long-running stream need not list them all for every batch.
+RELEASES_PER_FOLDER = 128
+
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that supersedes an earlier output in ``folder``, and refuses a place that holds anything else."""
@@ -47,18 +50,29 @@ class Versions:
     spark: SparkSession
     folder: str
 
-    def released(self) -> list[str]:
-        """The names of the released versions, oldest first."""
-        return storage.list_names(self.spark, f"{self.folder}/_released")
+    def recent(self) -> list[str]:
+        """The names of at least the last ``RELEASES_PER_FOLDER`` released versions, oldest first."""
+        groups = storage.list_names(self.spark, f"{self.folder}/_released")[-2:]
+        return [name for group in groups for name in storage.list_names(self.spark, f"{self.folder}/_released/{group}")]
+
+    def latest(self) -> str | None:
+        return max(self.recent(), default=None)
+
+    def next_number(self) -> int:
+        return _number(self.latest() or "0") + 1
 
     def path(self, version: str) -> str:
         return f"{self.folder}/{version}"
 
     def write(self, rows: DataFrame, kind: str) -> str:
         """Write the next version, labelled with ``kind``, and return its name."""
-        version = storage.unique_name(f"{len(self.released()) + 1:09d}_{kind}")
+        version = storage.unique_name(f"{self.next_number():09d}_{kind}")
         rows.write.parquet(self.path(version))
         return version
 
     def release(self, version: str) -> None:
-        storage.touch(self.spark, f"{self.folder}/_released/{version}")
+        storage.touch(self.spark, f"{self.folder}/_released/{_number(version) // RELEASES_PER_FOLDER:09d}/{version}")
+
+
+def _number(version: str) -> int:
+    return int(version.partition("_")[0])

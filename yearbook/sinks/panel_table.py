@@ -45,9 +45,9 @@ class PanelTable:
     def existing(cls, spark: SparkSession, name: str, folder: str) -> PanelTable:
         """The table that earlier runs loaded into ``folder``, with whichever measures it has by now."""
         versions = Versions(spark, folder)
-        if not (released := versions.released()):
+        if not (latest := versions.latest()):
             raise EmptyInputError(f"No panel has been loaded into {folder} yet")
-        columns = spark.read.parquet(versions.path(released[-1])).dtypes
+        columns = spark.read.parquet(versions.path(latest)).dtypes
         table = cls(spark, name, folder, [column for column, data_type in columns if data_type == "double"])
         table.ensure()
         return table
@@ -69,8 +69,8 @@ class PanelTable:
             USING parquet LOCATION {self._location("empty")}
             """
         )
-        if released := self._versions.released():
-            self._serve(released[-1], self.spark.read.parquet(self._versions.path(released[-1])))
+        if latest := self._versions.latest():
+            self._serve(latest, self.spark.read.parquet(self._versions.path(latest)))
         else:
             storage.make_folder(self.spark, self._versions.path("empty"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearbook.sinks.folders import Versions
+from yearbook.sinks.folders import RELEASES_PER_FOLDER, Versions
 
 _SNAPSHOT = "snapshot"
 
@@ -34,14 +34,13 @@ class KeyedTable:
         self._schema = f"{schema}, _version int"
         self._keys = keys
         self._precedence = precedence
-        self._max_changes = max_changes
+        self._max_changes = min(max_changes, RELEASES_PER_FOLDER // 2)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge in ``changes``, which has at most one row per key, and return them as written."""
-        version = self._append(changes, "changes")
-        if len(self._current_versions()) > self._max_changes:
+        if len(self._current_versions()) >= self._max_changes:
             self.replace(self.read())
-        return self._merged([version])
+        return self._merged([self._append(changes, "changes")])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -58,11 +57,11 @@ class KeyedTable:
         return rows.drop("_version", "_place")
 
     def _append(self, rows: DataFrame, kind: str) -> str:
-        version = self._versions.write(rows.withColumn("_version", F.lit(len(self._versions.released()))), kind)
+        version = self._versions.write(rows.withColumn("_version", F.lit(self._versions.next_number())), kind)
         self._versions.release(version)
         return version
 
     def _current_versions(self) -> list[str]:
         """The last snapshot and all that followed it."""
-        released = self._versions.released()
+        released = self._versions.recent()
         return released[max((index for index, name in enumerate(released) if _SNAPSHOT in name), default=0) :]
