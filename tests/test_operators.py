@@ -167,8 +167,8 @@ def test_a_brief_names_real_differences_and_ignores_a_slipped_digit(spark):
     figures = stored_figures(building.table(spark, "stored_panel", stored))
     assert rows_of(insight_briefs(figures, building.countries(spark, A="Aland", B="Bland")), "brief") == [
         (
-            "Aland. Strengths: real growth stands at 4.0%, against 2.0% for its peers."
-            " Weaknesses: unemployment stands at 9.0%, against 5.0% for its peers."
+            "Aland. Strengths: real growth was 4.0% in the years to 2024, against 2.0% for its peers."
+            " Weaknesses: unemployment was 9.0% in the years to 2024, against 5.0% for its peers."
             " Turning points: unemployment rose from 5.0% to 9.0% around 2016.",
         ),
         ("Bland. Nothing in its figures stands out.",),
@@ -181,3 +181,12 @@ def test_every_stored_country_gets_one_brief(spark, any_dir):
     assert rows_of(briefs, "country_code") == rows_of(
         Tables(spark, any_dir).stored_panel.select("country_code").distinct()
     )
+
+
+def test_slips_are_repaired_but_a_lasting_jump_is_left_alone(spark):
+    levels = [100, 1020, 104, 106, -108, 110, 112, 1100, 1120]
+    rows = long_figures(panel(spark, "population", [("A", 2000 + n, x) for n, x in enumerate(levels)]), ["population"])
+    assert rows_of(quality.slip_repairs(rows), "year", "slip", "repaired_value") == [
+        (2001, "ten_times_too_large", 102),
+        (2004, "wrong_sign", 108),
+    ]

@@ -31,7 +31,7 @@ JOBS = {
 def test_a_crash_between_storing_a_batch_and_saving_progress_doubles_nothing(spark, awkward_dir, tmp_path, name):
     tables, (job_class, *catalogs) = Tables(spark, awkward_dir), JOBS[name]
     arguments = (spark, str(tmp_path / "job"), *(getattr(tables, catalog) for catalog in catalogs))
-    stream, batches = replay(tables, job_class.source, str(tmp_path / "feed")), []
+    stream, batches = replay(tables, job_class(*arguments), str(tmp_path / "feed")), []
 
     class Crashing(job_class):
         def store(self, batch):
@@ -94,6 +94,7 @@ def test_a_keyed_table_folds_its_changes_into_snapshots(spark, tmp_path):
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     rows = building.table(spark, "observations", [observation(seq, float(seq)) for seq in range(12)])
     rows.repartition(6).write.parquet(str(tmp_path / "observations.parquet"))
-    stream = replay(Tables(spark, str(tmp_path)), "observations", str(tmp_path / "staging"))
-    assert rows_of(RevisionAlerts(spark, str(tmp_path / "job")).catch_up(stream), "sightings") == [(12,)]
+    job = RevisionAlerts(spark, str(tmp_path / "job"))
+    stream = replay(Tables(spark, str(tmp_path)), job, str(tmp_path / "staging"))
+    assert rows_of(job.catch_up(stream), "sightings") == [(12,)]
     assert not (tmp_path / "staging").exists()

@@ -37,6 +37,9 @@ MEASURES = (
     "health_expenditure_pct_gdp",
 )
 
+# A series that the long table may hold, though the standard panel has no column for it.
+CURRENT_ACCOUNT = "current_account_pct_gdp"
+
 COUNTRY_YEAR = ("country_code", "year")
 PANEL_KEYS = ("country_code", "country_name", "year")
 SERIES = ("country_code", "indicator_name")

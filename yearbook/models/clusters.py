@@ -1,8 +1,8 @@
 """Types of economy, by k-means.
 
-MLlib seeds its k-means from a sample that depends on partitioning. This one starts from equal groups
-cut along one measure, so reruns agree and the result is never worse than that simple grouping. Each
-step is one aggregate that returns a row per cluster.
+MLlib seeds its k-means from a sample that depends on partitioning. The starts here are fixed, so reruns
+agree, and one of them is a cut into equal groups along one measure, so the result is never worse than
+that simple grouping. Each step over all countries is one aggregate that returns a row per cluster.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ SAME_PROFILE = 1e-10
 # These cuts give the grid four cells per standardised axis, whatever the number of countries.
 NORMAL_QUARTILES = (-0.6745, 0.0, 0.6745)
 GRID_STEPS = 50
+OTHER_STARTS = 20
 
 
 def cluster_economies(
@@ -74,7 +75,7 @@ def _regroup(profiles: DataFrame, centres: list[Centre], assignment: Column) ->
 
 
 def _seed(profiles: DataFrame, clusters: int, dimensions: int, seed_dimension: int) -> list[Centre]:
-    """Start from the equal groups, and take the early steps on the means of a coarse grid instead of on all rows."""
+    """Take the early steps on the means of a coarse grid, from several starts, and keep the best outcome."""
     order = F.struct(F.col("profile")[seed_dimension], "country_code")
     ranked = with_rank(profiles, "place", [], order, {"total": F.lit(1)}, dtype="long")
     quartiles = F.transform("profile", lambda value: count_true(value >= cut for cut in NORMAL_QUARTILES))
@@ -83,12 +84,30 @@ def _seed(profiles: DataFrame, clusters: int, dimensions: int, seed_dimension: i
         .agg(_mean(dimensions), F.count("*").alias("members"))
         .collect()
     )
+    if not cells:
+        return []
     labels, means, weights = (np.array([cell[name] for cell in cells]) for name in ("label", "centre", "members"))
-    centres = []
-    for _ in range(GRID_STEPS if cells else 0):
-        centres = [np.average(means[labels == label], 0, weights[labels == label]) for label in np.unique(labels)]
-        labels = np.linalg.norm(means[:, None] - centres, axis=2).argmin(axis=1)
-    return list(dict.fromkeys(tuple(centre.round(CENTRE_DECIMALS).tolist()) for centre in centres))
+    chance = np.random.default_rng(0)
+    founders = (means[chance.permutation(len(means))[:clusters]] for _ in range(OTHER_STARTS))
+    starts = [labels, *(_distances(means, chosen).argmin(axis=1) for chosen in founders)]
+    _, centres = min((_settle(means, weights, start) for start in starts), key=lambda outcome: outcome[0])
+    return sorted({tuple(centre) for centre in centres.round(CENTRE_DECIMALS).tolist()})
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """Weighted k-means from the given labels: the summed squared distances and the centres."""
+    for _ in range(GRID_STEPS):
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(points[rows], axis=0, weights=weights[rows]) for rows in members])
+        distances = _distances(points, centres)
+        labels, previous = distances.argmin(axis=1), labels
+        if np.array_equal(labels, previous):
+            break
+    return weights @ distances.min(axis=1) ** 2, centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(points[:, None] - centres, axis=2)
 
 
 def _replenished(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import median_of_sorted, stable
 from yearbook.functions.years import by_year
+from yearbook.model import NO_BLOC
 from yearbook.operators.figures import with_bloc
 from yearbook.operators.groups import with_group_stats
 from yearbook.storage import materialize
@@ -40,6 +41,9 @@ TOPICS = (
 RECENT_FIGURES = 5
 TURN_FIGURES = 3
 
+COMPARISON = "%s was %s in the years to %d, against %s for %s"
+TURN = "%s %s from %s to %s around %d"
+
 
 def insight_briefs(
     panel: DataFrame, countries: DataFrame, topics: Sequence[Topic] = TOPICS, per_kind: int = 2
@@ -52,39 +56,37 @@ def insight_briefs(
     digit does not make a headline, and gaps are compared in units of what is notable for their topic.
     """
     summaries = materialize(with_bloc(_summarise(panel, topics), countries))
-    described = _with_benchmark(summaries).select("*", F.inline(F.slice(_topic_table(topics), F.col("topic") + 1, 1)))
+    compared = _with_benchmark(summaries).select("*", F.inline(F.slice(_topic_table(topics), F.col("topic") + 1, 1)))
+    everyone = (
+        panel.select("country_code")
+        .distinct()
+        .join(countries, "country_code", "left")
+        .select("country_code", F.coalesce("country_name", "country_code").alias("country_name"), "bloc")
+        .fillna({"bloc": NO_BLOC})
+    )
+    return _written_up(everyone.join(_findings(compared, per_kind), "country_code", "left"))
 
-    def figure(name: str) -> Column:
-        return F.concat(F.format_number(name, 1), "unit")
 
-    standing = stable((F.col("level") - F.col("benchmark")) / F.col("notable")) * F.col("sign")
-    comparison = F.format_string(
-        "%s stands at %s, against %s for %s", "label", figure("level"), figure("benchmark"), "compared_with"
-    )
-    shift = F.col("turn.after") - F.col("turn.before")
-    turn = F.format_string(
-        "%s %s from %s to %s around %d",
-        "label",
-        F.when(shift > 0, "rose").otherwise("fell"),
-        figure("turn.before"),
-        figure("turn.after"),
-        "turn.year",
-    )
+def _findings(compared: DataFrame, per_kind: int) -> DataFrame:
+    """Per country, the sentences about its most notable topics, the weightiest first."""
+
+    def figure(name: str) -> Column:
+        return F.concat(F.format_number(F.round(name, 1), 1), "unit")
 
     def most_notable(weight: Column, sentence: Column) -> Column:
         notable = F.collect_list(F.when(weight >= 1, F.struct(-weight, sentence.alias("sentence"))))
         return F.slice(F.sort_array(notable), 1, per_kind)["sentence"]
 
-    findings = described.groupBy("country_code", "bloc").agg(
+    standing = stable((F.col("level") - F.col("benchmark")) / F.col("notable")) * F.col("sign")
+    shift = F.col("turn.after") - F.col("turn.before")
+    verb = F.when(shift > 0, "rose").otherwise("fell")
+    comparison = F.format_string(COMPARISON, "label", figure("level"), "as_of", figure("benchmark"), "compared_with")
+    turn = F.format_string(TURN, "label", verb, figure("turn.before"), figure("turn.after"), "turn.year")
+    return compared.groupBy("country_code").agg(
         most_notable(standing, comparison).alias("strengths"),
         most_notable(-standing, comparison).alias("weaknesses"),
         most_notable(F.abs(shift) / F.col("notable"), turn).alias("turning_points"),
     )
-    everyone = with_bloc(panel.select("country_code").distinct(), countries)
-    named = everyone.join(findings, ["country_code", "bloc"], "left").join(
-        countries.select("country_code", "country_name"), "country_code", "left"
-    )
-    return _written_up(named.withColumn("country_name", F.coalesce("country_name", "country_code")))
 
 
 def _topic_table(topics: Sequence[Topic]) -> Column:
@@ -124,7 +126,9 @@ def _summarise(panel: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     # Medians show a clean break in several neighbouring years; the largest step is where it happened.
     shift = F.abs(F.col("after") - F.col("before"))
     turn = F.when(shift.isNotNull(), F.struct(shift.alias("shift"), "step", "year", "before", "after"))
-    return levels.groupBy("country_code", "topic").agg(F.max("recent").alias("level"), F.max(turn).alias("turn"))
+    return levels.groupBy("country_code", "topic").agg(
+        F.max("recent").alias("level"), F.max("year").alias("as_of"), F.max(turn).alias("turn")
+    )
 
 
 def _with_benchmark(summaries: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ missing: they are left out, never read as 0, and never assumed to be consecutive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from yearbook.functions.numeric import (
     total_growth,
 )
 from yearbook.functions.years import by_year, run_label, year_after, year_before
-from yearbook.model import REPORTING_PERIOD, SERIES, SHOCK_YEAR
+from yearbook.model import CURRENT_ACCOUNT, REPORTING_PERIOD, SERIES, SHOCK_YEAR
 from yearbook.operators.figures import unfold
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -144,6 +146,44 @@ def deficit_streaks(panel: DataFrame) -> DataFrame:
     )
 
 
+def current_account_positions(panel: DataFrame, balanced_pct: float = 1.0) -> DataFrame:
+    """Whether each country lent to the world or borrowed from it, on average and in dollars over all its years.
+
+    A mean current account within ``balanced_pct`` percent of GDP of zero counts as balanced.
+    """
+    account, gdp = F.col(CURRENT_ACCOUNT), F.col("gdp_usd")
+    positions = (
+        panel.where(account.isNotNull())
+        .groupBy("country_code")
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(account < 0).alias("deficit_years"),
+            stable(F.avg(account)).alias("mean_pct_gdp"),
+            F.max_by(account, "year").alias("last_pct_gdp"),
+            F.sum(F.when(gdp > 0, account * gdp / 100)).alias("cumulative_usd"),
+        )
+    )
+    mean = F.col("mean_pct_gdp")
+    position = F.when(mean > balanced_pct, "lender").when(mean < -balanced_pct, "borrower").otherwise("balanced")
+    return positions.withColumn("position", position)
+
+
+def adoption_milestones(panel: DataFrame, measure: str, milestones: Sequence[int] = (10, 50, 75)) -> DataFrame:
+    """The year from which a share of the population stayed at or above each milestone; null if it has not.
+
+    Asking that it stayed there keeps one mistyped figure from passing for an early arrival.
+    """
+    share = F.col(measure)
+    from_now_on = Window.partitionBy("country_code").orderBy(F.desc("year"))
+    reached = (F.min(F.when(F.col("floor") >= mark, F.col("year"))).alias(f"year_of_{mark}_pct") for mark in milestones)
+    return (
+        panel.where(share.between(0, 100))
+        .withColumn("floor", F.min(share).over(from_now_on))
+        .groupBy("country_code")
+        .agg(F.min("year").alias("first_year"), F.max_by(share, "year").alias("last_pct"), *reached)
+    )
+
+
 def peak_decline(panel: DataFrame, measure: str = "fdi_inflows_usd") -> DataFrame:
     """How far the last figure of a dollar measure lies below its peak; the earliest peak on a tie."""
     extremes = (

@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.model import CURRENT_ACCOUNT
 from yearbook.operators import history, revisions
 from yearbook.operators.figures import distinct_rows
 from yearbook.sinks.folders import save
@@ -34,7 +35,7 @@ def indicator_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the current account to the stored table as a new column, and fill in its history."""
     tables = Tables(spark, data_dir)
     table = PanelTable.for_run(spark, distinct_rows(tables.stored_panel))
-    backfill_table(table, tables.observations, "current_account_pct_gdp")
+    backfill_table(table, tables.observations, CURRENT_ACCOUNT)
     return table.read()
 
 

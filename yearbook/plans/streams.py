@@ -46,5 +46,5 @@ def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(job: StreamJob, tables: Tables) -> DataFrame:
-    stream = replay(tables, job.source, f"{job.folder}/feed")
+    stream = replay(tables, job, f"{job.folder}/feed")
     return job.catch_up(stream, expected_rows=tables.read(job.source).count())

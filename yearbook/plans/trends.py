@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.model import CURRENT_ACCOUNT
 from yearbook.operators import trends
 from yearbook.operators.figures import figure_panel, first_figures, first_series
 from yearbook.sources.tables import Tables
@@ -47,6 +48,18 @@ def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.deficit_streaks(figure_panel(Tables(spark, data_dir).observations, ["exports_usd", "imports_usd"]))
 
 
+def current_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries lend to the rest of the world and which borrow from it."""
+    panel = figure_panel(Tables(spark, data_dir).observations, [CURRENT_ACCOUNT, "gdp_usd"])
+    return trends.current_account_positions(panel)
+
+
+def internet_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a tenth, half and three quarters of each country's people were online for good."""
+    measure = "internet_users_pct"
+    return trends.adoption_milestones(figure_panel(Tables(spark, data_dir).observations, [measure]), measure)
+
+
 def peak_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each country's foreign direct investment has fallen from its peak."""
     return trends.peak_decline(figure_panel(Tables(spark, data_dir).observations, ["fdi_inflows_usd"]))

@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.sources.tables import SCHEMAS, Tables
+from yearbook.sources.tables import SCHEMAS, Tables, read_table
+from yearbook.streaming.job import StreamJob
 
 
 def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -14,16 +15,16 @@ def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(tables: Tables, table: str, staging_folder: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about ``batches`` batches, for example to build up a new job's state.
+def replay(tables: Tables, job: StreamJob, staging_folder: str, batches: int = 3) -> DataFrame:
+    """The whole source table of a job as a stream of about ``batches`` batches, as for building up its state.
 
-    A folder with enough files is streamed where it lies. Otherwise the rows are first cut, in their
-    order, into files in ``staging_folder``.
+    A folder with enough files is streamed where it lies. Otherwise the table is first cut, in its own order,
+    into files in ``staging_folder``; what the job ignores anyway is not copied.
     """
-    rows, folder = tables.read(table), tables.path(table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        files, folder = batches * tables.spark.sparkContext.defaultParallelism, staging_folder
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-        files = len(tables.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return file_stream(tables.spark, table, folder, math.ceil(files / batches))
+    spark, rows, folder = tables.spark, tables.read(job.source), tables.path(job.source)
+    if len(rows.inputFiles()) < max(batches, 2):
+        relevant, folder = job.relevant(rows), staging_folder
+        rows_per_file = math.ceil(relevant.count() / (batches * spark.sparkContext.defaultParallelism))
+        relevant.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(read_table(spark, job.source, folder).inputFiles())
+    return file_stream(spark, job.source, folder, math.ceil(files / batches))

@@ -38,8 +38,12 @@ class StreamJob(abc.ABC):
         self.folder = folder
 
     @abc.abstractmethod
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of the source that can affect the result."""
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan. It runs in update mode, so a batch holds only the rows that changed."""
+        """The streaming plan over the relevant rows. It runs in update mode, so a batch holds only what changed."""
+        return stream
 
     def store(self, batch: DataFrame) -> None:
         """Apply one batch of :meth:`changes`. After a stop, the last batch may come a second time."""
@@ -55,7 +59,7 @@ class StreamJob(abc.ABC):
         of the session's shuffles, or lower if the ``expected_rows`` of the whole stream would not fill them.
         """
         writer = (
-            self.changes(stream)
+            self.changes(self.relevant(stream))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda batch, _: self.store(batch))

@@ -26,9 +26,12 @@ class PanelUpsert(StreamJob):
         schema = f"{panel_schema(measures)}, updated_at timestamp"
         self.table = KeyedTable(spark, f"{folder}/panel", schema, COUNTRY_YEAR)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return finite_observations(rows, self.measures).drop("indicator_code")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return pivot_last(
-            finite_observations(stream, self.measures),
+            stream,
             COUNTRY_YEAR,
             self.measures,
             recency(),
@@ -41,7 +44,8 @@ class BlocTotals(StreamJob):
     """Each bloc's yearly GDP, in which a revised figure replaces the old one.
 
     A changed total is summed afresh from the members' current figures. Adding differences instead would
-    pile up rounding errors, and would count a replayed batch twice.
+    pile up rounding errors, and would count a replayed batch twice. Membership is fixed: after a change
+    in ``countries``, start the job on a new folder.
     """
 
     source = "observations"
@@ -54,8 +58,11 @@ class BlocTotals(StreamJob):
         total_schema = "bloc string, year int, gdp_usd double, reporting bigint"
         self.table = KeyedTable(spark, f"{folder}/totals", total_schema, ("bloc", "year"))
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return finite_observations(rows, ["gdp_usd"]).drop("country_name", "indicator_code")
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        return newest_per(finite_observations(stream, ["gdp_usd"]), COUNTRY_YEAR).select(*COUNTRY_YEAR, "value")
+        return newest_per(stream, COUNTRY_YEAR).select(*COUNTRY_YEAR, "value")
 
     def store(self, batch: DataFrame) -> None:
         changed = self.figures.upsert(with_bloc(batch, self.countries)).select("bloc", "year").distinct()
@@ -83,16 +90,15 @@ class RevisionAlerts(StreamJob):
         )
         self.table = KeyedTable(spark, f"{folder}/alerts", schema, CELL)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.where(is_finite("value")).select(*CELL, "value", "fetched_at")
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        ranges = (
-            stream.where(is_finite("value"))
-            .groupBy(*CELL)
-            .agg(
-                F.min("value").alias("low_value"),
-                F.max("value").alias("high_value"),
-                F.count("*").alias("sightings"),
-                F.max("fetched_at").alias("last_fetched_at"),
-            )
+        ranges = stream.groupBy(*CELL).agg(
+            F.min("value").alias("low_value"),
+            F.max("value").alias("high_value"),
+            F.count("*").alias("sightings"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
         low, high = F.col("low_value"), F.col("high_value")
         return ranges.where(high - low > self.tolerance * F.greatest(F.abs(low), F.abs(high)))

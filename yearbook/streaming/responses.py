@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.model import CELL, REPORTING_PERIOD, Period
+from yearbook.model import CELL, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators import monitoring
 from yearbook.operators.panel import drop_missing
 from yearbook.operators.responses import label_observations, parsed_answers, sequenced_records, undecodable
@@ -42,6 +42,9 @@ class ResponseIngest(StreamJob):
         failure_schema = "response_id bigint, country_code string, indicator_code string, reason string"
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", failure_schema, ["response_id"])
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.select("response_id", *REQUEST, "http_status", "body")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return parsed_answers(stream)
 
@@ -76,6 +79,9 @@ class FetchHealth(StreamJob):
         )
         self.table = KeyedTable(spark, f"{folder}/health", schema, ["window_start"])
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("body")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return monitoring.fetch_health(stream)
 
@@ -98,8 +104,8 @@ class OutageSessions(StreamJob):
         )
         self.table = KeyedTable(spark, f"{folder}/runs", run_schema, ["indicator_code", "started_at"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return monitoring.failed_calls(stream)
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return monitoring.failed_calls(rows)
 
     def store(self, batch: DataFrame) -> None:
         new = self.failures.upsert(batch.distinct())
