@@ -22,8 +22,6 @@ GroupStat = tuple[Callable[[ColumnLike], Column], ColumnLike]
 # Pieces of a crowded key land on partitions at random, so several small ones spread more evenly than one.
 PIECES_PER_PARTITION = 4
 
-_TIE = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-_THROUGH_TIE = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -55,8 +53,10 @@ def with_standing(
     )
     group_columns = "".join(f", `{name}`" for name in group)
     in_slice, in_lane = f"PARTITION BY _slice{group_columns}", f"PARTITION BY _lane{group_columns}"
-    summed = _sum_within_slices(_find_edges(sliced, in_slice, spread_by), in_slice, ahead, totals)
-    linked = _link_slices(summed, in_lane, ahead, totals)
+    # Both orders are total. Were ties left to the order of arrival, a task that is run again after the
+    # loss of an executor could pick other edge rows, and rows would be lost or doubled.
+    summed = _sum_within_slices(sliced, f"{in_slice} ORDER BY _key NULLS LAST, `{spread_by}`", ahead, totals)
+    linked = _link_slices(summed, f"{in_lane} ORDER BY _slice, _position", ahead, totals)
 
     def of_first_row(column: str) -> str:
         return f"max(if(_position = 1, {column}, null)) OVER ({in_slice})"
@@ -71,53 +71,55 @@ def with_standing(
     )
 
 
-def _find_edges(sliced: DataFrame, in_slice: str, spread_by: str) -> DataFrame:
-    """Send the first and the last row of every slice to lane -1; the others keep a lane per slice.
+def _sum_within_slices(sliced: DataFrame, window: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+    """Give each row the weight ahead of its tie in its slice, and the slice's last row the sums of the slice.
 
-    Ties are broken by ``spread_by``. Were they left to the order of arrival, a task that is run again
-    after the loss of an executor could pick other edges, and its rows would be lost or doubled.
+    The first and the last row of every slice are sent to lane -1; the others keep a lane per slice.
     """
-    ordered = f"{in_slice} ORDER BY _key NULLS LAST, `{spread_by}`"
-    placed = sliced.selectExpr(
-        "*", f"row_number() OVER ({ordered}) AS _position", f"lead(_slice) OVER ({ordered}) IS NULL AS _is_last"
-    )
-    return placed.selectExpr("*", "if(_position = 1 OR _is_last, -1, _slice) AS _lane")
-
-
-def _sum_within_slices(placed: DataFrame, in_slice: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
-    """Give each row the weight ahead of it in its slice, and the slice's last row the sums of the slice."""
-    ordered = f"{in_slice} ORDER BY _key NULLS LAST"
-
-    def total(name: str, frame: str) -> str:
-        return f"sum(_amount_{name}) OVER ({ordered} {frame})"
-
-    return placed.selectExpr(
+    summed = sliced.selectExpr(
         "*",
-        f"rank() OVER ({ordered}) = 1 AS _opening_tie",
-        *(f"{total(name, _THROUGH_TIE)} - {total(name, _TIE)} AS _local_{name}" for name in ahead),
-        *(f"if(_is_last, {total(name, _ALL_ROWS)}, null) AS _sum_{name}" for name in (*ahead, *totals)),
+        f"row_number() OVER ({window}) AS _position",
+        f"lead(_slice) OVER ({window}) IS NULL AS _is_last",
+        f"_key <=> first(_key) OVER ({window}) AS _opening_tie",
+        f"{_continues_tie(window)} AS _continues",
+        *(f"{_sum_before(f'_amount_{name}', window)} AS _before_{name}" for name in ahead),
+        *(f"sum(_amount_{name}) OVER ({window} {_ALL_ROWS}) AS _all_{name}" for name in (*ahead, *totals)),
+    )
+    return summed.selectExpr(
+        "* EXCEPT (_continues)",
+        "if(_position = 1 OR _is_last, -1, _slice) AS _lane",
+        *(f"{_at_start_of_tie(f'_before_{name}', window)} AS _local_{name}" for name in ahead),
+        *(f"if(_is_last, _all_{name}, null) AS _sum_{name}" for name in (*ahead, *totals)),
     )
 
 
-def _link_slices(summed: DataFrame, in_lane: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+def _link_slices(summed: DataFrame, window: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
     """Give each edge row the weight of all earlier slices, the weight ahead of its tie, and the group's totals.
 
     A tie that crosses slices includes the last row of the slice in which it begins, so the edges know its start.
     """
-    ordered = f"{in_lane} ORDER BY _slice, _position"
     offsets = summed.selectExpr(
         "*",
-        f"row_number() OVER ({ordered}) > 1 AND _key <=> lag(_key) OVER ({ordered}) AS _continues",
-        *(f"coalesce(sum(_sum_{name}) OVER ({ordered} {_EARLIER_ROWS}), 0) AS _offset_{name}" for name in ahead),
-        *(f"sum(_sum_{name}) OVER ({ordered} {_ALL_ROWS}) AS _total_{name}" for name in totals),
-    )
-    ties = (
-        f"last(if(_continues, null, _offset_{name} + _local_{name})) IGNORE NULLS OVER ({ordered}) AS _tie_{name}"
-        for name in ahead
+        f"{_continues_tie(window)} AS _continues",
+        *(f"{_sum_before(f'_sum_{name}', window)} AS _offset_{name}" for name in ahead),
+        *(f"sum(_sum_{name}) OVER ({window} {_ALL_ROWS}) AS _total_{name}" for name in totals),
     )
+    ties = (f"{_at_start_of_tie(f'_offset_{name} + _local_{name}', window)} AS _tie_{name}" for name in ahead)
     return offsets.selectExpr("*", *ties)
 
 
+def _sum_before(amount: str, window: str) -> str:
+    return f"coalesce(sum({amount}) OVER ({window} {_EARLIER_ROWS}), 0)"
+
+
+def _continues_tie(window: str) -> str:
+    return f"row_number() OVER ({window}) > 1 AND _key <=> lag(_key) OVER ({window})"
+
+
+def _at_start_of_tie(value: str, window: str) -> str:
+    return f"last(if(_continues, null, {value})) IGNORE NULLS OVER ({window} ROWS UNBOUNDED PRECEDING)"
+
+
 def with_rank(
     rows: DataFrame,
     name: str,
