@@ -15,6 +15,7 @@ from yearbook.errors import EmptyInputError, IntegrityError, MissingColumnsError
 from yearbook.model import MEASURES, PANEL_KEYS
 from yearbook.operators.figures import stored_figures
 from yearbook.operators.reporting import VIEW_SCHEMA, reporting_view
+from yearbook.session import temporary_settings
 from yearbook.sinks import csv_files
 from yearbook.sinks.database import DatabaseTable, embedded_database, write_jdbc
 from yearbook.sinks.folders import RELEASES_PER_FOLDER, Versions, save
@@ -162,6 +163,15 @@ def test_an_export_is_ordered_across_its_files_and_imports_as_the_view(spark, cl
     assert rows_of(imported, *VIEW_SCHEMA) == rows_of(reporting_view(stored))
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, cluster_like, tmp_path):
+    lines = [f"line {number}\r" if number % 7 else "" for number in range(1, 3001)]
+    (tmp_path / "large.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "small.csv").write_bytes(b"only\n")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        found = rows_of(raw_files.read_export_lines(spark, str(tmp_path)))
+    assert found == [*(("large.csv", *entry) for entry in enumerate(lines, start=1)), ("small.csv", 1, "only")]
+
+
 def test_exported_numbers_are_plain_decimals(spark, tmp_path):
     figures = {"gdp_usd": 1e52, "gdp_per_capita": 12345678900.5, "gdp_growth_pct": -0.004, "inflation_pct": 1.005}
     row = {"country_code": "AA", "country_name": 'A, "B"', "year": 2020, "unemployment_pct": -3.545, **figures}

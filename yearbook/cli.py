@@ -32,6 +32,8 @@ from yearbook.streaming.feeds import file_stream
 from yearbook.streaming.observations import BlocTotals, PanelUpsert, RevisionAlerts
 from yearbook.streaming.responses import FetchHealth, OutageSessions, ResponseIngest
 
+AddOption = Callable[..., argparse.Action]
+
 # Each streaming job with the catalogs that it needs.
 STREAM_JOBS = {
     "response-ingest": (ResponseIngest, ("countries", "indicators")),
@@ -44,6 +46,7 @@ STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 1 if a check stopped the job."""
     options = build_parser().parse_args(argv)
     if options.command == "list":
         for name, plan in plans.all_plans().items():
@@ -168,32 +171,57 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each takes its description from the function that runs it."""
     parser = argparse.ArgumentParser("yearbook", description="Spark jobs for yearly indicators of countries.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else this machine")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made jobs.")
+    for name, action, *option_groups in (
+        ("run", _run, _run_options),
+        ("download", _download, _catalog_options, _year_options, _download_options),
+        ("refresh", _refresh, _catalog_options, _year_options, _refresh_options),
+        ("upsert", _upsert, _table_options, _observation_options),
+        ("backfill", _backfill, _table_options, _observation_options, _backfill_options),
+        ("load-database", _load_database, _table_options, _database_options),
+        ("create-view", _create_view, _table_options, _view_options),
+        ("export-view", _export_view, _table_options, _export_options),
+        ("import-view", _import_view, _import_options),
+        ("stream", _stream, _catalog_options, _stream_options),
+    ):
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(command.add_argument)
+    return parser
+
 
-    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> Callable[..., object]:
-        subparser = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
-        subparser.set_defaults(action=action)
-        return subparser.add_argument
+def _catalog_options(add: AddOption) -> None:
+    add("--countries", help="country catalog: Parquet, or a .csv file with a header")
+    add("--indicators", help="indicator catalog, likewise; by default the 18 standard series")
 
-    catalogs, years, table, observations = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    catalogs.add_argument("--countries", help="country catalog: Parquet, or a .csv file with a header")
-    catalogs.add_argument("--indicators", help="indicator catalog, likewise; by default the 18 standard series")
-    years.add_argument("--years", type=_period, default=REPORTING_PERIOD, metavar="START:END", help="inclusive")
-    table.add_argument("--table", default="indicator_panel", help="name of the panel table in the Spark catalog")
-    table.add_argument("--table-folder", required=True, help="folder of the panel table")
-    observations.add_argument("--observations", required=True, help="the long table, as Parquet")
 
-    add = command("run", _run)
+def _year_options(add: AddOption) -> None:
+    add("--years", type=_period, default=REPORTING_PERIOD, metavar="START:END", help="first and last year to cover")
+
+
+def _table_options(add: AddOption, required: bool = True) -> None:
+    add("--table", default="indicator_panel", help="name of the panel table in the Spark catalog")
+    add("--table-folder", required=required, help="folder of the panel table")
+
+
+def _observation_options(add: AddOption) -> None:
+    add("--observations", required=True, help="the long table, as Parquet")
+
+
+def _run_options(add: AddOption) -> None:
     add("job", choices=plans.all_plans(), metavar="JOB", help="one of the names that 'list' shows")
     add("--data", required=True, help="folder of the input tables")
     add("--output", help="folder to write the result to, as Parquet")
     add("--show", type=int, default=20, help="number of rows to print")
 
-    add = command("download", _download, catalogs, years)
+
+def _download_options(add: AddOption) -> None:
     add("--service-url", required=True, help="address of the statistics service, up to '/country'")
     add("--landing", required=True, help="folder for the answers")
     add("--backlog", help="Parquet list of pages to ask for, in place of the catalogs")
@@ -205,34 +233,42 @@ def build_parser() -> argparse.ArgumentParser:
     add("--error-wait", type=float, default=RetryPolicy.after_error, help="seconds to wait after an error")
     add("--timeout-wait", type=float, default=RetryPolicy.after_timeout, help="seconds to wait after a timeout")
 
-    add = command("refresh", _refresh, catalogs, years)
+
+def _refresh_options(add: AddOption) -> None:
     add("--responses", required=True, help="folder of landed responses")
     add("--format", choices=("parquet", "json"), default="parquet", help="format of the landed responses")
     add("--csv", required=True, help="folder for the panel CSV")
     add("--load-table", action=argparse.BooleanOptionalAction, default=True, help="whether to load the table")
-    add("--table", default="indicator_panel", help="name of the panel table in the Spark catalog")
-    add("--table-folder", help="folder of the panel table")
+    _table_options(add, required=False)
     add("--audit", action="store_true", help="print the counts of the run, from requests to stored rows")
 
-    command("upsert", _upsert, table, observations)
-    command("backfill", _backfill, table, observations)("--measure", required=True, help="the indicator's name")
 
-    add = command("load-database", _load_database, table)
-    add("--jdbc-url", required=True)
-    add("--jdbc-table", required=True)
+def _backfill_options(add: AddOption) -> None:
+    add("--measure", required=True, help="the indicator's name, which becomes that of its column")
+
+
+def _database_options(add: AddOption) -> None:
+    add("--jdbc-url", required=True, help="address of the database")
+    add("--jdbc-table", required=True, help="name of the table in the database")
     add("--jdbc-properties", type=Path, help="JSON file of connection properties, such as user and password")
 
-    command("create-view", _create_view, table)("--view", default="reporting_view", help="name of the view")
-    command("export-view", _export_view, table)("--output", required=True, help="folder for the CSV files")
 
-    add = command("import-view", _import_view)
+def _view_options(add: AddOption) -> None:
+    add("--view", default="reporting_view", help="name of the view")
+
+
+def _export_options(add: AddOption) -> None:
+    add("--output", required=True, help="folder for the CSV files")
+
+
+def _import_options(add: AddOption) -> None:
     add("--input", required=True, help="an exported file, or a folder of them")
     add("--output", required=True, help="folder for the typed rows and the quarantine")
 
-    add = command("stream", _stream, catalogs)
+
+def _stream_options(add: AddOption) -> None:
     add("job", choices=STREAM_JOBS)
     add("--input", required=True, help="folder in which the files land")
     add("--state", required=True, help="folder for the job's progress and result")
-    add("--files-per-batch", type=int, default=1000)
+    add("--files-per-batch", type=int, default=1000, help="most files to take in one batch")
     add("--interval", help="keep running with a batch this often, such as '1 minute'; by default stop when done")
-    return parser

@@ -48,6 +48,7 @@ def line_content(line: ColumnLike) -> Column:
 
 
 def quote_if_needed(value: ColumnLike) -> Column:
+    """The text as a field: in quotes, with its own doubled, if it holds a comma, a quote or a line break."""
     text = as_column(value)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)

@@ -15,6 +15,7 @@ COMPARISON_DECIMALS = 9
 
 
 def as_column(value: ColumnLike) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -54,10 +55,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
 
 
 def percent_of(part: ColumnLike, whole: ColumnLike) -> Column:
+    """``part`` as a percentage of ``whole``."""
     return F.try_divide(100 * as_column(part), whole)
 
 
 def percent_change(before: ColumnLike, after: ColumnLike) -> Column:
+    """The change from ``before`` to ``after`` in percent, whatever their signs."""
     return 100 * (F.try_divide(after, before) - 1)
 
 

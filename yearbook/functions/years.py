@@ -35,6 +35,7 @@ def run_label(series: WindowSpec) -> Column:
 
 
 def utc_date(timestamp: ColumnLike) -> Column:
+    """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -51,4 +51,5 @@ def prediction(model: Model) -> Column:
 
 
 def logistic(score: Column) -> Column:
+    """Log odds as a probability."""
     return 1 / (1 + F.exp(-score))

@@ -12,7 +12,6 @@ from yearbook.model import MEASURES
 from yearbook.operators.groups import with_standing
 from yearbook.operators.reporting import export_lines, parse_export
 from yearbook.sinks.folders import replacing, save_with_quarantine
-from yearbook.sources.raw_files import read_files
 from yearbook.sources.tables import panel_schema
 
 LINES_PER_FILE = 250_000
@@ -44,8 +43,13 @@ def export_view(stored: DataFrame, folder: str, lines_per_file: int = LINES_PER_
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back, with ``line_no`` counting through its files in name order."""
-    files = read_files(spark, folder, CRLF_RECORD)
+    """Read back what :func:`export_view` wrote, with ``line_no`` counting through the files in name order.
+
+    A quoted name may hold line breaks, so each file is read whole. The export bounds their size.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        "_metadata.file_name", F.regexp_extract_all("value", F.lit(CRLF_RECORD), 1).alias("lines")
+    )
     sizes = files.groupBy("file_name").agg(F.sum(F.size("lines")).alias("size"))
     offsets = with_standing(sizes, [], F.col("file_name"), {"offset": "size"}, spread_by="file_name")
     return (

@@ -16,6 +16,8 @@ from yearbook.sources.catalog import IndicatorCatalog
 
 @dataclass(frozen=True)
 class StarModel:
+    """The fact table and its two dimensions, as written."""
+
     facts: DataFrame
     countries: DataFrame
     indicators: DataFrame

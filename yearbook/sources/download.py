@@ -86,6 +86,7 @@ def fetch_responses(requests: DataFrame, transport: Transport) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers that downloads have landed. They can stand wherever the table of responses does."""
     return spark.read.schema(LANDED_SCHEMA).parquet(folder)
 
 

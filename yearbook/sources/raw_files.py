@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearbook.operators.groups import with_rank
 from yearbook.operators.panel import conform_columns
 from yearbook.sinks.folders import replacing
 from yearbook.sources.tables import SCHEMAS, read_table
@@ -43,18 +44,14 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["api_responses"]).options(mode="FAILFAST", **_JSON_OPTIONS).json(folder)
 
 
-def read_files(spark: SparkSession, folder: str, line_pattern: str) -> DataFrame:
-    """Each text file as its ``file_name`` and its ``lines``: the first group of every match of the pattern.
-
-    Spark knows no line numbers within a text file, so files are read whole, in parallel with each other.
-    This suits exports, which are written in files of bounded size.
-    """
-    return spark.read.text(folder, wholetext=True).select(
-        "_metadata.file_name", F.regexp_extract_all("value", F.lit(line_pattern), 1).alias("lines")
-    )
-
-
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported files as the ``export_lines`` table: every physical line with its file and its number."""
-    lines = read_files(spark, folder, r"(?!\z)([^\n]*+)\n?").select("file_name", F.posexplode("lines"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
+    """Text files of any size as the ``export_lines`` table: every line with its file and its number in it."""
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    position = F.struct("split", "read_order")
+    numbered = with_rank(lines, "line_no", ["file_name"], position, spread_by="read_order", dtype="long")
+    return numbered.select("file_name", "line_no", "line")
