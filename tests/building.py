@@ -1,4 +1,4 @@
-"""Small hand-built inputs. All names and figures that tests pass to these helpers are made up."""
+"""Small hand-built inputs. Names and figures are made up for the tests, unless a test says otherwise."""
 
 from __future__ import annotations
 

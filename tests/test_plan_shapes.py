@@ -11,7 +11,7 @@ from tests.building import executed_plan
 from yearbook.operators.quality import with_broken_rules
 from yearbook.operators.responses import listed_once, parsed_answers
 from yearbook.plans import all_plans
-from yearbook.session import temporary_settings
+from yearbook.refresh import build_panel
 from yearbook.sources.tables import Tables, use_all_cores
 
 PLANS = all_plans()
@@ -45,26 +45,14 @@ def with_hot_country(rows, key):
     return rows.withColumn("country_code", F.expr(f"if({key} % 3 = 0, 'HOT', country_code)")).repartition(8)
 
 
-def test_validation_spreads_a_hot_country(spark, cluster_like, data_dir):
+def test_the_catalog_joins_spread_a_hot_country(spark, cluster_like, data_dir):
     tables = Tables(spark, data_dir)
-    checked = with_broken_rules(with_hot_country(tables.observations, "seq"), tables.countries, tables.catalog)
-    tasks = checked.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    assert tasks.value_counts(normalize=True).max() < 0.25
-
-
-def test_adaptive_execution_can_split_a_hot_country_among_the_responses(spark, cluster_like, data_dir):
-    tables = Tables(spark, data_dir)
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with temporary_settings(spark, scaled_down):
-        answers = parsed_answers(with_hot_country(tables.responses, "response_id"))
-        joined = listed_once(answers, tables.countries, tables.catalog)
-        joined.toArrow()
-        assert "skew=true" in executed_plan(joined)
+    observations = with_hot_country(tables.observations, "seq")
+    answers = parsed_answers(with_hot_country(tables.responses, "response_id"))
+    for operator, rows in ((with_broken_rules, observations), (listed_once, answers)):
+        joined = operator(rows, tables.countries, tables.catalog)
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+        assert tasks.value_counts(normalize=True).max() < 0.25
 
 
 @pytest.mark.parametrize(
@@ -92,6 +80,9 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "struct<country_code:string,year:int,gdp_usd:double>" in plan_of("world_rank_movements")
 
 
-@pytest.mark.parametrize("name", ["response_classes", "fetch_summary", "union_batches"])
-def test_no_filter_copies_the_parsing_of_bodies(plan_of, name):
-    assert plan_of(name).count("regexp_replace(") == 1
+def test_no_filter_copies_the_parsing_of_bodies(spark, plan_of, data_dir):
+    tables = Tables(spark, data_dir)
+    panel = build_panel(parsed_answers(tables.responses), tables.countries, tables.catalog)
+    for plan in (plan_of("response_classes"), plan_of("fetch_summary"), executed_plan(panel)):
+        assert plan.count("regexp_replace(") == 1
+    assert "regexp_replace(" not in plan_of("union_batches")

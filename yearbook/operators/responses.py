@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.model import REQUEST
+from yearbook.operators.groups import salted_join
 from yearbook.operators.payloads import is_settled, parse_responses
 from yearbook.sources.catalog import IndicatorCatalog
+from yearbook.storage import materialize
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def label_observations(rows: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
-    """Add the catalog names of each row's country and indicator, dropping rows with an unlisted code."""
+    """Add the catalog names to rows of which a country has only a few, dropping those with an unlisted code."""
     return catalog.label(rows).join(countries.select("country_code", "country_name"), "country_code")
 
 
@@ -32,8 +34,12 @@ def parsed_answers(responses: DataFrame) -> DataFrame:
 
 
 def listed_once(answers: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
-    """Each parsed answer to a listed request once, with its labels. Adaptive execution splits a hot country."""
-    return label_observations(answers.where(catalog.lists()).dropDuplicates(["response_id"]), countries, catalog)
+    """Each parsed answer to a listed request once, with its catalog names. One country may have most of them.
+
+    The answers pass through a checkpoint, so neither the salting nor a second use parses them again.
+    """
+    distinct = materialize(catalog.label(answers).dropDuplicates(["response_id"]))
+    return salted_join(distinct, countries.select("country_code", "country_name"), ["country_code"], "response_id")
 
 
 def undecodable(answers: DataFrame) -> DataFrame:

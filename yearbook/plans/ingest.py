@@ -13,7 +13,7 @@ from yearbook.operators.requests import Service
 from yearbook.sinks.folders import save
 from yearbook.sources.download import download, http_transport, recorded_transport
 from yearbook.sources.tables import Tables
-from yearbook.storage import materialize, run_folder
+from yearbook.storage import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,7 @@ def response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records of the landed responses as a long table, and list the undecodable responses beside it."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "decoded")
-    parsed = responses.parsed_answers(tables.responses)
-    answers = materialize(responses.listed_once(parsed, tables.countries, tables.catalog))
+    answers = responses.listed_once(responses.parsed_answers(tables.responses), tables.countries, tables.catalog)
     if failures := save(responses.undecodable(answers), f"{folder}/undecodable").count():
         log.warning("%d responses could not be decoded; they are listed in %s/undecodable", failures, folder)
     return save(responses.decode_observations(answers), f"{folder}/observations")

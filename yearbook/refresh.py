@@ -12,7 +12,7 @@ from yearbook.errors import YearbookError
 from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.figures import pivot_first
 from yearbook.operators.panel import drop_missing, require_rows
-from yearbook.operators.responses import listed_once, parsed_answers, sequenced_records
+from yearbook.operators.responses import parsed_answers, sequenced_records
 from yearbook.sinks.csv_files import write_csv
 from yearbook.sinks.loading import LoadReport, load_rows
 from yearbook.sinks.panel_table import PanelTable, load_prepared
@@ -94,11 +94,13 @@ def audit_record(
 ) -> DataFrame:
     """One row with the counts of a run, from requests to stored rows."""
     per_indicator = (
-        listed_once(answers, countries, catalog)
+        answers.where(catalog.lists())
+        .dropDuplicates(["response_id"])
         .select(*REQUEST, F.inline("records"))
         .where(period.covers())
         .groupBy(*REQUEST)
         .agg(F.count("*").alias("records"), F.count("value").alias("values"))
+        .join(countries, "country_code", "left_semi")
         .groupBy("indicator_code")
         .agg(F.count("*").alias("answered"), F.sum("records").alias("records"), F.sum("values").alias("values"))
     )
