@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import ColumnLike, as_column
+from yearbook.session import shuffle_partitions
 
 # An aggregate that can be applied again to its own partial results (min, max or sum), and its input.
 GroupStat = tuple[Callable[[ColumnLike], Column], ColumnLike]
@@ -185,7 +186,8 @@ def with_group_stats(
     """
     # The salt is declared non-null. Otherwise Spark would push a null check into just one side of the
     # join, and the two sides could no longer share the shuffles below them.
-    salted = rows.withColumn("_salt", F.expr(f"coalesce(pmod(xxhash64(`{spread_by}`), {_partitions(rows)}), 0)"))
+    salt = F.expr(f"coalesce(pmod(xxhash64(`{spread_by}`), {shuffle_partitions(rows.sparkSession)}), 0)")
+    salted = rows.withColumn("_salt", salt)
     partial = salted.groupBy(*group, "_salt").agg(*_partial_stats(stats))
     pieces = Window.partitionBy(*group)
     complete = partial.withColumns({name: how(name).over(pieces) for name, (how, _) in stats.items()})
@@ -213,7 +215,7 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sizes = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
-    all_pieces = _partitions(rows) * PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
     crowded = (
         sizes.withColumn("pieces", F.try_divide("count", sizes.agg(F.sum("count")).scalar()) * all_pieces)
         .where(F.col("pieces") > 1)
@@ -224,7 +226,3 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         members[2 ** math.ceil(math.log2(pieces))].append(f"{key}L")
     cases = (F.expr(f"if({fingerprint} IN ({', '.join(found)}), {pieces}, null)") for pieces, found in members.items())
     return F.coalesce(*cases, F.lit(1))
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -48,6 +48,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

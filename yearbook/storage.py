@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(job)}"
 
 
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a new folder in the shared one for the length of a block, and then remove that folder again."""
+    folder = run_folder(spark, f"{job}_scratch")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives the loss of any executor."""
     context = rows.sparkSession.sparkContext
