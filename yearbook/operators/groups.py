@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import ColumnLike, as_column
 from yearbook.session import shuffle_partitions
+from yearbook.storage import materialize
 
 # An aggregate that can be applied again to its own partial results (min, max or sum), and its input.
 GroupStat = tuple[Callable[[ColumnLike], Column], ColumnLike]
@@ -41,9 +42,8 @@ def with_standing(
     null keys come last. Each column of ``totals`` sums an amount over the whole group.
 
     Rows are range-partitioned into slices of even size. ``spread_by``, which must tell the rows of
-    a group apart, parts even a huge tie. Only the two edge rows of each slice meet those of the other
-    slices, and the first row takes the result back to its own. The input is read through a single
-    lineage, so every step sees the same sampled slice bounds and nothing needs caching.
+    a group apart, parts even a huge tie. Each slice is summed on its own and checkpointed, which fixes
+    the sampled slice bounds. One row per slice then gives the offsets, and these are joined back.
     """
     totals = totals or {}
     amounts = {f"_amount_{name}": as_column(amount) for name, amount in {**ahead, **totals}.items()}
@@ -53,72 +53,73 @@ def with_standing(
         .withColumn("_slice", F.spark_partition_id())
     )
     group_columns = "".join(f", `{name}`" for name in group)
-    in_slice, in_lane = f"PARTITION BY _slice{group_columns}", f"PARTITION BY _lane{group_columns}"
-    # Both orders are total. Were ties left to the order of arrival, a task that is run again after the
-    # loss of an executor could pick other edge rows, and rows would be lost or doubled.
-    summed = _sum_within_slices(sliced, f"{in_slice} ORDER BY _key NULLS LAST, `{spread_by}`", ahead, totals)
-    linked = _link_slices(summed, f"{in_lane} ORDER BY _slice, _position", ahead, totals)
-
-    def of_first_row(column: str) -> str:
-        return f"max(if(_position = 1, {column}, null)) OVER ({in_slice})"
+    in_slice = f"PARTITION BY _slice{group_columns} ORDER BY _key NULLS LAST, `{spread_by}`"
+    summed = materialize(_sum_within_slices(sliced, in_slice, ahead, totals).drop(*amounts))
+    pieces = summed.withColumn("_piece", F.struct("_slice", *group))
+    in_group = f"PARTITION BY _is_last{group_columns} ORDER BY _slice"
+    links = _link_slices(pieces.where("_is_last"), in_group, ahead, totals)
 
     def weight_ahead(name: str) -> str:
-        return f"if(_opening_tie, {of_first_row(f'_tie_{name}')}, {of_first_row(f'_offset_{name}')} + _local_{name})"
+        return f"coalesce(if(_key <=> _opening_key, _tie_{name}, _offset_{name} + _local_{name}), _local_{name})"
 
-    return linked.selectExpr(
+    # A slice bound cuts at most one group, so there are at most two links per partition.
+    return pieces.join(F.broadcast(links), "_piece", "left").selectExpr(
         *(f"`{name}`" for name in rows.columns),
         *(f"{weight_ahead(name)} AS `{name}`" for name in ahead),
-        *(f"{of_first_row(f'_total_{name}')} AS `{name}`" for name in totals),
+        *(f"coalesce(_total_{name}, _all_{name}) AS `{name}`" for name in totals),
     )
 
 
 def _sum_within_slices(sliced: DataFrame, window: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
-    """Give each row the weight ahead of its tie in its slice, and the slice's last row the sums of the slice.
-
-    The first and the last row of every slice are sent to lane -1; the others keep a lane per slice.
-    """
+    """Give each row the weight ahead of its tie in its slice, and the slice's first key and sums."""
     summed = sliced.selectExpr(
         "*",
-        f"row_number() OVER ({window}) AS _position",
         f"lead(_slice) OVER ({window}) IS NULL AS _is_last",
-        f"_key <=> first(_key) OVER ({window}) AS _opening_tie",
-        f"{_continues_tie(window)} AS _continues",
+        f"first(_key) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _opening_key",
+        f"{_continues_tie('_key', window)} AS _continues",
         *(f"{_sum_before(f'_amount_{name}', window)} AS _before_{name}" for name in ahead),
         *(f"sum(_amount_{name}) OVER ({window} {_ALL_ROWS}) AS _all_{name}" for name in (*ahead, *totals)),
     )
-    return summed.selectExpr(
-        "* EXCEPT (_continues)",
-        "if(_position = 1 OR _is_last, -1, _slice) AS _lane",
-        *(f"{_at_start_of_tie(f'_before_{name}', window)} AS _local_{name}" for name in ahead),
-        *(f"if(_is_last, _all_{name}, null) AS _sum_{name}" for name in (*ahead, *totals)),
-    )
+    tied = (f"{_at_start_of_tie(f'_before_{name}', window)} AS _local_{name}" for name in ahead)
+    return summed.selectExpr("*", *tied).drop("_continues", *(f"_before_{name}" for name in ahead))
 
 
-def _link_slices(summed: DataFrame, window: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
-    """Give each edge row the weight of all earlier slices, the weight ahead of its tie, and the group's totals.
+def _link_slices(last_rows: DataFrame, window: str, ahead: Iterable[str], totals: Iterable[str]) -> DataFrame:
+    """For each slice of a group that spans several: the weight before it, that ahead of its first tie, and the totals.
 
-    A tie that crosses slices includes the last row of the slice in which it begins, so the edges know its start.
+    A tie that crosses slices includes the last row of the slice in which it begins, so the last rows know its start.
     """
-    offsets = summed.selectExpr(
+    offsets = last_rows.selectExpr(
         "*",
-        f"{_continues_tie(window)} AS _continues",
-        *(f"{_sum_before(f'_sum_{name}', window)} AS _offset_{name}" for name in ahead),
-        *(f"sum(_sum_{name}) OVER ({window} {_ALL_ROWS}) AS _total_{name}" for name in totals),
+        f"count(*) OVER ({window} {_ALL_ROWS}) AS _slices",
+        f"{_continues_tie('_key', window)} AS _continues",
+        f"{_continues_tie('_opening_key', window)} AS _opens_in_tie",
+        *(f"{_sum_before(f'_all_{name}', window)} AS _offset_{name}" for name in ahead),
+        *(f"sum(_all_{name}) OVER ({window} {_ALL_ROWS}) AS _total_{name}" for name in totals),
+    )
+
+    def ahead_of_first_tie(name: str) -> str:
+        earlier_start = _at_start_of_tie(f"_offset_{name} + _local_{name}", window, _EARLIER_ROWS)
+        return f"if(_opens_in_tie, {earlier_start}, _offset_{name})"
+
+    return offsets.where("_slices > 1").selectExpr(
+        "_piece",
+        *(f"_offset_{name}" for name in ahead),
+        *(f"{ahead_of_first_tie(name)} AS _tie_{name}" for name in ahead),
+        *(f"_total_{name}" for name in totals),
     )
-    ties = (f"{_at_start_of_tie(f'_offset_{name} + _local_{name}', window)} AS _tie_{name}" for name in ahead)
-    return offsets.selectExpr("*", *ties)
 
 
 def _sum_before(amount: str, window: str) -> str:
     return f"coalesce(sum({amount}) OVER ({window} {_EARLIER_ROWS}), 0)"
 
 
-def _continues_tie(window: str) -> str:
-    return f"row_number() OVER ({window}) > 1 AND _key <=> lag(_key) OVER ({window})"
+def _continues_tie(key: str, window: str) -> str:
+    return f"row_number() OVER ({window}) > 1 AND {key} <=> lag(_key) OVER ({window})"
 
 
-def _at_start_of_tie(value: str, window: str) -> str:
-    return f"last(if(_continues, null, {value})) IGNORE NULLS OVER ({window} ROWS UNBOUNDED PRECEDING)"
+def _at_start_of_tie(value: str, window: str, frame: str = "ROWS UNBOUNDED PRECEDING") -> str:
+    return f"last(if(_continues, null, {value})) IGNORE NULLS OVER ({window} {frame})"
 
 
 def with_rank(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.aggregates import first_known, last_known, year_if_known
@@ -82,8 +82,11 @@ def cumulative_ranking(
         .agg(F.sum(measure).alias("total"), F.count("*").alias("points"))
     )
     labelled = with_bloc(totals, countries).select("country_code", "bloc", "total", "points")
-    ranked = with_rank(labelled, "rank", ["bloc"], -F.round("total"))
-    return ranked if top is None else ranked.where(F.col("rank") <= top)
+    if top is None:
+        return with_rank(labelled, "rank", ["bloc"], -F.round("total"))
+    # Given a limit, every task keeps only its own leaders, so the window of even a huge bloc gets few rows.
+    rank = F.rank().over(Window.partitionBy("bloc").orderBy(-F.round("total")))
+    return labelled.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
 def trade_balance_ranking(panel: DataFrame, countries: DataFrame | None = None, year: int | None = None) -> DataFrame:
