@@ -7,6 +7,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import building
 from tests.building import observation, panel, rows_of
@@ -165,7 +166,8 @@ def test_a_brief_names_real_differences_and_ignores_a_slipped_digit(spark):
         *(row("C", year) for year in years),
     ]
     figures = stored_figures(building.table(spark, "stored_panel", stored))
-    assert rows_of(insight_briefs(figures, building.countries(spark, A="Aland", B="Bland")), "brief") == [
+    members = building.countries(spark, A="Aland", B="Bland", C="C").withColumn("bloc", F.lit("North"))
+    assert rows_of(insight_briefs(figures, members), "brief") == [
         (
             "Aland. Strengths: real growth was 4.0% in the years to 2024, against 2.0% for its peers."
             " Weaknesses: unemployment was 9.0% in the years to 2024, against 5.0% for its peers."
@@ -176,6 +178,32 @@ def test_a_brief_names_real_differences_and_ignores_a_slipped_digit(spark):
     ]
 
 
+def test_a_brief_compares_the_same_years_and_a_country_without_a_bloc_with_the_world(spark):
+    def series(code, years, share):
+        return [{"country_code": code, "year": year, "internet_users_pct": share(year)} for year in years]
+
+    def usual(year):
+        return 2.0 + 3.5 * (year - 2000)
+
+    stored = [
+        *series("Early", range(2000, 2003), usual),
+        *series("Peer", range(2000, 2025), usual),
+        *series("Alone", range(2020, 2025), lambda year: 9.0),
+        *series("Apart", range(2020, 2025), lambda year: 9.0),
+    ]
+    listed = [{"country_code": code, "bloc": bloc} for code, bloc in [("Early", "A"), ("Peer", "A"), ("Alone", None)]]
+    briefs = insight_briefs(
+        stored_figures(building.table(spark, "stored_panel", stored)), building.table(spark, "countries", listed)
+    )
+    behind = "internet use was 9.0% of people in the years to 2024, against 44.0% of people for the rest of the world"
+    assert rows_of(briefs, "country_code", "strengths", "weaknesses") == [
+        ("Alone", None, behind),
+        ("Apart", None, behind),
+        ("Early", None, None),
+        ("Peer", behind.replace("was 9.0", "was 79.0").replace("44.0", "9.0"), None),
+    ]
+
+
 def test_every_stored_country_gets_one_brief(spark, any_dir):
     briefs = country_insight_briefs(spark, any_dir).where("length(brief) > 0")
     assert rows_of(briefs, "country_code") == rows_of(
@@ -190,3 +218,37 @@ def test_slips_are_repaired_but_a_lasting_jump_is_left_alone(spark):
         (2001, "ten_times_too_large", 102),
         (2004, "wrong_sign", 108),
     ]
+
+
+def test_slips_are_found_at_the_ends_of_a_series_and_beside_a_gap(spark):
+    series = {
+        "Ends": {2000: 1000, 2001: 102, 2002: 104, 2003: 106, 2004: 108, 2005: 11},
+        "Gaps": {2000: 96, 2001: 100, 2004: 1200, 2009: 140, 2010: 144},
+        "Steep": {2000: 4, 2001: 5, 2002: -20, 2003: 90, 2004: 99},
+        "Short": {2000: 10, 2001: 100},
+    }
+    rows = panel(spark, "population", [(code, *figure) for code in series for figure in series[code].items()])
+    repairs = quality.slip_repairs(long_figures(rows, ["population"]))
+    assert rows_of(repairs, "country_code", "year", "repaired_value") == [
+        ("Ends", 2000, 100),
+        ("Ends", 2005, 110),
+        ("Gaps", 2004, 120),
+        ("Steep", 2002, 20),
+    ]
+
+
+def test_a_milestone_needs_a_confirming_year(spark):
+    series = {"Slip": [7, 7.5, 8, 85], "Real": [8, 90, 9, 12, 55, 60, 76]}
+    rows = panel(spark, "online", [(code, *figure) for code in series for figure in enumerate(series[code], 2000)])
+    assert rows_of(trends.adoption_milestones(rows, "online")) == [
+        ("Real", 2000, 76, 2003, 2004, None),
+        ("Slip", 2000, 85, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("size", [1e9, 1e17, 1e30])
+def test_a_constant_peer_stays_constant_beside_huge_figures(spark, size):
+    rows = [row for year in range(1, 8) for row in (("Huge", year, size * 1.37**year), ("Flat", year, 2.1))]
+    members = building.countries(spark, Huge="Huge", Flat="Flat").withColumn("bloc", F.lit("North"))
+    found = blocs.growth_synchrony(panel(spark, "gdp_growth_pct", rows), members)
+    assert rows_of(found, "points", "correlation", "sensitivity") == [(7, None, None)] * 2

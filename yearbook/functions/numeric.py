@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
 from collections.abc import Iterable
 
@@ -49,6 +50,15 @@ def add_up(terms: Iterable[Column]) -> Column:
     return functools.reduce(operator.add, terms)
 
 
+def magnitude_parts(value: ColumnLike) -> list[Column]:
+    """Parts that add up to the value exactly: its fraction, and its whole part in blocks of 26 bits.
+
+    Blocks add up without rounding. Summed part by part, a huge value therefore cannot swallow the digits of the rest.
+    """
+    remainders = [F.lit(0.0), *(as_column(value) % float(2**bits) for bits in (0, 26, 52)), as_column(value)]
+    return [larger - smaller for smaller, larger in itertools.pairwise(remainders)]
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; null counts as false."""
     return add_up(condition.eqNullSafe(True).cast("int") for condition in conditions)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.aggregates import correlation, varies
-from yearbook.functions.numeric import annual_growth, percent_of, stable, total_growth
+from yearbook.functions.numeric import add_up, annual_growth, magnitude_parts, percent_of, stable, total_growth
 from yearbook.functions.years import by_year, year_before
 from yearbook.model import REPORTING_PERIOD, SERIES
 from yearbook.operators.figures import with_bloc
@@ -128,14 +128,17 @@ def growth_contributions(panel: DataFrame, countries: DataFrame | None = None) -
 def with_peer_growth(members: DataFrame) -> DataFrame:
     """Add ``peer_growth``, the mean growth of the rest of the bloc, to the rows that have both rates.
 
-    Taking a country out of its bloc's total gives the same as pairing it with every other member.
+    Taking a country out of its bloc's total gives the same as pairing it with every other member. The total is kept
+    in parts, so that this holds even if the country's own figure dwarfs the others.
     """
     growth = F.col("gdp_growth_pct")
-    sums = {"bloc_sum": (F.sum, growth), "bloc_size": (F.sum, growth.isNotNull().cast("long"))}
+    parts = {f"bloc_part_{number}": part for number, part in enumerate(magnitude_parts(growth))}
+    sums = {name: (F.sum, amount) for name, amount in {**parts, "bloc_size": growth.isNotNull().cast("long")}.items()}
+    others = add_up(F.col(name) - own for name, own in parts.items())
     return (
         with_group_stats(members.where(growth.isNotNull()), ["bloc", "year"], sums)
         .where(F.col("bloc_size") > 1)
-        .withColumn("peer_growth", stable(F.try_divide(F.col("bloc_sum") - growth, F.col("bloc_size") - 1)))
+        .withColumn("peer_growth", stable(F.try_divide(others, F.col("bloc_size") - 1)))
         .drop(*sums)
     )
 

@@ -50,13 +50,17 @@ def insight_briefs(
 ) -> DataFrame:
     """One row per country with its most notable strengths, weaknesses and turning points, and the brief.
 
-    A strength or weakness is a gap between the country's recent level and the mean of its bloc peers'
-    levels. A country alone in its bloc on a topic is measured against the rest of the world. A turning
-    point is the year in which a topic's level shifted most. Levels are medians, so that one slipped
-    digit does not make a headline, and gaps are compared in units of what is notable for their topic.
+    A strength or weakness is a gap between the country's level in its last reported years and the mean of
+    its bloc peers in those same years. A country without a bloc, or whose peers lack most of those years, is
+    measured against the rest of the world. A turning point is the year in which a topic's level shifted most.
+    Levels are medians over years, so that one slipped digit does not make a headline, and gaps are compared in
+    units of what is notable for their topic.
     """
-    summaries = materialize(with_bloc(_summarise(panel, topics), countries))
-    compared = _with_benchmark(summaries).select("*", F.inline(F.slice(_topic_table(topics), F.col("topic") + 1, 1)))
+    values = F.array(*(F.expr(topic.figure) for topic in topics)).alias("values")
+    yearly = materialize(with_bloc(panel.select("country_code", "year", values), countries))
+    figures = yearly.select("country_code", "bloc", "year", F.posexplode("values").alias("topic", "value")).dropna()
+    topic = F.inline(F.slice(_topic_table(topics), F.col("topic") + 1, 1))
+    compared = _with_benchmark(_summarise(_with_means_of_others(figures))).select("*", topic)
     everyone = (
         panel.select("country_code")
         .distinct()
@@ -98,52 +102,60 @@ def _topic_table(topics: Sequence[Topic]) -> Column:
     return F.array(*map(row, topics))
 
 
-def _summarise(panel: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Per country and topic: the ``level`` of its last reported years, and its largest ``turn``."""
-    values = F.array(*(F.expr(topic.figure) for topic in topics))
-    figures = panel.select("country_code", "year", F.posexplode(values).alias("topic", "value")).dropna()
+def _with_means_of_others(figures: DataFrame) -> DataFrame:
+    """Add ``bloc_mean`` and ``world_mean``: the mean figure of the other countries in the same year, if any has one."""
+    for scope, group in (("bloc", ["bloc", "topic", "year"]), ("world", ["topic", "year"])):
+        sums = {"total": (F.sum, "value"), "reporting": (F.sum, F.lit(1))}
+        mean = F.try_divide(F.col("total") - F.col("value"), F.col("reporting") - 1)
+        figures = with_group_stats(figures, group, sums).withColumn(f"{scope}_mean", mean).drop(*sums)
+    return figures.withColumn("bloc_mean", F.when(F.col("bloc") != NO_BLOC, F.col("bloc_mean")))
+
+
+def _summarise(figures: DataFrame) -> DataFrame:
+    """Per country and topic: its ``recent`` figures beside those of the others, and its largest ``turn``."""
     series = by_year("country_code", "topic")
 
     def neighbours(first: int, last: int) -> Column:
-        return F.array(*(F.lead("value", offset).over(series) for offset in range(first, last + 1)))
+        return F.sort_array(F.array(*(F.lead("value", offset).over(series) for offset in range(first, last + 1))))
 
     def full_median(values: str) -> Column:
         """Null near the ends of a series, where a missing neighbour sorts to the front."""
         return F.when(F.isnotnull(F.col(values)[0]), median_of_sorted(values))
 
-    is_latest = F.lead("year").over(series).isNull()
     surrounded = figures.withColumns(
         {
-            "before": F.sort_array(neighbours(-TURN_FIGURES, -1)),
-            "after": F.sort_array(neighbours(0, TURN_FIGURES - 1)),
-            "recent": F.when(is_latest, F.sort_array(F.array_compact(neighbours(1 - RECENT_FIGURES, 0)))),
+            "before": neighbours(-TURN_FIGURES, -1),
+            "after": neighbours(0, TURN_FIGURES - 1),
+            "is_recent": F.lead("year", RECENT_FIGURES).over(series).isNull(),
             "step": F.abs(F.col("value") - F.lag("value").over(series)),
         }
     )
-    levels = surrounded.withColumns(
-        {"before": full_median("before"), "after": full_median("after"), "recent": median_of_sorted("recent")}
-    )
+    levels = surrounded.withColumns({"before": full_median("before"), "after": full_median("after")})
     # Medians show a clean break in several neighbouring years; the largest step is where it happened.
     shift = F.abs(F.col("after") - F.col("before"))
     turn = F.when(shift.isNotNull(), F.struct(shift.alias("shift"), "step", "year", "before", "after"))
-    return levels.groupBy("country_code", "topic").agg(
-        F.max("recent").alias("level"), F.max("year").alias("as_of"), F.max(turn).alias("turn")
-    )
+    recent = F.collect_list(F.when(F.col("is_recent"), F.struct("year", "value", "bloc_mean", "world_mean")))
+    return levels.groupBy("country_code", "topic").agg(recent.alias("recent"), F.max(turn).alias("turn"))
 
 
 def _with_benchmark(summaries: DataFrame) -> DataFrame:
-    def others(scope: str) -> Column:
-        return F.try_divide(F.col(f"{scope}_sum") - F.col("level"), F.col(f"{scope}_size") - 1)
-
-    for scope, group in (("bloc", ["bloc", "topic"]), ("world", ["topic"])):
-        sums = {f"{scope}_sum": (F.sum, "level"), f"{scope}_size": (F.sum, F.lit(1))}
-        summaries = with_group_stats(summaries, group, sums)
-    return summaries.withColumns(
-        {
-            "benchmark": stable(F.coalesce(others("bloc"), others("world"))),
-            "compared_with": F.when(F.col("bloc_size") > 1, "its peers").otherwise("the rest of the world"),
-        }
-    )
+    """Add the country's ``level`` and the ``benchmark``, both over the recent years in which both are known."""
+
+    def shared_years(mean: str) -> Column:
+        return F.filter("recent", lambda year: year[mean].isNotNull())
+
+    def comparison(mean: str, others: str) -> Column:
+        years = shared_years(mean)
+        return F.struct(
+            median_of_sorted(F.sort_array(years["value"])).alias("level"),
+            stable(median_of_sorted(F.sort_array(years[mean]))).alias("benchmark"),
+            F.array_max(years["year"]).alias("as_of"),
+            F.lit(others).alias("compared_with"),
+        )
+
+    has_peers = 2 * F.size(shared_years("bloc_mean")) >= F.size("recent")
+    with_peers, with_world = comparison("bloc_mean", "its peers"), comparison("world_mean", "the rest of the world")
+    return summaries.select("*", F.inline(F.array(F.when(has_peers, with_peers).otherwise(with_world))))
 
 
 def _written_up(findings: DataFrame) -> DataFrame:

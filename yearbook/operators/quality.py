@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import is_finite, is_present, percent_of
-from yearbook.functions.years import YearSet, by_year, year_after, year_before
+from yearbook.functions.years import YearSet, by_year
 from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, SERIES, Period
 from yearbook.operators.figures import finite_observations
 from yearbook.operators.groups import salted_join
@@ -22,6 +22,9 @@ SHARES_OF_PEOPLE = ("unemployment_pct", "literacy_rate", "internet_users_pct")
 # Typing slips, and the factor by which each one distorts a figure.
 SLIPS = {"wrong_sign": -1.0, "ten_times_too_large": 10.0, "ten_times_too_small": 0.1}
 
+# The tolerance for a slip stops growing at this distance; any wider, and a right figure would pass for one.
+MOST_YEARS_OF_DRIFT = 2
+
 
 def null_audit(observations: DataFrame) -> DataFrame:
     """How many rows each indicator loses when missing values are dropped, and how many zeros stay."""
@@ -167,22 +170,30 @@ def identity_checks(panel: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
 def slip_repairs(figures: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Figures that look like a slipped sign or decimal point, with the value that was probably meant.
 
-    The years before and after must agree with each other, and the repaired figure with their mean, each
-    within the fraction ``tolerance``. A crisis rarely passes that test: it does not last exactly one year
-    and change a level by exactly a sign or a factor of ten. It suits levels, not rates that swing around 0.
+    A figure has two witnesses: the nearest known figure on each side, or the nearest two at an end of its series.
+    They must agree with each other, and the repaired figure with their mean, within the fraction ``tolerance`` for
+    each year to the farther witness. A crisis rarely passes that test: it does not last exactly one year and change
+    a level by exactly a factor of ten. A negative figure with positive witnesses has the wrong sign in any case.
+    This suits levels, not rates that swing around 0.
     """
-    series = by_year(*SERIES)
-    before, after, expected = F.col("before"), F.col("after"), F.col("expected_value")
+    series, figure = by_year(*SERIES), F.struct("year", "value")
+
+    def witness(step: int) -> Column:
+        return F.coalesce(F.lead(figure, step).over(series), F.lead(figure, -2 * step).over(series))
+
+    value, one, other, expected = map(F.col, ("value", "one.value", "other.value", "expected_value"))
+    distance = F.greatest(*(F.abs(F.col(f"{name}.year") - F.col("year")) for name in ("one", "other")))
+    slack = tolerance * F.least(distance, F.lit(MOST_YEARS_OF_DRIFT)) * F.abs(expected)
+    fits_once_repaired = (F.abs(one - other) < slack) & (F.abs(F.col("repaired_value") - expected) < slack)
+    is_lone_negative = (F.col("slip") == "wrong_sign") & (value < 0) & (one > 0) & (other > 0)
     repairs = (
-        F.struct(F.lit(slip).alias("slip"), (F.col("value") / factor).alias("repaired_value"))
-        for slip, factor in SLIPS.items()
+        F.struct(F.lit(slip).alias("slip"), (value / factor).alias("repaired_value")) for slip, factor in SLIPS.items()
     )
     return (
-        figures.withColumns({"before": year_before("value", series), "after": year_after("value", series)})
-        .withColumn("expected_value", (before + after) / 2)
-        .where(F.abs(before - after) < tolerance * F.abs(expected))
-        .select(*SERIES, "year", "value", "expected_value", F.inline(F.array(*repairs)))
-        .where(F.abs(F.col("repaired_value") - expected) < tolerance * F.abs(expected))
+        figures.withColumns({"one": witness(-1), "other": witness(1)})
+        .select("*", ((one + other) / 2).alias("expected_value"), F.inline(F.array(*repairs)))
+        .where(fits_once_repaired | is_lone_negative)
+        .select(*SERIES, "year", "value", "expected_value", "slip", "repaired_value")
     )
 
 

@@ -171,14 +171,14 @@ def current_account_positions(panel: DataFrame, balanced_pct: float = 1.0) -> Da
 def adoption_milestones(panel: DataFrame, measure: str, milestones: Sequence[int] = (10, 50, 75)) -> DataFrame:
     """The year from which a share of the population stayed at or above each milestone; null if it has not.
 
-    Asking that it stayed there keeps one mistyped figure from passing for an early arrival.
+    Every later figure must confirm it, and there must be one, so a single mistyped figure reaches no milestone.
     """
     share = F.col(measure)
     from_now_on = Window.partitionBy("country_code").orderBy(F.desc("year"))
     reached = (F.min(F.when(F.col("floor") >= mark, F.col("year"))).alias(f"year_of_{mark}_pct") for mark in milestones)
     return (
         panel.where(share.between(0, 100))
-        .withColumn("floor", F.min(share).over(from_now_on))
+        .withColumn("floor", F.when(F.row_number().over(from_now_on) > 1, F.min(share).over(from_now_on)))
         .groupBy("country_code")
         .agg(F.min("year").alias("first_year"), F.max_by(share, "year").alias("last_pct"), *reached)
     )

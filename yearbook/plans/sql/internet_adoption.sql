@@ -2,8 +2,10 @@
 WITH shares AS (
     SELECT * FROM figures WHERE indicator_name = 'internet_users_pct' AND value BETWEEN 0 AND 100
 ), floors AS (
-    SELECT *, (SELECT min(value) FROM shares later WHERE later.country_code = s.country_code AND later.year >= s.year)
-        AS lowest
+    SELECT *, (
+        SELECT CASE WHEN count(*) > 1 THEN min(value) END
+        FROM shares later WHERE later.country_code = s.country_code AND later.year >= s.year
+    ) AS lowest
     FROM shares s
 )
 SELECT
