@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import building
 from tests.building import at, frame, observation, rows_of
+from yearbook.errors import ConvergenceError
 from yearbook.model import MEASURES
 from yearbook.models import clusters, development, effects, imputation, neighbours, outlook
 from yearbook.models.profiles import PROFILE_MEASURES
@@ -102,6 +103,12 @@ def test_clusters_with_few_distinct_profiles(spark, distinct, copies):
     assert_clustered(clusters.cluster_economies(as_profiles(spark, points)), points)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    rows = frame(spark, "country_code string, profile array<double>", [(f"C{n}", [float(n)]) for n in range(9)])
+    with pytest.raises(ConvergenceError):
+        clusters.cluster_economies(rows, dimensions=1, seed_dimension=0, max_steps=1)
+
+
 def test_clusters_do_not_depend_on_partitioning(spark):
     rows = as_profiles(spark, made_up_points(200))
     assert rows_of(clusters.cluster_economies(rows.coalesce(1))) == rows_of(

@@ -19,3 +19,7 @@ class IntegrityError(YearbookError):
 
 class UnsafeLocationError(YearbookError):
     """A folder cannot be used without risk to other data or to the job."""
+
+
+class ConvergenceError(YearbookError):
+    """An iterative fit used up its steps without settling."""

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from yearbook.errors import ConvergenceError
 from yearbook.functions.numeric import count_true
 from yearbook.models.profiles import PROFILE_MEASURES
 from yearbook.operators.groups import with_rank
@@ -40,6 +41,7 @@ def cluster_economies(
     """Give each country its ``cluster_no`` and its ``distance`` from that cluster's mean.
 
     The search ends when at most the share ``tolerance`` of the countries lies nearer to another mean.
+    It fails if that takes more than ``max_steps``.
     """
     centres = _seed(profiles, clusters, dimensions, seed_dimension)
     if not centres:
@@ -55,6 +57,8 @@ def cluster_economies(
             break
         assignment = _nearest([candidates[group.cluster_no - 1] for group in groups])
         centres = [tuple(group.centre) for group in groups]
+    else:
+        raise ConvergenceError(f"The clusters had not settled after {max_steps} steps")
 
     distance = F.sqrt(F.element_at(_squared_distances(centres), F.col("cluster_no"))).alias("distance")
     return profiles.withColumn("cluster_no", assignment).select("country_code", "cluster_no", distance)
