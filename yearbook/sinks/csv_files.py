@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook import storage
 from yearbook.functions.csv_text import CRLF_RECORD
 from yearbook.model import MEASURES
-from yearbook.operators.groups import with_standing
 from yearbook.operators.reporting import export_lines, parse_export
 from yearbook.sinks.folders import replacing, save_with_quarantine
 from yearbook.sources.tables import panel_schema
 
-LINES_PER_FILE = 250_000
+LINES_PER_FILE = 100_000
+
+_TASK_AND_CHUNK = re.compile(r"part-([0-9]+)-.*[-.]c([0-9]+)\.txt")
 
 # Quotes are doubled as in RFC 4180, and white space around a name belongs to it.
 _DIALECT = {
@@ -38,25 +42,30 @@ def read_csv(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURE
 
 
 def export_view(stored: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Replace the export of the reporting view: headerless UTF-8 with CRLF, ordered across the files."""
-    replacing(export_lines(stored), folder).options(maxRecordsPerFile=lines_per_file).text(folder, lineSep="\r\n")
+    """Replace the export of the reporting view: headerless UTF-8 with CRLF, ordered across the files.
+
+    Each file is named for the number of its first line, at a fixed width, so name order is line order. Spark's own
+    names would not do: their counters outgrow their padding.
+    """
+    spark, lines = stored.sparkSession, storage.materialize(export_lines(stored))
+    sizes = dict(lines.groupBy(F.spark_partition_id()).count().collect())
+    task_starts = dict(zip(sorted(sizes), itertools.accumulate(map(sizes.get, sorted(sizes)), initial=1)))
+    replacing(lines, folder).options(maxRecordsPerFile=lines_per_file).text(folder, lineSep="\r\n")
+    for written in filter(None, map(_TASK_AND_CHUNK.fullmatch, storage.list_names(spark, folder))):
+        # The first task writes a file even if it has no lines.
+        first_line = task_starts.get(int(written[1]), 0) + int(written[2]) * lines_per_file
+        storage.rename(spark, f"{folder}/{written[0]}", f"{folder}/part-{first_line:019d}.csv")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what :func:`export_view` wrote, with ``line_no`` counting through the files in name order.
+    """Read back what :func:`export_view` wrote, with ``line_no`` counting through the files. Nothing is shuffled.
 
-    A quoted name may hold line breaks, so each file is read whole. The export bounds their size.
+    A quoted name may hold line breaks, so each file is read whole and unfolded at once. The export bounds their size.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        "_metadata.file_name", F.regexp_extract_all("value", F.lit(CRLF_RECORD), 1).alias("lines")
-    )
-    sizes = files.groupBy("file_name").agg(F.sum(F.size("lines")).alias("size"))
-    offsets = with_standing(sizes, [], F.col("file_name"), {"offset": "size"}, spread_by="file_name")
-    return (
-        files.join(offsets, "file_name", "left")
-        .select("offset", F.posexplode("lines").alias("position", "line"))
-        .select((F.col("offset") + F.col("position") + 1).alias("line_no"), "line")
-    )
+    first_line = F.regexp_extract("_metadata.file_name", r"^part-([0-9]{19})\.csv$", 1).cast("long")
+    files = spark.read.text(folder, wholetext=True).select(first_line.alias("first_line"), "value")
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(CRLF_RECORD), 1)).alias("position", "line")
+    return files.select("first_line", lines).selectExpr("first_line + position AS line_no", "line")
 
 
 def import_view(lines: DataFrame, folder: str) -> DataFrame:

@@ -44,16 +44,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(job)}"
 
 
+class OwnFolder:
+    """A folder that this run makes under a name of its own. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = unique_name(prefix)
+        self.location = f"{parent}/{self.name}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
 @contextlib.contextmanager
 def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
     """Make a new folder in the shared one for the length of a block, and then remove that folder again."""
-    folder = run_folder(spark, f"{job}_scratch")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    folder = OwnFolder(spark, shared_folder(spark), f"{job}_scratch")
     try:
-        yield folder
+        yield folder.location
     finally:
-        file_system.delete(path, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,6 +95,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute address. A catalog would read a relative one from its warehouse."""
     file_system, path = _resolve(spark, location)
