@@ -13,6 +13,8 @@ from yearbook.cli import main
 from yearbook.model import MEASURES, PANEL_KEYS
 from yearbook.sinks.csv_files import read_csv
 from yearbook.sinks.database import DatabaseTable, embedded_database
+from yearbook.sinks.long_table import LongTable
+from yearbook.sinks.panel_table import PanelTable
 from yearbook.sources import calls, raw_files
 from yearbook.sources.calls import Answer
 from yearbook.sources.catalog import STANDARD_SERIES
@@ -65,6 +67,42 @@ def test_from_the_service_to_a_database_and_an_export(run, spark, tmp_path, monk
     assert rows_of(spark.table("for_dashboards"), "year", "gdp_trillion") == [(1990, 2), (2020, 4)]
 
 
+def test_one_command_goes_from_the_service_to_tables_that_the_analyses_read(run, spark, tmp_path, monkeypatch):
+    answer = Answer(200, body((2019, 1e12), (2020, 2e12), (2020, 2e12), (2020, 2e12), (2025, 3e12)))
+    monkeypatch.setattr(calls, "call_service", lambda request, attempt, timeout: answer)
+    url = embedded_database(spark, "sync")
+    kept = f"{CATALOGS} --years 2020:2025 --table-folder @/table --observations @/long"
+    service = "--service-url https://host.invalid --landing @/landing --pause 0"
+    outputs = f"--csv @/csv --table {storage.unique_name('panel')} --jdbc-url {url} --reports @/reports"
+
+    def result_of(job, *columns):
+        assert run(f"run {job} {kept} --responses @/landing --output @/result") == 0
+        return rows_of(spark.read.parquet(f"{tmp_path}/result"), *columns)
+
+    for _ in range(2):
+        assert run(f"sync {kept} {service} {outputs}") == 0
+        assert LongTable(spark, f"{tmp_path}/long").read().count() == 10
+    assert run("compact --observations @/long") == 0
+    assert run(f"append {CATALOGS} --responses @/landing --observations @/long") == 0
+    assert LongTable(spark, f"{tmp_path}/long").read().count() == 8
+
+    published = [(2020, 2e12), (2025, 3e12)]
+    assert rows_of(DatabaseTable(spark, url, "indicator_panel").read(), "year", "gdp_usd") == published
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/growth_ranking"), "total_growth_pct") == [(50,)]
+    assert result_of("growth_ranking", "country_code", "total_growth_pct", "total_rank") == [("AA", 50, 1)]
+    assert result_of("overview_page_kpis", "year", "gdp_usd") == sorted(published * 2)
+    assert result_of("fetch_summary", "indicator_code", "ok", "records") == [("GDP", 1, 5), ("RAIN", 1, 5)]
+
+
+def test_an_upsert_covers_the_chosen_years(run, spark, tmp_path):
+    table = PanelTable.for_run(spark, building.table(spark, "stored_panel", []))
+    news = [observation(year, 1.0, year=year) for year in (2024, 2025, 2026)]
+    building.table(spark, "observations", news).write.parquet(f"{tmp_path}/news")
+    options = f"--table {table.name} --table-folder {table.folder} --observations @/news"
+    assert run(f"upsert {options} --years 2000:2025") == 0
+    assert rows_of(table.read(), "year") == [(2024,), (2025,)]
+
+
 def test_a_refresh_without_the_table_load_touches_no_table(run, spark, tmp_path):
     raw_files.land_responses(
         building.table(spark, "api_responses", [response(1, body((2020, 0.1)))]), f"{tmp_path}/raw"
@@ -91,8 +129,8 @@ def test_a_refresh_without_any_value_stops_before_it_writes(run, spark, tmp_path
 
 
 def test_a_stream_runs_to_its_end_and_asks_for_the_catalogs_it_needs(run, spark, tmp_path, capsys):
-    building.table(spark, "observations", [observation(1, 1234.5)]).write.parquet(f"{tmp_path}/feed")
+    building.table(spark, "observations", [observation(1, 1234.5, year=2030)]).write.parquet(f"{tmp_path}/feed")
     assert run("stream bloc-totals --input @/feed --state @/state") == 1
-    assert run(f"stream bloc-totals --input @/feed --state @/state {CATALOGS}") == 0
+    assert run(f"stream bloc-totals --input @/feed --state @/state {CATALOGS} --years 2030:2030") == 0
     printed = capsys.readouterr()
     assert "--countries" in printed.err and "1234.5" in printed.out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import dataclasses
 import functools
 import io
@@ -13,15 +14,22 @@ import urllib.response
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests import building
-from tests.building import body, frame, response, rows_of
+from tests.building import body, executed_plan, frame, response, rows_of
+from tests.comparing import assert_same_rows, run_sql
 from yearbook.model import PAGE, Period
-from yearbook.operators.requests import Service
-from yearbook.plans.ingest import fetch_with_retry, live_api_download
+from yearbook.operators.requests import LAST_PAGE, Service, later_pages, restart_backlog
+from yearbook.plans import sql
+from yearbook.plans.ingest import LANDING_SETTING, SERVICE_URL_SETTING, live_api_download
+from yearbook.plans.inputs import YEARS_SETTING
+from yearbook.session import temporary_settings
 from yearbook.sources import calls
 from yearbook.sources.calls import Answer, RetryPolicy
-from yearbook.sources.download import download, http_transport, recorded_transport
+from yearbook.sources.catalog import IndicatorCatalog
+from yearbook.sources.download import download, fetch_responses, http_transport, read_calls, recorded_transport
+from yearbook.sources.tables import Tables
 
 GOOD = Answer(200, body((2020, 1.5)))
 TIMED_OUT = Answer(error="timeout")
@@ -142,10 +150,86 @@ def test_failed_pages_are_asked_again_only_on_request(spark, tmp_path):
     assert run(GOOD.body, retry_failed=True) == run(GOOD.body, retry_failed=True) == [(False,), (True,)]
 
 
+def test_the_live_download_calls_the_service_with_pauses_and_retries_and_resumes(spark, tmp_path):
+    journal, outage = tmp_path / "journal", tmp_path / "outage"
+    building.countries(spark, AA="Aland", BB="Bland").write.parquet(f"{tmp_path}/countries.parquet")
+    building.indicators(spark, GDP="gdp_usd").write.parquet(f"{tmp_path}/indicators.parquet")
+    address = "https://host.invalid/country/{}/indicator/GDP?format=json&date=2019:2025&per_page=100"
+    script = {
+        address.format("AA"): [TIMED_OUT, Answer(503), Answer(200, body((2020, 1), pages=2))],
+        address.format("AA") + "&page=2": [GOOD],
+        address.format("BB"): [GOOD],
+    }
+
+    def note(entry):
+        with journal.open("a") as lines:
+            lines.write(f"{entry}\n")
+
+    def call(request, attempt, timeout):
+        if request["page"] == 2 and outage.read_text():
+            raise RuntimeError("stopped")
+        note(request["url"])
+        return script[request["url"]][attempt - 1]
+
+    settings = {SERVICE_URL_SETTING: "https://host.invalid", LANDING_SETTING: f"{tmp_path}/landing"}
+    with temporary_settings(spark, {**settings, YEARS_SETTING: "2019:2025"}):
+        outage.write_text("on")
+        with pytest.raises(Exception, match="stopped"):
+            live_api_download(spark, str(tmp_path), call, wait=note)
+        outage.write_text("")
+        landed = live_api_download(spark, str(tmp_path), call, wait=note)
+
+    calls_made = {url: len(answers) for url, answers in script.items()}
+    assert rows_of(landed.where("succeeded AND answered_by = 'service'"), "url", "attempt") == list(calls_made.items())
+    pauses = {"2.0": 1, "1.0": 1, str(0.3 * 8): 3}
+    assert collections.Counter(journal.read_text().split()) == calls_made | pauses
+
+
 def test_without_an_address_the_live_download_is_a_labelled_rehearsal(spark, data_dir):
-    landed = live_api_download(spark, data_dir)
-    assert rows_of(landed.select("answered_by").distinct()) == [("recording",)]
-    assert rows_of(landed, *PAGE, "records") == rows_of(fetch_with_retry(spark, data_dir), *PAGE, "records")
+    landed = live_api_download(spark, data_dir).where("answered_by = 'recording'")
+    expected = run_sql(data_dir, sql.statements()["fetch_with_retry"])
+    assert_same_rows(landed.select(*PAGE, "succeeded", "records"), expected.select([*PAGE, "succeeded", "records"]))
+
+
+def test_the_largest_page_count_is_spread_over_tasks(spark):
+    def announcing(count):
+        return later_pages(frame(spark, "country_code string, indicator_code string, pages long", [("A", "B", count)]))
+
+    tasks = rows_of(announcing(5_000_001).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("page")))
+    assert sum(total for *_, total in tasks) == sum(range(2, 5_000_002))
+    assert max(count for _, count, _ in tasks) < 1_250_000
+    assert len(announcing(LAST_PAGE).take(3)) == 3
+
+
+def test_a_page_count_that_cannot_be_followed_is_reported_and_blocks_no_restart(spark, tmp_path):
+    counts = {"AA": 2**40, "BB": LAST_PAGE, "CC": 2}
+    recorded = [response(1, body((2020, 1), pages=count), country_code=code) for code, count in counts.items()]
+    transport = recorded_transport(building.table(spark, "api_responses", recorded))
+    for _ in range(2):
+        landed = download(pages(spark, *counts), transport, str(tmp_path), most_pages=1000)
+        assert rows_of(landed, "country_code", "page") == [("AA", 1), ("BB", 1), ("CC", 1), ("CC", 2)]
+    reported = spark.read.parquet(f"{tmp_path}/_reports/overlong")
+    assert rows_of(reported, "country_code", "pages") == [("AA", 2**40), ("BB", LAST_PAGE)]
+
+
+def test_the_backlog_of_a_landing_folder_counts_the_failed_calls(spark, tmp_path):
+    recorded = [response(number, None, http_status=500 + number) for number in range(3)]
+    recorded += [response(5, "<html>", country_code="BB"), response(6, GOOD.body, country_code="BB")]
+    transport = recorded_transport(building.table(spark, "api_responses", recorded))
+    download(pages(spark, "AA", "BB"), transport, str(tmp_path))
+    every_call = read_calls(spark, str(tmp_path))
+    assert len(set(rows_of(every_call, "response_id"))) == 5
+    countries = building.countries(spark, AA="Aland", BB="Bland", CC="Cland")
+    assert rows_of(restart_backlog(every_call, countries, IndicatorCatalog(("GDP",), ("gdp_usd",))).pages) == [
+        ("AA", "GDP", 1, 3, "exhausted", 502),
+        ("CC", "GDP", 1, 0, "not_asked", None),
+    ]
+
+
+def test_recorded_bodies_are_shuffled_once(spark, cluster_like, data_dir):
+    transport = recorded_transport(Tables(spark, data_dir).read("api_responses"))
+    plan = executed_plan(fetch_responses(pages(spark, "AA"), transport))
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortAggregate" not in plan
 
 
 def test_the_task_code_runs_where_the_package_is_not_installed(tmp_path):

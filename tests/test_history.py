@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.building import at, observation, rows_of, table
-from yearbook.operators.history import value_history
+from yearbook.operators.history import value_history, with_needed
 
 COLUMNS = ("year", "version_no", "value", "valid_from", "valid_to", "sightings")
 
@@ -37,3 +37,21 @@ def test_crowded_cells_are_stitched_back_exactly(spark, cluster_like, chance_of_
     chance.shuffle(rows)
     history = value_history(table(spark, "observations", rows), crowded_rows=10)
     assert rows_of(history, *COLUMNS) == expected
+
+
+@pytest.mark.parametrize("crowded_rows", [10, 10_000])
+def test_needed_rows_agree_with_brute_force(spark, cluster_like, crowded_rows):
+    chance, rows, needed = random.Random(3), [], set()
+    arrivals = iter(chance.sample(range(5000), 5000))
+    for year, size in ((2000, 1), (2001, 900), (2002, 6), (2003, 300)):
+        values = itertools.accumulate(chance.random() < 0.02 for _ in range(size))
+        timeline = [
+            observation(next(arrivals), v % 2, year=year, fetched_at=at(i), country_name=chance.choice("AAAAB"))
+            for i, v in enumerate(values)
+        ]
+        changes = [row for before, row in itertools.pairwise(timeline) if row["value"] != before["value"]]
+        namings = {row["country_name"]: row for row in sorted(timeline, key=lambda row: -row["seq"])}
+        needed |= {row["seq"] for row in (timeline[0], timeline[-1], *changes, *namings.values())}
+        rows += timeline
+    judged = with_needed(table(spark, "observations", rows), crowded_rows)
+    assert rows_of(judged, "seq", "is_needed") == sorted((row["seq"], row["seq"] in needed) for row in rows)

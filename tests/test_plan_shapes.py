@@ -18,23 +18,54 @@ PLANS = all_plans()
 
 
 @pytest.fixture
-def plan_of(spark, cluster_like, data_dir):
+def plan_of(spark, cluster_like, data_dir, monkeypatch):
+    """Runs a job and gives its plan, after those of the checkpoints that it made on the way."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recorded(rows):
+        stored = checkpoint(rows)
+        plans.append(executed_plan(rows))
+        return stored
+
     def run(name):
+        plans.clear()
         result = PLANS[name](spark, data_dir)
         result.collect()
-        return executed_plan(result)
+        return "".join([*plans, executed_plan(result)])
 
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
     return run
 
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("reporting_view", 0), ("pivot_panel", 1), ("response_classes", 1), ("trend_slope", 1), ("deficit_streaks", 2)],
+    [
+        ("reporting_view", 0),
+        ("pivot_panel", 1),
+        ("response_classes", 1),
+        ("trend_slope", 1),
+        ("view_csv_export", 1),
+        ("observations_compaction", 1),
+        ("deficit_streaks", 2),
+        ("cumulative_fdi_ranking", 4),
+        ("bloc_share", 6),
+    ],
 )
 def test_number_of_keyed_shuffles(plan_of, name, shuffles):
     assert len(re.findall(" Exchange (hash|range|Single)", plan_of(name))) == shuffles
 
 
+def test_a_top_ranking_prunes_before_its_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("cumulative_fdi_ranking"))
+
+
+@pytest.mark.parametrize("name", ["panel_change_report", "panel_as_of", "revision_statistics", "panel_upsert"])
+def test_newest_values_are_picked_without_sorting(plan_of, name):
+    plan = plan_of(name)
+    assert re.search(r"HashAggregate.*max_by\(value", plan) and not re.search(r"SortAggregate.*\bvalue#", plan)
+
+
 def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
     cores = spark.sparkContext.defaultParallelism
     assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
@@ -83,6 +114,5 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
 def test_no_filter_copies_the_parsing_of_bodies(spark, plan_of, data_dir):
     tables = Tables(spark, data_dir)
     panel = build_panel(parsed_answers(tables.responses), tables.countries, tables.catalog)
-    for plan in (plan_of("response_classes"), plan_of("fetch_summary"), executed_plan(panel)):
-        assert plan.count("regexp_replace(") == 1
-    assert "regexp_replace(" not in plan_of("union_batches")
+    for plan in (plan_of("response_classes"), plan_of("fetch_summary"), plan_of("union_batches"), executed_plan(panel)):
+        assert plan.count("regexp_extract(") == 1

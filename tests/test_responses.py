@@ -13,7 +13,7 @@ from tests.building import body, response, rows_of
 from yearbook.operators import responses
 from yearbook.operators.figures import pivot_first
 from yearbook.operators.payloads import parse_responses
-from yearbook.sources.calls import Answer, inspect_answer
+from yearbook.sources.calls import LARGEST_PAGE_COUNT, Answer, inspect_answer
 from yearbook.sources.catalog import IndicatorCatalog
 
 RECORD = '{"date":"2020","value":1.5}'
@@ -61,6 +61,22 @@ REASONS = {
     '[{},[{"date":"2020","value":"null"}]]': "bad_records",
     '[{},[{"date":"2020","value":[2]}]]': "bad_records",
     '[{},[{"date":"2020","value":false}]]': "bad_records",
+    '[{},[{"date":"~2020","value":1}]]': "bad_records",
+    '[{},[{"date":"2020","value":1.5,"area":{"id":1,"id":2}}]]': "ok",
+    '[{},[{"date":"x","value":"x","date":"2020","value":1.5}]]': "ok",
+    '[{},[{"date":"2020","value":{"a":1,"a":2},"value":1.5}]]': "ok",
+    '[{},[{"date":"2020","value":1.5,"value":"1.5"}]]': "bad_records",
+    '[{},[{"date":"2020","value":{"a":1,"a":2}}]]': "bad_records",
+    '[{},null,{"a":1,"a":2}]': "empty",
+}
+
+# The same rulings hold whatever the first element is, though all but a short, flat one take the slower way.
+FIRST_ELEMENTS = ("null", '{"é":1,"é":2}', '{"a":{"b":1,"b":2}}', f'{{"note":"{"long " * 99}"}}')
+REASONS |= {
+    f"[{first},{text[4:]}": reason
+    for text, reason in REASONS.items()
+    for first in FIRST_ELEMENTS
+    if text and text.startswith("[{},")
 }
 
 
@@ -89,8 +105,11 @@ def test_the_status_counts_before_the_body(spark):
 
 @pytest.mark.parametrize("paging", ['{"pages":%s}', '{"x":{},"pages":%s}'])
 def test_only_an_integer_announces_pages(spark, paging):
-    parsed = parse(spark, [f"[{paging % pages},null]" for pages in ("3", '"3"', "3.0", "true", "null", str(2**40))])
-    assert [row.pages for row in parsed] == [3, None, None, None, None, None]
+    counts = {"3": 3, '9,"pages":2': 2, str(2**40): 2**40, str(10**50): LARGEST_PAGE_COUNT}
+    counts |= dict.fromkeys(['"3"', "3.0", "3e0", "true", "null", "0", "-3"])
+    parsed = parse(spark, [f"[{paging % pages},null]" for pages in counts])
+    assert [row.pages for row in parsed] == list(counts.values())
+    assert_tasks_judge_alike(parsed)
 
 
 numbers = st.floats(allow_nan=False, allow_infinity=False) | st.integers(-(10**45), 10**45)
@@ -117,8 +136,10 @@ def test_download_tasks_and_the_parser_agree_on_any_body(spark, bodies):
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(st.lists(numbers | st.none(), min_size=40, max_size=80))
 def test_numbers_are_decoded_to_the_last_bit(spark, values):
-    (parsed,) = parse(spark, [body(*((2020, value) for value in values))])
-    assert [record.value for record in parsed.records] == [None if value is None else float(value) for value in values]
+    usual = body(*((2020, value) for value in values))
+    expected = [None if value is None else float(value) for value in values]
+    for parsed in parse(spark, [usual, usual.replace('{"pages": 1}', "null")]):
+        assert [record.value for record in parsed.records] == expected
 
 
 @pytest.fixture

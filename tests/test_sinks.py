@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import building
-from tests.building import frame, observation, rows_of
+from tests.building import executed_plan, frame, observation, rows_of
 from yearbook import storage
 from yearbook.errors import EmptyInputError, IntegrityError, MissingColumnsError, UnsafeLocationError
 from yearbook.model import MEASURES, PANEL_KEYS
@@ -19,7 +19,7 @@ from yearbook.session import temporary_settings
 from yearbook.sinks import csv_files
 from yearbook.sinks.database import DatabaseTable, embedded_database, write_jdbc
 from yearbook.sinks.folders import RELEASES_PER_FOLDER, Versions, save
-from yearbook.sinks.loading import LoadReport
+from yearbook.sinks.loading import LoadReport, reconcile_counts
 from yearbook.sinks.panel_table import PanelTable, backfill_table, refresh_table, upsert_table
 from yearbook.sinks.star_model import StarModel, publish_star_model
 from yearbook.sources import raw_files
@@ -50,15 +50,22 @@ def test_an_output_folder_is_replaced_but_a_foreign_one_is_not(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_only_recent_releases_are_listed(spark, tmp_path):
+def test_a_table_is_its_last_whole_version_and_all_changes_since(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    names = [f"{number:09d}_load" for number in range(1, 2 * RELEASES_PER_FOLDER + 2)]
+    kinds = ["load", "changes", "load", *["changes"] * (2 * RELEASES_PER_FOLDER)]
+    names = [f"{number:09d}_{kind}" for number, kind in enumerate(kinds, start=1)]
     for name in names:
         versions.release(name)
-    assert versions.recent() == names[-RELEASES_PER_FOLDER - 2 :]
+    assert versions.current() == names[2:]
     assert versions.next_number() == len(names) + 1
 
 
+@pytest.mark.parametrize(("stored", "warnings"), [(8, 0), (7, 1), (16, 1)])
+def test_only_rows_that_are_neither_stored_nor_rejected_cause_a_warning(caplog, stored, warnings):
+    assert not reconcile_counts("panel", prepared=10, rejected=2, stored=stored).matches
+    assert sum(record.levelname == "WARNING" for record in caplog.records) == warnings
+
+
 def test_a_new_table_is_empty_and_stamps_inserted_rows(spark, tmp_path):
     created = PanelTable(spark, storage.unique_name("panel"), str(tmp_path))
     created.ensure()
@@ -139,6 +146,12 @@ def test_a_load_that_was_committed_twice_is_repeated(spark, database, tmp_path,
     assert write_jdbc(database, gdp_panel(spark, OLD_ROWS), str(tmp_path)).matches
 
 
+def test_a_load_whose_count_stays_wrong_fails(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(DatabaseTable, "insert", lambda self, rows: None)
+    with pytest.raises(IntegrityError, match="holds 0 rows, not 1"):
+        write_jdbc(database, gdp_panel(spark, OLD_ROWS), str(tmp_path))
+
+
 names = st.text(st.sampled_from(list(' ,"\\\r\n\t#aÉ\U0001f30d\ufeff')), max_size=6) | st.sampled_from(["NULL", "NaN"])
 
 
@@ -163,6 +176,16 @@ def test_an_export_is_ordered_across_its_files_and_imports_as_the_view(spark, cl
     assert rows_of(imported, *VIEW_SCHEMA) == rows_of(reporting_view(stored))
 
 
+def test_over_a_thousand_files_of_one_task_keep_their_order_and_are_read_without_a_shuffle(spark, tmp_path):
+    rows = [{"country_code": "AA", "country_name": "Aland", "year": year} for year in range(1, 1012)]
+    csv_files.export_view(building.table(spark, "stored_panel", rows), str(tmp_path), lines_per_file=1)
+    lines = [f"Aland,{row['year']}{',0' * 14}" for row in rows]
+    assert [file.read_text().strip() for file in sorted(tmp_path.glob("part-*"))] == lines
+    exported = csv_files.read_export(spark, str(tmp_path))
+    assert rows_of(exported) == list(enumerate(lines, start=1))
+    assert executed_plan(exported).count("FileScan") == 1 and "Exchange" not in executed_plan(exported)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, cluster_like, tmp_path):
     lines = [f"line {number}\r" if number % 7 else "" for number in range(1, 3001)]
     (tmp_path / "large.csv").write_bytes("\n".join(lines).encode())

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import collections
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import building
 from tests.building import at, body, frame, observation, response, rows_of
 from tests.comparing import assert_same_rows, run_sql
+from yearbook.operators.monitoring import failures_by_run
 from yearbook.plans import sql
+from yearbook.session import temporary_settings
 from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.sources.tables import Tables
 from yearbook.streaming.feeds import file_stream, replay
@@ -31,7 +36,7 @@ JOBS = {
 def test_a_crash_between_storing_a_batch_and_saving_progress_doubles_nothing(spark, awkward_dir, tmp_path, name):
     tables, (job_class, *catalogs) = Tables(spark, awkward_dir), JOBS[name]
     arguments = (spark, str(tmp_path / "job"), *(getattr(tables, catalog) for catalog in catalogs))
-    stream, batches = replay(tables, job_class(*arguments), str(tmp_path / "feed")), []
+    stream, batches = replay(tables, job_class.source, str(tmp_path / "feed")), []
 
     class Crashing(job_class):
         def store(self, batch):
@@ -91,10 +96,45 @@ def test_a_keyed_table_folds_its_changes_into_snapshots(spark, tmp_path):
         assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    rows = building.table(spark, "observations", [observation(seq, float(seq)) for seq in range(12)])
-    rows.repartition(6).write.parquet(str(tmp_path / "observations.parquet"))
-    job = RevisionAlerts(spark, str(tmp_path / "job"))
-    stream = replay(Tables(spark, str(tmp_path)), job, str(tmp_path / "staging"))
-    assert rows_of(job.catch_up(stream), "sightings") == [(12,)]
-    assert not (tmp_path / "staging").exists()
+def test_a_keyed_table_removes_only_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    for upserts in (1, 5):
+        table = KeyedTable(spark, str(tmp_path), "key int", ["key"], max_changes=2)
+        for _ in range(upserts):
+            table.upsert(frame(spark, "key int", [(1,)]))
+    assert sorted(int(path.name[:9]) for path in tmp_path.glob("0*")) == [1, 7, 8, 9, 10]
+
+
+def test_a_clustered_table_opens_only_the_files_of_the_wanted_keys(spark, tmp_path):
+    schema = "bloc string, year int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["bloc", "year"], cluster_by="bloc")
+    for value in (1, 2):
+        table.upsert(frame(spark, schema, [(f"bloc {number}", year, value) for number in range(50) for year in (1, 2)]))
+    found = table.read_matching(frame(spark, "bloc string, year int", [("bloc 7", 2)]))
+    assert rows_of(found) == [("bloc 7", 2, 2)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+
+
+def test_a_batch_writes_only_the_outages_that_it_changes(spark, tmp_path):
+    job = OutageSessions(spark, str(tmp_path))
+    deliver(job, *(response(1000 * outage + call, None, http_status=500) for outage in range(5) for call in range(3)))
+    assert deliver(job, response(1999, None, http_status=500)).count() == 5
+    written = spark.read.parquet(str(max((tmp_path / "runs").glob("0*"))))
+    assert rows_of(written, "started_at", "failed_calls") == [(at(1999), 4), (at(2000), None)]
+
+
+def test_the_calls_of_one_outage_are_spread_over_tasks(spark, cluster_like):
+    calls = [response(number, None, country_code=f"C{number}", requested_at=at(0)) for number in range(4000)]
+    tallies = failures_by_run(building.table(spark, "api_responses", calls))
+    sizes = collections.Counter(rows_of(tallies.select(F.spark_partition_id())))
+    assert sizes.total() == 4000 and max(sizes.values()) < 1500
+
+
+def test_the_whole_table_is_streamed_in_batches_with_the_partitions_of_the_session(spark, data_dir, tmp_path):
+    tables = Tables(spark, data_dir)
+    job = BlocTotals(spark, str(tmp_path / "job"), tables.countries)
+    with temporary_settings(spark, {"spark.sql.parquet.filterPushdown": "false"}):
+        query = job.start(replay(tables, job.source, str(tmp_path / "feed")))
+    query.awaitTermination()
+    batches = query.recentProgress
+    assert len(batches) == 3 and sum(batch.numInputRows for batch in batches) == tables.observations.count()
+    assert {state.numShufflePartitions for batch in batches for state in batch.stateOperators} == {8}

@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook import plans
 from yearbook.errors import YearbookError
-from yearbook.model import MEASURES, REPORTING_PERIOD, Period
+from yearbook.model import REPORTING_PERIOD, Period
 from yearbook.operators.figures import distinct_rows
-from yearbook.operators.requests import Service, first_pages
-from yearbook.refresh import RefreshConfig, run_refresh
-from yearbook.session import build_session
+from yearbook.operators.requests import LAST_PAGE, Service, first_pages
+from yearbook.plans.inputs import YEARS_SETTING, path_setting
+from yearbook.refresh import RefreshConfig, RefreshResult, refresh_from_service, run_refresh
+from yearbook.reports import write_reports
+from yearbook.session import build_session, temporary_settings
 from yearbook.sinks import csv_files
 from yearbook.sinks.database import DatabaseTable, write_jdbc
 from yearbook.sinks.folders import save
+from yearbook.sinks.long_table import LongTable
 from yearbook.sinks.panel_table import PanelTable, backfill_table, create_reporting_view, upsert_table
 from yearbook.sources import raw_files
 from yearbook.sources.calls import RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
-from yearbook.sources.download import download, http_transport, read_landed
+from yearbook.sources.download import Transport, download, http_transport, read_landed
 from yearbook.sources.tables import read_table
 from yearbook.streaming.feeds import file_stream
 from yearbook.streaming.observations import BlocTotals, PanelUpsert, RevisionAlerts
@@ -34,11 +37,11 @@ from yearbook.streaming.responses import FetchHealth, OutageSessions, ResponseIn
 
 AddOption = Callable[..., argparse.Action]
 
-# Each streaming job with the catalogs that it needs.
+# Each streaming job with the arguments that it takes.
 STREAM_JOBS = {
-    "response-ingest": (ResponseIngest, ("countries", "indicators")),
-    "panel-upsert": (PanelUpsert, ()),
-    "bloc-totals": (BlocTotals, ("countries",)),
+    "response-ingest": (ResponseIngest, ("countries", "catalog", "period")),
+    "panel-upsert": (PanelUpsert, ("period",)),
+    "bloc-totals": (BlocTotals, ("countries", "period")),
     "revision-alerts": (RevisionAlerts, ()),
     "fetch-health": (FetchHealth, ()),
     "outage-sessions": (OutageSessions, ()),
@@ -63,44 +66,68 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job on a folder of tables."""
-    result = plans.all_plans()[options.job](spark, options.data)
+    """Run a ready-made job on a folder of tables, or on the tables that the other commands keep."""
+    given = {
+        YEARS_SETTING: options.years,
+        path_setting("countries"): options.countries,
+        path_setting("indicators"): options.indicators,
+        path_setting("api_responses"): options.responses,
+        path_setting("observations"): options.observations,
+        path_setting("stored_panel"): options.table_folder,
+    }
+    with temporary_settings(spark, {key: str(value) for key, value in given.items() if value}):
+        result = plans.all_plans()[options.job](spark, options.data)
     (save(result, options.output) if options.output else result).show(options.show, truncate=False)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Download, refresh the CSV and the tables, extend the long table and write the reports, all in one run."""
+    countries, catalog = _countries(spark, options), _indicators(spark, options)
+    config = _refresh_config(spark, options, catalog)
+    if options.reports and not (config.load_table and config.has_catalog_table):
+        raise YearbookError("The reports are made from the panel table, so they need its load and --table-folder")
+    _show_audit(refresh_from_service(_transport(options), options.landing, countries, catalog, config))
+    if options.observations:
+        LongTable(spark, options.observations).append(read_landed(spark, options.landing), countries, catalog)
+    if options.reports:
+        write_reports(_panel_table(spark, options), countries, options.reports, options.years)
+
+
 def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download every country and indicator. The same command resumes a stopped download."""
     if options.backlog:
         requests = spark.read.parquet(options.backlog)
     else:
         requests = first_pages(_countries(spark, options), _indicators(spark, options))
-    policy = RetryPolicy(options.attempts, options.timeout, options.pause, options.error_wait, options.timeout_wait)
-    transport = http_transport(Service(options.service_url, options.years), policy, options.lanes)
-    download(requests, transport, options.landing, options.retry_failed).groupBy("succeeded").count().show()
+    landed = download(requests, _transport(options), options.landing, options.retry_failed, options.most_pages)
+    landed.groupBy("succeeded").count().show()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn landed responses into the panel CSV and table. A new catalog indicator adds a column."""
     countries, catalog = _countries(spark, options), _indicators(spark, options)
-    config = RefreshConfig(
-        csv_folder=options.csv,
-        table_name=options.table,
-        table_folder=options.table_folder,
-        load_table=options.load_table,
-        audit=options.audit,
-        period=options.years,
-        measures=tuple(dict.fromkeys([*MEASURES, *catalog.names])),
-    )
-    read = raw_files.read_responses if options.format == "json" else read_landed
-    result = run_refresh(read(spark, options.responses), countries, catalog, config)
-    if options.audit:
-        result.audit.show(vertical=True)
+    config = _refresh_config(spark, options, catalog)
+    _show_audit(run_refresh(_responses(spark, options), countries, catalog, config))
+
+
+def _append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append landed responses to the long table, which is created if absent. None is ever added twice."""
+    table = LongTable(spark, options.observations)
+    if options.start_with:
+        table.start_with(read_table(spark, "observations", options.start_with))
+    rows = table.append(_responses(spark, options), _countries(spark, options), _indicators(spark, options))
+    print(f"{rows} rows appended")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the missing and repeated values of the long table to its archive."""
+    print(f"{LongTable(spark, options.observations).compact()} rows archived")
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge new and revised observations into the panel table."""
     table = _panel_table(spark, options)
-    upsert_table(table, read_table(spark, "observations", options.observations))
+    upsert_table(table, read_table(spark, "observations", options.observations), options.years)
     table.read().groupBy("merge_action").count().show()
 
 
@@ -113,8 +140,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the rows of a SQL database table by those of the panel table."""
     table = _panel_table(spark, options)
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    target = DatabaseTable(spark, options.jdbc_url, options.jdbc_table, properties, table.measures)
+    target = _database(spark, options, table.measures)
     write_jdbc(target, distinct_rows(table.read()), f"{table.folder}/rejected_by_database")
 
 
@@ -136,9 +162,9 @@ def _import_view(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a result current from Parquet files that land in a folder."""
-    job_class, catalogs = STREAM_JOBS[options.job]
-    readers = {"countries": _countries, "indicators": _indicators}
-    job = job_class(spark, options.state, *(readers[name](spark, options) for name in catalogs))
+    job_class, arguments = STREAM_JOBS[options.job]
+    readers = {"countries": _countries, "catalog": _indicators, "period": lambda *_: options.years}
+    job = job_class(spark, options.state, **{name: readers[name](spark, options) for name in arguments})
     stream = file_stream(spark, job.source, options.input, options.files_per_batch)
     job.start(stream, options.interval).awaitTermination()
     job.result().show(truncate=False)
@@ -160,9 +186,36 @@ def _panel_table(spark: SparkSession, options: argparse.Namespace) -> PanelTable
     return PanelTable.existing(spark, options.table, options.table_folder)
 
 
-def _period(text: str) -> Period:
-    start, end = text.split(":")
-    return Period(int(start), int(end))
+def _database(spark: SparkSession, options: argparse.Namespace, measures: Sequence[str]) -> DatabaseTable:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return DatabaseTable(spark, options.jdbc_url, options.jdbc_table, properties, measures)
+
+
+def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return (raw_files.read_responses if options.format == "json" else read_landed)(spark, options.responses)
+
+
+def _transport(options: argparse.Namespace) -> Transport:
+    policy = RetryPolicy(options.attempts, options.timeout, options.pause, options.error_wait, options.timeout_wait)
+    return http_transport(Service(options.service_url, options.years), policy, options.lanes)
+
+
+def _refresh_config(spark: SparkSession, options: argparse.Namespace, catalog: IndicatorCatalog) -> RefreshConfig:
+    return RefreshConfig(
+        csv_folder=options.csv,
+        table_name=options.table,
+        table_folder=options.table_folder,
+        load_table=options.load_table,
+        audit=options.audit,
+        period=options.years,
+        measures=catalog.measures,
+        database=_database(spark, options, catalog.measures) if options.jdbc_url else None,
+    )
+
+
+def _show_audit(result: RefreshResult) -> None:
+    if result.audit is not None:
+        result.audit.show(vertical=True)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -178,16 +231,19 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made jobs.")
     for name, action, *option_groups in (
-        ("run", _run, _run_options),
-        ("download", _download, _catalog_options, _year_options, _download_options),
-        ("refresh", _refresh, _catalog_options, _year_options, _refresh_options),
-        ("upsert", _upsert, _table_options, _observation_options),
+        ("run", _run, _catalog_options, _run_options),
+        ("sync", _sync, _catalog_options, _year_options, _service_options, _refresh_options, _sync_options),
+        ("download", _download, _catalog_options, _year_options, _service_options, _download_options),
+        ("refresh", _refresh, _catalog_options, _year_options, _response_options, _refresh_options),
+        ("append", _append, _catalog_options, _response_options, _observation_options, _append_options),
+        ("compact", _compact, _observation_options),
+        ("upsert", _upsert, _table_options, _year_options, _observation_options),
         ("backfill", _backfill, _table_options, _observation_options, _backfill_options),
         ("load-database", _load_database, _table_options, _database_options),
         ("create-view", _create_view, _table_options, _view_options),
         ("export-view", _export_view, _table_options, _export_options),
         ("import-view", _import_view, _import_options),
-        ("stream", _stream, _catalog_options, _stream_options),
+        ("stream", _stream, _catalog_options, _year_options, _stream_options),
     ):
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
@@ -201,8 +257,8 @@ def _catalog_options(add: AddOption) -> None:
     add("--indicators", help="indicator catalog, likewise; by default the 18 standard series")
 
 
-def _year_options(add: AddOption) -> None:
-    add("--years", type=_period, default=REPORTING_PERIOD, metavar="START:END", help="first and last year to cover")
+def _year_options(add: AddOption, default: Period | None = REPORTING_PERIOD) -> None:
+    add("--years", type=Period.parse, default=default, metavar="START:END", help="first and last year to cover")
 
 
 def _table_options(add: AddOption, required: bool = True) -> None:
@@ -211,21 +267,34 @@ def _table_options(add: AddOption, required: bool = True) -> None:
 
 
 def _observation_options(add: AddOption) -> None:
-    add("--observations", required=True, help="the long table, as Parquet")
+    add("--observations", required=True, help="folder of the long table")
 
 
 def _run_options(add: AddOption) -> None:
     add("job", choices=plans.all_plans(), metavar="JOB", help="one of the names that 'list' shows")
-    add("--data", required=True, help="folder of the input tables")
+    add("--data", default=".", help="folder of the input tables that no other option names")
+    add("--responses", help="landing folder of a download")
+    add("--observations", help="folder of the long table")
+    add("--table-folder", help="folder of the panel table")
+    _year_options(add, default=None)
     add("--output", help="folder to write the result to, as Parquet")
     add("--show", type=int, default=20, help="number of rows to print")
 
 
+def _sync_options(add: AddOption) -> None:
+    add("--observations", help="folder of the long table to append the download to")
+    add("--reports", help="folder for the dashboard's pages and the growth ranking")
+
+
 def _download_options(add: AddOption) -> None:
-    add("--service-url", required=True, help="address of the statistics service, up to '/country'")
-    add("--landing", required=True, help="folder for the answers")
     add("--backlog", help="Parquet list of pages to ask for, in place of the catalogs")
     add("--retry-failed", action="store_true", help="ask again for landed pages that ran out of attempts")
+    add("--most-pages", type=int, default=LAST_PAGE, help="report a request with more pages instead of following it")
+
+
+def _service_options(add: AddOption) -> None:
+    add("--service-url", required=True, help="address of the statistics service, up to '/country'")
+    add("--landing", required=True, help="folder for the answers")
     add("--lanes", type=int, default=8, help="calls in flight at a time")
     add("--attempts", type=int, default=RetryPolicy.attempts, help="most calls per page")
     add("--timeout", type=float, default=RetryPolicy.timeout, help="seconds to wait for an answer")
@@ -234,12 +303,20 @@ def _download_options(add: AddOption) -> None:
     add("--timeout-wait", type=float, default=RetryPolicy.after_timeout, help="seconds to wait after a timeout")
 
 
-def _refresh_options(add: AddOption) -> None:
+def _response_options(add: AddOption) -> None:
     add("--responses", required=True, help="folder of landed responses")
     add("--format", choices=("parquet", "json"), default="parquet", help="format of the landed responses")
+
+
+def _append_options(add: AddOption) -> None:
+    add("--start-with", help="earlier observations, as Parquet, that a new long table begins with")
+
+
+def _refresh_options(add: AddOption) -> None:
     add("--csv", required=True, help="folder for the panel CSV")
     add("--load-table", action=argparse.BooleanOptionalAction, default=True, help="whether to load the table")
     _table_options(add, required=False)
+    _database_options(add, required=False)
     add("--audit", action="store_true", help="print the counts of the run, from requests to stored rows")
 
 
@@ -247,9 +324,9 @@ def _backfill_options(add: AddOption) -> None:
     add("--measure", required=True, help="the indicator's name, which becomes that of its column")
 
 
-def _database_options(add: AddOption) -> None:
-    add("--jdbc-url", required=True, help="address of the database")
-    add("--jdbc-table", required=True, help="name of the table in the database")
+def _database_options(add: AddOption, required: bool = True) -> None:
+    add("--jdbc-url", required=required, help="address of the SQL database")
+    add("--jdbc-table", default="indicator_panel", help="name of the table in the database")
     add("--jdbc-properties", type=Path, help="JSON file of connection properties, such as user and password")
 
 

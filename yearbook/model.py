@@ -67,6 +67,15 @@ class Period:
         if self.start > self.end:
             raise ValueError(f"The period starts in {self.start}, after its end in {self.end}")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """The period that is written as ``START:END``."""
+        start, end = text.split(":")
+        return cls(int(start), int(end))
+
+    def __str__(self) -> str:
+        return f"{self.start}:{self.end}"
+
     @property
     def years(self) -> range:
         return range(self.start, self.end + 1)

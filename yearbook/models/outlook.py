@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from yearbook.functions.evaluation import constant
 from yearbook.functions.numeric import stable
 from yearbook.functions.years import by_year, year_after
-from yearbook.model import COUNTRY_YEAR
+from yearbook.model import COUNTRY_YEAR, REPORTING_PERIOD
 from yearbook.models import linear
 from yearbook.models.linear import PREDICTION_DECIMALS, clipped
 from yearbook.operators.groups import with_standing
 from yearbook.storage import materialize
 
-LAST_TRAINING_YEAR = 2021
+TESTED_YEARS = 3
+LAST_TRAINING_YEAR = REPORTING_PERIOD.end - TESTED_YEARS
 GROWTH_LIMIT = 25
 
 # Conditions that inform the outlook: the lowest plausible, a typical and the highest plausible figure.

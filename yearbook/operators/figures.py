@@ -85,22 +85,20 @@ def _pivot(
 
 
 def recency() -> Column:
-    """Orders observations from oldest to newest. Late arrivals take their place by fetch time."""
-    return F.struct("fetched_at", "seq")
+    """Orders observations from oldest to newest. Late arrivals take their place by fetch time.
+
+    Fetch time and ``seq`` are packed into one number, because an aggregate over a struct would have to sort its input.
+    """
+    return F.expr(f"cast(unix_micros(fetched_at) AS decimal(18, 0)) * {2**64} + seq")
 
 
 def newest_per(observations: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The ``value``, ``fetched_at``, ``seq`` and ``carried`` columns of each key's newest observation.
+    """The ``value``, the ``carried`` numbers and the ``recency`` of each key's newest observation.
 
     ``observations`` may be a stream.
     """
-    newest = F.max(F.struct("fetched_at", "seq", "value", *carried))
-    return observations.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
-
-
-def newest_figures(observations: DataFrame, indicators: Sequence[str], *carried: str) -> DataFrame:
-    """The latest finite value of each country, indicator and year of the reporting period, in long form."""
-    return newest_per(finite_observations(observations, indicators), (*SERIES, "year"), *carried)
+    newest = (F.max_by(name, "recency").alias(name) for name in ("value", *carried))
+    return observations.withColumn("recency", recency()).groupBy(*keys).agg(*newest, F.max("recency").alias("recency"))
 
 
 def distinct_rows(stored: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
-"""The revision history of every figure, as a table of versions with their periods of validity."""
+"""The timeline of every figure: its versions with their periods of validity, and the rows that add nothing to it.
+
+Most cells have a few observations and take a single shuffle. A first pass over the keys finds those
+that would overload a task, and these are cut along their timeline instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yearbook.functions.numeric import is_finite
+from yearbook.functions.numeric import is_finite, is_present
 from yearbook.model import CELL
 
 # Cells are weighed in this many hash buckets, which bounds the list of crowded ones.
@@ -15,34 +21,73 @@ CROWDED_FACTOR = 4
 
 
 def value_history(observations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """One row per version of each cell. A version starts wherever the finite value changes.
+    """One row per version of each cell. A version starts wherever the finite value changes."""
+    sightings = observations.where(is_finite("value")).select(*CELL, "fetched_at", "seq", "value")
+    calm, sliced = _split_off_crowded(sightings, CELL, crowded_rows)
+    history = _versions(calm, *CELL)
+    return history if sliced is None else history.unionByName(_sliced_history(sliced))
+
 
-    Most cells have a few observations and take a single shuffle. A first pass over the keys finds
-    those that would overload a task, and these are cut along their timeline instead.
+def with_needed(observations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Add ``is_needed``, which is false for the rows that no first, newest or past value depends on.
+
+    Missing values are not needed, and infinite ones are. Of a figure's finite values in order of fetching, the
+    first, the last and every change are needed, and so is the first to arrive under each name of the country.
     """
-    sightings = observations.where(is_finite("value")).select(*CELL, "fetched_at", "seq", "value")
-    crowded = _crowded_buckets(sightings, crowded_rows)
-    if not crowded:
-        return _versions(sightings, *CELL)
-    is_crowded = _bucket().isin(crowded)
-    return _versions(sightings.where(~is_crowded), *CELL).unionByName(_sliced_history(sightings.where(is_crowded)))
+    cell = (*CELL, "indicator_name")
+    calm, sliced = _split_off_crowded(observations.where(is_finite("value")), cell, crowded_rows)
+    others = observations.where(~is_finite("value").eqNullSafe(True)).withColumn("is_needed", is_present("value"))
+    judged = calm.withColumn("is_needed", _is_landmark(*cell) | _is_change(*cell)).unionByName(others)
+    if sliced is None:
+        return judged
+
+    # Landmarks of their slices meet in lane -1, where the first row of a slice follows the last of the one before.
+    marked = sliced.withColumns(
+        {
+            "lane": F.when(_is_landmark("slice", *cell), -1).otherwise(F.col("slice")),
+            "is_change": _is_change("slice", *cell),
+        }
+    )
+    is_change = F.coalesce("is_change", _is_change("lane", *cell))
+    is_needed = ((F.col("lane") == -1) & _is_landmark("lane", *cell)) | is_change
+    return judged.unionByName(marked.select(*observations.columns, is_needed.alias("is_needed")))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*CELL), F.lit(BUCKETS))
+def _timeline(*part: str) -> WindowSpec:
+    return Window.partitionBy(*part).orderBy("fetched_at", "seq")
 
 
-def _crowded_buckets(sightings: DataFrame, crowded_rows: int) -> list[int]:
-    """The buckets that hold over ``crowded_rows`` rows and several times an even share of all rows."""
-    sizes = sightings.groupBy(_bucket().alias("bucket")).agg(F.count("*").alias("rows"))
+def _is_landmark(*part: str) -> Column:
+    """Whether a row is the first or the last of its part, or the first to arrive under its name."""
+    before, after = (step("seq").over(_timeline(*part)) for step in (F.lag, F.lead))
+    arrival = F.row_number().over(Window.partitionBy(*part, "country_name").orderBy("seq"))
+    return before.isNull() | after.isNull() | (arrival == 1)
+
+
+def _is_change(*part: str) -> Column:
+    """Null for the first row of a part."""
+    return F.col("value") != F.lag("value").over(_timeline(*part))
+
+
+def _split_off_crowded(rows: DataFrame, cell: Sequence[str], crowded_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of calm cells, and those of any crowded ones with the number of an even ``slice`` of their timeline.
+
+    A bucket of cells is crowded if it holds over ``crowded_rows`` rows and several times an even share of all rows.
+    """
+    bucket = F.pmod(F.xxhash64(*cell), F.lit(BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
     large = F.collect_list(F.when(F.col("rows") > crowded_rows, F.struct("bucket", "rows")))
     candidates, total = sizes.agg(large, F.sum("rows")).first()
-    return [bucket for bucket, rows in candidates if rows * BUCKETS > CROWDED_FACTOR * total]
+    crowded = [number for number, size in candidates if size * BUCKETS > CROWDED_FACTOR * total]
+    if not crowded:
+        return rows, None
+    sliced = rows.where(bucket.isin(crowded)).repartitionByRange(*cell, "fetched_at", "seq")
+    return rows.where(~bucket.isin(crowded)), sliced.withColumn("slice", F.spark_partition_id())
 
 
 def _versions(sightings: DataFrame, *part: str) -> DataFrame:
     """Number the runs of equal values within each ``part``, and close each by the start of the next."""
-    timeline = Window.partitionBy(*part).orderBy("fetched_at", "seq")
+    timeline = _timeline(*part)
     placed = sightings.select(
         "*",
         F.row_number().over(timeline).alias("position"),
@@ -60,9 +105,8 @@ def _versions(sightings: DataFrame, *part: str) -> DataFrame:
     )
 
 
-def _sliced_history(sightings: DataFrame) -> DataFrame:
+def _sliced_history(sliced: DataFrame) -> DataFrame:
     """Find the versions of even slices of each timeline, then stitch the slices at their edges."""
-    sliced = sightings.repartitionByRange(*CELL, "fetched_at", "seq").withColumn("slice", F.spark_partition_id())
     pieces = _versions(sliced, "slice", *CELL).withColumnRenamed("version_no", "piece_no")
 
     # The first and the last piece of every slice meet in lane -1; the others stay with their slice.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.operators.groups import salted_join
 from yearbook.operators.payloads import HTTP_OK
+from yearbook.storage import materialize
 
 OUTAGE_GAP_SECONDS = 60
 MICROSECONDS = 1_000_000
@@ -36,45 +38,58 @@ def failed_calls(responses: DataFrame) -> DataFrame:
     return failed.select("response_id", "country_code", "indicator_code", "requested_at")
 
 
-def failure_runs(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
-    """Group each indicator's failed calls into runs, in which none is over ``gap_seconds`` after the last.
+def failures_by_run(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """Tallies of failed calls with the start of their indicator's run, in which none is over the gap after the last.
 
     Calls within one time slot as long as the gap always share a run. So the window runs over
-    slots, whose number depends on the length of the download and not on how many calls failed.
+    slots, whose number depends on the length of the download and not on how many calls failed. An outage
+    crowds its calls into a few slots, so they are reduced to one row per country and joined with a salt.
     """
     gap = gap_seconds * MICROSECONDS
-    slotted = failures.withColumn("slot", F.expr(f"unix_micros(requested_at) - pmod(unix_micros(requested_at), {gap})"))
-    slots = slotted.groupBy("indicator_code", "slot").agg(
-        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+    slot = F.expr(f"unix_micros(requested_at) - pmod(unix_micros(requested_at), {gap}) AS slot")
+    tallies = materialize(
+        failures.groupBy("indicator_code", slot, "country_code").agg(
+            F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), F.count("*").alias("calls")
+        )
+    )
+    slots = tallies.groupBy("indicator_code", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
     timeline = Window.partitionBy("indicator_code").orderBy("slot")
     continues = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(timeline)) <= gap
     sessions = slots.withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first_at"))).select(
         "indicator_code", "slot", F.max("opening").over(timeline).alias("started_at")
     )
+    return salted_join(tallies, sessions, ["indicator_code", "slot"], "country_code")
+
+
+def failure_runs(failures: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS) -> DataFrame:
+    """One row per run of :func:`failures_by_run`, with its end and its numbers of calls and countries."""
     return (
-        slotted.join(sessions, ["indicator_code", "slot"])
+        failures_by_run(failures, gap_seconds)
         .groupBy("indicator_code", "started_at")
         .agg(
-            F.max("requested_at").alias("ended_at"),
-            F.count("*").alias("failed_calls"),
+            F.max("last_at").alias("ended_at"),
+            F.sum("calls").alias("failed_calls"),
             F.count_distinct("country_code").alias("countries"),
         )
     )
 
 
-def update_runs(
+def changed_runs(
     runs: DataFrame, failures: DataFrame, new: DataFrame, gap_seconds: int = OUTAGE_GAP_SECONDS
 ) -> DataFrame:
-    """Bring ``runs`` up to date after ``new`` calls joined the ``failures``.
+    """The rows in which ``runs`` must change, now that ``new`` calls have joined the ``failures``.
 
-    A run that ended more than the gap before every new call stands. Only the time from the start of the
-    earliest other run is read and grouped again.
+    A run that has become part of an earlier one is given with nulls for its figures. A run that ended more than the
+    gap before every new call stands, so only the time from the start of the earliest other run is grouped again.
     """
     earliest = new.agg(F.min(F.unix_micros("requested_at"))).first()[0]
     if earliest is None:
-        return runs
+        return runs.limit(0)
     is_open = F.unix_micros("ended_at") >= earliest - gap_seconds * MICROSECONDS
-    since = runs.where(is_open).agg(F.least(F.min(F.unix_micros("started_at")), F.lit(earliest))).first()[0]
+    before = runs.where(is_open).select("indicator_code", "started_at", F.col("failed_calls").alias("calls_before"))
+    since = before.agg(F.least(F.min(F.unix_micros("started_at")), F.lit(earliest))).first()[0]
     regrouped = failure_runs(failures.where(F.col("requested_at") >= F.timestamp_micros(F.lit(since))), gap_seconds)
-    return runs.where(~is_open).unionByName(regrouped.where(is_open))
+    compared = regrouped.where(is_open).join(before, ["indicator_code", "started_at"], "full")
+    return compared.where(~F.col("failed_calls").eqNullSafe(F.col("calls_before"))).drop("calls_before")

@@ -1,7 +1,8 @@
 """Parse the raw answers of the statistics service, inside the JVM.
 
 A good body is ``[paging, [record, ...]]``, and a good record has a four-digit ``date`` and a
-``value`` that is a JSON number or null. One bad record voids its whole response.
+``value`` that is a JSON number or null. One bad record voids its whole response. Of a repeated key, the
+last value counts.
 
 No Spark schema describes an array that mixes an object and a list. Putting the paging object into
 a list of its own makes the usual body regular, and it is then parsed in a single pass. Any body
@@ -13,49 +14,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.sources.calls import LARGEST_PAGE_COUNT
+
 HTTP_OK = 200
 
 # A variant tells an absent key from a null, and a number from text that looks like one.
-_ITEMS = "array<struct<date: string, value: variant, pages: variant>>"
-_FLAT_PAGING = r'\A(\s*+\[)(\s*+\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\})'
+_REGULAR = "array<array<struct<date: string, value: variant>>>"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_FLAT_PAGING = rf'\A\s*+\[\s*+\{{(?:[^{{}}"]++|"{_REST_OF_STRING})*+\}}'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+
 
-def _parsed(text: str, data_type: str) -> str:
-    """SQL for ``text`` as ``data_type``; null unless it is exactly one JSON value, and of that type throughout.
+def _parsed(data_type: str, *texts: str) -> str:
+    """SQL for the joined ``texts`` as ``data_type``; null unless they are one JSON value, and of that type throughout.
 
     The parser ignores whatever trails a complete value, so the text is enclosed, with its size at the end.
     """
-    enclosed = f"""concat('{{"content":[', {text}, '],"size":', octet_length(body), '}}')"""
+    enclosed = f"""concat('{{"content":[', {", ".join(texts)}, '],"size":', octet_length(body), '}}')"""
     outcome = f"from_json({enclosed}, 'content array<{data_type}>, size int, _corrupt_record string', {_STRICT})"
     is_whole = "outcome.size = octet_length(body) AND size(outcome.content) = 1 AND outcome._corrupt_record IS NULL"
     return f"get(filter(array({outcome}), outcome -> {is_whole}), 0).content[0]"
 
 
+def _marked(text: str) -> str:
+    """SQL for JSON text with ``~`` before every string that is not a key.
+
+    Values that are then read as plain text still show their type. Variants would too, but they refuse repeated keys.
+    """
+    return f"regexp_replace({text}, r'{_UP_TO_STRING_VALUE}', '$1~$2')"
+
+
 # The first test is quick and nearly always enough. A number too large for a double prints as text.
 _PRINT_AS_NUMBERS = r"_values RLIKE r'\A\[(?:[-+.,0-9E]++|null)*+\]\z'"
 _TYPED_AS_NUMBERS = "forall(_items, item -> schema_of_variant(item.value) RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)')"
 
-# Each step adds columns that the later ones read.
+# Each step adds columns that the later ones read. ``_items`` are the records of a regular body, ``_texts`` of another.
 _STEPS = (
+    {"_head": f"if(http_status = {HTTP_OK}, regexp_extract(left(body, 256), r'{_FLAT_PAGING}', 0), '')"},
     {
         "_regular": f"""
-            CASE WHEN http_status = {HTTP_OK} AND body RLIKE r'{_FLAT_PAGING}'
-                THEN {_parsed(f"regexp_replace(body, r'{_FLAT_PAGING}', '$1[$2]')", f"array<{_ITEMS}>")}
+            CASE WHEN _head != ''
+                THEN {_parsed(_REGULAR, "'['", "_head", "']'", "string(substr(binary(body), octet_length(_head) + 1))")}
             END"""
     },
-    {"_elements": f"if(http_status = {HTTP_OK} AND _regular IS NULL, {_parsed('body', 'array<variant>')}, null)"},
     {
-        "_pages": "coalesce(get(get(_regular, 0), 0).pages, try_variant_get(get(_elements, 0), '$.pages'))",
-        "_has_list": "get(_regular, 1) IS NOT NULL OR to_json(get(_elements, 1)) != 'null'",
-        "_items": f"""
-            CASE WHEN startswith(schema_of_variant(get(_elements, 1)), 'ARRAY')
-                THEN {_parsed("get_json_object(body, '$[1]')", _ITEMS)}
-                ELSE get(_regular, 1)
-            END""",
+        "_elements": f"""
+            CASE WHEN http_status = {HTTP_OK} AND _regular IS NULL
+                THEN {_parsed("array<string>", _marked("body"))}
+            END"""
+    },
+    {
+        "_paging": f"""if(_regular IS NULL, get(_elements, 0), {_marked("substr(_head, instr(_head, '{'))")})""",
+        "_items": "get(_regular, 1)",
+        "_texts": _parsed("array<struct<date: string, value: string>>", "get(_elements, 1)"),
+        "_fields": _parsed("array<map<string, string>>", "get(_elements, 1)"),
+    },
+    {
+        "_pages": "if(startswith(_paging, '{'), from_json(_paging, 'pages string').pages, null)",
+        "_dates": "coalesce(_items.date, transform(_texts.date, date -> regexp_replace(date, '^~', '')))",
+        # Going through the text of all values at once is much faster than casting variants one by one.
+        "_values": "coalesce(to_json(_items.value), concat('[', array_join(_texts.value, ',', 'null'), ']'))",
     },
-    # Going through the text of all values at once is much faster than casting variants one by one.
-    {"_values": "to_json(_items.value)"},
     {
         "_numbers": "from_json(_values, 'array<double>')",
         "_reason": rf"""
@@ -63,21 +84,25 @@ _STEPS = (
                 WHEN http_status IS NULL THEN 'no_answer'
                 WHEN http_status != {HTTP_OK} THEN 'http_error'
                 WHEN _regular IS NULL AND _elements IS NULL THEN 'bad_body'
-                WHEN _has_list IS NOT TRUE OR size(_items) = 0 THEN 'empty'
-                WHEN forall(_items, item -> item.date RLIKE r'\A[0-9]{{4}}\z' AND item.value IS NOT NULL)
-                    AND ({_PRINT_AS_NUMBERS} OR {_TYPED_AS_NUMBERS}) THEN 'ok'
+                WHEN (_items IS NULL AND get(_elements, 1) IS NULL) OR size(_dates) = 0 THEN 'empty'
+                WHEN forall(_dates, date -> date RLIKE r'\A[0-9]{{4}}\z') AND if(
+                    _regular IS NULL,
+                    forall(_fields, fields -> map_contains_key(fields, 'value'))
+                        AND forall(_texts.value, value -> value IS NULL OR value RLIKE '^-?([0-9]|Infinity)'),
+                    forall(_items, item -> item.value IS NOT NULL) AND ({_PRINT_AS_NUMBERS} OR {_TYPED_AS_NUMBERS})
+                ) THEN 'ok'
                 ELSE 'bad_records'
             END""",
     },
 )
 
 # Filters cannot move below a generator, so none of them can take a copy of the parsing with it.
-_RESULT = """
+_RESULT = f"""
     inline(array(struct(
         _reason AS reason,
-        if(schema_of_variant(_pages) = 'BIGINT', try_cast(_pages AS int), null) AS pages,
+        if(_pages RLIKE '^[1-9][0-9]*$', coalesce(try_cast(_pages AS bigint), {LARGEST_PAGE_COUNT}), null) AS pages,
         cast(
-            if(_reason = 'ok', arrays_zip(_items.date, _numbers), array()) AS array<struct<year: int, value: double>>
+            if(_reason = 'ok', arrays_zip(_dates, _numbers), array()) AS array<struct<year: int, value: double>>
         ) AS records
     )))
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 from yearbook.model import PAGE, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.groups import with_row_number
 from yearbook.operators.payloads import is_settled, parse_responses
+from yearbook.session import shuffle_partitions
 from yearbook.sources.calls import RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
 from yearbook.storage import materialize
 
+# The highest number that the ``page`` column holds.
+LAST_PAGE = 2**31 - 1
+PAGES_PER_BLOCK = 50_000
+
 
 @dataclass(frozen=True)
 class Service:
@@ -25,7 +31,7 @@ class Service:
 
     def request_url(self) -> Column:
         """The address of the first page for the row's country and indicator."""
-        query = f"?format=json&date={self.period.start}:{self.period.end}&per_page={self.per_page}"
+        query = f"?format=json&date={self.period}&per_page={self.per_page}"
         country_path = F.lit(f"{self.base_url.rstrip('/')}/country/")
         return F.concat(country_path, "country_code", F.lit("/indicator/"), "indicator_code", F.lit(query))
 
@@ -55,18 +61,37 @@ def first_pages(countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
     return request_grid(countries, catalog).withColumn("page", F.lit(1))
 
 
-def later_pages(answered: DataFrame) -> DataFrame:
-    """Pages 2 and up of each request whose first page announces them in ``pages``."""
-    announced = answered.where(F.col("pages") > 1)
-    pages = announced.select(*REQUEST, F.explode(F.sequence(F.lit(1), "pages")).alias("page"))
-    # As a filter, the bound on the page also reaches the scan of whatever these pages are joined with.
-    return pages.where(F.col("page") > 1)
+def later_pages(answered: DataFrame, most_pages: int = LAST_PAGE) -> DataFrame:
+    """Pages 2 and up of each request whose first page announces them in ``pages``, unless it is :func:`overlong`.
+
+    The count comes from the service and may be anything. It is unfolded into blocks first, and these are dealt
+    out before they unfold into pages, so no row or task holds all the pages of a request.
+    """
+    announced = answered.where(F.col("pages").between(2, min(most_pages, LAST_PAGE)))
+    firsts = F.explode(F.sequence(F.lit(2), "pages", F.lit(PAGES_PER_BLOCK))).alias("first")
+    blocks = announced.select(*REQUEST, "pages", firsts)
+    # With an explicit number of partitions, Spark does not merge the few bytes of the blocks into one task again.
+    dealt = blocks.repartition(shuffle_partitions(answered.sparkSession), *REQUEST, "first")
+    last = F.least("pages", F.col("first") + PAGES_PER_BLOCK - 1)
+    return dealt.select(*REQUEST, F.explode(F.sequence("first", last).cast("array<int>")).alias("page"))
+
+
+def overlong(answered: DataFrame, most_pages: int = LAST_PAGE) -> DataFrame:
+    """The requests that announce more than ``most_pages`` pages, or more than can be numbered."""
+    return answered.where(F.col("pages") > min(most_pages, LAST_PAGE)).select(*REQUEST, "pages")
+
+
+class Backlog(NamedTuple):
+    """The ``pages`` that a download still owes, and the ``overlong`` requests whose pages cannot be listed."""
+
+    pages: DataFrame
+    overlong: DataFrame
 
 
 def restart_backlog(
     responses: DataFrame, countries: DataFrame, catalog: IndicatorCatalog, attempts: int = RetryPolicy.attempts
-) -> DataFrame:
-    """The pages that a stopped download still owes, with how often each has been tried."""
+) -> Backlog:
+    """What a stopped download still owes, with how often each page has been tried. ``responses`` has a row per call."""
     calls = parse_responses(responses.where(catalog.lists())).select(
         *PAGE, "response_id", "http_status", is_settled().alias("settled"), "pages"
     )
@@ -85,8 +110,9 @@ def restart_backlog(
     needed = first_pages(countries, catalog).unionByName(later_pages(answered))
     tried = F.coalesce("calls", F.lit(0))
     state = F.when(tried == 0, "not_asked").when(tried < attempts, "retry").otherwise("exhausted")
-    return (
+    owed = (
         needed.join(progress, list(PAGE), "left")
         .where(~F.col("settled").eqNullSafe(True))
         .select(*PAGE, tried.alias("calls"), state.alias("backlog_state"), "last_status")
     )
+    return Backlog(owed, overlong(answered))

@@ -28,9 +28,9 @@ def label_observations(rows: DataFrame, countries: DataFrame, catalog: Indicator
     return catalog.label(rows).join(countries.select("country_code", "country_name"), "country_code")
 
 
-def parsed_answers(responses: DataFrame) -> DataFrame:
-    """Responses reduced to what was asked, the ``reason`` and the ``records``. They may be a stream."""
-    return parse_responses(responses).select("response_id", *REQUEST, "reason", "records")
+def parsed_answers(responses: DataFrame, *carried: str) -> DataFrame:
+    """Responses reduced to what was asked, ``reason``, ``records`` and the ``carried`` columns. May be a stream."""
+    return parse_responses(responses).select("response_id", *REQUEST, "reason", "records", *carried)
 
 
 def listed_once(answers: DataFrame, countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
@@ -47,8 +47,8 @@ def undecodable(answers: DataFrame) -> DataFrame:
     return answers.where(~is_settled()).select("response_id", *REQUEST, "reason")
 
 
-def decode_observations(answers: DataFrame) -> DataFrame:
-    """Unnest labelled answers into long rows. Null values and repeated dates stay."""
+def decode_observations(answers: DataFrame, *carried: str) -> DataFrame:
+    """Unnest labelled answers into long rows, with their ``carried`` columns. Null values and repeated dates stay."""
     return answers.select("*", F.posexplode("records").alias("position", "record")).select(
         "response_id",
         (F.col("position") + 1).alias("record_no"),
@@ -58,6 +58,7 @@ def decode_observations(answers: DataFrame) -> DataFrame:
         "indicator_name",
         "record.year",
         "record.value",
+        *carried,
     )
 
 

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.aggregates import varies
 from yearbook.functions.numeric import is_finite, percent_of
 from yearbook.functions.years import utc_date
-from yearbook.model import COUNTRY_YEAR, MEASURES, SERIES
+from yearbook.model import COUNTRY_YEAR, MEASURES, PANEL_KEYS, REPORTING_PERIOD, SERIES, Period
 from yearbook.operators.figures import (
     finite_observations,
     long_figures,
-    newest_figures,
     newest_per,
     pivot_first,
     pivot_last,
@@ -26,7 +26,10 @@ from yearbook.operators.panel import drop_missing
 
 
 def panel_as_of(
-    observations: DataFrame, dates: Sequence[datetime.date], measures: Sequence[str] = MEASURES
+    observations: DataFrame,
+    dates: Sequence[datetime.date],
+    measures: Sequence[str] = MEASURES,
+    period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
     """The panel as it was known at 00:00 UTC on each of ``dates``.
 
@@ -35,7 +38,7 @@ def panel_as_of(
     calendar = F.array(*map(F.lit, sorted(set(dates))))
     known_from = F.coalesce(*(F.when(F.col("fetched_on") < date, date) for date in sorted(dates)))
     dated = (
-        finite_observations(observations, measures)
+        finite_observations(observations, measures, period)
         .withColumn("fetched_on", utc_date("fetched_at"))
         .withColumn("known_from", known_from)
     )
@@ -46,19 +49,23 @@ def panel_as_of(
 
 def revision_statistics(observations: DataFrame) -> DataFrame:
     """Per indicator and year: how many figures were fetched again, raised or lowered, and by how much."""
-    timed_value = F.struct("fetched_at", "seq", "value")
     cells = (
         observations.where(is_finite("value"))
+        .withColumn("recency", recency())
         .groupBy(*SERIES, "year")
-        .agg(F.min(timed_value).alias("first"), F.max(timed_value).alias("last"))
+        .agg(
+            F.min_by("value", "recency").alias("first"),
+            F.max_by("value", "recency").alias("last"),
+            varies("fetched_at").alias("is_refetched"),
+        )
     )
-    change = F.col("last.value") - F.col("first.value")
+    change = F.col("last") - F.col("first")
     revisions = cells.select(
         *SERIES,
         "year",
-        (F.col("last.fetched_at") > F.col("first.fetched_at")).alias("is_refetched"),
+        "is_refetched",
         F.signum(change).cast("byte").alias("direction"),
-        F.when(change != 0, percent_of(F.abs(change), F.abs("first.value"))).alias("size"),
+        F.when(change != 0, percent_of(F.abs(change), F.abs("first"))).alias("size"),
     )
     return aggregate_with_median(
         revisions,
@@ -77,30 +84,37 @@ def revision_statistics(observations: DataFrame) -> DataFrame:
     )
 
 
-def change_report(stored: DataFrame, observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def change_report(
+    stored: DataFrame, observations: DataFrame, measures: Sequence[str] = MEASURES, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The stored figures that the newest observations would add, change or no longer back.
 
     The stored table cannot tell 0 from missing, so a newest figure of 0 counts as missing too.
     """
     keys = [*SERIES, "year"]
     old = long_figures(stored_figures(stored, measures), measures).select(*keys, F.col("value").alias("old_value"))
-    new = newest_figures(observations, measures).select(*keys, F.nullif("value", F.lit(0.0)).alias("new_value"))
+    newest = newest_per(finite_observations(observations, measures, period), keys)
+    new = newest.select(*keys, F.nullif("value", F.lit(0.0)).alias("new_value"))
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed").otherwise("changed")
     differences = old.join(new, keys, "full").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return differences.withColumn("change_type", kind)
 
 
-def merge_newest(target: DataFrame, observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """``target``, which has each country-year once, with the newest figures merged in.
+def merge_newest(
+    target: DataFrame, observations: DataFrame, measures: Sequence[str] = MEASURES, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """``target``, which has each country-year once, with the newest figures of the period merged in.
 
     A matched row keeps its name, its other columns and every cell without a new figure. A new row has 0
     for missing measures. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``.
     """
-    figures = newest_figures(observations, measures, "country_name")
-    newest_name = F.max_by("country_name", recency()).alias("country_name")
-    arrivals = pivot_last(figures, COUNTRY_YEAR, measures, F.col("seq"), newest_name).select(
-        *COUNTRY_YEAR, F.struct("country_name", *measures).alias("new")
-    )
+    usable = finite_observations(observations, measures, period)
+    values = pivot_last(newest_per(usable, (*SERIES, "year")), COUNTRY_YEAR, measures, F.col("recency"))
+    # An aggregate that holds text must sort its input, so the names are reduced to a row or two a year first.
+    namings = usable.groupBy(*PANEL_KEYS).agg(F.max(recency()).alias("recency"))
+    names = namings.groupBy(*COUNTRY_YEAR).agg(F.max_by("country_name", "recency").alias("country_name"))
+    new = F.struct("country_name", *measures).alias("new")
+    arrivals = values.join(names, list(COUNTRY_YEAR)).select(*COUNTRY_YEAR, new)
     joined = target.withColumn("is_stored", F.lit(True)).join(arrivals, list(COUNTRY_YEAR), "full")
     merged = {name: f"coalesce(new.`{name}`, if(is_stored, `{name}`, 0d))" for name in measures}
     is_same = " AND ".join(f"{cell} <=> `{name}`" for name, cell in merged.items())

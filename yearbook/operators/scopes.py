@@ -14,39 +14,39 @@ from pyspark.sql import functions as F
 from yearbook.functions.aggregates import first_known, last_known, year_if_known
 from yearbook.functions.numeric import stable, total_growth
 from yearbook.functions.years import by_year
-from yearbook.model import CELL, REPORTING_PERIOD, REQUEST
+from yearbook.model import CELL, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators import scores
 from yearbook.operators.groups import salted_join
 from yearbook.operators.panel import drop_missing
 
 
-def select_rows(scopes: DataFrame, rows: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Pair each scope with the rows it selects by ``keys`` and years, keeping its ``carried`` columns.
+def select_rows(scopes: DataFrame, rows: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """Pair each scope with the rows it selects by ``keys`` and years.
 
     A key such as ``country_code`` is chosen by the list ``country_codes``. Repeated and null entries add
-    nothing, and a missing year stands for that end of the reporting period.
+    nothing, and a missing year stands for that end of the ``period``.
     """
-    choices = scopes.fillna({"start_year": REPORTING_PERIOD.start, "end_year": REPORTING_PERIOD.end})
+    choices = scopes.fillna({"start_year": period.start, "end_year": period.end})
     for key in keys:
         choices = choices.withColumn(key, F.explode(F.array_distinct(f"{key}s")))
-    choices = choices.select("scope_id", *keys, "start_year", "end_year", *carried)
+    choices = choices.select("scope_id", *keys, "start_year", "end_year")
     in_range = F.col("year").between(F.col("start_year"), F.col("end_year"))
     return salted_join(choices, rows, keys, "scope_id").where(in_range)
 
 
-def scope_extracts(scopes: DataFrame, observations: DataFrame) -> DataFrame:
+def scope_extracts(scopes: DataFrame, observations: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """For each scope, the first value received for every cell that it selects."""
     values = drop_missing(observations).groupBy(*CELL).agg(F.min_by("value", "seq").alias("value"))
-    return select_rows(scopes, values, REQUEST).select("scope_id", *CELL, "value")
+    return select_rows(scopes, values, REQUEST, period).select("scope_id", *CELL, "value")
 
 
-def kpi_cards(scopes: DataFrame, panel: DataFrame) -> DataFrame:
+def kpi_cards(scopes: DataFrame, panel: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The dashboard's headline cards for each scope, also for one that selects nothing."""
     # Knowing each row's predecessor tells where a country enters a scope, which saves a distinct count.
     linked = panel.withColumn("previous_year", F.lag("year").over(by_year("country_code")))
     enters = F.isnull("previous_year") | (F.col("previous_year") < F.col("start_year"))
     yearly = (
-        select_rows(scopes, linked, ["country_code"])
+        select_rows(scopes, linked, ["country_code"], period)
         .groupBy("scope_id", "year")
         .agg(
             F.count_if(enters).alias("countries"),
@@ -71,14 +71,16 @@ def kpi_cards(scopes: DataFrame, panel: DataFrame) -> DataFrame:
     return scopes.select("scope_id").join(cards, "scope_id", "left").fillna(0, ["countries", "records"])
 
 
-def investor_shortlists(scopes: DataFrame, panel: DataFrame, top: int = 3) -> DataFrame:
+def investor_shortlists(
+    scopes: DataFrame, panel: DataFrame, top: int = 3, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Each scope's most attractive countries under its own ``weights``, ties included.
 
     A scope's countries all come from one list in one row, so a window over them is bounded.
     """
     components = scores.INVESTOR_APPEAL
     means = (
-        select_rows(scopes, panel, ["country_code"])
+        select_rows(scopes, panel, ["country_code"], period)
         .groupBy("scope_id", "country_code")
         .agg(*(component.mean() for component in components))
     )

@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 A job never changes its input folder. If it writes tables or files, it does so in a new folder
-under ``spark.checkpoint.dir`` and returns what it reads back from there.
+under ``spark.checkpoint.dir`` and returns what it reads back from there. ``inputs`` has the settings
+that choose other years, or take a table from another place.
 """
 
 from __future__ import annotations

@@ -5,49 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import blocs
-from yearbook.operators.figures import figure_panel, first_figures, stored_figures
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 
 
 def bloc_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive indicators totalled per bloc and year, with the number of countries reporting."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     additive = ["gdp_usd", "population", "exports_usd", "imports_usd", "fdi_inflows_usd"]
-    return blocs.bloc_totals(figure_panel(tables.observations, additive), tables.countries, additive)
+    return blocs.bloc_totals(tables.figure_panel(additive), tables.countries, additive)
 
 
 def bloc_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each bloc's combined GDP grew from the start to the end of the stored period."""
-    tables = Tables(spark, data_dir)
-    return blocs.bloc_growth(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return blocs.bloc_growth(tables.stored_figures, tables.countries)
 
 
 def bloc_world_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bloc's yearly weight in the world's output and population, and how far one member dominates it."""
-    tables = Tables(spark, data_dir)
-    return blocs.world_weight(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return blocs.world_weight(tables.stored_figures, tables.countries)
 
 
 def bloc_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's yearly share of its bloc's GDP, and its rank as a contributor."""
-    tables = Tables(spark, data_dir)
-    shares = blocs.bloc_share(figure_panel(tables.observations, ["gdp_usd"]), tables.countries)
+    tables = Inputs(spark, data_dir)
+    shares = blocs.bloc_share(tables.figure_panel(["gdp_usd"]), tables.countries)
     return shares.withColumnsRenamed({"bloc_total": "bloc_gdp_usd", "rank": "gdp_rank"})
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country against its bloc on every indicator, in the last year of the reporting period."""
-    tables = Tables(spark, data_dir)
-    return blocs.peer_comparison(first_figures(tables.observations), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return blocs.peer_comparison(tables.first_figures(), tables.countries, tables.period.end)
 
 
 def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bloc's yearly GDP change, split into the contributions of its members."""
-    tables = Tables(spark, data_dir)
-    return blocs.growth_contributions(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return blocs.growth_contributions(tables.stored_figures, tables.countries)
 
 
 def bloc_growth_synchrony(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely and how strongly each country's growth follows the rest of its bloc."""
-    tables = Tables(spark, data_dir)
-    return blocs.growth_synchrony(figure_panel(tables.observations, ["gdp_growth_pct"]), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return blocs.growth_synchrony(tables.figure_panel(["gdp_growth_pct"]), tables.countries)

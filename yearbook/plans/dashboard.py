@@ -8,64 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.model import Period
 from yearbook.operators import briefs, dashboard, findings, scopes
-from yearbook.operators.figures import stored_figures
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 
 
 def overview_page_kpis(
     spark: SparkSession, data_dir: str, country_codes: Collection[str] | None = None, period: Period | None = None
 ) -> DataFrame:
     """The overview page: output, investment, income per head, growth and inflation by country and bloc."""
-    tables = Tables(spark, data_dir)
-    return dashboard.overview_kpis(stored_figures(tables.stored_panel), tables.countries, country_codes, period)
+    tables = Inputs(spark, data_dir)
+    return dashboard.overview_kpis(tables.stored_figures, tables.countries, country_codes, period)
 
 
 def trade_page_kpis(
     spark: SparkSession, data_dir: str, country_codes: Collection[str] | None = None, period: Period | None = None
 ) -> DataFrame:
     """The trade page: exports, imports, balance and openness by country and bloc."""
-    tables = Tables(spark, data_dir)
-    return dashboard.trade_kpis(stored_figures(tables.stored_panel), tables.countries, country_codes, period)
+    tables = Inputs(spark, data_dir)
+    return dashboard.trade_kpis(tables.stored_figures, tables.countries, country_codes, period)
 
 
 def people_page_kpis(
     spark: SparkSession, data_dir: str, country_codes: Collection[str] | None = None, period: Period | None = None
 ) -> DataFrame:
     """The people page: population, life expectancy, internet use and unemployment by country and bloc."""
-    tables = Tables(spark, data_dir)
-    return dashboard.people_kpis(stored_figures(tables.stored_panel), tables.countries, country_codes, period)
+    tables = Inputs(spark, data_dir)
+    return dashboard.people_kpis(tables.stored_figures, tables.countries, country_codes, period)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals, precomputed for every setting of the region and income filters."""
-    tables = Tables(spark, data_dir)
-    return dashboard.kpi_cube(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return dashboard.kpi_cube(tables.stored_figures, tables.countries)
 
 
 def selection_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards for every saved selection of countries and years."""
-    tables = Tables(spark, data_dir)
-    return scopes.kpi_cards(tables.scopes, stored_figures(tables.stored_panel))
+    tables = Inputs(spark, data_dir)
+    return scopes.kpi_cards(tables.scopes, tables.stored_figures, tables.period)
 
 
 def investor_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most attractive countries of every saved selection, under that user's own weights."""
-    tables = Tables(spark, data_dir)
-    return scopes.investor_shortlists(tables.scopes, stored_figures(tables.stored_panel))
+    tables = Inputs(spark, data_dir)
+    return scopes.investor_shortlists(tables.scopes, tables.stored_figures, period=tables.period)
 
 
 def business_question_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who leads each bloc on size, growth, investment, trade, joblessness, debt, longevity and shock damage."""
-    tables = Tables(spark, data_dir)
-    return findings.question_leaders(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return findings.question_leaders(tables.stored_figures, tables.countries, tables.period.end)
 
 
 def economic_problem_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country screened for joblessness, collapsing investment, lasting deficit, rising debt and the shock."""
-    return findings.problem_flags(stored_figures(Tables(spark, data_dir).stored_panel))
+    return findings.problem_flags(Inputs(spark, data_dir).stored_figures)
 
 
 def country_insight_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's executive brief: its notable strengths and weaknesses in its bloc, and its turning points."""
-    tables = Tables(spark, data_dir)
-    return briefs.insight_briefs(stored_figures(tables.stored_panel), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return briefs.insight_briefs(tables.stored_figures, tables.countries)

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import distributions
-from yearbook.operators.figures import first_figures, stored_figures
+from yearbook.plans.inputs import Inputs
 from yearbook.sinks.folders import save
-from yearbook.sources.tables import Tables
 from yearbook.storage import run_folder
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, middle and high benchmark of every indicator and year."""
-    return distributions.indicator_quantiles(first_figures(Tables(spark, data_dir).observations))
+    return distributions.indicator_quantiles(Inputs(spark, data_dir).first_figures())
 
 
 def approx_reporting_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a mergeable sketch per indicator and month, and estimate from them how many countries delivered."""
-    sketches = distributions.monthly_sketches(Tables(spark, data_dir).observations)
+    sketches = distributions.monthly_sketches(Inputs(spark, data_dir).observations)
     return distributions.reporting_countries(save(sketches, run_folder(spark, "country_sketches")))
 
 
 def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly inequality of income between all countries, weighted by their population."""
-    return distributions.income_inequality(stored_figures(Tables(spark, data_dir).stored_panel))
+    return distributions.income_inequality(Inputs(spark, data_dir).stored_figures)
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which indicators move together across all countries and years."""
-    return distributions.indicator_correlations(stored_figures(Tables(spark, data_dir).stored_panel))
+    return distributions.indicator_correlations(Inputs(spark, data_dir).stored_figures)

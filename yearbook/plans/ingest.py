@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,70 +12,91 @@ from pyspark.sql import functions as F
 from yearbook.model import PAGE
 from yearbook.operators import requests, responses
 from yearbook.operators.requests import Service
+from yearbook.plans.inputs import Inputs
 from yearbook.sinks.folders import save
-from yearbook.sources.download import download, http_transport, recorded_transport
-from yearbook.sources.tables import Tables
+from yearbook.sinks.long_table import LongTable
+from yearbook.sources.calls import Call, Wait, call_service
+from yearbook.sources.download import download, http_transport, recorded_transport, rehearsal, report_overlong
 from yearbook.storage import run_folder
 
 log = logging.getLogger(__name__)
 
 SERVICE_URL_SETTING = "spark.yearbook.serviceUrl"
+LANDING_SETTING = "spark.yearbook.landing"
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of a download, numbered and with its address."""
-    tables = Tables(spark, data_dir)
-    return requests.request_plan(tables.countries, tables.catalog, Service())
+    tables = Inputs(spark, data_dir)
+    return requests.request_plan(tables.countries, tables.catalog, Service(period=tables.period))
 
 
-def live_api_download(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_api_download(
+    spark: SparkSession, data_dir: str, call: Call = call_service, wait: Wait = time.sleep
+) -> DataFrame:
     """Download every country and indicator over HTTP, throttled and with retries, and land the raw answers.
 
-    Returns one row per landed page. The service's address is the setting ``spark.yearbook.serviceUrl``. Where
-    none is set, the job rehearses the download against the recorded answers, and ``answered_by`` says so.
+    Returns one row per landed page. The service's address is the setting ``spark.yearbook.serviceUrl``, and a run
+    resumes if ``spark.yearbook.landing`` names the folder of a stopped one. ``call`` and ``wait`` can replace the HTTP
+    client and the clock. Without an address there is nobody to call or to spare: the recorded answers then reply at
+    once, as a rehearsal, and ``answered_by`` says so.
     """
-    tables = Tables(spark, data_dir)
-    if url := spark.conf.get(SERVICE_URL_SETTING, None):
-        transport, answered_by = http_transport(Service(url)), "service"
-    else:
+    tables, url = Inputs(spark, data_dir), spark.conf.get(SERVICE_URL_SETTING, None)
+    service = Service(url or Service.base_url, tables.period)
+    transport = dataclasses.replace(http_transport(service), call=call, wait=wait)
+    if not url:
         log.warning("%s is not set, so the recorded answers stand in for the service", SERVICE_URL_SETTING)
-        transport, answered_by = recorded_transport(tables.read("api_responses")), "recording"
-    landed = download(requests.first_pages(tables.countries, tables.catalog), transport, run_folder(spark, "download"))
-    outcome = ("attempt", "http_status", "error", "succeeded", "records", F.octet_length("body").alias("body_bytes"))
-    return landed.select(*PAGE, *outcome, F.lit(answered_by).alias("answered_by"))
+        transport = rehearsal(transport, tables.read("api_responses"))
+    landing = spark.conf.get(LANDING_SETTING, None) or run_folder(spark, "download")
+    return download(requests.first_pages(tables.countries, tables.catalog), transport, landing).select(
+        *PAGE,
+        service.page_url().alias("url"),
+        *("attempt", "http_status", "error", "succeeded", "records"),
+        F.octet_length("body").alias("body_bytes"),
+        F.lit("service" if url else "recording").alias("answered_by"),
+    )
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the download, with retries and paging, against the recorded answers, and tell how each page went."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     transport = recorded_transport(tables.read("api_responses"))
     landed = download(requests.first_pages(tables.countries, tables.catalog), transport, run_folder(spark, "download"))
-    successful_call = F.when(F.col("succeeded"), F.col("response_id")).alias("response_id")
+    successful_call = F.when(F.col("succeeded"), F.col("recorded_id")).alias("response_id")
     return landed.select(*PAGE, F.col("attempt").alias("attempts"), "succeeded", successful_call, "records")
 
 
 def fetch_restart_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request list for restarting a stopped download: the pages that are still owed."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Inputs(spark, data_dir), run_folder(spark, "backlog")
     backlog = requests.restart_backlog(tables.responses, tables.countries, tables.catalog)
-    return save(backlog, run_folder(spark, "backlog"))
+    report_overlong(backlog.overlong, folder)
+    return save(backlog.pages, f"{folder}/pages")
 
 
 def response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each landed response as ok, without data or failed, with the reason."""
-    return responses.classify_responses(Tables(spark, data_dir).responses)
+    return responses.classify_responses(Inputs(spark, data_dir).responses)
 
 
 def decoded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records of the landed responses as a long table, and list the undecodable responses beside it."""
-    tables, folder = Tables(spark, data_dir), run_folder(spark, "decoded")
+    tables, folder = Inputs(spark, data_dir), run_folder(spark, "decoded")
     answers = responses.listed_once(responses.parsed_answers(tables.responses), tables.countries, tables.catalog)
     if failures := save(responses.undecodable(answers), f"{folder}/undecodable").count():
         log.warning("%d responses could not be decoded; they are listed in %s/undecodable", failures, folder)
     return save(responses.decode_observations(answers), f"{folder}/observations")
 
 
+def observations_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the landed answers to the long table, with arrival order and fetch time, and return the whole table."""
+    tables = Inputs(spark, data_dir)
+    table = LongTable.for_run(spark, tables.observations)
+    table.append(tables.responses, tables.countries, tables.catalog)
+    return table.read()
+
+
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, outcomes, calls and records of a download, per indicator."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     return responses.fetch_summary(tables.responses, tables.countries, tables.catalog)

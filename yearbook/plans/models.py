@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.models import clusters, development, effects, imputation, mobility, neighbours, outlook, trend_cycle
 from yearbook.models.profiles import country_profiles
-from yearbook.operators.figures import figure_panel, stored_figures
+from yearbook.plans.inputs import Inputs
 from yearbook.sinks.folders import save
-from yearbook.sources.tables import Tables
 from yearbook.storage import run_folder
 
 log = logging.getLogger(__name__)
@@ -18,65 +18,64 @@ log = logging.getLogger(__name__)
 
 def approx_similar_economies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five most similar economies, from any bloc."""
-    return neighbours.similar_economies(country_profiles(stored_figures(Tables(spark, data_dir).stored_panel)))
+    return neighbours.similar_economies(country_profiles(Inputs(spark, data_dir).stored_figures))
 
 
 def economy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All countries grouped into five types of economy."""
-    return clusters.cluster_economies(country_profiles(stored_figures(Tables(spark, data_dir).stored_panel)))
+    return clusters.cluster_economies(country_profiles(Inputs(spark, data_dir).stored_figures))
 
 
 def country_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's own growth performance, separated from good and bad world years."""
-    return effects.country_year_effects(figure_panel(Tables(spark, data_dir).observations, ["gdp_growth_pct"]))
+    tables = Inputs(spark, data_dir)
+    return effects.country_year_effects(tables.figure_panel(["gdp_growth_pct"]), period=tables.period)
 
 
 def gdp_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's GDP split into a smooth long-term trend and the cycle around it."""
-    return trend_cycle.gdp_trend_cycle(figure_panel(Tables(spark, data_dir).observations, ["gdp_usd"]))
+    return trend_cycle.gdp_trend_cycle(Inputs(spark, data_dir).figure_panel(["gdp_usd"]))
 
 
 def income_mobility_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of countries in each income band over the next 25 years, if past moves between bands go on."""
-    return mobility.mobility_outlook(stored_figures(Tables(spark, data_dir).stored_panel))
+    return mobility.mobility_outlook(Inputs(spark, data_dir).stored_figures)
 
 
 def development_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One development score per country and year, learned from income, longevity, internet use and health."""
-    return development.development_index(stored_figures(Tables(spark, data_dir).stored_panel))
+    return development.development_index(Inputs(spark, data_dir).stored_figures)
 
 
 def life_expectancy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How life expectancy relates to income, health spending and internet use across countries, year by year."""
-    return development.life_expectancy_fit(stored_figures(Tables(spark, data_dir).stored_panel))
+    return development.life_expectancy_fit(Inputs(spark, data_dir).stored_figures)
 
 
 def income_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether poorer countries catch up, and who grew faster than their starting income predicts."""
-    return development.income_convergence(figure_panel(Tables(spark, data_dir).observations, ["gdp_per_capita"]))
+    return development.income_convergence(Inputs(spark, data_dir).figure_panel(["gdp_per_capita"]))
 
 
 def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's real growth one year ahead, from a saved model that is tested on the recent years."""
-    panel = figure_panel(Tables(spark, data_dir).observations, outlook.OUTLOOK_MEASURES)
-    folder = run_folder(spark, "growth_forecast")
-    return _reported(outlook.forecast_growth(panel, f"{folder}/model"), folder)
+    return _outlook(outlook.forecast_growth, Inputs(spark, data_dir), run_folder(spark, "growth_forecast"))
 
 
 def recession_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a country's economy shrinks next year, from a saved model that is tested on the recent years."""
-    panel = figure_panel(Tables(spark, data_dir).observations, outlook.OUTLOOK_MEASURES)
-    folder = run_folder(spark, "recession_risk")
-    return _reported(outlook.recession_risk(panel, f"{folder}/model"), folder)
+    return _outlook(outlook.recession_risk, Inputs(spark, data_dir), run_folder(spark, "recession_risk"))
 
 
 def literacy_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the literacy rate for every country and year, with every fifth year held out as a test."""
-    panel = figure_panel(Tables(spark, data_dir).observations, imputation.IMPUTATION_MEASURES)
+    panel = Inputs(spark, data_dir).figure_panel(imputation.IMPUTATION_MEASURES)
     return imputation.impute_literacy(panel)
 
 
-def _reported(result: outlook.Outlook, folder: str) -> DataFrame:
-    """Keep the model's report beside it, log it, and return the predictions."""
+def _outlook(fit: Callable[[DataFrame, str, int], outlook.Outlook], tables: Inputs, folder: str) -> DataFrame:
+    """Fit a model without the period's last years, keep its report beside it, and return the predictions."""
+    panel = tables.figure_panel(outlook.OUTLOOK_MEASURES)
+    result = fit(panel, f"{folder}/model", tables.period.end - outlook.TESTED_YEARS)
     log.info("Model in %s: %s", folder, save(result.report, f"{folder}/report").first().asDict())
     return result.predictions

@@ -7,33 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.operators import panel, scopes
 from yearbook.operators.figures import distinct_rows
 from yearbook.operators.responses import listed_once, parsed_answers, sequenced_records
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 
 
 def pivot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis panel: a row per country and year, a column per indicator, and null for gaps."""
-    return panel.pivot_panel(Tables(spark, data_dir).observations)
+    tables = Inputs(spark, data_dir)
+    return panel.pivot_panel(tables.observations, period=tables.period)
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the finished panel, for a look before it is published."""
-    tables = Tables(spark, data_dir)
-    return panel.preview(tables.observations, tables.catalog)
+    tables = Inputs(spark, data_dir)
+    return panel.preview(tables.observations, tables.catalog, period=tables.period)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived long table combined with the newest download, and which of the two supplies each figure."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     newest = sequenced_records(listed_once(parsed_answers(tables.responses), tables.countries, tables.catalog))
     return panel.union_batches(tables.observations, newest)
 
 
 def restore_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with nulls in place of the zeros of measures that cannot truly be zero."""
-    return panel.restore_missing(distinct_rows(Tables(spark, data_dir).stored_panel.drop("load_date")))
+    return panel.restore_missing(distinct_rows(Inputs(spark, data_dir).stored_panel.drop("load_date")))
 
 
 def scope_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table cut to the countries, indicators and years of each saved scope."""
-    tables = Tables(spark, data_dir)
-    return scopes.scope_extracts(tables.scopes, tables.observations)
+    tables = Inputs(spark, data_dir)
+    return scopes.scope_extracts(tables.scopes, tables.observations, tables.period)

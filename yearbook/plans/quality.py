@@ -8,47 +8,49 @@ from pyspark.sql import functions as F
 from yearbook.errors import IntegrityError
 from yearbook.model import CELL
 from yearbook.operators import quality, reporting
-from yearbook.operators.figures import first_figures, stored_figures
 from yearbook.operators.panel import NEVER_ZERO, drop_missing, require_rows
+from yearbook.plans.inputs import Inputs
 from yearbook.sinks.folders import save, save_with_quarantine
-from yearbook.sources.tables import Tables, use_all_cores
+from yearbook.sources.tables import use_all_cores
 from yearbook.storage import run_folder
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the long table without its missing values, and report how many rows each indicator lost."""
-    observations = Tables(spark, data_dir).observations
+    observations = Inputs(spark, data_dir).observations
     save(require_rows(drop_missing(observations), "No observation has a value"), run_folder(spark, "clean_long"))
     return quality.null_audit(observations)
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog indicators for which no country has a value, so that their published column is all zeros."""
-    tables = Tables(spark, data_dir)
-    return quality.missing_indicators(tables.observations, tables.indicators)
+    tables = Inputs(spark, data_dir)
+    return quality.missing_indicators(tables.observations, tables.indicators, tables.period)
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key facts of the data set: countries, indicators, period and records."""
-    return quality.panel_profile(Tables(spark, data_dir).observations)
+    tables = Inputs(spark, data_dir)
+    return quality.panel_profile(tables.observations, tables.period)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of years in which a listed country lacks a listed indicator."""
-    tables = Tables(spark, data_dir)
-    return quality.coverage_gaps(tables.observations, tables.countries, tables.catalog)
+    tables = Inputs(spark, data_dir)
+    return quality.coverage_gaps(tables.observations, tables.countries, tables.catalog, tables.period)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the rows that the long table calls for against those that the stored table holds."""
-    tables = Tables(spark, data_dir)
-    return quality.load_reconciliation(tables.observations, tables.stored_panel)
+    tables = Inputs(spark, data_dir)
+    return quality.load_reconciliation(tables.observations, tables.stored_panel, period=tables.period)
 
 
 def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the long table into passing and quarantined rows, and list every rule that a row breaks."""
-    tables = Tables(spark, data_dir)
-    checked = quality.with_broken_rules(use_all_cores(tables.observations), tables.countries, tables.catalog)
+    tables = Inputs(spark, data_dir)
+    observations = use_all_cores(tables.observations)
+    checked = quality.with_broken_rules(observations, tables.countries, tables.catalog, tables.period)
     written = save_with_quarantine(checked, F.size("broken_rules") == 0, run_folder(spark, "validation"))
     if written.count() != tables.observations.count():
         raise IntegrityError("The passing and the quarantined rows do not add up to the input")
@@ -58,21 +60,21 @@ def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored figures that contradict others of their row, for income per head and for the trade share."""
-    return quality.identity_checks(stored_figures(Tables(spark, data_dir).stored_panel))
+    return quality.identity_checks(Inputs(spark, data_dir).stored_figures)
 
 
 def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each exported CSV file still agrees with the stored table."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     return reporting.export_drift(tables.export_lines, tables.stored_panel)
 
 
 def figure_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures of steady indicators that look like a slipped sign or decimal point, with a proposed repair."""
-    return quality.slip_repairs(first_figures(Tables(spark, data_dir).observations, NEVER_ZERO))
+    return quality.slip_repairs(Inputs(spark, data_dir).first_figures(NEVER_ZERO))
 
 
 def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names under which countries were received that differ from the catalog's, and so split panel rows."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     return quality.name_conflicts(tables.observations, tables.countries)

@@ -5,66 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import rankings, scores
-from yearbook.operators.figures import figure_panel, first_figures, stored_figures
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 
 
 def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which country grew most in each bloc: by total GDP growth, mean growth rate and last growth rate."""
-    tables = Tables(spark, data_dir)
-    return rankings.growth_ranking(figure_panel(tables.observations, ["gdp_usd", "gdp_growth_pct"]), tables.countries)
+    tables = Inputs(spark, data_dir)
+    return rankings.growth_ranking(tables.figure_panel(["gdp_usd", "gdp_growth_pct"]), tables.countries)
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked on their gains in life expectancy and in internet use."""
-    tables = Tables(spark, data_dir)
-    figures = first_figures(tables.observations, ["life_expectancy", "internet_users_pct"])
+    tables = Inputs(spark, data_dir)
+    figures = tables.first_figures(["life_expectancy", "internet_users_pct"])
     return rankings.period_change(figures, tables.countries)
 
 
 def latest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed countries ranked from both ends on their last known unemployment and government debt."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     measures = ["unemployment_pct", "debt_pct_gdp"]
-    return rankings.latest_ranking(figure_panel(tables.observations, measures), tables.countries, measures)
+    return rankings.latest_ranking(tables.figure_panel(measures), tables.countries, measures)
 
 
 def cumulative_fdi_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bloc's top three destinations of foreign direct investment over the whole period."""
-    tables = Tables(spark, data_dir)
-    panel = figure_panel(tables.observations, ["fdi_inflows_usd"])
+    tables = Inputs(spark, data_dir)
+    panel = tables.figure_panel(["fdi_inflows_usd"])
     leaders = rankings.cumulative_ranking(panel, tables.countries, "fdi_inflows_usd", top=3)
     return leaders.withColumnsRenamed({"total": "total_fdi_usd", "rank": "fdi_rank"})
 
 
 def trade_balance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked on their trade balance in the latest year that has one."""
-    tables = Tables(spark, data_dir)
-    panel = figure_panel(tables.observations, ["exports_usd", "imports_usd"])
+    tables = Inputs(spark, data_dir)
+    panel = tables.figure_panel(["exports_usd", "imports_usd"])
     return rankings.trade_balance_ranking(panel, tables.countries)
 
 
 def fiscal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked on fiscal health: low government debt first, then its change."""
-    tables = Tables(spark, data_dir)
-    panel = figure_panel(tables.observations, ["debt_pct_gdp", "govt_expenditure_pct_gdp"])
+    tables = Inputs(spark, data_dir)
+    panel = tables.figure_panel(["debt_pct_gdp", "govt_expenditure_pct_gdp"])
     return rankings.fiscal_ranking(panel, tables.countries)
 
 
 def investor_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries scored on their appeal to investors: growth, investment, inflation, unemployment and debt."""
-    tables = Tables(spark, data_dir)
-    panel = figure_panel(tables.observations, scores.measures_of(scores.INVESTOR_APPEAL))
+    tables = Inputs(spark, data_dir)
+    panel = tables.figure_panel(scores.measures_of(scores.INVESTOR_APPEAL))
     return scores.investor_score(panel, tables.countries)
 
 
 def growth_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries scored on the last ten years of growth, population growth and investment."""
-    tables = Tables(spark, data_dir)
-    panel = figure_panel(tables.observations, scores.measures_of(scores.GROWTH_POTENTIAL))
-    return scores.growth_potential(panel, tables.countries)
+    tables = Inputs(spark, data_dir)
+    panel = tables.figure_panel(scores.measures_of(scores.GROWTH_POTENTIAL))
+    return scores.growth_potential(panel, tables.countries, tables.period.last(10))
 
 
 def world_rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly league table of all economies by GDP, and who moved up or down."""
-    return rankings.world_rank_movements(stored_figures(Tables(spark, data_dir).stored_panel))
+    return rankings.world_rank_movements(Inputs(spark, data_dir).stored_figures)

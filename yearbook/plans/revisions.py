@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.model import CURRENT_ACCOUNT
 from yearbook.operators import history, revisions
 from yearbook.operators.figures import distinct_rows
+from yearbook.plans.inputs import Inputs
 from yearbook.sinks.folders import save
+from yearbook.sinks.long_table import LongTable
 from yearbook.sinks.panel_table import PanelTable, backfill_table, upsert_table
-from yearbook.sources.tables import Tables
 from yearbook.storage import run_folder
 
 REPORT_DATES = (datetime.date(2025, 10, 1), datetime.date(2025, 12, 1), datetime.date(2026, 2, 1))
@@ -19,21 +20,21 @@ REPORT_DATES = (datetime.date(2025, 10, 1), datetime.date(2025, 12, 1), datetime
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and revised figures into the stored table, and say what happened to each row."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     table = PanelTable.for_run(spark, distinct_rows(tables.stored_panel))
-    upsert_table(table, tables.observations)
+    upsert_table(table, tables.observations, tables.period)
     return table.read().drop("load_date")
 
 
 def panel_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures that the latest downloads would add, change or no longer back."""
-    tables = Tables(spark, data_dir)
-    return revisions.change_report(tables.stored_panel, tables.observations)
+    tables = Inputs(spark, data_dir)
+    return revisions.change_report(tables.stored_panel, tables.observations, period=tables.period)
 
 
 def indicator_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the current account to the stored table as a new column, and fill in its history."""
-    tables = Tables(spark, data_dir)
+    tables = Inputs(spark, data_dir)
     table = PanelTable.for_run(spark, distinct_rows(tables.stored_panel))
     backfill_table(table, tables.observations, CURRENT_ACCOUNT)
     return table.read()
@@ -41,14 +42,22 @@ def indicator_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the revision history of every figure, with the time in which each version was valid."""
-    return save(history.value_history(Tables(spark, data_dir).observations), run_folder(spark, "value_history"))
+    return save(history.value_history(Inputs(spark, data_dir).observations), run_folder(spark, "value_history"))
+
+
+def observations_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the long table by archiving missing and repeated values. Every first, newest and past value stays."""
+    table = LongTable.for_run(spark, Inputs(spark, data_dir).observations)
+    table.compact()
+    return table.read().drop("source_id", "record_no")
 
 
 def panel_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as it was known on each past report date, so that those reports can be reproduced."""
-    return revisions.panel_as_of(Tables(spark, data_dir).observations, REPORT_DATES)
+    tables = Inputs(spark, data_dir)
+    return revisions.panel_as_of(tables.observations, REPORT_DATES, period=tables.period)
 
 
 def revision_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how strongly each indicator's figures were revised after their first release."""
-    return revisions.revision_statistics(Tables(spark, data_dir).observations)
+    return revisions.revision_statistics(Inputs(spark, data_dir).observations)

@@ -10,7 +10,9 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 # These jobs also return the time of their load, which their statements leave out.
-STAMPED_AT_RUN_TIME = frozenset({"full_refresh_run", "panel_table_refresh", "database_table_load"})
+STAMPED_AT_RUN_TIME = frozenset(
+    {"full_refresh_run", "service_to_table_run", "panel_table_refresh", "database_table_load"}
+)
 
 _USES = "-- uses:"
 

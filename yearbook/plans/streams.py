@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 from yearbook.storage import run_folder
 from yearbook.streaming.feeds import replay
 from yearbook.streaming.job import StreamJob
@@ -14,37 +14,37 @@ from yearbook.streaming.responses import FetchHealth, OutageSessions, ResponseIn
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode responses as they land, and keep a long table of first values up to date."""
-    tables = Tables(spark, data_dir)
-    job = ResponseIngest(spark, run_folder(spark, "response_ingest"), tables.countries, tables.catalog)
+    tables = Inputs(spark, data_dir)
+    job = ResponseIngest(spark, run_folder(spark, "response_ingest"), tables.countries, tables.catalog, tables.period)
     return _replayed(job, tables)
 
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the wide panel current as new and revised observations arrive."""
-    return _replayed(PanelUpsert(spark, run_folder(spark, "panel_upsert")), Tables(spark, data_dir))
+    tables = Inputs(spark, data_dir)
+    return _replayed(PanelUpsert(spark, run_folder(spark, "panel_upsert"), period=tables.period), tables)
 
 
 def stream_bloc_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each bloc's yearly GDP total current while its members' figures arrive and are revised."""
-    tables = Tables(spark, data_dir)
-    return _replayed(BlocTotals(spark, run_folder(spark, "bloc_totals"), tables.countries), tables)
+    tables = Inputs(spark, data_dir)
+    return _replayed(BlocTotals(spark, run_folder(spark, "bloc_totals"), tables.countries, tables.period), tables)
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when the values received for one figure disagree by more than five percent."""
-    return _replayed(RevisionAlerts(spark, run_folder(spark, "revision_alerts")), Tables(spark, data_dir))
+    return _replayed(RevisionAlerts(spark, run_folder(spark, "revision_alerts")), Inputs(spark, data_dir))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a running download: calls, retries, errors and latency for every ten minutes."""
-    return _replayed(FetchHealth(spark, run_folder(spark, "fetch_health")), Tables(spark, data_dir))
+    return _replayed(FetchHealth(spark, run_folder(spark, "fetch_health")), Inputs(spark, data_dir))
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group a running download's failed calls into outages per indicator."""
-    return _replayed(OutageSessions(spark, run_folder(spark, "outage_sessions")), Tables(spark, data_dir))
+    return _replayed(OutageSessions(spark, run_folder(spark, "outage_sessions")), Inputs(spark, data_dir))
 
 
-def _replayed(job: StreamJob, tables: Tables) -> DataFrame:
-    stream = replay(tables, job, f"{job.folder}/feed")
-    return job.catch_up(stream, expected_rows=tables.read(job.source).count())
+def _replayed(job: StreamJob, tables: Inputs) -> DataFrame:
+    return job.catch_up(replay(tables, job.source, f"{job.folder}/feed"))

@@ -6,81 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.model import CURRENT_ACCOUNT
 from yearbook.operators import trends
-from yearbook.operators.figures import figure_panel, first_figures, first_series
-from yearbook.sources.tables import Tables
+from yearbook.plans.inputs import Inputs
 
 
 def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and compound yearly growth of each country's output, income, population and trade."""
     levels = ["gdp_usd", "gdp_per_capita", "population", "exports_usd", "imports_usd"]
-    return trends.period_growth(first_figures(Tables(spark, data_dir).observations, levels))
+    return trends.period_growth(Inputs(spark, data_dir).first_figures(levels))
 
 
 def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run direction of every indicator in every country."""
-    return trends.trend_slope(first_series(Tables(spark, data_dir).observations))
+    return trends.trend_slope(Inputs(spark, data_dir).first_series())
 
 
 def macro_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each country's growth and inflation have been."""
-    return trends.stability(first_figures(Tables(spark, data_dir).observations, ["gdp_growth_pct", "inflation_pct"]))
+    return trends.stability(Inputs(spark, data_dir).first_figures(["gdp_growth_pct", "inflation_pct"]))
 
 
 def rolling_five_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-year means and volatility of growth, inflation and unemployment."""
     rates = ["gdp_growth_pct", "inflation_pct", "unemployment_pct"]
-    return trends.rolling_rates(first_figures(Tables(spark, data_dir).observations, rates), years=5)
+    return trends.rolling_rates(Inputs(spark, data_dir).first_figures(rates), years=5)
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's GDP changed from year to year, and since its first year."""
-    trend = trends.yearly_trend(figure_panel(Tables(spark, data_dir).observations, ["gdp_usd"]))
+    trend = trends.yearly_trend(Inputs(spark, data_dir).figure_panel(["gdp_usd"]))
     return trend.withColumnsRenamed({"previous": "previous_usd", "index": "gdp_index"})
 
 
 def shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard the shock of 2020 hit each country, and when its GDP recovered."""
-    return trends.shock_impact(figure_panel(Tables(spark, data_dir).observations, ["gdp_usd", "gdp_growth_pct"]))
+    return trends.shock_impact(Inputs(spark, data_dir).figure_panel(["gdp_usd", "gdp_growth_pct"]))
 
 
 def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's years in trade deficit, and their longest unbroken run."""
-    return trends.deficit_streaks(figure_panel(Tables(spark, data_dir).observations, ["exports_usd", "imports_usd"]))
+    return trends.deficit_streaks(Inputs(spark, data_dir).figure_panel(["exports_usd", "imports_usd"]))
 
 
 def current_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries lend to the rest of the world and which borrow from it."""
-    panel = figure_panel(Tables(spark, data_dir).observations, [CURRENT_ACCOUNT, "gdp_usd"])
+    panel = Inputs(spark, data_dir).figure_panel([CURRENT_ACCOUNT, "gdp_usd"])
     return trends.current_account_positions(panel)
 
 
 def internet_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a tenth, half and three quarters of each country's people were online for good."""
     measure = "internet_users_pct"
-    return trends.adoption_milestones(figure_panel(Tables(spark, data_dir).observations, [measure]), measure)
+    return trends.adoption_milestones(Inputs(spark, data_dir).figure_panel([measure]), measure)
 
 
 def peak_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each country's foreign direct investment has fallen from its peak."""
-    return trends.peak_decline(figure_panel(Tables(spark, data_dir).observations, ["fdi_inflows_usd"]))
+    return trends.peak_decline(Inputs(spark, data_dir).figure_panel(["fdi_inflows_usd"]))
 
 
 def real_gdp_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A volume index of output, free of prices and exchange rates."""
-    return trends.real_gdp_index(figure_panel(Tables(spark, data_dir).observations, ["gdp_growth_pct"]))
+    return trends.real_gdp_index(Inputs(spark, data_dir).figure_panel(["gdp_growth_pct"]))
 
 
 def recession_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recession with its length, depth and rebound."""
-    return trends.recession_episodes(figure_panel(Tables(spark, data_dir).observations, ["gdp_growth_pct"]))
+    return trends.recession_episodes(Inputs(spark, data_dir).figure_panel(["gdp_growth_pct"]))
 
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse indicators with their gaps filled from neighbouring years."""
     sparse = ["debt_pct_gdp", "govt_expenditure_pct_gdp", "literacy_rate", "health_expenditure_pct_gdp"]
-    return trends.interpolate_gaps(first_figures(Tables(spark, data_dir).observations, sparse))
+    tables = Inputs(spark, data_dir)
+    return trends.interpolate_gaps(tables.first_figures(sparse), tables.period.end)
 
 
 def outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures far from their country's usual level, be they crises or reporting slips."""
-    return trends.outlier_years(first_series(Tables(spark, data_dir).observations))
+    return trends.outlier_years(Inputs(spark, data_dir).first_series())

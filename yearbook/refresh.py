@@ -1,7 +1,8 @@
-"""The refresh: from landed responses to the published CSV and table, with an audit of the run."""
+"""The refresh: from the service or its landed responses to the published CSV and table, with an audit of the run."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,20 +13,25 @@ from yearbook.errors import YearbookError
 from yearbook.model import COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, REQUEST, Period
 from yearbook.operators.figures import pivot_first
 from yearbook.operators.panel import drop_missing, require_rows
+from yearbook.operators.requests import first_pages
 from yearbook.operators.responses import parsed_answers, sequenced_records
 from yearbook.sinks.csv_files import write_csv
+from yearbook.sinks.database import DatabaseTable, write_jdbc
 from yearbook.sinks.loading import LoadReport, load_rows
 from yearbook.sinks.panel_table import PanelTable, load_prepared
 from yearbook.sources.catalog import IndicatorCatalog
+from yearbook.sources.download import Transport, download
 from yearbook.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RefreshConfig:
     """What a refresh covers and where it publishes.
 
-    With ``load_table`` off it touches no table. ``audit`` adds the audit record of the load, at the
-    price of keeping all decoded records in a checkpoint.
+    The table is one in the Spark catalog, one in a SQL ``database``, or both. With ``load_table`` off it touches
+    neither. ``audit`` adds the audit record of the load, at the price of keeping all decoded records in a checkpoint.
     """
 
     csv_folder: str
@@ -35,13 +41,22 @@ class RefreshConfig:
     audit: bool = False
     period: Period = REPORTING_PERIOD
     measures: Sequence[str] = MEASURES
+    database: DatabaseTable | None = None
 
     def __post_init__(self) -> None:
-        if self.load_table and not (self.table_name and self.table_folder):
-            raise YearbookError("Loading the table needs its name and its folder")
+        if self.load_table and not (self.has_catalog_table or self.database):
+            raise YearbookError("Loading the table needs its name and its folder, or a database")
         if self.audit and not self.load_table:
             raise YearbookError("The audit counts the stored rows, so it needs the table load")
 
+    @property
+    def has_catalog_table(self) -> bool:
+        return bool(self.table_name and self.table_folder)
+
+    @property
+    def database_rejects_folder(self) -> str:
+        return f"{self.csv_folder.rstrip('/')}_rejected_by_database"
+
 
 @dataclass(frozen=True)
 class RefreshResult:
@@ -51,20 +66,33 @@ class RefreshResult:
     audit: DataFrame | None = None
 
 
+def refresh_from_service(
+    transport: Transport, landing_folder: str, countries: DataFrame, catalog: IndicatorCatalog, config: RefreshConfig
+) -> RefreshResult:
+    """Download every country and indicator, and then :func:`run_refresh`. The same call resumes a stopped run."""
+    landed = download(first_pages(countries, catalog), transport, landing_folder)
+    pages, failed, records = landed.agg(F.count("*"), F.count_if(~F.col("succeeded")), F.sum("records")).first()
+    log.info("Fetched %d records on %d pages, of which %d ran out of attempts", records or 0, pages, failed)
+    return run_refresh(landed, countries, catalog, config)
+
+
 def run_refresh(
     responses: DataFrame, countries: DataFrame, catalog: IndicatorCatalog, config: RefreshConfig
 ) -> RefreshResult:
     """Publish the panel as CSV and, if switched on, as a table. Without any value it stops before writing.
 
-    Running it again is always safe: both outputs are replaced, never added to.
+    Running it again is always safe: all outputs are replaced, never added to.
     """
     answers = materialize(parsed_answers(responses)) if config.audit else parsed_answers(responses)
     panel = materialize(build_panel(answers, countries, catalog, config.period, config.measures))
     write_csv(require_rows(panel, "No value could be decoded from the responses"), config.csv_folder)
     if not config.load_table:
         return RefreshResult()
-    table = PanelTable(responses.sparkSession, config.table_name, config.table_folder, config.measures)
-    load = load_prepared(table, panel)
+    if config.has_catalog_table:
+        table = PanelTable(responses.sparkSession, config.table_name, config.table_folder, config.measures)
+        load = load_prepared(table, panel)
+    if config.database:
+        load = write_jdbc(config.database, panel, config.database_rejects_folder)
     return RefreshResult(load, audit_record(answers, countries, catalog, load, config.period) if config.audit else None)
 
 

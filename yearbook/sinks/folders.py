@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,8 @@ _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "outc
 # Release marks are filed in groups, so that a long-running stream need not list them all for every batch.
 RELEASES_PER_FOLDER = 128
 
+CHANGES = "changes"
+
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that supersedes an earlier output in ``folder``, and refuses a place that holds anything else."""
@@ -44,19 +47,29 @@ def save_with_quarantine(rows: DataFrame, passes: Column, folder: str) -> DataFr
 class Versions:
     """Write-once Parquet folders, which count only once they are released. Meant for one writer at a time.
 
-    A job that stops half-way leaves a folder that no reader looks at. Nothing is ever deleted here.
+    A version holds either the whole table or, if its kind is ``CHANGES``, rows on top of the versions before it.
+    A job that stops half-way leaves a folder that no reader looks at.
     """
 
     spark: SparkSession
     folder: str
 
-    def recent(self) -> list[str]:
-        """The names of at least the last ``RELEASES_PER_FOLDER`` released versions, oldest first."""
-        groups = storage.list_names(self.spark, f"{self.folder}/_released")[-2:]
-        return [name for group in groups for name in storage.list_names(self.spark, f"{self.folder}/_released/{group}")]
+    def newest_first(self) -> Iterator[str]:
+        """The names of the released versions. Older marks are listed only when they are reached."""
+        for group in reversed(storage.list_names(self.spark, f"{self.folder}/_released")):
+            yield from reversed(storage.list_names(self.spark, f"{self.folder}/_released/{group}"))
 
     def latest(self) -> str | None:
-        return max(self.recent(), default=None)
+        return next(self.newest_first(), None)
+
+    def current(self) -> list[str]:
+        """The versions that make up the table now: the last whole one and the changes since, oldest first."""
+        names = []
+        for name in self.newest_first():
+            names.append(name)
+            if name.split("_")[1] != CHANGES:
+                break
+        return names[::-1]
 
     def next_number(self) -> int:
         return _number(self.latest() or "0") + 1
@@ -64,10 +77,10 @@ class Versions:
     def path(self, version: str) -> str:
         return f"{self.folder}/{version}"
 
-    def write(self, rows: DataFrame, kind: str) -> str:
-        """Write the next version, labelled with ``kind``, and return its name."""
-        version = storage.unique_name(f"{self.next_number():09d}_{kind}")
-        rows.write.parquet(self.path(version))
+    def write(self, rows: DataFrame, kind: str, *partition_by: str) -> storage.OwnFolder:
+        """Write the next version, labelled with ``kind``. The name of its folder is that of the version."""
+        version = storage.OwnFolder(self.spark, self.folder, f"{self.next_number():09d}_{kind}")
+        rows.write.mode("append").partitionBy(*partition_by).parquet(version.location)
         return version
 
     def release(self, version: str) -> None:

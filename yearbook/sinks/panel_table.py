@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yearbook import storage
 from yearbook.errors import EmptyInputError, IntegrityError
-from yearbook.model import MEASURES
+from yearbook.model import MEASURES, REPORTING_PERIOD, Period
 from yearbook.operators import revisions
 from yearbook.operators.panel import fits_table
 from yearbook.operators.reporting import VIEW_COLUMNS
@@ -84,7 +84,7 @@ class PanelTable:
         self.ensure()
         if "load_date" not in rows.columns:
             rows = rows.withColumn("load_date", F.current_timestamp())
-        version = self._versions.write(rows, "load")
+        version = self._versions.write(rows, "load").name
         if expected_rows is not None:
             written = self.spark.read.schema(rows.schema).parquet(self._versions.path(version)).count()
             if written != expected_rows:
@@ -117,9 +117,9 @@ def load_prepared(table: PanelTable, rows: DataFrame) -> LoadReport:
     return loading.reconcile_counts(table.name, prepared, rejected, table.read().count())
 
 
-def upsert_table(table: PanelTable, observations: DataFrame) -> None:
-    """Merge the newest figures into the table. New rows that are too wide are set aside; none is deleted."""
-    merged = storage.materialize(revisions.merge_newest(table.read(), observations, table.measures))
+def upsert_table(table: PanelTable, observations: DataFrame, period: Period = REPORTING_PERIOD) -> None:
+    """Merge in the newest figures of the period. New rows that are too wide are set aside; none is deleted."""
+    merged = storage.materialize(revisions.merge_newest(table.read(), observations, table.measures, period))
     action = F.col("merge_action")
     is_rejected = (action == "inserted") & ~fits_table()
     save(merged.where(is_rejected), table.rejects_folder)

@@ -22,20 +22,26 @@ ship_with_tasks(__name__)
 
 TIMEOUT = "timeout"
 _YEAR = re.compile("[0-9]{4}")
-_INT32 = range(-(2**31), 2**31)
+
+# An answer that announces still more pages is recorded with this many.
+LARGEST_PAGE_COUNT = 2**63 - 1
 
 
 class Answer(NamedTuple):
-    """What one call brought back. Without an answer from the service, only ``error`` is set."""
+    """What one call brought back. Without an answer from the service, only ``error`` is set.
+
+    ``recorded_id`` is the id under which an earlier download recorded the answer, if it is such a one.
+    """
 
     http_status: int | None = None
     body: str | None = None
     error: str | None = None
-    response_id: int | None = None
+    recorded_id: int | None = None
 
 
 # Takes the request's row, the number of the attempt and the timeout in seconds.
 Call = Callable[[Mapping[str, Any], int, float], Answer]
+Wait = Callable[[float], None]
 
 
 @dataclass(frozen=True)
@@ -89,7 +95,7 @@ def inspect_answer(answer: Answer) -> tuple[int, int | None] | None:
     if records is not None and not (isinstance(records, list) and all(map(_is_record, records))):
         return None
     pages = paging.get("pages") if isinstance(paging, dict) else None
-    return len(records or ()), pages if type(pages) is int and pages in _INT32 else None
+    return len(records or ()), min(pages, LARGEST_PAGE_COUNT) if type(pages) is int and pages > 0 else None
 
 
 def _refuse_constant(name: str) -> None:
@@ -104,14 +110,14 @@ def _is_record(record: object) -> bool:
     )
 
 
-def fetch_page(
-    request: Mapping[str, Any], call: Call, policy: RetryPolicy, wait: Callable[[float], None] = time.sleep
-) -> dict[str, Any]:
-    """The final answer for one page, usable or not, as a row of the landing table."""
+def fetch_page(request: Mapping[str, Any], call: Call, policy: RetryPolicy, wait: Wait = time.sleep) -> dict[str, Any]:
+    """The final answer for one page, usable or not, and the calls that failed before it, as a row to land."""
+    made = []
     for attempt in range(1, policy.attempts + 1):
         requested_at, started = datetime.datetime.now(datetime.UTC), time.monotonic()
         answer = call(request, attempt, policy.timeout)
-        elapsed = time.monotonic() - started
+        elapsed_ms = round(1000 * (time.monotonic() - started))
+        made.append({**answer._asdict(), "attempt": attempt, "requested_at": requested_at, "elapsed_ms": elapsed_ms})
         content = inspect_answer(answer)
         if content or attempt == policy.attempts:
             break
@@ -119,15 +125,18 @@ def fetch_page(
     if policy.between_requests:
         wait(policy.between_requests)
     records, pages = content or (0, None)
-    timing = {"attempt": attempt, "requested_at": requested_at, "elapsed_ms": round(1000 * elapsed)}
-    return {**request, **answer._asdict(), **timing, "succeeded": bool(content), "records": records, "pages": pages}
+    outcome = {"succeeded": bool(content), "records": records, "pages": pages, "earlier_calls": made[:-1]}
+    return {**request, **made[-1], **outcome}
 
 
 def fetch_batches(
-    batches: Iterator[pa.RecordBatch], call: Call, policy: RetryPolicy, schema: pa.Schema, pages_per_batch: int = 500
+    batches: Iterator[pa.RecordBatch],
+    fetch: Callable[[Mapping[str, Any]], dict[str, Any]],
+    schema: pa.Schema,
+    pages_per_batch: int = 500,
 ) -> Iterator[pa.RecordBatch]:
     """Fetch a task's requests in turn, handing the answers back in portions that bound its memory."""
     for batch in batches:
         for start in range(0, batch.num_rows, pages_per_batch):
             requests = batch.slice(start, pages_per_batch).to_pylist()
-            yield pa.RecordBatch.from_pylist([fetch_page(request, call, policy) for request in requests], schema)
+            yield pa.RecordBatch.from_pylist([fetch(request) for request in requests], schema)

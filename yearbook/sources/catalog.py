@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yearbook.errors import YearbookError
 from yearbook.functions.evaluation import constant
+from yearbook.model import MEASURES
 
 MAX_INDICATORS = 50_000
 
@@ -61,6 +62,11 @@ class IndicatorCatalog:
     def __len__(self) -> int:
         return len(self.codes)
 
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """The columns of a panel that has room for this catalog: the standard ones, and then any others."""
+        return tuple(dict.fromkeys([*MEASURES, *self.names]))
+
     def code_array(self) -> Column:
         return constant(self.codes, "array<string>")
 

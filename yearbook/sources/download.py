@@ -8,32 +8,40 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-import math
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yearbook import storage
-from yearbook.model import PAGE
-from yearbook.operators.requests import Service, later_pages
+from yearbook.model import PAGE, REQUEST
+from yearbook.operators.requests import LAST_PAGE, Service, later_pages, overlong
+from yearbook.sinks.folders import save
 from yearbook.sources import calls
-from yearbook.sources.calls import Call, RetryPolicy
+from yearbook.sources.calls import Call, RetryPolicy, Wait
 from yearbook.sources.tables import SCHEMAS
 
-LANDED_SCHEMA = f"{SCHEMAS['api_responses']}, succeeded boolean, records int, pages int"
+log = logging.getLogger(__name__)
+
+_CALL = "attempt int, requested_at timestamp, elapsed_ms int, http_status int, error string, body string"
+LANDED_SCHEMA = (
+    f"{SCHEMAS['api_responses']}, succeeded boolean, records int, pages bigint, recorded_id bigint, "
+    f"earlier_calls array<struct<{_CALL}>>"
+)
 
 
 @dataclass(frozen=True)
 class Transport:
     """A way to get answers.
 
-    ``prepare`` adds to the requests whatever ``call`` needs on the executors. ``lanes`` limits the
-    calls in flight. After at most about ``pages_per_commit`` pages the answers are committed, which
-    bounds the work that a stop can lose.
+    ``prepare`` adds to the requests whatever ``call`` needs on the executors, and ``wait`` passes the pauses of
+    the ``policy``. ``lanes`` limits the calls in flight. After at most ``pages_per_commit`` pages the answers are
+    committed, which bounds the work that a stop can lose.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -41,6 +49,7 @@ class Transport:
     policy: RetryPolicy = RetryPolicy()
     lanes: int | None = None
     pages_per_commit: int | None = None
+    wait: Wait = time.sleep
 
 
 def http_transport(
@@ -56,14 +65,18 @@ def http_transport(
 
 
 def recorded_transport(responses: DataFrame, policy: RetryPolicy = calls.NO_WAITS) -> Transport:
-    """Answer from an earlier download: the nth call for a page gets its nth distinct response."""
-    turn = F.row_number().over(Window.partitionBy(*PAGE).orderBy("response_id"))
+    """Answer from an earlier download: the nth call for a page gets its nth distinct response.
+
+    The bodies are shuffled once. Dropping copies, numbering the turns and the join all use that partitioning.
+    """
+    turns = Window.partitionBy(*PAGE).orderBy("response_id")
+    is_copy = F.col("response_id").eqNullSafe(F.lag("response_id").over(turns))
+    answer = F.struct(F.col("response_id").alias("recorded_id"), "http_status", "error", "body")
     recordings = (
-        responses.dropDuplicates([*PAGE, "response_id"])
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= policy.attempts)
+        responses.withColumn("is_used", ~is_copy & (F.dense_rank().over(turns) <= policy.attempts))
+        .where("is_used")
         .groupBy(*PAGE)
-        .agg(F.sort_array(F.collect_list(F.struct("response_id", "http_status", "error", "body"))).alias("recorded"))
+        .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
     )
 
     def prepare(requests: DataFrame) -> DataFrame:
@@ -73,59 +86,89 @@ def recorded_transport(responses: DataFrame, policy: RetryPolicy = calls.NO_WAIT
     return Transport(prepare, calls.call_recording, policy)
 
 
+def rehearsal(transport: Transport, responses: DataFrame) -> Transport:
+    """``transport`` with its addresses, lanes and attempts, but answered from an earlier download without pauses."""
+    recorded = recorded_transport(responses, dataclasses.replace(calls.NO_WAITS, attempts=transport.policy.attempts))
+    return dataclasses.replace(
+        recorded, prepare=lambda requests: recorded.prepare(transport.prepare(requests)), lanes=transport.lanes
+    )
+
+
 def fetch_responses(requests: DataFrame, transport: Transport) -> DataFrame:
     """The final answer to each requested page. A page that runs out of attempts is a row, not an error."""
-    prepared = transport.prepare(requests.select(*PAGE))
+    prepared = transport.prepare(requests)
     if transport.lanes:
         prepared = prepared.repartition(transport.lanes, *PAGE)
     schema = StructType.fromDDL(LANDED_SCHEMA)
-    fetch = functools.partial(
-        calls.fetch_batches, call=transport.call, policy=transport.policy, schema=to_arrow_schema(schema)
-    )
-    return prepared.mapInArrow(fetch, schema)
+    fetch = functools.partial(calls.fetch_page, call=transport.call, policy=transport.policy, wait=transport.wait)
+    task = functools.partial(calls.fetch_batches, fetch=fetch, schema=to_arrow_schema(schema))
+    return prepared.mapInArrow(task, schema)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers that downloads have landed. They can stand wherever the table of responses does."""
+    """One row per page that downloads have landed: its final answer, and in ``earlier_calls`` those before it."""
     return spark.read.schema(LANDED_SCHEMA).parquet(folder)
 
 
-def download(requests: DataFrame, transport: Transport, folder: str, retry_failed: bool = False) -> DataFrame:
+def read_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per call of the landed pages, failed ones included. It can stand wherever the table of responses does."""
+    landed, columns = read_landed(spark, folder), StructType.fromDDL(_CALL).names
+    every_call = F.array_append(F.coalesce("earlier_calls", F.array()), F.struct(*columns))
+    calls_after = F.zeroifnull(F.col("attempt") - F.col("call.attempt"))
+    response_id = (F.col("response_id") - calls_after).alias("response_id")
+    return landed.withColumn("call", F.explode(every_call)).select(response_id, *PAGE, "call.*")
+
+
+def download(
+    requests: DataFrame, transport: Transport, folder: str, retry_failed: bool = False, most_pages: int = LAST_PAGE
+) -> DataFrame:
     """Land the requested pages and the later pages that they announce, and return all that is landed.
 
     Pages that ``folder`` already holds are skipped, so the same call resumes a stopped download. With
-    ``retry_failed``, pages that ran out of attempts in an earlier run are asked for and landed anew.
+    ``retry_failed``, pages that ran out of attempts in an earlier run are asked for and landed anew. A request that
+    announces more than ``most_pages`` pages is not followed, but reported through :func:`report_overlong`.
     """
-    spark = requests.sparkSession
+    spark, requests = requests.sparkSession, requests.select(*PAGE)
     storage.make_folder(spark, folder)
 
     def missing(pages: DataFrame) -> DataFrame:
         landed = read_landed(spark, folder)
         return pages.join(landed.where("succeeded") if retry_failed else landed, list(PAGE), "left_anti")
 
-    _land(missing(requests), transport, folder)
-    announced = later_pages(read_landed(spark, folder).where(F.col("page") == 1))
-    _land(missing(announced.join(requests, list(PAGE), "left_anti")), transport, folder)
+    is_first = F.col("page") == 1
+    _land(missing(requests), is_first, transport, folder)
+    answered = read_landed(spark, folder).where(is_first)
+    report_overlong(overlong(answered, most_pages), folder)
+    _land(missing(later_pages(answered, most_pages).unionByName(requests).distinct()), ~is_first, transport, folder)
     return read_landed(spark, folder)
 
 
-def _land(requests: DataFrame, transport: Transport, folder: str) -> None:
-    spark = requests.sparkSession
-    for portion in _portions(requests, transport.pages_per_commit):
-        new_id = F.monotonically_increasing_id() + _last_response_id(spark, folder) + 1
-        answers = fetch_responses(portion, transport).withColumn("response_id", F.coalesce("response_id", new_id))
-        answers.write.mode("append").parquet(folder)
+def report_overlong(requests: DataFrame, folder: str) -> None:
+    """If there are requests whose later pages are not asked for, warn and list them in ``folder/_reports/overlong``."""
+    if not requests.isEmpty():
+        place = f"{folder}/_reports/overlong"
+        log.warning("%d requests announce too many pages to follow; see %s", save(requests, place).count(), place)
 
 
-def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    """Deal all of the requests into portions of about ``size``."""
-    if size is None:
-        return [requests]
-    pending = storage.materialize(requests)
-    count = math.ceil(pending.count() / size)
-    portion = F.pmod(F.xxhash64(*PAGE), F.lit(count))
-    return [pending.where(portion == number) for number in range(count)]
+def _land(pages: DataFrame, is_due: Column, transport: Transport, folder: str) -> None:
+    """Fetch those ``pages`` that are due, one portion after the other.
 
-
-def _last_response_id(spark: SparkSession, folder: str) -> int:
-    return read_landed(spark, folder).agg(F.max("response_id")).first()[0] or 0
+    They are numbered and filed by portion once, so a portion costs the same however many there are. Ids rise with
+    the page, lie above all landed ones, and leave room for every attempt.
+    """
+    spark, size = pages.sparkSession, transport.pages_per_commit
+    last_id = F.zeroifnull(read_landed(spark, folder).agg(F.max("response_id")).scalar())
+    numbered = pages.where(is_due).orderBy("page", *REQUEST).withColumn("number", F.monotonically_increasing_id())
+    pending = numbered.select(
+        *PAGE,
+        (last_id + F.col("number") * transport.policy.attempts).alias("response_id"),
+        F.format_string("%019d", F.expr(f"number DIV {size}") if size else F.lit(0)).alias("portion"),
+    )
+    with storage.scratch_folder(spark, "download") as scratch:
+        pending.write.partitionBy("portion").parquet(f"{scratch}/pending")
+        for name in storage.list_names(spark, f"{scratch}/pending"):
+            if name.startswith("portion="):
+                portion = spark.read.schema(pending.drop("portion").schema).parquet(f"{scratch}/pending/{name}")
+                # Stated again, the condition also reaches the scan of whatever the transport joins in.
+                answers = fetch_responses(portion.where(is_due), transport)
+                answers.withColumn("response_id", F.expr("response_id + attempt")).write.mode("append").parquet(folder)

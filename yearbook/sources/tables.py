@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.model import MEASURES
+from yearbook.sinks.folders import Versions
 from yearbook.sources.catalog import IndicatorCatalog
 
 
@@ -40,8 +41,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The Parquet data at ``path``, as the input table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """The input table ``name`` from plain Parquet at ``path``, or from the folder of a table that the library keeps."""
+    versions = Versions(spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(*([*map(versions.path, versions.current())] or [path]))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.sources.tables import SCHEMAS, Tables, read_table
-from yearbook.streaming.job import StreamJob
 
 
 def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -15,16 +14,13 @@ def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(tables: Tables, job: StreamJob, staging_folder: str, batches: int = 3) -> DataFrame:
-    """The whole source table of a job as a stream of about ``batches`` batches, as for building up its state.
+def replay(tables: Tables, table: str, feed_folder: str, batches: int = 3) -> DataFrame:
+    """Every row and column of a table as a stream of about ``batches`` batches, as for building up a job's state.
 
-    A folder with enough files is streamed where it lies. Otherwise the table is first cut, in its own order,
-    into files in ``staging_folder``; what the job ignores anyway is not copied.
+    A stream takes whole files, so the table is first cut, in its own order, into even ones in ``feed_folder``.
     """
-    spark, rows, folder = tables.spark, tables.read(job.source), tables.path(job.source)
-    if len(rows.inputFiles()) < max(batches, 2):
-        relevant, folder = job.relevant(rows), staging_folder
-        rows_per_file = math.ceil(relevant.count() / (batches * spark.sparkContext.defaultParallelism))
-        relevant.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(read_table(spark, job.source, folder).inputFiles())
-    return file_stream(spark, job.source, folder, math.ceil(files / batches))
+    spark, rows = tables.spark, tables.read(table)
+    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed_folder)
+    files = len(read_table(spark, table, feed_folder).inputFiles())
+    return file_stream(spark, table, feed_folder, math.ceil(files / batches))

@@ -19,8 +19,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-PARTITIONS = "spark.sql.shuffle.partitions"
-ROWS_PER_STATE_PARTITION = 100_000
 
 _STARTING = threading.Lock()
 
@@ -52,11 +50,10 @@ class StreamJob(abc.ABC):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def start(self, stream: DataFrame, interval: str | None = None, expected_rows: int | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every ``interval``; without one, stop once all that has arrived is processed.
 
-        The first start fixes the number of state partitions, and each writes files in every batch. It is that
-        of the session's shuffles, or lower if the ``expected_rows`` of the whole stream would not fill them.
+        The first start fixes the number of state partitions at that of the session's shuffles.
         """
         writer = (
             self.changes(self.relevant(stream))
@@ -66,17 +63,13 @@ class StreamJob(abc.ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         # A query copies the session's settings when it starts.
-        with _STARTING, temporary_settings(self.spark, self._state_settings(expected_rows)):
+        with _STARTING, temporary_settings(self.spark, self._state_settings()):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""
-        self.start(stream, expected_rows=expected_rows).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.result()
 
-    def _state_settings(self, expected_rows: int | None) -> dict[str, str]:
-        conf = self.spark.conf
-        settings = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-        if expected_rows is not None:
-            settings[PARTITIONS] = str(min(int(conf.get(PARTITIONS)), 1 + expected_rows // ROWS_PER_STATE_PARTITION))
-        return settings
+    def _state_settings(self) -> dict[str, str]:
+        return {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}

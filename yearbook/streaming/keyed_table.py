@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearbook.sinks.folders import RELEASES_PER_FOLDER, Versions
+from yearbook import storage
+from yearbook.session import shuffle_partitions
+from yearbook.sinks.folders import CHANGES, Versions
 
-_SNAPSHOT = "snapshot"
+# The values of ``cluster_by`` hash to this many slots, and each folder of a version holds a range of them.
+SLOTS = 65_536
 
 
 class KeyedTable:
@@ -18,6 +23,10 @@ class KeyedTable:
     An upsert writes only its own rows, and every ``max_changes`` upserts are folded into a new
     snapshot. Of two rows with one key, the one of lowest ``precedence`` stays, else the later one.
     Repeating an upsert changes nothing, so a batch that is replayed after a stop counts once.
+
+    A row that meets the SQL condition ``withdrawn`` takes its key out of the table. With ``cluster_by``, one of the
+    keys, the files are laid out so that :meth:`read_matching` skips most of them. A version that this object wrote
+    is removed once two later snapshots exist, which leaves readers time to finish.
     """
 
     def __init__(
@@ -28,40 +37,68 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         max_changes: int = 16,
+        withdrawn: str = "false",
+        cluster_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = f"{schema}, _version int"
         self._keys = keys
         self._precedence = precedence
-        self._max_changes = min(max_changes, RELEASES_PER_FOLDER // 2)
+        self._max_changes = max_changes
+        self._withdrawn = withdrawn
+        self._cluster_by = cluster_by
+        self._written: list[storage.OwnFolder] = []
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge in ``changes``, which has at most one row per key, and return them as written."""
-        if len(self._current_versions()) >= self._max_changes:
-            self.replace(self.read())
-        return self._merged([self._append(changes, "changes")])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._append(rows, _SNAPSHOT)
+        current = self._versions.current()
+        if len(current) >= self._max_changes:
+            self._append(self.read(), "snapshot")
+            while self._written[0].name < current[0]:
+                self._written.pop(0).remove()
+        return self._scan([self._append(changes, CHANGES)]).drop("_version")
 
     def read(self) -> DataFrame:
-        return self._merged(self._current_versions())
+        return self._merged(self._scan(map(self._versions.path, self._versions.current())))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted``, whose columns are keys and include ``cluster_by``.
+
+        Folders without such a row are not opened, and the other rows are dropped before versions are merged.
+        """
+        slots = sorted(slot for (slot,) in wanted.select(self._slot()).distinct().collect())
+
+        def holds_any(name: str) -> bool:
+            first, end = map(int, name.removeprefix("slots=").split("-"))
+            return bisect.bisect_left(slots, first) < bisect.bisect_left(slots, end)
+
+        folders = (
+            f"{version}/{name}"
+            for version in map(self._versions.path, self._versions.current())
+            for name in storage.list_names(self._spark, version)
+            if name.startswith("slots=") and holds_any(name)
+        )
+        return self._merged(self._scan(folders).join(wanted, wanted.columns, "left_semi"))
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(self._cluster_by), F.lit(SLOTS))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _merged(self, versions: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._versions.path, versions))
-        if len(versions) > 1:
-            contenders = Window.partitionBy(*self._keys).orderBy(*self._precedence, F.desc("_version"))
-            rows = rows.withColumn("_place", F.row_number().over(contenders)).where(F.col("_place") == 1)
-        return rows.drop("_version", "_place")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        contenders = Window.partitionBy(*self._keys).orderBy(*self._precedence, F.desc("_version"))
+        winners = rows.withColumn("_place", F.row_number().over(contenders)).where(F.col("_place") == 1)
+        return winners.where(~F.expr(self._withdrawn)).drop("_version", "_place")
 
     def _append(self, rows: DataFrame, kind: str) -> str:
-        version = self._versions.write(rows.withColumn("_version", F.lit(self._versions.next_number())), kind)
-        self._versions.release(version)
-        return version
-
-    def _current_versions(self) -> list[str]:
-        """The last snapshot and all that followed it."""
-        released = self._versions.recent()
-        return released[max((index for index, name in enumerate(released) if _SNAPSHOT in name), default=0) :]
+        rows, layout = rows.withColumn("_version", F.lit(self._versions.next_number())), []
+        if self._cluster_by:
+            width = math.ceil(SLOTS / shuffle_partitions(self._spark))
+            first, layout = self._slot() - self._slot() % width, ["slots"]
+            rows = rows.withColumn("slots", F.concat_ws("-", first, first + width)).hint("rebalance", "slots")
+        version = self._versions.write(rows, kind, *layout)
+        self._versions.release(version.name)
+        self._written.append(version)
+        return version.location

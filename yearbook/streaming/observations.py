@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.numeric import is_finite
-from yearbook.model import CELL, COUNTRY_YEAR, MEASURES
-from yearbook.operators.figures import finite_observations, newest_per, pivot_last, recency, with_bloc
+from yearbook.model import CELL, COUNTRY_YEAR, MEASURES, REPORTING_PERIOD, Period
+from yearbook.operators.figures import finite_observations, newest_per, pivot_last, with_bloc
 from yearbook.sources.tables import panel_schema
 from yearbook.streaming.job import StreamJob
 from yearbook.streaming.keyed_table import KeyedTable
@@ -20,55 +20,55 @@ class PanelUpsert(StreamJob):
 
     source = "observations"
 
-    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES, period: Period = REPORTING_PERIOD
+    ) -> None:
         super().__init__(spark, folder)
         self.measures = measures
+        self.period = period
         schema = f"{panel_schema(measures)}, updated_at timestamp"
         self.table = KeyedTable(spark, f"{folder}/panel", schema, COUNTRY_YEAR)
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return finite_observations(rows, self.measures).drop("indicator_code")
+        return finite_observations(rows, self.measures, self.period).drop("indicator_code")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return pivot_last(
-            stream,
-            COUNTRY_YEAR,
-            self.measures,
-            recency(),
-            F.max_by("country_name", recency()).alias("country_name"),
-            F.max("fetched_at").alias("updated_at"),
-        )
+        order = F.struct("fetched_at", "seq")
+        name, updated = F.max_by("country_name", order).alias("country_name"), F.max("fetched_at").alias("updated_at")
+        return pivot_last(stream, COUNTRY_YEAR, self.measures, order, name, updated)
 
 
 class BlocTotals(StreamJob):
     """Each bloc's yearly GDP, in which a revised figure replaces the old one.
 
-    A changed total is summed afresh from the members' current figures. Adding differences instead would
+    Only changed totals are summed, afresh from the members' current figures. Adding differences instead would
     pile up rounding errors, and would count a replayed batch twice. Membership is fixed: after a change
     in ``countries``, start the job on a new folder.
     """
 
     source = "observations"
 
-    def __init__(self, spark: SparkSession, folder: str, countries: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, countries: DataFrame, period: Period = REPORTING_PERIOD
+    ) -> None:
         super().__init__(spark, folder)
         self.countries = countries
+        self.period = period
         figure_schema = "country_code string, year int, bloc string, value double"
-        self.figures = KeyedTable(spark, f"{folder}/figures", figure_schema, ("bloc", *COUNTRY_YEAR))
+        self.figures = KeyedTable(spark, f"{folder}/figures", figure_schema, ("bloc", *COUNTRY_YEAR), cluster_by="bloc")
         total_schema = "bloc string, year int, gdp_usd double, reporting bigint"
         self.table = KeyedTable(spark, f"{folder}/totals", total_schema, ("bloc", "year"))
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return finite_observations(rows, ["gdp_usd"]).drop("country_name", "indicator_code")
+        return finite_observations(rows, ["gdp_usd"], self.period).drop("country_name", "indicator_code")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return newest_per(stream, COUNTRY_YEAR).select(*COUNTRY_YEAR, "value")
 
     def store(self, batch: DataFrame) -> None:
         changed = self.figures.upsert(with_bloc(batch, self.countries)).select("bloc", "year").distinct()
-        totals = self.figures.read().groupBy("bloc", "year")
-        current = totals.agg(F.sum("value").alias("gdp_usd"), F.count("*").alias("reporting"))
-        self.table.upsert(current.join(changed, ["bloc", "year"], "left_semi"))
+        members = self.figures.read_matching(changed).groupBy("bloc", "year")
+        self.table.upsert(members.agg(F.sum("value").alias("gdp_usd"), F.count("*").alias("reporting")))
 
 
 class RevisionAlerts(StreamJob):

@@ -102,14 +102,15 @@ class OutageSessions(StreamJob):
         run_schema = (
             "indicator_code string, started_at timestamp, ended_at timestamp, failed_calls bigint, countries bigint"
         )
-        self.table = KeyedTable(spark, f"{folder}/runs", run_schema, ["indicator_code", "started_at"])
+        run_keys = ["indicator_code", "started_at"]
+        self.table = KeyedTable(spark, f"{folder}/runs", run_schema, run_keys, withdrawn="failed_calls IS NULL")
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return monitoring.failed_calls(rows)
 
     def store(self, batch: DataFrame) -> None:
         new = self.failures.upsert(batch.distinct())
-        self.table.replace(monitoring.update_runs(self.table.read(), self.failures.read(), new))
+        self.table.upsert(monitoring.changed_runs(self.table.read(), self.failures.read(), new))
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("failed_calls") >= self.min_calls)
