@@ -9,7 +9,7 @@ import pytest
 
 from tests.building import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, text
-from yearbook.llm import decontamination
+from yearbook.llm import decontamination, frames
 from yearbook.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 from yearbook.llm.simhash import HammingIndex
 
@@ -58,7 +58,8 @@ def found_by(spark, matching: Matching) -> dict[tuple, tuple]:
 
 
 def test_with_the_full_radius_and_no_broadcast_the_search_equals_brute_force(spark, cluster_like, monkeypatch):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", 8)
     matching = Matching(width=3, threshold=0.6, index=HammingIndex(radius=64, blocks=64))
     assert found_by(spark, matching) == brute_force(planted(), ITEMS, matching)
 
@@ -100,6 +101,6 @@ def test_the_hamming_index_gives_each_pair_within_the_radius_once(spark, index):
         signed = ((number, value - (value >> 63 << 64)) for number, value in enumerate(values))
         return frame(spark, f"{name} int, fingerprint long", signed)
 
-    found = index.search(table("probe", probes), table("entry", stored), [], lambda entries: entries)
+    found = index.search(table("probe", probes), table("entry", stored), [])
     distances = ((a, b, (one ^ other).bit_count()) for a, one in enumerate(probes) for b, other in enumerate(stored))
     assert rows_of(found, "probe", "entry", "distance") == [row for row in distances if row[2] <= index.radius]

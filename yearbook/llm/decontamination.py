@@ -11,19 +11,18 @@ changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.columns import let, shingle_hashes, words
-from yearbook.llm.frames import Stage, identified, staging, texts_of
+from yearbook.llm.frames import Stage, identified, look_up, staging, texts_of
 from yearbook.llm.simhash import HammingIndex, simhash
 from yearbook.storage import materialize
 
-# Tables made from the benchmark are broadcast up to this many rows. Larger ones are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+# The most 64-bit words in the Bloom filter of the benchmark's shingles, which is broadcast.
+FILTER_WORDS = 1 << 21
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
@@ -82,12 +81,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 @dataclass(frozen=True)
 class _Benchmark:
-    """The distinct items, their shingles with weights, and how to join tables of that size."""
+    """The distinct items and the weights of their shingles. ``n_shingles`` bounds every table made from them."""
 
     items: DataFrame
     weights: DataFrame
     unseen_weight: Column
-    n_items: int
     n_shingles: int
 
     @classmethod
@@ -110,16 +108,20 @@ class _Benchmark:
 
         holders = items.select(F.explode("shingles").alias("shingle")).groupBy("shingle")
         weights = stage(holders.agg(weight(F.count("*")).alias("weight")))
-        return cls(items, weights, weight(F.lit(1)), n_items, n_shingles)
+        return cls(items, weights, weight(F.lit(1)), n_shingles)
 
-    def lookup(self, table: DataFrame) -> DataFrame:
-        """A table with at most one entry per shingle of an item, ready to be joined."""
-        return _placement(self.n_shingles)(table)
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Drop nearly all rows whose ``shingle`` is in no item, without a shuffle however large the benchmark is."""
+        word = F.pmod(F.shiftright("shingle", 18), F.lit(FILTER_WORDS)).alias("word")
+        mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (0, 6, 12)))
+        bloom = self.weights.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+        tested = rows.select("*", word).join(F.broadcast(bloom), "word")
+        return tested.where(F.col("bits").bitwiseAND(mask) == mask).select(rows.columns)
 
     def weighted(self, sets: DataFrame) -> DataFrame:
         """One row per element of ``shingles``, with ``shingle`` and ``weight`` in place of that column."""
         rows = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-        known = rows.join(self.lookup(self.weights), "shingle", "left")
+        known = look_up(rows, self.weights, ["shingle"], self.n_shingles, "left")
         return known.withColumn("weight", F.coalesce("weight", self.unseen_weight))
 
     def fingerprinted(self, sets: DataFrame, total: str) -> DataFrame:
@@ -128,20 +130,16 @@ class _Benchmark:
         return rows.agg(simhash("shingle", "weight").alias("fingerprint"), F.sum("weight").alias(total))
 
 
-def _placement(rows: int) -> Callable[[DataFrame], DataFrame]:
-    return F.broadcast if rows <= BROADCAST_ROWS else lambda table: table
-
-
 def _leaks(texts: DataFrame, table: DataFrame, matching: Matching) -> DataFrame:
     with staging(texts.sparkSession, "decontamination") as stage:
         benchmark = _Benchmark.prepare(table, matching, stage)
-        starts = stage(_promising_starts(texts, benchmark, matching))
+        everywhere = texts.select("doc_id", F.posexplode(matching.shingles("text")).alias("at", "shingle"))
+        starts = stage(_promising_starts(stage(benchmark.sift(everywhere)), benchmark, matching))
         windows = stage(_windows(texts, starts, matching))
         candidates = matching.index.search(
             stage(benchmark.fingerprinted(windows, "window_weight")),
             stage(benchmark.fingerprinted(benchmark.items, "item_weight")),
             same=["length"],
-            place=_placement(benchmark.n_items * matching.index.entries_per_fingerprint),
         )
         matches = _with_similarity(candidates, windows, benchmark).where(F.col("similarity") >= matching.threshold)
         n_words = (F.col("length") + matching.width - 1).alias("n_words")
@@ -151,7 +149,7 @@ def _leaks(texts: DataFrame, table: DataFrame, matching: Matching) -> DataFrame:
         return materialize(found.select("doc_id", "item_id", "best.*"))
 
 
-def _promising_starts(texts: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
+def _promising_starts(sightings: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
     """Per document, the ``places`` (start and length) of the windows with enough shingles of items of that length.
 
     A match needs the threshold's share of the item's weight, and so at least ``needed`` of its shingles.
@@ -159,11 +157,10 @@ def _promising_starts(texts: DataFrame, benchmark: _Benchmark, matching: Matchin
     shingles = benchmark.weighted(benchmark.items.select("item", "length", "shingles"))
     fewest = F.greatest(F.floor(matching.threshold * F.sum("weight") / F.max("weight")).cast("int"), F.lit(1))
     needs = shingles.groupBy("item", "length").agg(fewest.alias("needed"))
-    wanted = shingles.select("shingle", "length").distinct()
-    wanted = wanted.join(benchmark.lookup(needs.groupBy("length").agg(F.min("needed").alias("needed"))), "length")
+    needs = needs.groupBy("length").agg(F.min("needed").alias("needed"))
+    wanted = look_up(shingles.select("shingle", "length").distinct(), needs, ["length"], benchmark.n_shingles)
 
-    everywhere = texts.select("doc_id", F.posexplode(matching.shingles("text")).alias("at", "shingle"))
-    hits = everywhere.join(benchmark.lookup(wanted), "shingle").groupBy("doc_id", "length", "needed")
+    hits = look_up(sightings, wanted, ["shingle"], benchmark.n_shingles).groupBy("doc_id", "length", "needed")
     listed = hits.agg(F.sort_array(F.collect_list("at")).alias("hits")).where(F.size("hits") >= F.col("needed"))
 
     # A window whose first hit is hit i starts after hit i - 1 and must reach hit i + needed - 1.
@@ -193,8 +190,8 @@ def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFra
 
 def _with_similarity(candidates: DataFrame, windows: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The candidates that share a shingle, with the weight of the intersection over that of the union."""
-    item_sets = benchmark.lookup(benchmark.items.select("item", F.col("shingles").alias("item_shingles")))
-    paired = candidates.join(windows, ["doc_id", "start", "length"]).join(item_sets, "item")
+    item_sets = benchmark.items.select("item", F.col("shingles").alias("item_shingles"))
+    paired = look_up(candidates.join(windows, ["doc_id", "start", "length"]), item_sets, ["item"], benchmark.n_shingles)
     common = paired.select(*candidates.columns, F.array_intersect("shingles", "item_shingles").alias("shingles"))
     shared = F.sum("weight")
     similarity = shared / (F.col("window_weight") + F.col("item_weight") - shared)

@@ -9,11 +9,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.groups import salted_join
 from yearbook.session import shuffle_partitions, temporary_settings
 from yearbook.storage import scratch_folder, unique_name
 
 Stage = Callable[[DataFrame], DataFrame]
 
+BROADCAST_ROWS = 1_000_000
+
 # Once a step is stored, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -42,6 +45,16 @@ def parts_for(docs: DataFrame, bytes_per_part: int, at_least: int | None = None)
     return max(at_least or shuffle_partitions(docs.sparkSession), math.ceil(size / bytes_per_part))
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], table_size: int, how: str = "inner") -> DataFrame:
+    """Join a table that has at most ``table_size`` small entries.
+
+    It is broadcast if these are few. Otherwise crowded keys are salted, by the first column of ``rows``.
+    """
+    if table_size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, rows.columns[0], how)
+
+
 @contextlib.contextmanager
 def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
     """A function that stores a step as a Parquet table in the shared folder and reads it back.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.evaluation import constant
+from yearbook.llm.frames import look_up
 
 BITS = 64
 
@@ -36,16 +36,10 @@ class HammingIndex:
         if not (0 <= self.radius <= BITS and 2 <= self.blocks <= BITS):
             raise ValueError(f"radius must be from 0 to {BITS}, and blocks from 2 to {BITS}")
 
-    @property
-    def entries_per_fingerprint(self) -> int:
-        return len(self._variants())
-
-    def search(
-        self, probes: DataFrame, indexed: DataFrame, same: list[str], place: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def search(self, probes: DataFrame, indexed: DataFrame, same: list[str]) -> DataFrame:
         """Each pair of rows that agree in the columns ``same`` and whose ``fingerprint`` is within the radius, once.
 
-        The pair has the other columns of both rows and their ``distance``. ``place`` may hint the index's side.
+        The pair has the other columns of both rows and their ``distance``.
         """
         masks, block = constant(self._masks(), "array<long>"), F.col("block")
         variants = F.inline(constant(self._variants(), "array<struct<block: int, flips: long>>"))
@@ -57,7 +51,8 @@ class HammingIndex:
         differing = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
         is_near = (F.bit_count(differing.bitwiseAND(mask)) <= self.radius // self.blocks for mask in self._masks())
         first_near_block = F.coalesce(*(F.when(near, number) for number, near in enumerate(is_near)))
-        pairs = asking.join(place(entries), [*same, "block", "bits"]).withColumn("distance", F.bit_count(differing))
+        pairs = look_up(asking, entries, [*same, "block", "bits"], indexed.count() * len(self._variants()))
+        pairs = pairs.withColumn("distance", F.bit_count(differing))
         found = pairs.where((F.col("distance") <= self.radius) & (block == first_near_block))
         return found.drop("block", "bits", "mask", "flips", "fingerprint", "indexed")
 
