@@ -31,6 +31,9 @@ from yearbook.storage import list_names, qualified
 
 KEYS_PER_INDEX_PART = 1_000_000
 
+# A lookup of many keys reads most of an index part, so this many Arrow batches of keys share one.
+BATCHES_PER_LOOKUP = 100
+
 # Wanted documents that start within one such stretch of a shard are fetched with a single read.
 IDS_PER_READ = 1 << 20
 
@@ -150,7 +153,8 @@ def _locate(batches: Iterator[pa.RecordBatch], folder: StoreFolder) -> Iterator[
     runs = (run for batch in batches for run in _runs(batch, batch["part"].to_numpy()))
     for part, same_part in itertools.groupby(runs, lambda run: run["part"][0].as_py()):
         index = IndexPart(folder, part)
-        for keys in same_part:
+        for some in itertools.batched(same_part, BATCHES_PER_LOOKUP):
+            keys = pa.concat_batches(some)
             rows, records = index.find(keys["doc_id"].to_numpy(), keys["copy"].to_numpy())
             places = {name: np.ascontiguousarray(records[name]) for name in RECORD.names[1:]}
             yield pa.record_batch({"doc_id": keys["doc_id"].take(rows), "copy": keys["copy"].take(rows), **places})
