@@ -65,7 +65,7 @@ def plan_mix(
         )
     )
     draw = F.struct(_exponential_key(F.col("quality"), seed), "doc_id")
-    ordered = materialize(with_standing(sized, ["source_key"], draw, {"ahead": "size"}, spread_by="doc_id"))
+    ordered = with_standing(sized, ["source_key"], draw, {"ahead": "size"}, spread_by="doc_id")
     planned = salted_join(ordered, _targets(sized, weights, budget_share, max_epochs), ["source_key"], "doc_id")
 
     size, target = F.col("size"), F.col("target")
