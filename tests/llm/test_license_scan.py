@@ -9,7 +9,7 @@ import pytest
 
 from tests.building import rows_of
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, corpus, text
-from yearbook.llm import jobs
+from yearbook.llm.__main__ import main
 from yearbook.llm.license_expressions import ExpressionError, evaluate, leading_tokens
 from yearbook.llm.license_scan import scan_licenses
 
@@ -72,7 +72,8 @@ def test_the_report_agrees_with_brute_force(spark, tmp_path):
     texts += [*ODD_TEXTS, f"{text(1, 100_000)} MIT license", "cc by " * 20_000]
     corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
 
-    report = by_id(jobs.license_report(spark, str(tmp_path)))
+    main(["license_report", str(tmp_path), f"{tmp_path}/report"])
+    report = by_id(spark.read.parquet(f"{tmp_path}/report"))
     for doc_id, body in enumerate(texts):
         words, row = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(body)), report[doc_id]
         spans = ((at, " ".join(words[at : at + n])) for n in (2, 4) for at in range(len(words) - n + 1))
