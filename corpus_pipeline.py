@@ -6,6 +6,8 @@ but the last return documents with their columns unchanged.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.llm import jobs
@@ -14,6 +16,7 @@ from yearbook.llm.jaccard_join import drop_near_duplicates
 from yearbook.llm.mixing import apply_mix
 from yearbook.llm.quality_classifier import drop_low_quality
 from yearbook.llm.tables import read_corpus_table
+from yearbook.session import build_session
 from yearbook.storage import run_folder
 
 
@@ -37,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, jobs.weighted_mix(docs))
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write every row to a new token store, and return its place and checksum as read back."""
-    return jobs.stored_as_tokens(docs)
+    return jobs.stored_as_tokens(docs, store)
 
 
 STAGES = [
@@ -51,12 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    folder = run_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    The results and the store, ``tokens``, go to the new folder ``output``; by default one in the shared folder.
+    """
+    output = output or run_folder(spark, "corpus_pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        places = {"store": f"{output}/tokens"} if stage is store_tokens else {}
+        result = stage(spark, docs, sf_dir, **places)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the result of every stage and the token store")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.output).show()
+
+
+if __name__ == "__main__":
+    main()
