@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.building import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, text
 from yearbook.llm.tables import SCHEMAS
+from yearbook.llm.token_files import TokenStore
 from yearbook.storage import materialize
 
 ITEM = text(7, 30)
@@ -42,9 +43,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["token_output"] == kept["source_mixing"]
 
 
-def test_the_stored_documents_of_a_run_lie_end_to_end(spark, data_root):
-    stored = rows_of(corpus_pipeline.run(spark, str(data_root / "sf0.001")), "doc_id", "copy", "start", "n_tokens")
-    assert len(stored) > 100
+def test_the_stored_documents_of_a_run_lie_end_to_end(spark, data_root, tmp_path):
+    result = corpus_pipeline.run(spark, str(data_root / "sf0.001"), str(tmp_path))
+    stored, store = rows_of(result, "doc_id", "copy", "start", "n_tokens"), TokenStore.open(f"{tmp_path}/tokens")
+    assert len(stored) > 100 and all(len(store.get(doc_id, copy)) == count for doc_id, copy, _, count in stored)
     assert [row[2] for row in stored] == list(itertools.accumulate((row[3] for row in stored[:-1]), initial=0))
 
 
