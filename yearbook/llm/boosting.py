@@ -10,7 +10,10 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. ``l2`` shrinks the values of leaves, and each leaf must get ``min_leaf_rows``."""
+    """How to grow the trees. ``l2`` shrinks the values of leaves, and each leaf must get ``min_leaf_rows``.
+
+    Each tree draws ``features_per_tree`` features, so that few labels do not tie the forest to a single sign.
+    """
 
     trees: int = 60
     depth: int = 4
@@ -18,6 +21,8 @@ class Boosting:
     bins: int = 64
     l2: float = 1.0
     min_leaf_rows: int = 3
+    features_per_tree: int = 9
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -64,13 +69,15 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(column_edges, column) for column_edges, column in zip(edges, rows.T)])
     margins, everyone = np.full(len(rows), forest.base), np.arange(len(rows))
+    draw = np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
+        offered = draw.permutation(len(binned))[: settings.features_per_tree]
         chances = _sigmoid(margins)
         gradients, hessians = chances - labels, chances * (1 - chances)
         nodes = np.zeros(len(rows), np.int64)
         for level in range(settings.depth):
-            features, bins = _best_splits(binned, nodes, 2**level, gradients, hessians, settings)
-            places = slice(2**level - 1, 2 ** (level + 1) - 1)
+            chosen, bins = _best_splits(binned[offered], nodes, 2**level, gradients, hessians, settings)
+            features, places = offered[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
             forest.features[tree, places], forest.thresholds[tree, places] = features, edges[features, bins]
             nodes = 2 * nodes + (binned[features[nodes], everyone] > bins[nodes])
         gradient, hessian = (np.bincount(nodes, amounts, inner_nodes + 1) for amounts in (gradients, hessians))
