@@ -61,6 +61,11 @@ REASONS = {
     '[{},[{"date":"2020","value":"null"}]]': "bad_records",
     '[{},[{"date":"2020","value":[2]}]]': "bad_records",
     '[{},[{"date":"2020","value":false}]]': "bad_records",
+    '[{},[{"date":"2020","value":"NaN"}]]': "bad_records",
+    '[{},[{"date":"2020","value":"\\u004eaN"}]]': "bad_records",
+    '[{},[{"date":"2020","value":""}]]': "bad_records",
+    '[{},[{"date":"2020","value":-Infinity}]]': "bad_body",
+    '[{},[{"date":"2020","value":null,"note":"NaN \\null"}]]': "ok",
     '[{},[{"date":"~2020","value":1}]]': "bad_records",
     '[{},[{"date":"2020","value":1.5,"area":{"id":1,"id":2}}]]': "ok",
     '[{},[{"date":"x","value":"x","date":"2020","value":1.5}]]': "ok",

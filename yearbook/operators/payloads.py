@@ -4,9 +4,9 @@ A good body is ``[paging, [record, ...]]``, and a good record has a four-digit `
 ``value`` that is a JSON number or null. One bad record voids its whole response. Of a repeated key, the
 last value counts.
 
-No Spark schema describes an array that mixes an object and a list. Putting the paging object into
-a list of its own makes the usual body regular, and it is then parsed in a single pass. Any body
-that this does not fully account for is taken apart element by element, which is a few times slower.
+No Spark schema describes an array that mixes an object and a list. Putting the paging object into a
+list of its own makes the usual body regular, and it is then parsed in a single pass. That pass can only
+accept a body. Any other is taken apart element by element, which is a few times slower.
 """
 
 from __future__ import annotations
@@ -18,22 +18,19 @@ from yearbook.sources.calls import LARGEST_PAGE_COUNT
 
 HTTP_OK = 200
 
-# A variant tells an absent key from a null, and a number from text that looks like one.
-_REGULAR = "array<array<struct<date: string, value: variant>>>"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
-_FLAT_PAGING = rf'\A\s*+\[\s*+\{{(?:[^{{}}"]++|"{_REST_OF_STRING})*+\}}'
+_FLAT_PAGING = rf'\A\s*+\[\s*+\{{(?:[^{{}}"]++|"{_REST_OF_STRING})*+\}}(?=\s*+,\s*+\[)'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
 
 
-def _parsed(data_type: str, *texts: str) -> str:
-    """SQL for the joined ``texts`` as ``data_type``; null unless they are one JSON value, and of that type throughout.
+def _parsed(data_type: str, text: str, allow_nan: bool = False) -> str:
+    """SQL for ``text`` as ``data_type``; null unless it is exactly one JSON value, and of that type throughout.
 
     The parser ignores whatever trails a complete value, so the text is enclosed, with its size at the end.
     """
-    enclosed = f"""concat('{{"content":[', {", ".join(texts)}, '],"size":', octet_length(body), '}}')"""
-    outcome = f"from_json({enclosed}, 'content array<{data_type}>, size int, _corrupt_record string', {_STRICT})"
+    enclosed = f"""concat('{{"content":[', {text}, '],"size":', octet_length(body), '}}')"""
+    options = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{allow_nan}')"
+    outcome = f"from_json({enclosed}, 'content array<{data_type}>, size int, _corrupt_record string', {options})"
     is_whole = "outcome.size = octet_length(body) AND size(outcome.content) = 1 AND outcome._corrupt_record IS NULL"
     return f"get(filter(array({outcome}), outcome -> {is_whole}), 0).content[0]"
 
@@ -46,66 +43,62 @@ def _marked(text: str) -> str:
     return f"regexp_replace({text}, r'{_UP_TO_STRING_VALUE}', '$1~$2')"
 
 
-# The first test is quick and nearly always enough. A number too large for a double prints as text.
-_PRINT_AS_NUMBERS = r"_values RLIKE r'\A\[(?:[-+.,0-9E]++|null)*+\]\z'"
-_TYPED_AS_NUMBERS = "forall(_items, item -> schema_of_variant(item.value) RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)')"
+# No JSON number is NaN. With that in place of null, a value that still reads as null was absent.
+_REGULAR = "concat('[', _head, ']', replace(string(substr(binary(body), octet_length(_head) + 1)), 'null', 'NaN'))"
+# The parser would then also take these for numbers, quoted or not. The last stand for letters that are escaped.
+_LOOKALIKES = ("NaN", '"null"', "Infinity", "INF", *(rf"\u00{digit}" for digit in "4567"))
+_HOLDS_LOOKALIKE = " OR ".join(f"contains(body, r'{text}')" for text in _LOOKALIKES)
 
-# Each step adds columns that the later ones read. ``_items`` are the records of a regular body, ``_texts`` of another.
+# Each step adds columns that the later ones read.
 _STEPS = (
     {"_head": f"if(http_status = {HTTP_OK}, regexp_extract(left(body, 256), r'{_FLAT_PAGING}', 0), '')"},
     {
-        "_regular": f"""
-            CASE WHEN _head != ''
-                THEN {_parsed(_REGULAR, "'['", "_head", "']'", "string(substr(binary(body), octet_length(_head) + 1))")}
+        "_items": f"""
+            CASE WHEN _head != '' AND NOT ({_HOLDS_LOOKALIKE})
+                THEN get({_parsed("array<array<struct<date: string, value: double>>>", _REGULAR, allow_nan=True)}, 1)
             END"""
     },
+    {"_is_regular": r"forall(_items, item -> item.date RLIKE r'\A[0-9]{4}\z' AND item.value IS NOT NULL) IS TRUE"},
     {
         "_elements": f"""
-            CASE WHEN http_status = {HTTP_OK} AND _regular IS NULL
+            CASE WHEN http_status = {HTTP_OK} AND NOT _is_regular
                 THEN {_parsed("array<string>", _marked("body"))}
             END"""
     },
     {
-        "_paging": f"""if(_regular IS NULL, get(_elements, 0), {_marked("substr(_head, instr(_head, '{'))")})""",
-        "_items": "get(_regular, 1)",
         "_texts": _parsed("array<struct<date: string, value: string>>", "get(_elements, 1)"),
         "_fields": _parsed("array<map<string, string>>", "get(_elements, 1)"),
     },
     {
-        "_pages": "if(startswith(_paging, '{'), from_json(_paging, 'pages string').pages, null)",
-        "_dates": "coalesce(_items.date, transform(_texts.date, date -> regexp_replace(date, '^~', '')))",
-        # Going through the text of all values at once is much faster than casting variants one by one.
-        "_values": "coalesce(to_json(_items.value), concat('[', array_join(_texts.value, ',', 'null'), ']'))",
-    },
-    {
-        "_numbers": "from_json(_values, 'array<double>')",
         "_reason": rf"""
             CASE
+                WHEN _is_regular THEN if(size(_items) = 0, 'empty', 'ok')
                 WHEN http_status IS NULL THEN 'no_answer'
                 WHEN http_status != {HTTP_OK} THEN 'http_error'
-                WHEN _regular IS NULL AND _elements IS NULL THEN 'bad_body'
-                WHEN (_items IS NULL AND get(_elements, 1) IS NULL) OR size(_dates) = 0 THEN 'empty'
-                WHEN forall(_dates, date -> date RLIKE r'\A[0-9]{{4}}\z') AND if(
-                    _regular IS NULL,
-                    forall(_fields, fields -> map_contains_key(fields, 'value'))
-                        AND forall(_texts.value, value -> value IS NULL OR value RLIKE '^-?([0-9]|Infinity)'),
-                    forall(_items, item -> item.value IS NOT NULL) AND ({_PRINT_AS_NUMBERS} OR {_TYPED_AS_NUMBERS})
-                ) THEN 'ok'
+                WHEN _elements IS NULL THEN 'bad_body'
+                WHEN get(_elements, 1) IS NULL OR size(_texts) = 0 THEN 'empty'
+                WHEN forall(_fields, fields -> map_contains_key(fields, 'value'))
+                    AND forall(_texts.date, date -> date RLIKE r'\A~?[0-9]{{4}}\z')
+                    AND forall(_texts.value, value -> value IS NULL OR try_cast(value AS double) IS NOT NULL) THEN 'ok'
                 ELSE 'bad_records'
-            END""",
+            END"""
     },
 )
 
 # Filters cannot move below a generator, so none of them can take a copy of the parsing with it.
-_RESULT = f"""
+_RESULT = """
     inline(array(struct(
         _reason AS reason,
-        if(_pages RLIKE '^[1-9][0-9]*$', coalesce(try_cast(_pages AS bigint), {LARGEST_PAGE_COUNT}), null) AS pages,
-        cast(
-            if(_reason = 'ok', arrays_zip(_dates, _numbers), array()) AS array<struct<year: int, value: double>>
-        ) AS records
+        if(_is_regular, substr(_head, instr(_head, '{')), get(_elements, 0)) AS _paging,
+        cast(CASE
+            WHEN _is_regular THEN transform(_items, item -> (int(item.date), nanvl(item.value, null)))
+            WHEN _reason = 'ok' THEN transform(_texts, item -> (int(right(item.date, 4)), double(item.value)))
+            ELSE array()
+        END AS array<struct<year: int, value: double>>) AS records
     )))
 """
+_PAGES_TEXT = f"if(startswith(_paging, '{{'), from_json({_marked('_paging')}, 'pages string').pages, null)"
+_PAGES = f"if(_pages RLIKE '^[1-9][0-9]*$', coalesce(try_cast(_pages AS bigint), {LARGEST_PAGE_COUNT}), null)"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -117,7 +110,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     parsed = kept = responses.drop("reason", "pages", "records")
     for step in _STEPS:
         parsed = parsed.selectExpr("*", *(f"{expression} AS {name}" for name, expression in step.items()))
-    return parsed.select(*kept.columns, F.expr(_RESULT))
+    ruled = parsed.select(*kept.columns, F.expr(_RESULT)).withColumn("_pages", F.expr(_PAGES_TEXT))
+    return ruled.select(*kept.columns, "reason", F.expr(_PAGES).alias("pages"), "records")
 
 
 def is_settled() -> Column:
