@@ -201,6 +201,25 @@ def test_the_largest_page_count_is_spread_over_tasks(spark):
     assert len(announcing(LAST_PAGE).take(3)) == 3
 
 
+def test_an_enormous_request_holds_up_neither_the_others_nor_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("yearbook.sources.download.PAGES_PER_WAVE", 10)
+    answers = {"AA": Answer(200, body(pages=LAST_PAGE)), "BB": Answer(200, body(pages=3))}
+
+    def landed_before(stop):
+        def call(request, attempt, timeout):
+            if request["page"] >= stop:
+                raise RuntimeError("stopped")
+            return answers[request["country_code"]]
+
+        transport = dataclasses.replace(http_transport(Service(), calls.NO_WAITS, lanes=1), call=call)
+        with pytest.raises(Exception, match="stopped"):
+            download(pages(spark, *answers), transport, str(tmp_path))
+        return rows_of(read_calls(spark, str(tmp_path)).groupBy("country_code").count())
+
+    assert landed_before(12) == [("AA", 11), ("BB", 3)]
+    assert landed_before(22) == [("AA", 21), ("BB", 3)]
+
+
 def test_a_page_count_that_cannot_be_followed_is_reported_and_blocks_no_restart(spark, tmp_path):
     counts = {"AA": 2**40, "BB": LAST_PAGE, "CC": 2}
     recorded = [response(1, body((2020, 1), pages=count), country_code=code) for code, count in counts.items()]

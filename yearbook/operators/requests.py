@@ -61,14 +61,15 @@ def first_pages(countries: DataFrame, catalog: IndicatorCatalog) -> DataFrame:
     return request_grid(countries, catalog).withColumn("page", F.lit(1))
 
 
-def later_pages(answered: DataFrame, most_pages: int = LAST_PAGE) -> DataFrame:
-    """Pages 2 and up of each request whose first page announces them in ``pages``, unless it is :func:`overlong`.
+def later_pages(answered: DataFrame, most_pages: int = LAST_PAGE, start: int = 2, end: int = LAST_PAGE) -> DataFrame:
+    """Those of pages ``start`` to ``end`` that each request's first page announces, unless it is :func:`overlong`.
 
     The count comes from the service and may be anything. It is unfolded into blocks first, and these are dealt
     out before they unfold into pages, so no row or task holds all the pages of a request.
     """
-    announced = answered.where(F.col("pages").between(2, min(most_pages, LAST_PAGE)))
-    firsts = F.explode(F.sequence(F.lit(2), "pages", F.lit(PAGES_PER_BLOCK))).alias("first")
+    followed = answered.where(F.col("pages").between(start, min(most_pages, LAST_PAGE)))
+    announced = followed.withColumn("pages", F.least("pages", F.lit(end)))
+    firsts = F.explode(F.sequence(F.lit(start), "pages", F.lit(PAGES_PER_BLOCK))).alias("first")
     blocks = announced.select(*REQUEST, "pages", firsts)
     # With an explicit number of partitions, Spark does not merge the few bytes of the blocks into one task again.
     dealt = blocks.repartition(shuffle_partitions(answered.sparkSession), *REQUEST, "first")

@@ -28,6 +28,9 @@ from yearbook.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+# Later pages are fetched in waves of this many page numbers, so an enormous request does not hold up the others.
+PAGES_PER_WAVE = 1_000_000
+
 _CALL = "attempt int, requested_at timestamp, elapsed_ms int, http_status int, error string, body string"
 LANDED_SCHEMA = (
     f"{SCHEMAS['api_responses']}, succeeded boolean, records int, pages bigint, recorded_id bigint, "
@@ -139,7 +142,12 @@ def download(
     _land(missing(requests), is_first, transport, folder)
     answered = read_landed(spark, folder).where(is_first)
     report_overlong(overlong(answered, most_pages), folder)
-    _land(missing(later_pages(answered, most_pages).unionByName(requests).distinct()), ~is_first, transport, folder)
+    followed = answered.where(F.col("pages") <= min(most_pages, LAST_PAGE))
+    last_page = followed.select("pages").union(requests.select("page")).agg(F.max("pages")).first()[0] or 1
+    for start in range(2, last_page + 1, PAGES_PER_WAVE):
+        end = min(start + PAGES_PER_WAVE - 1, last_page)
+        wanted = later_pages(answered, most_pages, start, end).unionByName(requests).distinct()
+        _land(missing(wanted), F.col("page").between(start, end), transport, folder)
     return read_landed(spark, folder)
 
 
