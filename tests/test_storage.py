@@ -17,10 +17,11 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
     assert storage.shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
-def test_only_a_single_machine_may_use_a_temporary_folder():
+@pytest.mark.parametrize("cluster", ["yarn", "local-cluster[2,1,1024]"])
+def test_only_a_single_machine_may_use_a_temporary_folder(cluster):
     assert Path(storage.shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(UnsafeLocationError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session("yarn"))
+        storage.shared_folder(session(cluster))
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):

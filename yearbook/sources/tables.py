@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.model import MEASURES
 from yearbook.sinks.folders import Versions
 from yearbook.sources.catalog import IndicatorCatalog
+from yearbook.storage import is_folder
 
 
 def panel_schema(measures: Sequence[str] = MEASURES) -> str:
@@ -43,7 +44,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The input table ``name`` from plain Parquet at ``path``, or from the folder of a table that the library keeps."""
     versions = Versions(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(*([*map(versions.path, versions.current())] or [path]))
+    current = versions.current() if is_folder(spark, path) else []
+    return spark.read.schema(SCHEMAS[name]).parquet(*(map(versions.path, current) if current else [path]))
 
 
 @dataclass(frozen=True)

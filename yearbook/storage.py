@@ -24,11 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise UnsafeLocationError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return _single_machine_folder()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process. Those of a ``local-cluster`` do not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="yearbook-")
@@ -83,6 +88,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isDirectory(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` unless it exists."""
     file_system, path = _resolve(spark, folder)
