@@ -219,3 +219,12 @@ def test_name_conflicts(spark):
         building.table(spark, "observations", [*rows, unlisted]), building.countries(spark, AA="Aland")
     )
     assert rows_of(conflicts) == [("AA", "Aland", "ALAND", 2, at(1), at(3))]
+
+
+def test_current_account_positions(spark):
+    rows = [("A", 2000, 6, 100), ("A", 2005, -2, None), ("A", 2006, None, 9), ("B", 2000, 1, 0), ("C", 2000, -4, 50)]
+    assert rows_of(trends.current_account_positions(panel(spark, "current_account_pct_gdp gdp_usd", rows))) == [
+        ("A", 2, 1, 2, -2, 6, "lender"),
+        ("B", 1, 0, 1, 1, None, "balanced"),
+        ("C", 1, 1, -4, -4, -2, "borrower"),
+    ]
