@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Feeds compress about twentyfold, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # One job compiles more than the default of 100 classes, so loops and later jobs would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every column expression dominates the time to plan wide panels.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
