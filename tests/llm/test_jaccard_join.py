@@ -10,8 +10,7 @@ import pytest
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, by_id, corpus, edited, prose, run_on_documents, split, text
-from yearbook.llm import jaccard_join as join_module
-from yearbook.llm import jobs, rare_shingles, statements
+from yearbook.llm import jobs, rare_shingles, set_tiles, statements
 from yearbook.llm.components import connected_components
 from yearbook.llm.count_tree import BOTH_SIDES, LEFT, RIGHT, CountTree
 from yearbook.llm.frames import staging
@@ -37,8 +36,9 @@ def brute_force(texts: dict[int, str | None], width: int, threshold: Fraction) -
     }
 
 
-def test_the_join_agrees_with_brute_force_when_groups_span_many_tiles(spark, cluster_like, monkeypatch):
-    monkeypatch.setattr(join_module, "USUAL_PIECE_LOAD", 10_000)
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_join_agrees_with_brute_force_when_groups_span_many_tiles(spark, cluster_like, monkeypatch, count_links):
+    monkeypatch.setattr(set_tiles, "USUAL_TILE_LOAD", 10_000)
     monkeypatch.setattr(rare_shingles, "CROWDED_FROM", 60)
     base, road, long = prose(1, 120), prose(2, 400), prose(3, 30_000)
     texts = [
@@ -52,10 +52,27 @@ def test_the_join_agrees_with_brute_force_when_groups_span_many_tiles(spark, clu
     ]
     numbered = dict(zip(random.Random(0).sample(range(-(2**40), 2**40), len(texts)), texts))
     expected = brute_force(numbered, 5, Fraction(4, 5))
-    assert by_id(jaccard_join(corpus(spark, numbered.items()))) == expected
+    if not count_links:
+        for row in expected.values():
+            del row["n_links"]
+    assert by_id(jaccard_join(corpus(spark, numbered.items()), count_links=count_links)) == expected
     assert not [name for name in list_names(spark, shared_folder(spark)) if "jaccard_join" in name]
 
 
+def test_a_large_group_of_near_copies_is_settled_by_the_linear_pass(spark, monkeypatch):
+    tiles, rows_in_tiles = set_tiles.Cells.tiles, []
+
+    def counted(cells):
+        rows_in_tiles.append(tiles(cells).count())
+        return tiles(cells)
+
+    monkeypatch.setattr(set_tiles.Cells, "tiles", counted)
+    page = text(1, 100)
+    docs = frame(spark, "doc_id long, text string", [(number, f"{page} visitor {number}") for number in range(30_000)])
+    assert rows_of(drop_near_duplicates(docs), "doc_id") == [(0,)]
+    assert rows_in_tiles == [0]
+
+
 def test_one_document_of_each_component_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(20)]
     at_threshold, below = " ".join(words[:17]), " ".join(words[4:])
@@ -98,4 +115,4 @@ def test_components_of_a_shuffled_path_and_a_star_with_a_large_centre(spark, clu
     edges = [*itertools.pairwise(path), *((999, leaf) for leaf in range(100, 200)), (500, 500)]
     with staging(spark, "components") as stage:
         found = rows_of(connected_components(frame(spark, "node long, root long", edges), stage))
-    assert found == [*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 200), 999])]
+    assert found == [*((node, 0) for node in range(60)), *((node, 100) for node in [*range(100, 200), 999])]

@@ -9,30 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.aggregates import varies
 from yearbook.llm.frames import Stage
-from yearbook.operators.groups import salted_join
 
-EDGES_IN_MEMORY = 1_000_000
-
-_EDGES = "node long, root long"
+# Graphs of near copies are shallow, and most settle within this many rounds.
+ROUNDS_PER_CHECK = 4
 
 
 def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
-    """``node`` and ``root``, the smallest node that it can reach, for each node that is not itself a root.
+    """``node`` and ``root``, the smallest node that it can reach, for each node that is linked with another.
 
-    ``edges`` has the columns ``node`` and ``root``, in either order of size. In each round every task replaces its
-    edges by stars, and every edge then skips to the parent of its root. Edges are dealt out by their larger end, so
-    the centre of a huge star never gathers them. The rounds end when nothing but separate stars is left.
+    ``edges`` has the columns ``node`` and ``root``, in either order of size. In each round the edges are dealt out by
+    their larger end, and every task replaces its share by stars. One edge of each star also visits the task of the
+    star's root, and returns with the root's own parent. So paths halve, and even the centre of a huge star gets only
+    one edge per task. The rounds end when nothing but separate stars is left.
     """
-    edges = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    ordered = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    edges = ordered.where(F.col("node") != F.col("root")).withColumn("address", F.col("node"))
     while True:
-        dealt = edges.where(F.col("node") != F.col("root")).distinct().repartition("node")
-        forest = stage(dealt.mapInArrow(_contract, _EDGES))
-        if _is_flat(forest):
-            return forest
-        parents = forest.groupBy("node").agg(F.min("root").alias("parent")).withColumnRenamed("node", "root")
-        skipped = salted_join(forest, parents, ["root"], "node", "left")
-        edges = skipped.select("node", F.coalesce("parent", "root").alias("root"))
+        for _ in range(ROUNDS_PER_CHECK):
+            edges = edges.repartition("address").mapInArrow(_contract, "node long, root long, address long")
+        edges = stage(edges)
+        labels = edges.select(F.explode(F.array("node", "root")).alias("node"), "root").groupBy("node")
+        if labels.agg(varies("root").alias("is_torn")).where("is_torn").isEmpty():
+            return labels.agg(F.min("root").alias("root"))
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,25 +48,16 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node that has a root occurs in no other edge."""
-    ends = forest.select(F.posexplode(F.array("root", "node")).alias("has_root", "node"))
-    uses = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
-    return uses.where((F.col("has_root") == 1) & (F.col("edges") > 1)).isEmpty()
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= EDGES_IN_MEMORY:
-            yield _stars(pa.Table.from_batches(held))
-            held = []
-    if held:
-        yield _stars(pa.Table.from_batches(held))
-
-
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """The stars of a task's edges, addressed to their leaves, and one edge of each addressed to its root as well."""
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
     nodes, ends = np.unique(np.concatenate([edges["node"].to_numpy(), edges["root"].to_numpy()]), return_inverse=True)
-    roots = nodes[merge_labels(np.arange(len(nodes)), *np.split(ends, 2))]
-    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+    labels = merge_labels(np.arange(len(nodes)), *np.split(ends, 2))
+    leaves = np.flatnonzero(labels != np.arange(len(nodes)))
+    # Only a leaf that belongs to this task brings the answer back to it.
+    own_leaves = leaves[np.isin(nodes[leaves], edges["address"].to_numpy())]
+    envoys = own_leaves[np.unique(labels[own_leaves], return_index=True)[1]]
+    for rows, addresses in ((leaves, leaves), (envoys, labels[envoys])):
+        yield pa.record_batch({"node": nodes[rows], "root": nodes[labels[rows]], "address": nodes[addresses]})

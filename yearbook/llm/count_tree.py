@@ -28,8 +28,8 @@ def count_vectors(tokens: np.ndarray, owners: np.ndarray, sets: int, groups: int
     return counts.astype(np.min_scalar_type(counts.max(initial=0))).reshape(sets, groups)
 
 
-def reaches(overlap: np.ndarray, size_sum: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Whether two sets with that overlap and that sum of sizes are similar enough, in exact arithmetic."""
+def reaches[Counts](overlap: Counts, size_sum: Counts, threshold: Fraction) -> Counts:
+    """Whether two sets with that overlap and that sum of sizes are similar enough. Exact, for arrays or columns."""
     return overlap * threshold.denominator >= (size_sum - overlap) * threshold.numerator
 
 

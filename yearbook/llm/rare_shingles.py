@@ -36,7 +36,7 @@ _CROWDED_CLASS = 127
 
 
 def rarest_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``rarest`` for every document that has shingles.
+    """``doc_id``, ``n_shingles``, the ``least_overlap`` with a partner and ``rarest``, per document with shingles.
 
     Any two documents that reach ``threshold`` have a value of ``rarest`` in common. It is empty for a document
     with so many shingles of its own that it can have no partner. Shingles travel as 32-bit keys within their
@@ -57,7 +57,7 @@ def rarest_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
 
     by_shingle = texts.mapInArrow(post, "bucket int, keys binary, owners binary").groupBy("bucket")
     by_document = by_shingle.applyInArrow(rank, "bucket int, ranks binary, owners binary").groupBy("bucket")
-    return by_document.applyInArrow(select, "doc_id long, n_shingles long, rarest array<long>")
+    return by_document.applyInArrow(select, "doc_id long, n_shingles long, least_overlap long, rarest array<long>")
 
 
 def _crowded_shingles(texts: DataFrame, width: int) -> np.ndarray:
@@ -118,4 +118,4 @@ def _rarest(replies: pa.Table, threshold: Fraction) -> pa.Table:
     firsts = offsets_of(np.where(wanted > 0, shared, 0))[:-1]
     rarest = ranks[np.lexsort((ranks, owners))[ranges(firsts, wanted)]]
     lists = pa.ListArray.from_arrays(offsets_of(wanted).astype(np.int32), rarest)
-    return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "rarest": lists})
+    return pa.table({"doc_id": doc_ids, "n_shingles": sizes, "least_overlap": least_overlap, "rarest": lists})

@@ -28,10 +28,7 @@ reach(doc_id, reached) AS (
     UNION
     SELECT reach.doc_id, links.other FROM reach JOIN links ON links.doc_id = reach.reached
 )
-SELECT doc_id, n AS n_shingles,
-    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
 REPEATED_PASSAGE_DIGEST = r"""
