@@ -36,7 +36,7 @@ def brute_force(texts: dict[int, str | None], items: dict[int, str], matching: M
     best = {}
     for doc_id, sequence in ((doc_id, shingles(body)) for doc_id, body in texts.items()):
         for item_id, wanted in ((item_id, shingles(item)) for item_id, item in items.items()):
-            for start in reversed(range(len(sequence) - len(wanted) + 1)):
+            for start in reversed(range(max(len(sequence) - len(wanted), 0) + 1)):
                 window = set(sequence[start : start + len(wanted)])
                 shared = window.intersection(wanted)
                 similarity = weight(shared) / weight(window.union(wanted)) if shared else 0
@@ -84,6 +84,18 @@ def test_case_and_punctuation_hide_nothing_and_odd_items_match_nothing(spark):
     }
 
 
+def test_a_document_that_is_a_shortened_item_is_compared_as_a_whole(spark):
+    item = ITEMS[5].split()
+    shortened = {1: item[:-1], 2: item[3:], 3: item[:50] + item[51:], 4: item[:50]}
+    docs = corpus(spark, [(doc_id, " ".join(kept)) for doc_id, kept in shortened.items()])
+    leaks = find_leaks(docs, benchmark(spark, [(5, ITEMS[5])]))
+    assert rows_of(leaks, "doc_id", "first_word", "n_words", "similarity") == [
+        (1, 0, 97, pytest.approx(93 / 94)),
+        (2, 0, 95, pytest.approx(91 / 94)),
+        (3, 0, 97, pytest.approx(89 / 98)),
+    ]
+
+
 def test_an_empty_benchmark_drops_nothing_and_an_empty_corpus_has_no_leaks(spark):
     docs = corpus(spark, [(1, ITEMS[0]), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark, []))

@@ -53,9 +53,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``, ``similarity`` and the Hamming
     ``distance``. Of equally good windows the first is given. Words are runs of letters and digits, in any case.
 
-    A null text has no words. An item with fewer words than a shingle is no evidence and matches nothing, nor does a
-    document match an item longer than itself. Items with the same words are one, under the smallest id. Rows without
-    an id are ignored in both tables, and a repeated ``doc_id`` is one document.
+    A null text has no words. A document shorter than an item is compared with it as a whole. An item with fewer words
+    than a shingle is no evidence and matches nothing. Items with the same words are one, under the smallest id. Rows
+    without an id are ignored in both tables, and a repeated ``doc_id`` is one document.
     """
     return _leaks(texts_of(identified(docs)), benchmark, matching)
 
@@ -142,8 +142,7 @@ def _leaks(texts: DataFrame, table: DataFrame, matching: Matching) -> DataFrame:
             same=["length"],
         )
         matches = _with_similarity(candidates, windows, benchmark).where(F.col("similarity") >= matching.threshold)
-        n_words = (F.col("length") + matching.width - 1).alias("n_words")
-        match = F.struct(F.col("start").alias("first_word"), n_words, "similarity", "distance")
+        match = F.struct(F.col("start").alias("first_word"), "n_words", "similarity", "distance")
         best = F.min_by(match, F.struct(-F.col("similarity"), "start", "length", "distance"))
         found = matches.groupBy("doc_id", "item_id").agg(best.alias("best"))
         return materialize(found.select("doc_id", "item_id", "best.*"))
@@ -177,13 +176,20 @@ def _promising_starts(sightings: DataFrame, benchmark: _Benchmark, matching: Mat
 
 
 def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFrame:
-    """``doc_id``, ``start``, ``length`` and the distinct ``shingles`` of each listed window that fits its text."""
+    """``doc_id``, ``start``, ``length``, ``n_words`` and the distinct ``shingles`` of each listed window.
+
+    A window must fit its text, but a text that is too short for any is its own window.
+    """
 
     def cut(sequence: Column) -> Column:
+        def fits(place: Column) -> Column:
+            return place.start <= F.greatest(F.size(sequence) - place.length, F.lit(0))
+
         def window(place: Column) -> Column:
-            return place.withField("shingles", F.array_distinct(F.slice(sequence, place.start + 1, place.length)))
+            sized = place.withField("n_words", F.least(place.length, F.size(sequence)) + matching.width - 1)
+            return sized.withField("shingles", F.array_distinct(F.slice(sequence, place.start + 1, place.length)))
 
-        return F.transform(F.filter("places", lambda place: place.start + place.length <= F.size(sequence)), window)
+        return F.transform(F.filter("places", fits), window)
 
     return texts.join(starts, "doc_id").select("doc_id", F.inline(let(matching.shingles("text"), cut)))
 
@@ -191,7 +197,8 @@ def _windows(texts: DataFrame, starts: DataFrame, matching: Matching) -> DataFra
 def _with_similarity(candidates: DataFrame, windows: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The candidates that share a shingle, with the weight of the intersection over that of the union."""
     item_sets = benchmark.items.select("item", F.col("shingles").alias("item_shingles"))
-    paired = look_up(candidates.join(windows, ["doc_id", "start", "length"]), item_sets, ["item"], benchmark.n_shingles)
+    with_sets = candidates.join(windows.drop("n_words"), ["doc_id", "start", "length"])
+    paired = look_up(with_sets, item_sets, ["item"], benchmark.n_shingles)
     common = paired.select(*candidates.columns, F.array_intersect("shingles", "item_shingles").alias("shingles"))
     shared = F.sum("weight")
     similarity = shared / (F.col("window_weight") + F.col("item_weight") - shared)
