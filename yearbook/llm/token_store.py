@@ -26,6 +26,7 @@ from yearbook.llm.encoding import Encoder
 from yearbook.llm.frames import parts_for, staging, texts_of
 from yearbook.llm.token_files import RECORD, IndexPart, StoreFolder, TokenStore, index_part
 from yearbook.llm.words import chunks
+from yearbook.operators.groups import with_standing
 from yearbook.session import shuffle_partitions
 from yearbook.storage import list_names, qualified
 
@@ -37,6 +38,9 @@ BATCHES_PER_LOOKUP = 100
 # Wanted documents that start within one such stretch of a shard are fetched with a single read.
 IDS_PER_READ = 1 << 20
 
+# The copies of one id are numbered in blocks of this many, which different tasks unfold.
+COPIES_PER_BLOCK = 1000
+
 _ENTRIES = "doc_id long, copy long, shard long, offset long, n_tokens long"
 
 
@@ -52,7 +56,8 @@ def write_token_store(
 
     ``folder`` must be new or empty, and shared by the executors. Ids take two bytes if the vocabulary allows it,
     and else four. A null or empty text is stored as the end id alone. Rows without an id are ignored. Rows that share
-    an id are all stored, as copies 0, 1, ... in the order of their texts. No rows give a valid, empty store.
+    an id are all stored, as copies 0, 1, ... in the order of their texts' SHA-256, and over several shards if they are
+    many. No rows give a valid, empty store.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 1 << 32:
@@ -69,9 +74,8 @@ def write_token_store(
 
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     shards = parts_for(texts, text_bytes_per_shard, at_least=spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with staging(spark, "token_store") as stage:
-        entries = stage(ordered.mapInArrow(write, _ENTRIES))
+        entries = stage(_in_key_order(texts, shards).mapInArrow(write, _ENTRIES))
         written = {row.shard: row for row in entries.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect()}
         keys = sum(row[1] for row in written.values())
         parts = max(shuffle_partitions(spark), math.ceil(keys / KEYS_PER_INDEX_PART))
@@ -99,13 +103,42 @@ def read_tokens(keys: DataFrame, store: TokenStore) -> DataFrame:
 def stored_keys(docs: DataFrame) -> DataFrame:
     """The keys under which ``write_token_store`` stores these rows."""
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    return counts.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    return _unfolded(counts.withColumn("first", F.lit(0)))
+
+
+def _in_key_order(texts: DataFrame, shards: int) -> DataFrame:
+    """One sorted partition per shard. The rows of a crowded id get their ``copy`` first, so that they can be parted."""
+    digest = F.sha2("text", 256)
+    rows = texts.withColumn("copy", F.lit(None).cast("long"))
+    if crowded := _crowded_ids(texts, shards):
+        is_crowded = F.col("doc_id").isin(crowded)
+        alike = texts.where(is_crowded).groupBy("doc_id", digest.alias("digest"))
+        versions = alike.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        numbered = with_standing(versions, ["doc_id"], F.col("digest"), {"first": "copies"}, spread_by="digest")
+        rows = rows.where(~is_crowded).unionByName(_unfolded(numbered.drop("digest")))
+    return rows.repartitionByRange(shards, "doc_id", "copy").sortWithinPartitions("doc_id", "copy", digest)
+
+
+def _crowded_ids(texts: DataFrame, shards: int) -> list[int]:
+    """The ids with more than a block of copies and more than a shard's share of the rows; so fewer than ``shards``."""
+    counts = texts.groupBy("doc_id").count()
+    share = counts.agg(F.sum("count")).scalar() / shards
+    return [row.doc_id for row in counts.where(F.col("count") > F.greatest(share, F.lit(COPIES_PER_BLOCK))).collect()]
+
+
+def _unfolded(counts: DataFrame) -> DataFrame:
+    """Each row as often as ``copies`` says, with a ``copy`` number that counts up from ``first``."""
+    last = F.col("first") + F.col("copies") - 1
+    blocks = counts.withColumn("block", F.explode(F.sequence("first", last, F.lit(COPIES_PER_BLOCK))))
+    dealt = blocks.repartition(shuffle_partitions(counts.sparkSession), "doc_id", "block")
+    numbers = F.sequence("block", F.least(last, F.col("block") + COPIES_PER_BLOCK - 1))
+    return dealt.withColumn("copy", F.explode(numbers)).drop("first", "copies", "block")
 
 
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: StoreFolder, encoder: Encoder, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    """Write the ordered rows of a task as one shard, and say where each went."""
+    """Write the ordered rows of a task as one shard, number those without a ``copy``, and say where each went."""
     shard, written, last_id, last_copy = TaskContext.get().partitionId(), 0, None, 0
     with folder.create_shard(shard) as file:
         for chunk in chunks(batches):
@@ -116,7 +149,7 @@ def _write_shard(
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
-                    "copy": copies,
+                    "copy": chunk["copy"].fill_null(pa.array(copies, pa.int64())),
                     "shard": np.full(len(chunk), shard),
                     "offset": written + offsets_of(counts)[:-1],
                     "n_tokens": counts,
