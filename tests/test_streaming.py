@@ -114,6 +114,15 @@ def test_a_clustered_table_opens_only_the_files_of_the_wanted_keys(spark, tmp_pa
     assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
 
 
+def test_a_streamed_batch_writes_one_file_into_each_folder_of_figures(spark, tmp_path):
+    members = [{"country_code": f"C{number}", "bloc": f"bloc {number % 100}"} for number in range(400)]
+    job = BlocTotals(spark, str(tmp_path), building.table(spark, "countries", members))
+    totals = deliver(job, *(observation(number, 1.5, country_code=f"C{number}") for number in range(400)))
+    assert rows_of(totals, "gdp_usd", "reporting") == [(6, 4)] * 100
+    files = collections.Counter(path.parent for path in (tmp_path / "figures").rglob("part-*"))
+    assert list(files.values()) == [1] * 8
+
+
 def test_a_batch_writes_only_the_outages_that_it_changes(spark, tmp_path):
     job = OutageSessions(spark, str(tmp_path))
     deliver(job, *(response(1000 * outage + call, None, http_status=500) for outage in range(5) for call in range(3)))
