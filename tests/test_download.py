@@ -25,6 +25,7 @@ from yearbook.plans import sql
 from yearbook.plans.ingest import LANDING_SETTING, SERVICE_URL_SETTING, live_api_download
 from yearbook.plans.inputs import YEARS_SETTING
 from yearbook.session import temporary_settings
+from yearbook.sinks.folders import save
 from yearbook.sources import calls
 from yearbook.sources.calls import Answer, RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
@@ -251,6 +252,34 @@ def test_recorded_bodies_are_shuffled_once(spark, cluster_like, data_dir):
     assert plan.count("Exchange hashpartitioning") == 2 and "SortAggregate" not in plan
 
 
+def test_recorded_bodies_are_sorted_once(spark):
+    transport = recorded_transport(building.table(spark, "api_responses", [response(1, GOOD.body)]))
+    plan = executed_plan(fetch_responses(pages(spark, "AA", "BB"), transport))
+    assert plan.count("- Sort [") == 2 and "Aggregate" not in plan
+
+
+def padded_responses(spark, count):
+    """Made-up answers of 10 KB, one per country, that compress to next to nothing."""
+    return spark.range(count).select(
+        F.col("id").alias("response_id"),
+        F.format_string("C%d", "id").alias("country_code"),
+        F.lit("GDP").alias("indicator_code"),
+        F.lit(1).alias("page"),
+        F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("error"),
+        F.lit(GOOD.body.ljust(10_000)).alias("body"),
+    )
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_more_recorded_bodies_make_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("yearbook.sources.download.RECORDED_BYTES_PER_TASK", 1_000_000, raising=False)
+    recorded = save(padded_responses(spark, count), f"{tmp_path}/recorded")
+    landed = download(recorded, recorded_transport(recorded), f"{tmp_path}/landing")
+    per_task = collections.Counter(rows_of(landed.where("succeeded").select(F.input_file_name())))
+    assert per_task.total() == count and max(per_task.values()) < 150
+
+
 def test_the_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = functools.partial(calls.fetch_page, {"recorded": []}, calls.call_recording, calls.NO_WAITS)
     program = "import pickle, sys; sys.modules['yearbook'] = None; print(pickle.load(sys.stdin.buffer)()['error'])"

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from yearbook import storage
 from yearbook.model import PAGE, REQUEST
 from yearbook.operators.requests import LAST_PAGE, Service, later_pages, overlong
+from yearbook.session import split_scans, tasks_for
 from yearbook.sinks.folders import save
 from yearbook.sources import calls
 from yearbook.sources.calls import Call, RetryPolicy, Wait
@@ -31,6 +32,10 @@ log = logging.getLogger(__name__)
 # Later pages are fetched in waves of this many page numbers, so an enormous request does not hold up the others.
 PAGES_PER_WAVE = 1_000_000
 
+# How many bytes of recorded answers a task sorts, and about how many an answer takes besides its body.
+RECORDED_BYTES_PER_TASK = 48 * 2**20
+_BYTES_BESIDE_BODY = 128
+
 _CALL = "attempt int, requested_at timestamp, elapsed_ms int, http_status int, error string, body string"
 LANDED_SCHEMA = (
     f"{SCHEMAS['api_responses']}, succeeded boolean, records int, pages bigint, recorded_id bigint, "
@@ -44,7 +49,7 @@ class Transport:
 
     ``prepare`` adds to the requests whatever ``call`` needs on the executors, and ``wait`` passes the pauses of
     the ``policy``. ``lanes`` limits the calls in flight. After at most ``pages_per_commit`` pages the answers are
-    committed, which bounds the work that a stop can lose.
+    committed, which bounds the work that a stop can lose. ``scan_tasks`` share the files that ``prepare`` reads.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -53,6 +58,7 @@ class Transport:
     lanes: int | None = None
     pages_per_commit: int | None = None
     wait: Wait = time.sleep
+    scan_tasks: int = 1
 
 
 def http_transport(
@@ -70,23 +76,29 @@ def http_transport(
 def recorded_transport(responses: DataFrame, policy: RetryPolicy = calls.NO_WAITS) -> Transport:
     """Answer from an earlier download: the nth call for a page gets its nth distinct response.
 
-    The bodies are shuffled once. Dropping copies, numbering the turns and the join all use that partitioning.
+    The bodies are shuffled and sorted once. Dropping copies, gathering the turns and the join all use that order.
+    They are weighed first: Spark would size tasks by their compressed bytes, a small part of what a sort holds.
     """
+    weight = F.zeroifnull(F.octet_length("body")).cast("long") + _BYTES_BESIDE_BODY
+    tasks = tasks_for(responses.sparkSession, responses.agg(F.sum(weight)).first()[0] or 0, RECORDED_BYTES_PER_TASK)
     turns = Window.partitionBy(*PAGE).orderBy("response_id")
     is_copy = F.col("response_id").eqNullSafe(F.lag("response_id").over(turns))
     answer = F.struct(F.col("response_id").alias("recorded_id"), "http_status", "error", "body")
+    in_turn = F.collect_list(answer).over(turns.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     recordings = (
-        responses.withColumn("is_used", ~is_copy & (F.dense_rank().over(turns) <= policy.attempts))
+        responses.repartition(tasks, *PAGE)
+        .withColumn("is_used", ~is_copy & (F.dense_rank().over(turns) <= policy.attempts))
         .where("is_used")
-        .groupBy(*PAGE)
-        .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
+        .select(*PAGE, in_turn.alias("recorded"), F.row_number().over(turns).alias("turn"))
+        .where(F.col("turn") == 1)
+        .drop("turn")
     )
 
     def prepare(requests: DataFrame) -> DataFrame:
         # Bodies compress so well that Spark would take them for small enough to broadcast.
         return requests.join(recordings.hint("merge"), list(PAGE), "left")
 
-    return Transport(prepare, calls.call_recording, policy)
+    return Transport(prepare, calls.call_recording, policy, scan_tasks=tasks)
 
 
 def rehearsal(transport: Transport, responses: DataFrame) -> Transport:
@@ -179,4 +191,6 @@ def _land(pages: DataFrame, is_due: Column, transport: Transport, folder: str) -
                 portion = spark.read.schema(pending.drop("portion").schema).parquet(f"{scratch}/pending/{name}")
                 # Stated again, the condition also reaches the scan of whatever the transport joins in.
                 answers = fetch_responses(portion.where(is_due), transport)
-                answers.withColumn("response_id", F.expr("response_id + attempt")).write.mode("append").parquet(folder)
+                landing = answers.withColumn("response_id", F.expr("response_id + attempt"))
+                with split_scans(spark, transport.scan_tasks):
+                    landing.write.mode("append").parquet(folder)
