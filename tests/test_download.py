@@ -21,10 +21,13 @@ from tests.building import body, executed_plan, frame, response, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from yearbook.model import PAGE, Period
 from yearbook.operators.requests import LAST_PAGE, Service, later_pages, restart_backlog
+from yearbook.operators.responses import parsed_answers
 from yearbook.plans import sql
 from yearbook.plans.ingest import LANDING_SETTING, SERVICE_URL_SETTING, live_api_download
 from yearbook.plans.inputs import YEARS_SETTING
+from yearbook.refresh import RefreshConfig, refresh_from_service
 from yearbook.session import temporary_settings
+from yearbook.sinks.csv_files import read_csv
 from yearbook.sinks.folders import save
 from yearbook.sources import calls
 from yearbook.sources.calls import Answer, RetryPolicy
@@ -280,6 +283,25 @@ def test_more_recorded_bodies_make_more_tasks_instead_of_larger_ones(spark, tmp_
     assert per_task.total() == count and max(per_task.values()) < 150
 
 
+def test_a_refresh_shares_out_the_landed_pages_by_their_records(spark, tmp_path, monkeypatch):
+    splits = []
+
+    def parse(landed):
+        splits.append(landed.rdd.getNumPartitions())
+        return parsed_answers(landed)
+
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("yearbook.refresh.RECORDS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr("yearbook.refresh.parsed_answers", parse)
+    recorded = padded_responses(spark, 80 * cores)
+    countries = recorded.select("country_code", F.col("country_code").alias("country_name"))
+    transport = dataclasses.replace(recorded_transport(recorded), lanes=4 * cores)
+    config = RefreshConfig(f"{tmp_path}/csv", load_table=False)
+    refresh_from_service(transport, f"{tmp_path}/landing", countries, IndicatorCatalog(("GDP",), ("gdp_usd",)), config)
+    assert splits[0] >= 2 * cores
+    assert rows_of(read_csv(spark, config.csv_folder), "gdp_usd") == [(1.5,)] * 80 * cores
+
+
 def test_the_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = functools.partial(calls.fetch_page, {"recorded": []}, calls.call_recording, calls.NO_WAITS)
     program = "import pickle, sys; sys.modules['yearbook'] = None; print(pickle.load(sys.stdin.buffer)()['error'])"

@@ -15,6 +15,7 @@ from yearbook.operators.figures import pivot_first
 from yearbook.operators.panel import drop_missing, require_rows
 from yearbook.operators.requests import first_pages
 from yearbook.operators.responses import parsed_answers, sequenced_records
+from yearbook.session import split_scans, tasks_for
 from yearbook.sinks.csv_files import write_csv
 from yearbook.sinks.database import DatabaseTable, write_jdbc
 from yearbook.sinks.loading import LoadReport, load_rows
@@ -25,6 +26,9 @@ from yearbook.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# A download scatters a country's pages over its files, so a task that pivots them may hold a panel row per record.
+RECORDS_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class RefreshConfig:
@@ -73,7 +77,8 @@ def refresh_from_service(
     landed = download(first_pages(countries, catalog), transport, landing_folder)
     pages, failed, records = landed.agg(F.count("*"), F.count_if(~F.col("succeeded")), F.sum("records")).first()
     log.info("Fetched %d records on %d pages, of which %d ran out of attempts", records or 0, pages, failed)
-    return run_refresh(landed, countries, catalog, config)
+    with split_scans(landed.sparkSession, tasks_for(landed.sparkSession, records or 0, RECORDS_PER_TASK)):
+        return run_refresh(landed, countries, catalog, config)
 
 
 def run_refresh(
