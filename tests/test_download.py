@@ -32,7 +32,14 @@ from yearbook.sinks.folders import save
 from yearbook.sources import calls
 from yearbook.sources.calls import Answer, RetryPolicy
 from yearbook.sources.catalog import IndicatorCatalog
-from yearbook.sources.download import download, fetch_responses, http_transport, read_calls, recorded_transport
+from yearbook.sources.download import (
+    download,
+    fetch_responses,
+    http_transport,
+    read_calls,
+    recorded_transport,
+    rehearsal,
+)
 from yearbook.sources.tables import Tables
 
 GOOD = Answer(200, body((2020, 1.5)))
@@ -283,6 +290,18 @@ def test_more_recorded_bodies_make_more_tasks_instead_of_larger_ones(spark, tmp_
     assert per_task.total() == count and max(per_task.values()) < 150
 
 
+def test_a_rehearsal_sorts_its_bodies_in_small_tasks_and_still_calls_in_its_lanes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("yearbook.sources.download.RECORDED_BYTES_PER_TASK", 1_000_000, raising=False)
+    recorded = save(padded_responses(spark, 4000), str(tmp_path))
+    transport, requests = rehearsal(http_transport(Service(), lanes=2), recorded), recorded.select(*PAGE)
+    prepared = transport.prepare(requests).where(F.size("recorded") == 1)
+    per_task = collections.Counter(rows_of(prepared.select(F.spark_partition_id())))
+    assert per_task.total() == 4000 and max(per_task.values()) < 150
+    answers = fetch_responses(requests, transport).where("succeeded")
+    per_lane = collections.Counter(rows_of(answers.select(F.spark_partition_id())))
+    assert per_lane.total() == 4000 and len(per_lane) == 2
+
+
 def test_a_refresh_shares_out_the_landed_pages_by_their_records(spark, tmp_path, monkeypatch):
     splits = []
 
